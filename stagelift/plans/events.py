@@ -1,0 +1,99 @@
+"""What a promotion says about its progress, and who hears it."""
+
+import logging
+import secrets
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import datetime
+from enum import IntEnum
+
+from stagelift.functions.times import run_clock
+from stagelift.sources.records import records_frame
+from stagelift.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+INFO = "INFO"
+ERROR = "ERROR"
+
+RUN_LOG_COLUMNS = (
+    "event_id bigint, run_id bigint, target_name string, step int, level string, "
+    "row_count bigint, logged_at timestamp, error_text string"
+)
+
+
+class Step(IntEnum):
+    """The steps of a promotion, numbered as in the run log."""
+
+    COUNT_STAGING = 1
+    SET_DATES = 2
+    HANDLE_NULS = 3
+    COUNT_TARGET = 4
+    APPEND = 5
+    RECOUNT_TARGET = 6
+    SETTLE_STAGING = 7
+
+
+@dataclass
+class StepEvent:
+    """The end of one step of one run."""
+
+    run_id: int
+    target_name: str
+    step: Step
+    level: str = INFO
+    row_count: int | None = None
+    logged_at: datetime | None = None
+    error_text: str | None = None
+
+
+Listener = Callable[[StepEvent], None]
+
+
+def new_run_id() -> int:
+    """A random id that leaves room in a bigint for the step, from which event ids are made."""
+    return secrets.randbits(59)
+
+
+@dataclass(frozen=True)
+class RunReporter:
+    """Tells the log and the listeners how each step of a run ended."""
+
+    run_id: int
+    target_name: str
+    listeners: Sequence[Listener] = ()
+
+    @contextmanager
+    def step(self, step: Step) -> Iterator[StepEvent]:
+        """Run a block as ``step``. The block may set the event's ``row_count``."""
+        event = StepEvent(self.run_id, self.target_name, step)
+        try:
+            yield event
+        except BaseException as error:
+            event.level, event.error_text = ERROR, str(error) or type(error).__name__
+            log.error("Run %d failed in step %d, %s: %s", self.run_id, step, step.name, error)
+            raise
+        else:
+            count = "done" if event.row_count is None else f"{event.row_count:,}"
+            log.info("Run %d, step %d, %s: %s", self.run_id, step, step.name, count)
+        finally:
+            event.logged_at = run_clock()
+            self._notify(event)
+
+    def _notify(self, event: StepEvent) -> None:
+        for listener in self.listeners:
+            try:
+                listener(event)
+            except Exception:
+                log.exception("A listener failed on step %d; the run goes on", event.step)
+
+
+def record_in(run_log: Table) -> Listener:
+    """A listener that appends each event to a run log table, which the run reports can read."""
+
+    def record(event: StepEvent) -> None:
+        row = {**vars(event), "step": int(event.step), "event_id": event.run_id * 10 + event.step}
+        run_log.append(records_frame(run_log.spark, [row], RUN_LOG_COLUMNS))
+
+    return record

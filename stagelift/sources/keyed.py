@@ -1,0 +1,80 @@
+"""Tables that take in changes by key without being rewritten whole."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stagelift.session import shuffle_partitions
+from stagelift.sources.versioned import Note, Version, VersionedTable
+
+_BUCKET = "key_bucket"
+_LAYOUT = "key layout"
+
+
+class KeyedTable:
+    """A versioned table split into folders by a hash of its key.
+
+    A merge reads and rewrites only the buckets that its keys fall into. The number of buckets is
+    fixed when the table is made; aim for some hundred megabytes each at the table's full size.
+    """
+
+    def __init__(self, table: VersionedTable):
+        self.table = table
+        layout = table.note(_LAYOUT)
+        self.keys: list[str] = layout["keys"]
+        self.buckets: int = layout["buckets"]
+
+    @classmethod
+    def open_or_create(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        buckets: int | None = None,
+    ) -> KeyedTable:
+        """Open the table at ``path``, or make it, by default with a bucket per shuffle partition."""
+        layout = {"keys": list(keys), "buckets": buckets or shuffle_partitions(spark)}
+        return cls(VersionedTable.open_or_create(spark, path, schema, {_LAYOUT: layout}))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of every bucket that one of ``keys`` falls into."""
+        return self._read_buckets(self.table.version(), keys)
+
+    def rewrite_near(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], note: Note | None = None
+    ) -> None:
+        """Store ``change(read_near(keys))`` in place of those rows.
+
+        ``change`` may add rows for ``keys`` and alter or combine stored rows, but must keep at
+        least one row of every stored key.
+        """
+        base = self.table.version()
+        changed = change(self._read_buckets(base, keys))
+        folders = self.table.write_partitions(changed, _BUCKET, self._bucket())
+        self.table.publish_partitions(base, folders, note)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], note: Note | None = None
+    ) -> None:
+        """Add ``rows`` and let ``combine`` reduce each key's old and new rows to those to keep."""
+        self.rewrite_near(rows, lambda stored: combine(stored.unionByName(rows)), note)
+
+    def _read_buckets(self, version: Version, keys: DataFrame) -> DataFrame:
+        if not version.folders:
+            return self.table.read_folders([])
+        # The hash depends on the type, so keys are hashed as the table stores them.
+        stored_types = StructType([self.table.schema[key] for key in self.keys])
+        touched = keys.to(stored_types).select(self._bucket()).distinct().collect()
+        partitions = {f"{_BUCKET}={bucket}" for (bucket,) in touched}
+        return self.table.read_folders(version.partition_folders(partitions))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
