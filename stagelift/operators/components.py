@@ -1,12 +1,9 @@
-"""Connected components by randomised contraction.
+"""Following links between rows, through chains of any length.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-In every pass each node joins the neighbour with the lowest hash, and edges are redrawn between
-those leaders. The graph shrinks by a constant factor per pass whatever its shape, finished
-components drop out, and the number of edges never grows.
+Every pass is written to shared storage, so lineage stays short and a lost executor costs little.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelift.operators.skew import lookup_join
@@ -17,40 +14,60 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column frame of undirected edges, each linked ``node`` and its ``component``.
 
     A component is named by one of its nodes. Nodes linked to nothing but themselves are left out.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In every pass each node follows
+    its lowest-ranked neighbour, and edges are redrawn between those leaders. The graph shrinks by a
+    constant factor per pass whatever its shape, finished components drop out, and the number of
+    edges never grows.
     """
-    edges = materialize(_both_ways(edges.toDF("node", "neighbour")), "edges")
+    edges = materialize(_both_ways(edges), "edges")
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)), "leaders")
+        leaders = materialize(_choose_leaders(edges, len(passes)), "leaders")
         edges = materialize(_contract(edges, leaders), "edges")
         passes.append(leaders)
 
-    components = passes.pop() if passes else edges.toDF("node", "leader")
+    components = passes.pop() if passes else edges
     while passes:
         # Going back from the smallest graph, each join is only as large as its own pass.
-        later = components.toDF("leader", "_final")
-        joined = lookup_join(passes.pop(), later, ["leader"])
-        components = joined.select("node", F.coalesce("_final", "leader").alias("leader"))
+        components = _follow(passes.pop(), components)
     return components.toDF("node", "component")
 
 
+def roots(links: DataFrame) -> DataFrame:
+    """For a frame of nodes and their one parent each, without cycles: each ``node`` and its ``root``."""
+    links = materialize(links.toDF("node", "leader"), "links")
+    while not links.select("leader").distinct().toDF("node").join(links, "node").isEmpty():
+        links = materialize(_follow(links, links), "links")
+    return links.toDF("node", "root")
+
+
+def _follow(links: DataFrame, onward: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Give each node its leader's leader in ``onward``, where there is one."""
+    joined = lookup_join(links, onward.toDF("leader", "further"), ["leader"], keys_like=keys_like)
+    return joined.select("node", F.coalesce("further", "leader").alias("leader"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     forth = F.struct("node", "neighbour")
     back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    proper = edges.where(F.col("node") != F.col("neighbour"))
+    proper = edges.toDF("node", "neighbour").where("node != neighbour")
     return proper.select(F.inline(F.array(forth, back))).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
-        for end in ("node", "neighbour")
-    )
-    return edges.groupBy("node").agg(F.min(F.least(own, other))["leader"].alias("leader"))
+def _choose_leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        # The first pass ranks by value, which at once finishes every star around its lowest node.
+        rank = F.xxhash64(F.lit(pass_number), end) if pass_number else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("leader"))
+
+    lowest = F.min(F.least(ranked("node"), ranked("neighbour")))["leader"]
+    nearest = edges.groupBy("node").agg(lowest.alias("leader"))
+    return _follow(nearest, nearest, keys_like=edges.toDF("node", "leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    one_way = edges.where(F.col("node") < F.col("neighbour"))
+    one_way = edges.where("node < neighbour")
     half = lookup_join(one_way, leaders, ["node"])
     whole = lookup_join(half, leaders.toDF("neighbour", "other"), ["neighbour"], keys_like=one_way)
-    return _both_ways(whole.select("leader", "other").toDF("node", "neighbour"))
+    return _both_ways(whole.select("leader", "other"))

@@ -1,85 +1,98 @@
 """Linking names that a scanner misread to the names that were printed.
 
 Edit distance alone is too loose for this: real names often differ in one letter. A link needs an
-error that scanners make, which is a lost character or one read as a typical stray glyph, and it
-must lead to a name whose words are better attested.
+error that scanners make, and it must lead to a name whose words are better attested.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagelift.operators.components import roots
 from stagelift.operators.skew import lookup_join
 from stagelift.session import shuffle_partitions
+from stagelift.sources.scratch import materialize
 
-# What scanners put in place of a character they cannot read.
-STRAY_GLYPHS = ("0", "1", "5", "cl", "l", "rn", "vv")
+# What scanners put in place of any character, or space, that they cannot read.
+STRAY_GLYPHS = ("l", "rn")
+
+# What scanners see in place of particular letters.
+LOOKALIKES = {"0": "o", "1": "il", "5": "s", "cl": "d", "vv": "w"}
 
 # In a shorter name one character carries too much meaning, and a longer text is not a name.
 SHORTEST_NAME, LONGEST_NAME = 6, 200
 
 
-def rank_names(names: DataFrame) -> DataFrame:
-    """For a frame of distinct ``name`` and its ``mentions``, add a ``rank`` that orders by trust.
+def letters_of(name: Column | str) -> Column:
+    """The name without spaces, which scanners lose and invent freely."""
+    return F.replace(name, F.lit(" "))
+
+
+def correct_misreadings(names: DataFrame) -> DataFrame:
+    """The ``letters`` of each name that looks misread, with the letters that were ``printed``.
 
-    A misread word is rare over all names even when its own name is repeated, so names are ranked by
-    how often their words are mentioned anywhere.
+    ``names`` has distinct lower-case names in ``name`` and their ``mentions``. A name is linked to
+    one other at most, so a misreading that fits two real names does not unite them.
+    """
+    return roots(_links(materialize(_ranked(names), "ranked-names"))).toDF("letters", "printed")
+
+
+def _ranked(names: DataFrame) -> DataFrame:
+    """The distinct ``letters`` of the names, each with a ``rank`` that orders them by trust.
+
+    A misread word is rare over all names even when its own name is repeated, so what counts first
+    is how often a name's words are mentioned anywhere.
     """
     words = names.withColumn("word", F.explode(F.split("name", " ")))
     support = words.groupBy("word").agg(F.sum("mentions").alias("support"))
     # Whole numbers keep the sum, and with it the ranking, independent of row order.
-    evidence = F.sum(F.round(F.log("support") * 1000).cast("long")).alias("evidence")
-    scored = lookup_join(words, support, ["word"]).groupBy("name", "mentions").agg(evidence)
-    return scored.select("name", "mentions", F.struct("evidence", "mentions", "name").alias("rank"))
+    evidence = F.sum(F.floor(F.log("support") * 1000)).alias("evidence")
+    scored = lookup_join(words, support, ["word"]).groupBy("name").agg(evidence)
+    sure_letters = F.length(F.regexp_replace("letters", "|".join(STRAY_GLYPHS), ""))
+    rank = F.struct(F.max("evidence"), sure_letters, F.length("letters"), "letters")
+    return scored.withColumn("letters", letters_of("name")).groupBy("letters").agg(rank.alias("rank"))
 
 
-def link_misreadings(ranked: DataFrame) -> DataFrame:
-    """One row per ``name`` that looks misread, with the best-ranked name it was ``printed`` as.
+def _links(ranked: DataFrame) -> DataFrame:
+    """Each name that is one scanner error away from better-ranked ones, with the best of those.
 
-    A name gets one link at most, so a misreading that fits two real names does not unite them.
-    Names meet on the text around the doubtful place, and each such pattern is first reduced to its
-    best name, so pairs are never enumerated.
+    Names meet on a pattern: the text around the doubtful place, and what was printed there. Each
+    pattern is first reduced to its best name, so pairs are never enumerated.
     """
-    # Spaces are left out, as scanners lose and invent them freely.
-    letters = ranked.withColumn("letters", F.replace("name", F.lit(" ")))
     places = (
-        letters.where(F.length("letters").between(SHORTEST_NAME, LONGEST_NAME))
-        .repartition(shuffle_partitions(ranked.sparkSession), "name")
+        ranked.where(F.length("letters").between(SHORTEST_NAME, LONGEST_NAME))
+        .repartition(shuffle_partitions(ranked.sparkSession), "letters")
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("letters") + 1)))
         .withColumn("before", F.left("letters", F.col("at") - 1))
         .withColumn("rest", F.substr("letters", "at"))
     )
-
-    # Numbers tell companies apart, so a printed digit is never what went missing.
-    lost_character = F.when(F.col("rest").rlike(r"\A\D"), _around(1, "character"))
-    printed = (
-        places.select("rank", _patterns(lost_character, _around(0, "gap")))
-        .groupBy("pattern")
-        .agg(F.max("rank").alias("printed_rank"))
-    )
-
-    # A digit is doubtful only among letters.
-    in_word = F.col("before").rlike(r"\p{L}\z") & F.col("rest").rlike(r"\A.\p{L}")
-    suspects = [_around(0, "character")]
-    for glyph in STRAY_GLYPHS:
-        found = F.col("rest").startswith(glyph)
-        if glyph.isdigit():
-            suspects.append(F.when(found & in_word, _around(1, "character")))
-        else:
-            suspects += [F.when(found, _around(len(glyph), kind)) for kind in ("character", "gap")]
-    seen = places.select("name", "rank", _patterns(*suspects))
-
+    rest, next_letter = F.col("rest"), F.left("rest", F.lit(1))
+    as_printed = [
+        _pattern(0, "nothing"),
+        # Numbers tell companies apart, so a printed digit is never taken to have gone missing.
+        F.when(rest.rlike(r"\A\D"), _pattern(1, "anything")),
+        F.when(next_letter.isin(*"".join(LOOKALIKES.values())), _pattern(1, next_letter)),
+    ]
+    explanations = {**dict.fromkeys(STRAY_GLYPHS, ("anything", "nothing")), **LOOKALIKES}
+    as_seen = [_pattern(0, "anything")] + [
+        F.when(rest.startswith(glyph), _pattern(len(glyph), printed))
+        for glyph, options in explanations.items()
+        for printed in options
+    ]
+    best = _with_patterns(places, as_printed).groupBy("pattern").agg(F.max("rank").alias("best"))
     return (
-        seen.join(printed.hint("merge"), "pattern")
-        .where(F.col("printed_rank") > F.col("rank"))
-        .groupBy("name")
-        .agg(F.max("printed_rank")["name"].alias("printed"))
+        _with_patterns(places, as_seen)
+        # Spark's size estimates ignore the fan-out, and would have it broadcast the patterns.
+        .join(best.hint("merge"), "pattern")
+        .where("best > rank")
+        .groupBy("rank.letters")
+        .agg(F.max("best")["letters"])
     )
 
 
-def _around(width: int, stands_for: str) -> Column:
-    """A hash of the text on both sides of the next ``width`` characters, and of what stood there."""
-    return F.xxhash64("before", F.lit(stands_for), F.substr("rest", F.lit(width + 1)))
+def _pattern(width: int, printed: Column | str) -> Column:
+    """A hash of the text on both sides of the next ``width`` characters, and of ``printed``."""
+    return F.xxhash64("before", F.lit(printed), F.substr("rest", F.lit(width + 1)))
 
 
-def _patterns(*patterns: Column) -> Column:
-    return F.explode(F.array_compact(F.array(*patterns))).alias("pattern")
+def _with_patterns(places: DataFrame, patterns: list[Column]) -> DataFrame:
+    return places.select("rank", F.explode(F.array(*patterns)).alias("pattern")).dropna()

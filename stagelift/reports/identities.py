@@ -7,7 +7,7 @@ from stagelift.functions.companies import core_name, split_names
 from stagelift.functions.text import has_text, normalized, without_nul
 from stagelift.operators.components import connected_components
 from stagelift.operators.edit_distance import edit_distance_join
-from stagelift.operators.misreadings import link_misreadings, rank_names
+from stagelift.operators.misreadings import correct_misreadings, letters_of
 from stagelift.operators.nul import strip_nul
 from stagelift.operators.skew import lookup_join
 from stagelift.sources.scratch import materialize
@@ -83,7 +83,7 @@ def company_identities(leads: DataFrame) -> DataFrame:
     """One row per ``spelling`` of a company in the leads, with the company it stands for.
 
     Spellings are merged if they differ only in case, punctuation or legal form, or if one is a
-    scanner's misreading of the other. ``company_id`` is the company's most trusted core name, and
+    scanner's misreading of the other. ``company_id`` is the company's core name as printed, and
     ``company`` that name's commonest spelling. ``relation`` says how the spelling relates to it:
     ``canonical``, ``variant`` or ``misreading``.
     """
@@ -92,29 +92,25 @@ def company_identities(leads: DataFrame) -> DataFrame:
         .groupBy("spelling")
         .agg(F.count("*").alias("mentions"))
         .withColumn("name", core_name("spelling"))
+        .withColumn("letters", letters_of("name"))
     )
     spellings = materialize(spellings, "company-spellings")
     names = spellings.groupBy("name").agg(F.sum("mentions").alias("mentions"))
-    ranked = materialize(rank_names(names), "company-names")
-    groups = connected_components(link_misreadings(ranked)).toDF("name", "component")
-
-    grouped = (
-        lookup_join(spellings, ranked.join(groups, "name", "left").drop("mentions"), ["name"])
-        .withColumn("component", F.replace(F.coalesce("component", "name"), F.lit(" ")))
+    corrected = lookup_join(spellings, correct_misreadings(names), ["letters"]).withColumns(
+        {"read_right": F.isnull("printed"), "letters": F.coalesce("printed", "letters")}
     )
-    grouped = materialize(grouped, "company-groups")
-    companies = grouped.groupBy("component").agg(
-        F.max(F.struct("rank", "mentions", "spelling")).alias("best"),
-        F.sum("mentions").alias("company_mentions"),
+    preference = F.struct("read_right", F.length("name"), "mentions", "spelling", "name")
+    companies = corrected.groupBy("letters").agg(
+        F.max(preference).alias("best"), F.sum("mentions").alias("company_mentions")
     )
     relation = (
         F.when(F.col("spelling") == F.col("best.spelling"), "canonical")
-        .when(F.col("name") == F.col("best.rank.name"), "variant")
+        .when(F.col("name") == F.col("best.name"), "variant")
         .otherwise("misreading")
     )
-    return lookup_join(grouped, companies, ["component"]).select(
+    return lookup_join(corrected, companies, ["letters"], keys_like=spellings).select(
         "spelling",
-        F.col("best.rank.name").alias("company_id"),
+        F.col("best.name").alias("company_id"),
         F.col("best.spelling").alias("company"),
         relation.alias("relation"),
         "mentions",

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -37,6 +38,13 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    every_column = F.xxhash64(*rows.columns)
+    sizes = Counter(task for task, _ in rows.select(F.spark_partition_id(), every_column).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def run_duckdb(sql: str, folder: str | Path) -> pa.Table:
     """Run ``sql`` over views of the tables in a dataset folder."""
     with duckdb.connect() as connection:
