@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from stagelift.operators.counts import MATCHED
 from stagelift.plans.events import RUN_LOG_COLUMNS, record_in
 from stagelift.plans.loads import append_missing, undo_append
-from stagelift.plans.maintenance import compact_leads
+from stagelift.plans.maintenance import compact_leads, consolidate
 from stagelift.plans.promotion import Promotion
-from stagelift.plans.repairs import backfill_table, repair_nul
+from stagelift.plans.repairs import backfill_table, relink_urls, repair_nul
 from stagelift.plans.resumable import ResumablePromotion
 from stagelift.plans.status import table_status
 from stagelift.queries import named_queries
@@ -74,6 +74,11 @@ def _strip_nul(spark: SparkSession, args: argparse.Namespace) -> Report:
     return repair_nul(*_tables(spark, args)).to_dict()
 
 
+def _relink(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Correct staged URLs that miss their document only by U+0000, spaces or case."""
+    return {"relinked": relink_urls(*_tables(spark, args))}
+
+
 def _append_missing(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Finish an incomplete load by appending only the leads that the target lacks."""
     return asdict(append_missing(*_tables(spark, args), args.as_of))
@@ -89,6 +94,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {"removed": compact_leads(*_tables(spark, args))}
 
 
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Rewrite a table into a few large files."""
+    (table,) = _tables(spark, args)
+    consolidate(table)
+    return {"table": table.name, "rows": table.count()}
+
+
 def _clone(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Make a versioned table from plain Parquet data without copying it."""
     table = VersionedTable.clone(spark, args.path, args.source)
@@ -125,7 +137,7 @@ def _deliver(rows: DataFrame, output: str | None) -> Report:
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not '{text}'")
+        raise argparse.ArgumentTypeError(f"expected NAME=TEXT, not '{text}'")
     return name, value
 
 
@@ -139,23 +151,25 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command, roles=roles)
         for role in roles:
             subparser.add_argument(f"--{role}", required=True, help="a path or a catalog name")
-        if "documents" in roles:
-            subparser.add_argument(
-                "--as-of", type=datetime.fromisoformat, help="the clock, UTC unless it names a zone"
-            )
         return subparser
 
     promote = add("promote", _promote, "staging", "documents", "target")
     promote.add_argument(
-        "--resumable", action="store_true", help="load each lead once despite stops and other writers"
+        "--resumable", action="store_true", help="load each lead once despite stops and writers"
     )
     promote.add_argument("--run-log", help="path of a table that gets one row per step")
     add("status", _status, "staging")
-    add("backfill-dates", _backfill_dates, "staging", "documents")
+    backfill = add("backfill-dates", _backfill_dates, "staging", "documents")
     add("strip-nul", _strip_nul, "staging")
-    add("append-missing", _append_missing, "staging", "documents", "target")
+    add("relink", _relink, "staging", "documents")
+    top_up = add("append-missing", _append_missing, "staging", "documents", "target")
     add("undo-append", _undo_append, "staging", "target")
     add("compact", _compact, "target")
+    add("consolidate", _consolidate, "table")
+    for subparser in (promote, backfill, top_up):
+        subparser.add_argument(
+            "--as-of", type=datetime.fromisoformat, help="the clock; UTC unless it names a zone"
+        )
 
     clone = add("clone", _clone)
     clone.add_argument("source")
@@ -165,10 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql)
     sql.add_argument("statement")
     for option in ("--table", "--value"):
-        sql.add_argument(option, type=_assignment, action="append", default=[], metavar="NAME=VALUE")
+        sql.add_argument(option, type=_assignment, action="append", default=[], metavar="NAME=TEXT")
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("folder")
     for subparser in (sql, query):
-        subparser.add_argument("--output", help="a new folder for all rows; else the first are shown")
+        subparser.add_argument("--output", help="a new folder for all rows; else a few are shown")
     return parser

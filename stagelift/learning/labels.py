@@ -20,8 +20,10 @@ from stagelift.session import shuffle_partitions
 # A rule is trusted as far as the lower end of a Wilson interval this many deviations wide.
 _CAUTION = 2.0
 
-# Words are runs of letters. The mark stands at both ends of a text, so phrases can be tied to them.
-_NON_LETTERS = r"[^\p{L}\p{M}]+"
+# Punctuation and bare numbers, such as vote counts, only separate words.
+_BETWEEN_WORDS = r"(?:[^\p{L}\p{M}\p{N}]|\b\p{N}++\b)++"
+
+# This stands at both ends of a text, so that a phrase can be tied to its start or end.
 _END_MARK = "|"
 
 
@@ -72,10 +74,9 @@ class DecisionList:
 
 def _words(inputs: Sequence[str]) -> Column:
     """All inputs as one line of lower-case words, with a mark before and after each input."""
-    texts = [
-        F.regexp_replace(F.lower(F.coalesce(name, F.lit(""))), _NON_LETTERS, " ") for name in inputs
-    ]
-    return F.concat_ws(f" {_END_MARK} ", F.lit(""), *map(F.trim, texts), F.lit(""))
+    lowered = [F.lower(F.coalesce(name, F.lit(""))) for name in inputs]
+    texts = [F.trim(F.regexp_replace(text, _BETWEEN_WORDS, " ")) for text in lowered]
+    return F.concat_ws(f" {_END_MARK} ", F.lit(""), *texts, F.lit(""))
 
 
 def _with_phrases(texts: DataFrame, longest: int) -> DataFrame:

@@ -1,19 +1,20 @@
 """Estimating when a meeting is from when its lead was extracted.
 
 An agenda comes out days before its meeting and minutes come weeks after, and each agency keeps its
-own pace. So the model is the median gap for the kind of paper, moved towards the agency's own median
-as examples from that agency accumulate. Medians shrug off the dates that are decades out.
+own pace. So the model is the median gap for the kind of paper, moved towards the agency's own
+median as examples from that agency accumulate. Medians shrug off the dates that are decades out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagelift.functions.text import normalized
-from stagelift.functions.times import micros_between
+from stagelift.functions.text import normalized, without_nul
+from stagelift.functions.times import micros, micros_between
 from stagelift.operators.skew import lookup_join
 
 # Words by which a title names its kind of paper. Where it has several, the last one counts.
@@ -21,42 +22,47 @@ PAPER_KINDS = ("agenda", "minutes", "notice", "packet", "summary", "transcript")
 
 # The median for the kind of paper weighs as much as this many of an agency's own examples.
 _PRIOR_WEIGHT = 0.5
-_MEDIAN_ACCURACY = 1_000
+
+# An exact median keeps one counter per distinct value. Whole hours within ten years bound those.
+_HOUR = micros(timedelta(hours=1))
+_LONGEST_GAP_IN_HOURS = 10 * 365 * 24
 
 
 @dataclass(frozen=True)
 class MeetingGaps:
-    """Median microseconds from extraction to meeting: ``overall``, by kind, and by agency and kind."""
+    """Median hours from extraction to meeting: overall, by kind, and by agency and kind."""
 
-    overall: int | None
-    by_kind: dict[str, int]
+    overall: float | None
+    by_kind: dict[str, float]
     by_agency: DataFrame
 
     @classmethod
     def learn(cls, leads: DataFrame) -> MeetingGaps:
         """Learn from the leads that have both a creation time and a meeting date."""
-        gaps = _with_habit_keys(leads).withColumn("_gap", micros_between("created_at", "meeting_date"))
-        gaps = gaps.where(F.isnotnull("_gap"))
-        median = F.percentile_approx("_gap", 0.5, _MEDIAN_ACCURACY)
-        by_kind = dict(gaps.rollup("_kind").agg(median).collect())
-        by_agency = gaps.groupBy("_agency", "_kind").agg(
+        examples = _with_habit_keys(leads).dropna(subset=["created_at", "meeting_date"])
+        hours = F.rint(micros_between("created_at", "meeting_date") / _HOUR)
+        longest = F.lit(_LONGEST_GAP_IN_HOURS)
+        median = F.median(F.greatest(-longest, F.least(hours, longest)).cast("int"))
+        by_kind = dict(examples.rollup("_kind").agg(median).collect())
+        by_agency = examples.groupBy("_agency", "_kind").agg(
             median.alias("_own_gap"), F.count("*").alias("_examples")
         )
         return cls(by_kind.pop(None, None), by_kind, by_agency)
 
     def predict(self, leads: DataFrame, into: str = "predicted_date") -> DataFrame:
         """Add the estimated meeting date: null without a creation time or anything learnt."""
-        usual = F.lit(self.overall).cast("long")
+        usual = F.lit(self.overall).cast("double")
         for kind, gap in self.by_kind.items():
             usual = F.when(F.col("_kind") == kind, gap).otherwise(usual)
         trust = F.col("_examples") / (F.col("_examples") + _PRIOR_WEIGHT)
-        gap = usual + F.zeroifnull(((F.col("_own_gap") - usual) * trust).cast("long"))
+        hours = usual + F.zeroifnull((F.col("_own_gap") - usual) * trust)
+        estimate = F.timestamp_micros(F.unix_micros("created_at") + (hours * _HOUR).cast("long"))
         joined = lookup_join(_with_habit_keys(leads), self.by_agency, ["_agency", "_kind"])
-        estimate = F.timestamp_micros(F.unix_micros("created_at") + gap)
         return joined.withColumn(into, estimate).drop("_agency", "_kind", "_own_gap", "_examples")
 
 
 def _with_habit_keys(leads: DataFrame) -> DataFrame:
-    last_kind = rf"(?s)\A.*({'|'.join(PAPER_KINDS)})"
-    kind = F.coalesce(F.regexp_extract(normalized("title"), last_kind, 1), F.lit(""))
-    return leads.withColumns({"_agency": normalized("agency_id"), "_kind": kind})
+    last_kind = rf"(?is)\A.*({'|'.join(PAPER_KINDS)})"
+    kind = normalized(F.regexp_extract(without_nul("title"), last_kind, 1))
+    keys = {"_agency": normalized("agency_id"), "_kind": F.coalesce(kind, F.lit(""))}
+    return leads.withColumns(keys)

@@ -22,7 +22,7 @@ def learn_standard_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_missing_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sector for every staged lead, from the name of its project, beside the one it is filed in."""
+    """A sector for every staged lead, from its project's name, beside the one it is filed in."""
     data = Dataset(spark, data_dir)
     label = null_if_empty(normalized("sector")).alias("label")
     loaded, staged = (

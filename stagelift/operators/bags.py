@@ -53,7 +53,7 @@ def subtract_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as many times as its column ``copies`` says. Large numbers are shared among tasks."""
+    """Each row as often as its column ``copies`` says. Large numbers are shared among tasks."""
     spark = rows.sparkSession
     count, chunk = F.col(copies), hot_key_rows(spark)
     chunks = (

@@ -22,7 +22,7 @@ def build_bloom_filter(rows: DataFrame, key: str, capacity: int) -> DataFrame:
 
 
 def probe_bloom_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag`` to rows with distinct keys: false only if the key is certainly not in the filter."""
+    """Add ``flag`` to rows with distinct keys: false only if the filter certainly lacks the key."""
     size = bloom_filter.select("blocks").first()
     if size is None:
         return rows.withColumn(flag, F.lit(False))

@@ -15,10 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes. Nodes linked to nothing but themselves are left out.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In every pass each node follows
-    its lowest-ranked neighbour, and edges are redrawn between those leaders. The graph shrinks by a
-    constant factor per pass whatever its shape, finished components drop out, and the number of
-    edges never grows.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In every pass each node
+    follows its lowest-ranked neighbour, and edges are redrawn between those leaders. The graph
+    shrinks by a constant factor per pass whatever its shape, finished components drop out, and the
+    number of edges never grows.
     """
     edges = materialize(_both_ways(edges), "edges")
     passes: list[DataFrame] = []
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def roots(links: DataFrame) -> DataFrame:
-    """For a frame of nodes and their one parent each, without cycles: each ``node`` and its ``root``."""
+    """Each ``node`` with its ``root``, from a frame of nodes and their parents without cycles."""
     links = materialize(links.toDF("node", "leader"), "links")
     while not links.select("leader").distinct().toDF("node").join(links, "node").isEmpty():
         links = materialize(_follow(links, links), "links")

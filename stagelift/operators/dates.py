@@ -27,7 +27,7 @@ class DateRule:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """One row per key, null included, with the greatest value of ``column``; null if it has none."""
+    """One row per key, null included, with the greatest value of ``column``, or null if none."""
     return rows.groupBy(*keys).agg(F.max(column).alias(column))
 
 
@@ -146,6 +146,6 @@ def _date_type(rows: DataFrame, source: DataFrame, rule: DateRule) -> DataType:
     ours, theirs = rows.schema[rule.date].dataType, source.schema[rule.source_date].dataType
     if ours != theirs:
         raise SchemaMismatch(
-            f"{rule.date} is {ours.simpleString()} but {rule.source_date} is {theirs.simpleString()}"
+            f"{rule.date} is {ours.typeName()} but {rule.source_date} is {theirs.typeName()}"
         )
     return ours

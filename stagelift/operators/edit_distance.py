@@ -24,13 +24,8 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
     partitions = shuffle_partitions(left.sparkSession)
     # Every text fans out into hundreds of keys, so even a small input is spread over all tasks.
     left, right = (side.toDF("text").repartition(partitions, "text") for side in (left, right))
-    length = F.length("text")
-    left_keys = _deletion_keys(left.where(length <= LONGEST_SHORT_TEXT + max_distance), max_distance)
-    left_keys = left_keys.union(
-        _piece_keys(left.where(length > LONGEST_SHORT_TEXT - max_distance), max_distance, max_distance)
-    )
-    right_keys = _deletion_keys(right.where(length <= LONGEST_SHORT_TEXT), max_distance)
-    right_keys = right_keys.union(_piece_keys(right.where(length > LONGEST_SHORT_TEXT), max_distance, 0))
+    left_keys = _keys(left, max_distance, leeway=max_distance)
+    right_keys = _keys(right, max_distance, leeway=0)
 
     # Spark's size estimates ignore the fan-out, and would have it broadcast the keys.
     right_keys = right_keys.toDF(right_name, "key").hint("merge")
@@ -39,6 +34,13 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
+def _keys(texts: DataFrame, edits: int, leeway: int) -> DataFrame:
+    """The keys of both methods. Within ``leeway`` of the length limit, a text gets both kinds."""
+    short = texts.where(F.length("text") <= LONGEST_SHORT_TEXT + leeway)
+    long = texts.where(F.length("text") > LONGEST_SHORT_TEXT - leeway)
+    return _deletion_keys(short, edits).union(_piece_keys(long, edits, leeway))
+
+
 def _deletion_keys(texts: DataFrame, deletions: int) -> DataFrame:
     """Each text with the hash of every way to delete up to ``deletions`` of its characters."""
     variants = texts.select("text", F.col("text").alias("variant"), F.lit(1).alias("at"))
@@ -51,12 +53,12 @@ def _deletion_keys(texts: DataFrame, deletions: int) -> DataFrame:
     return variants.select("text", F.xxhash64("variant"))
 
 
-def _piece_keys(texts: DataFrame, edits: int, slack: int) -> DataFrame:
-    """Each text with the hash of its pieces, as cut and shifted in a text up to ``slack`` edits away."""
+def _piece_keys(texts: DataFrame, edits: int, leeway: int) -> DataFrame:
+    """Each text with the hashes of the pieces that a text up to ``leeway`` edits away may have."""
     cuts = (
         texts.withColumn("piece", _each(0, edits))
-        .withColumn("growth", _each(-slack, slack))
-        .withColumn("shift", _each(-slack, slack))
+        .withColumn("growth", _each(-leeway, leeway))
+        .withColumn("shift", _each(-leeway, leeway))
     )
     size = F.floor((F.length("text") + F.col("growth")) / (edits + 1)).cast("int")
     start = F.greatest(F.col("piece") * size + F.col("shift") + 1, F.lit(1))

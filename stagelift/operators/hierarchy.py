@@ -7,7 +7,7 @@ table of ancestor pairs would grow with the square of the depth.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelift.operators.skew import lookup_join
@@ -17,8 +17,8 @@ from stagelift.sources.scratch import materialize
 def family_totals(nodes: DataFrame, key: str, parent: str, amounts: Sequence[str]) -> DataFrame:
     """Per node, the sum of each of ``amounts`` over itself and all nodes from which it is reached.
 
-    ``key`` must be unique and not null. A null or unknown parent ends a chain. Each node counts once
-    in a family, so all nodes on a cycle have the same totals.
+    ``key`` must be unique and not null. A null or unknown parent ends a chain. Each node counts
+    once in a family, so all nodes on a cycle have the same totals.
     """
     own = nodes.select(F.col(key).alias("_node"), F.col(parent).alias("_up"), *amounts)
     own = materialize(own, "hierarchy")
@@ -32,7 +32,7 @@ def family_totals(nodes: DataFrame, key: str, parent: str, amounts: Sequence[str
         if ancestors == 0 or (ancestors == before and not lowered):
             break
 
-    # Totals on a cycle have gone round more than once, so they are taken afresh. Each cycle is
+    # Totals on a cycle count some nodes more than once, so they are taken afresh. Each cycle is
     # named by its lowest node, and every node that drains into it now points to a place on it.
     cycle_names = state.select(F.col("_node").alias("_up"), F.col("_lowest").alias("_cycle"))
     draining = state.select("_node", "_up").join(own.drop("_up"), "_node")
@@ -62,5 +62,5 @@ def _doubled(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     return merged.groupBy("_node").agg(*pointers, *_sums(amounts)).where(F.isnotnull("_lowest"))
 
 
-def _sums(amounts: Sequence[str]) -> list:
+def _sums(amounts: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in amounts]

@@ -49,7 +49,8 @@ def _ranked(names: DataFrame) -> DataFrame:
     scored = lookup_join(words, support, ["word"]).groupBy("name").agg(evidence)
     sure_letters = F.length(F.regexp_replace("letters", "|".join(STRAY_GLYPHS), ""))
     rank = F.struct(F.max("evidence"), sure_letters, F.length("letters"), "letters")
-    return scored.withColumn("letters", letters_of("name")).groupBy("letters").agg(rank.alias("rank"))
+    unspaced = scored.withColumn("letters", letters_of("name"))
+    return unspaced.groupBy("letters").agg(rank.alias("rank"))
 
 
 def _links(ranked: DataFrame) -> DataFrame:

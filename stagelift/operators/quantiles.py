@@ -9,7 +9,9 @@ from stagelift.operators.sequences import Sequences, running_sum
 from stagelift.operators.skew import lookup_join
 
 
-def exact_quantiles(rows: DataFrame, key: str, value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, key: str, value: str, percents: Mapping[str, int]
+) -> DataFrame:
     """Per non-null key, one column for each entry of ``percents``. Null values are ignored.
 
     Of ``n`` values, percent ``p`` is the one at ascending rank ``p * n / 100``, rounded up. Spark's

@@ -1,9 +1,15 @@
-"""Reading a free-text timeline, such as ``Q3 2025`` or ``18 months``, as a range of dates."""
+"""Reading a free-text timeline, such as ``Q3 2025`` or ``18 months``, as a range of dates.
+
+Timelines repeat a great deal, so each distinct text is parsed once, into a kind and two bounds that
+do not depend on the row. A bound is a number of ``months`` and ``days`` after an ``origin``: the
+epoch, the row's anchor date, or the start of the anchor's year.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelift.functions.text import normalized
+from stagelift.operators.skew import lookup_join
 
 MONTHS = (
     "january",
@@ -57,15 +63,14 @@ _PART_OF_YEAR = r"\A([a-z]*?|[qh][1-4])[ -]?(?:of )?((?:19|2\d)\d\d|this year|ne
 _ISO_DAY = r"\A[12]\d{3}-\d\d?-\d\d?\z"
 _US_DAY = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
 
+_EPOCH, _ANCHOR, _ANCHOR_YEAR = "epoch", "anchor", "anchor year"
+_EPOCH_YEAR = 1970
+
 
-def with_date_range(
-    rows: DataFrame, timeline: str, anchor: Column, fiscal_year_starts: int = 7
-) -> DataFrame:
-    """Add ``timeline_kind``, ``start_date`` and ``end_date``. Both dates belong to the range.
+def read_timelines(rows: DataFrame, timeline: str, fiscal_year_starts: int = 7) -> DataFrame:
+    """Add ``timeline_reading``, which :func:`with_date_range` turns into dates.
 
-    Relative wording counts from the date ``anchor``. ``FY2026`` ends in 2026 and starts in month
-    ``fiscal_year_starts``. A date that the text and the anchor do not fix is null, and the start is
-    never after the end. The kinds are:
+    ``FY2026`` ends in 2026 and starts in month ``fiscal_year_starts``. The kinds of reading are:
 
     * ``period``: ``Q3 2025``, ``FY2026``, ``late next year``, ``2025-06-30``
     * ``range``: ``March 2025 to May 2026``
@@ -74,87 +79,110 @@ def with_date_range(
     * ``open_ended``: ``ongoing``, ``starting in spring 2026``
     * ``not_stated`` and ``unrecognized``, without dates
     """
-    spaced = F.regexp_replace(F.translate(normalized(timeline), "–—", "--"), r"[\s,]+", " ")
-    text = F.col("_text")
-    is_range, is_deadline, is_opening = (text.rlike(form) for form in (_RANGE, _DEADLINE, _OPENING))
-    first = (
-        F.when(is_deadline, None)
-        .when(is_range, F.regexp_extract(text, _RANGE, 1))
-        .otherwise(F.regexp_replace(text, _OPENING, "$1"))
-    )
-    last = (
-        F.when(is_deadline, F.regexp_extract(text, _DEADLINE, 1))
-        .when(is_range, F.regexp_extract(text, _RANGE, 2))
-    )
-    anchored, opens, closes = F.col("_anchor"), F.col("_opens"), F.col("_closes")
-    staged = (
-        rows.withColumns({"_text": F.trim(F.coalesce(spaced, F.lit(""))), "_anchor": anchor})
-        .withColumns({"_first": first, "_last": last})
-        .withColumns(
+    readings = _read(rows.select(timeline).distinct(), timeline, fiscal_year_starts)
+    return lookup_join(rows, readings, [timeline])
+
+
+def with_date_range(rows: DataFrame, anchor: Column) -> DataFrame:
+    """Replace ``timeline_reading`` by ``timeline_kind``, ``start_date`` and ``end_date``.
+
+    Relative wording counts from the date ``anchor``. Both dates belong to the range, the start is
+    never after the end, and a date that the text and the anchor do not fix is null.
+    """
+    reading, start, end = F.col("timeline_reading"), F.col("start_date"), F.col("end_date")
+    return (
+        rows.withColumns(
             {
-                "_opens": _period(F.col("_first"), anchored, fiscal_year_starts),
-                "_closes": _period(F.col("_last"), anchored, fiscal_year_starts),
+                "timeline_kind": F.coalesce(reading["kind"], F.lit("not_stated")),
+                "start_date": _date(reading["start"], anchor),
+                "end_date": _date(reading["end"], anchor),
             }
         )
+        # In "March 2027 to late next year", "next" counts from the start if it has to.
+        .withColumn("end_date", F.when(end < start, _date(reading["end"], start)).otherwise(end))
+        .withColumn("start_date", F.when(end < start, None).otherwise(start))
+        .drop("timeline_reading")
     )
-    # "March 2027 to late next year" cannot end before it starts: "next" then counts from its start.
-    from_start = _period(F.col("_last"), opens["start"], fiscal_year_starts)
-    staged = staged.withColumn(
-        "_end", F.when(closes["end"] < opens["start"], from_start["end"]).otherwise(closes["end"])
+
+
+def _date(bound: Column, anchor: Column) -> Column:
+    origin = bound["origin"]
+    day_zero = (
+        F.when(origin == _ANCHOR, anchor)
+        .when(origin == _ANCHOR_YEAR, F.trunc(anchor, "year"))
+        .otherwise(F.date_from_unix_date(F.lit(0)))
     )
+    return F.date_add(F.add_months(day_zero, bound["months"]), bound["days"])
+
 
-    end = F.col("_end")
-    in_order = F.coalesce(opens["start"] <= end, F.lit(True))
+def _read(texts: DataFrame, timeline: str, fiscal_year_starts: int) -> DataFrame:
+    """Each timeline with its reading: a ``kind``, a ``start`` bound and an ``end`` bound."""
+    spaced = F.regexp_replace(F.translate(normalized(timeline), "–—", "--"), r"[\s,]+", " ")
+    text = F.col("_text")
+    is_range, is_deadline, is_opening = (text.rlike(form) for form in (_RANGE, _DEADLINE, _OPENING))
+    sole_period = F.regexp_replace(text, f"{_DEADLINE}|{_OPENING}", "$1$2")
+    named = F.when(is_range, F.array(*(F.regexp_extract(text, _RANGE, end) for end in (1, 2))))
+    periods = F.transform(
+        named.otherwise(F.array(sole_period)), lambda name: _period(name, fiscal_year_starts)
+    )
+
+    first, last = F.element_at("_periods", 1), F.element_at("_periods", -1)
+    at_anchor = _bound(_ANCHOR)
     reading = (
         F.when(text.isin(*NOT_STATED), _reading("not_stated"))
-        .when(text.isin(*ONGOING), _reading("open_ended", anchored))
-        .when(text.rlike(_DURATION), _reading("duration", anchored, _duration_end(text, anchored)))
-        .when(
-            is_deadline & closes.isNotNull(),
-            _reading("deadline", F.when(anchored <= end, anchored), end),
-        )
-        .when(opens.isNull(), _reading("unrecognized"))
-        .when(closes.isNotNull() & in_order, _reading("range", opens["start"], end))
-        .when(is_range, _reading("unrecognized"))
-        .when(is_opening, _reading("open_ended", opens["start"]))
-        .otherwise(_reading("period", opens["start"], opens["end"]))
+        .when(text.isin(*ONGOING), _reading("open_ended", at_anchor))
+        .when(text.rlike(_DURATION), _reading("duration", at_anchor, _duration(text)))
+        .when(first.isNull() | last.isNull(), _reading("unrecognized"))
+        .when(is_deadline, _reading("deadline", at_anchor, last["end"]))
+        .when(is_range & _runs_backwards(first["start"], last["end"]), _reading("unrecognized"))
+        .when(is_range, _reading("range", first["start"], last["end"]))
+        .when(is_opening, _reading("open_ended", first["start"]))
+        .otherwise(_reading("period", first["start"], first["end"]))
     )
-    return staged.withColumn("_reading", reading).select(*rows.columns, "_reading.*")
-
-
-def _reading(kind: str, start: Column | None = None, end: Column | None = None) -> Column:
-    fields = F.struct(F.lit(kind), F.lit(start), F.lit(end))
-    return fields.cast("struct<timeline_kind: string, start_date: date, end_date: date>")
+    parsed = texts.withColumn("_text", F.trim(spaced)).withColumn("_periods", periods)
+    return parsed.select(timeline, reading.alias("timeline_reading"))
 
 
-def _duration_end(text: Column, anchor: Column) -> Column:
+def _duration(text: Column) -> Column:
     amount = F.regexp_extract(text, _DURATION, 1).try_cast("int")
     unit = F.regexp_extract(text, _DURATION, 2)
-    return (
-        F.when(unit == "day", F.date_add(anchor, amount))
-        .when(unit == "week", F.date_add(anchor, amount * 7))
-        .when(unit == "month", F.add_months(anchor, amount))
-        .otherwise(F.add_months(anchor, amount * 12))
-    )
+    months = F.when(unit == "year", 12).when(unit == "month", 1).otherwise(0)
+    days = F.when(unit == "week", 7).when(unit == "day", 1).otherwise(0)
+    return _bound(_ANCHOR, amount * months, amount * days)
 
 
-def _period(text: Column, anchor: Column, fiscal_year_starts: int) -> Column:
-    """The ``start`` and ``end`` of the day or part of a year that ``text`` names, or else null."""
+def _period(name: Column, fiscal_year_starts: int) -> Column:
+    """The reading of a day or a part of a year, or null if ``name`` is neither."""
     fiscal_first_month = 1 if fiscal_year_starts == 1 else fiscal_year_starts - 12
     parts = {**PARTS_OF_YEAR, "fy": (fiscal_first_month, 12)}
-    entries = ", ".join(f"'{name}', array({first}, {size})" for name, (first, size) in parts.items())
-    part = F.expr(f"map({entries})")[F.regexp_extract(text, _PART_OF_YEAR, 1)]
-    written_year = F.regexp_extract(text, _PART_OF_YEAR, 2)
-    year = (
-        F.when(written_year == "this year", F.year(anchor))
-        .when(written_year == "next year", F.year(anchor) + 1)
-        .otherwise(written_year.try_cast("int"))
-    )
-    start = F.add_months(F.make_date(year, F.lit(1), F.lit(1)), part[0] - 1)
-    end = F.date_sub(F.add_months(start, part[1]), 1)
-
-    iso = F.regexp_replace(text, _US_DAY, "$3-$1-$2")
-    day = F.when(iso.rlike(_ISO_DAY), iso.try_cast("date"))
-    return F.when(
-        (written_year != "") & part.isNotNull(), F.struct(start.alias("start"), end.alias("end"))
-    ).when(day.isNotNull(), F.struct(day.alias("start"), day.alias("end")))
+    entries = ", ".join(f"'{part}', array{months}" for part, months in parts.items())
+    part = F.expr(f"map({entries})")[F.regexp_extract(name, _PART_OF_YEAR, 1)]
+    year = F.regexp_extract(name, _PART_OF_YEAR, 2)
+    origin = F.when(year.endswith("year"), _ANCHOR_YEAR).otherwise(_EPOCH)
+    years = F.coalesce(year.try_cast("int") - _EPOCH_YEAR, (year == "next year").cast("int"))
+    months = years * 12 + part[0] - 1
+    part_of_year = _reading("period", _bound(origin, months), _bound(origin, months + part[1], -1))
+
+    iso = F.regexp_extract(F.regexp_replace(name, _US_DAY, "$3-$1-$2"), _ISO_DAY, 0)
+    days = F.unix_date(iso.try_cast("date"))
+    day = _bound(_EPOCH, days=days)
+    one_day = F.when(days.isNotNull(), _reading("period", day, day))
+    return F.when((year != "") & part.isNotNull(), part_of_year).otherwise(one_day)
+
+
+def _runs_backwards(start: Column, end: Column) -> Column:
+    """Whether two bounds that need no anchor are in the wrong order."""
+    no_anchor = F.lit(None).cast("date")
+    return _date(end, no_anchor) < _date(start, no_anchor)
+
+
+def _bound(origin: Column | str, months: Column | int = 0, days: Column | int = 0) -> Column:
+    return _struct(origin=origin, months=months, days=days)
+
+
+def _reading(kind: str, start: Column | None = None, end: Column | None = None) -> Column:
+    return _struct(kind=kind, start=start, end=end)
+
+
+def _struct(**fields: Column | str | int | None) -> Column:
+    return F.named_struct(*(F.lit(item) for field in fields.items() for item in field))

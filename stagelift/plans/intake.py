@@ -40,7 +40,8 @@ def load_feed(messages: DataFrame, staging: Table, quarantine: Table) -> DataFra
     # Deliveries of one message are identical, so whole-row distinct does without a sort.
     distinct = messages.select("message_id", "sent_at", "payload").distinct()
     decoded = decode_messages(distinct, schema)
-    outcomes = materialize(decoded.withColumn("payload", F.when(~is_good, F.col("payload"))), "feed")
+    bad_payload = F.when(~is_good, F.col("payload"))
+    outcomes = materialize(decoded.withColumn("payload", bad_payload), "feed")
     quarantine.append(outcomes.where(~is_good).select(quarantine.schema.names))
     staging.append(outcomes.where(is_good).select(schema.names))
     return outcomes.select("message_id", "outcome", *schema.names)
@@ -71,7 +72,7 @@ def gate_leads(
     quarantine: Table,
     as_of: datetime | None = None,
 ) -> GateReport:
-    """Append usable repaired leads to ``accepted`` and the rest, with reasons, to ``quarantine``."""
+    """Append usable repaired leads to ``accepted``, and the rest with reasons to ``quarantine``."""
     staged = staging.read()
     judged = judge_leads(staged, documents.read(), agencies.read(), run_clock(as_of))
     judged = materialize(judged, "judged-leads")

@@ -1,4 +1,4 @@
-"""Ways to get staged leads into the target besides a whole promotion, and to take them out again."""
+"""Other ways than a whole promotion to get staged leads into the target, or out of it again."""
 
 import logging
 from dataclasses import dataclass

@@ -31,6 +31,12 @@ def remove_rows(table: Table, keep: Callable[[DataFrame], DataFrame]) -> int:
     return removed
 
 
+def consolidate(table: Table) -> None:
+    """Store the same rows in a few large files, in place of the many that small appends leave."""
+    snapshot = table.snapshot()
+    table.replace(snapshot, snapshot.rows)
+
+
 def compact_leads(target: Table) -> int:
     """Keep the newest row of each lead, and return how many rows were removed."""
     return remove_rows(target, lambda rows: compact(rows, "uuid", "modified_at"))

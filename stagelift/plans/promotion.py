@@ -77,7 +77,7 @@ class Promotion:
     listeners: Sequence[Listener] = ()
 
     def run(self, as_of: datetime | None = None) -> PromotionReport:
-        """Run all steps. A failed step is raised and leaves staging as it was; a mismatch is not."""
+        """Run all steps. A failure is raised and leaves staging alone; a mismatch is returned."""
         return self.settle(self.load(as_of))
 
     def load(self, as_of: datetime | None = None) -> Load:

@@ -1,4 +1,4 @@
-"""Named queries that run a job on scratch copies of a dataset's tables and return what it stored."""
+"""Named queries that run a job on scratch copies of a dataset and return what it stored."""
 
 from dataclasses import asdict
 from datetime import datetime
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagelift.functions.times import time_literal
-from stagelift.leads import AGENCIES, DOCUMENTS, FEED, STAGING, STAGING_SCHEMA, TARGET
+from stagelift.leads import AGENCIES, DOCUMENTS, FEED, RUN_LOG, STAGING, STAGING_SCHEMA, TARGET
 from stagelift.plans.document_dates import describe_merge, merge_uploads, open_document_dates
+from stagelift.plans.events import RUN_LOG_COLUMNS, record_in
 from stagelift.plans.intake import BAD_MESSAGE_COLUMNS, gate_leads, load_feed
 from stagelift.plans.loads import (
     append_and_deactivate,
@@ -24,9 +25,9 @@ from stagelift.plans.maintenance import (
     rebuild_history,
     resync_dates,
 )
-from stagelift.plans.promotion import promote
+from stagelift.plans.promotion import Promotion, promote
 from stagelift.plans.publishing import export_active_csv, publish_by_month
-from stagelift.plans.repairs import backfill_table, repair_nul
+from stagelift.plans.repairs import backfill_table, relink_urls, repair_nul
 from stagelift.plans.resumable import ResumablePromotion
 from stagelift.plans.status import STATUS_COLUMNS, table_status
 from stagelift.sources.dataset import DATASET_CLOCK, Dataset
@@ -57,6 +58,17 @@ def promote_run_report(
     return records_frame(spark, [report.to_dict()], columns)
 
 
+def promotion_step_log(
+    spark: SparkSession, data_dir: str, as_of: datetime = DATASET_CLOCK
+) -> DataFrame:
+    """What one whole promotion writes to its run log: each step with its count."""
+    data = Dataset(spark, data_dir)
+    run_log = data.new_table(RUN_LOG, StructType.fromDDL(RUN_LOG_COLUMNS))
+    tables = data.copy(STAGING), data.table(DOCUMENTS), data.copy(TARGET)
+    Promotion(*tables, listeners=[record_in(run_log)]).run(as_of)
+    return run_log.read().select("step", "level", "row_count", "error_text")
+
+
 def promote_resume_after_stop(
     spark: SparkSession, data_dir: str, as_of: datetime = DATASET_CLOCK
 ) -> DataFrame:
@@ -93,6 +105,14 @@ def backfill_meeting_dates(
     return staging.read()
 
 
+def relink_unmatched_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after URLs that narrowly miss their document were replaced by its path."""
+    data = Dataset(spark, data_dir)
+    staging = data.copy(STAGING)
+    relink_urls(staging, data.table(DOCUMENTS))
+    return staging.read()
+
+
 def repair_nul_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after U+0000 was stripped from it in place."""
     staging = Dataset(spark, data_dir).copy(STAGING)

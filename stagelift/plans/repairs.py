@@ -1,4 +1,4 @@
-"""The two repairs of a promotion as jobs of their own, which change a table in place."""
+"""Repairs as jobs of their own, which change staging in place."""
 
 from __future__ import annotations
 
@@ -8,10 +8,15 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
+from pyspark.sql import functions as F
+
 from stagelift.functions.times import run_clock
 from stagelift.leads import MEETING_DATES, TEXT_COLUMNS
-from stagelift.operators.dates import DateRule, backfill_dates, count_matched
+from stagelift.operators.dates import DateRule, backfill_dates, count_matched, with_value
 from stagelift.operators.nul import count_rows_and_nuls, strip_nul, watch_nuls
+from stagelift.operators.skew import lookup_join
+from stagelift.reports.dating import explain_unmatched
+from stagelift.sources.scratch import materialize
 from stagelift.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -87,3 +92,21 @@ def repair_nul(table: Table, columns: Sequence[str] = TEXT_COLUMNS) -> NulReport
     cleaned, recount = watch_nuls(strip_nul(snapshot.rows, columns), columns)
     table.replace(snapshot, cleaned)
     return report.recounted(recount.get)
+
+
+def relink_urls(staging: Table, documents: Table) -> int:
+    """Give leads whose URL misses a document only by U+0000, spaces or case that document's path.
+
+    Run before a promotion, it lets these leads be dated too. Returns how many were changed.
+    """
+    snapshot = staging.snapshot()
+    near_misses = with_value(explain_unmatched(snapshot.rows, documents.read()), "suggested_path")
+    near_misses = materialize(near_misses, "near-misses")
+    (changed,) = near_misses.agg(F.zeroifnull(F.sum("leads"))).first()
+    if changed:
+        paths = near_misses.select("pdf_url", F.col("suggested_path").alias("_path"))
+        joined = lookup_join(snapshot.rows, paths, ["pdf_url"])
+        relinked = joined.withColumn("pdf_url", F.coalesce("_path", "pdf_url")).drop("_path")
+        staging.replace(snapshot, relinked)
+    log.info("Relinked %d leads in %s", changed, staging)
+    return changed

@@ -21,8 +21,8 @@ class ResumablePromotion(Promotion):
     """Loads each staged row exactly once, between two versioned tables.
 
     The append publishes a note about the run together with its rows, and settling publishes the
-    run's id in staging. A run that the target knows and staging does not was stopped in between; the
-    next start finishes it, with its clock, and appends nothing.
+    run's id in staging. A run that the target knows and staging does not was stopped in between;
+    the next start finishes it, with its clock, and appends nothing.
 
     The verdict compares the staged count with the stored rows of the run's own append, so other
     jobs may write to the target meanwhile. Rows that reach staging during the run stay there.

@@ -1,7 +1,8 @@
 -- Loaded and cleaned staged leads, with every superseded version switched off.
 SELECT * REPLACE (
     if(
-        uuid <> '' AND coalesce(modified_at, '-infinity') < max(modified_at) OVER (PARTITION BY uuid),
+        uuid <> ''
+            AND coalesce(modified_at, '-infinity') < max(modified_at) OVER (PARTITION BY uuid),
         false,
         is_active
     ) AS is_active

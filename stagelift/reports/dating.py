@@ -1,5 +1,6 @@
 """What the date update does to leads, and why it sometimes cannot help them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from stagelift.functions.text import has_text, normalized, trimmed, without_nul
 from stagelift.functions.times import is_too_far_ahead
 from stagelift.leads import MEETING_DATES
-from stagelift.operators.dates import propose_dates, with_value
+from stagelift.operators.dates import latest_per_key, propose_dates, with_value
 from stagelift.operators.sequences import Sequences, earlier_max
 from stagelift.operators.skew import lookup_join
 from stagelift.operators.versions import is_older, validity_periods
 
 _PATH = "uploaded_gcs_path"
 
+LIMITS_IN_DAYS = (0, 7, 14, 21, 28, 42, 90, 365)
+
 # Ever looser ways to compare a URL with a path, each named for the fault that it forgives.
 _RELAXATIONS = {"nul": without_nul, "spaces": trimmed, "case": normalized}
 
@@ -36,7 +39,7 @@ def preview_date_changes(leads: DataFrame, documents: DataFrame, as_of: datetime
 
 
 def masked_documents(documents: DataFrame, leads: DataFrame, as_of: datetime) -> DataFrame:
-    """Paths where a far-future date hides a usable one, so that their leads would be dated today."""
+    """Paths where a far-future date hides a usable one, so their leads would be dated today."""
     too_far = is_too_far_ahead(F.col("pdf_date"), as_of)
     per_path = (
         with_value(documents, _PATH)
@@ -52,8 +55,27 @@ def masked_documents(documents: DataFrame, leads: DataFrame, as_of: datetime) ->
     return masked.join(waiting, _PATH, "left").fillna({"staged_leads": 0})
 
 
+def resets_by_limit(
+    leads: DataFrame, documents: DataFrame, as_of: datetime, limits: Sequence[int] = LIMITS_IN_DAYS
+) -> DataFrame:
+    """For each limit, how many of the leads that documents date would be reset to today."""
+    latest = with_value(latest_per_key(documents, [_PATH], "pdf_date"), "pdf_date")
+    dated = _leads_per_url(leads).join(latest, F.col("pdf_url") == F.col(_PATH))
+
+    def outcome(days: int) -> Column:
+        reset = is_too_far_ahead(F.col("pdf_date"), as_of, days)
+        return F.struct(
+            F.lit(days).alias("days_ahead"),
+            F.zeroifnull(F.sum("leads")).alias("dated_leads"),
+            F.zeroifnull(F.sum(F.when(reset, F.col("leads")))).alias("reset_leads"),
+            F.count_if(reset).alias("reset_documents"),
+        )
+
+    return dated.select(F.inline(F.array(*map(outcome, limits))))
+
+
 def explain_unmatched(leads: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each URL that equals no document path, the ``reason``, and the path that was probably meant."""
+    """Each URL that equals no document path, the ``reason``, and the path probably meant."""
     paths = with_value(documents, _PATH).select(_PATH).distinct()
     unmatched = _leads_per_url(leads).join(paths, F.col("pdf_url") == F.col(_PATH), "anti")
     nearest = (
@@ -72,8 +94,8 @@ def explain_unmatched(leads: DataFrame, documents: DataFrame) -> DataFrame:
     has_url = has_text(trimmed("pdf_url"))
     forgiven = F.get(F.lit(list(_RELAXATIONS)), "best.looseness")
     reason = F.when(has_url, F.coalesce(forgiven, F.lit("no_document"))).otherwise("no_url")
-    suggestion = F.when(has_url, F.col("best.path"))
-    return best.select("pdf_url", "leads", reason.alias("reason"), suggestion.alias("suggested_path"))
+    suggestion = F.when(has_url, F.col("best.path")).alias("suggested_path")
+    return best.select("pdf_url", "leads", reason.alias("reason"), suggestion)
 
 
 def unused_documents(documents: DataFrame, leads: DataFrame) -> DataFrame:

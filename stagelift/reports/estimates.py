@@ -37,7 +37,7 @@ def distinct_keys_by_month(leads: DataFrame) -> DataFrame:
 
 
 def days_ahead_quantiles(documents: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Per month of upload, quantiles of how many seconds a document's date lies after its upload."""
+    """Per month of upload, quantiles of the seconds from a document's upload to its date."""
     seconds = floor_div(micros_between("uploaded_at", "pdf_date"), MICROS_PER_SECOND)
     fractions = [percent / 100 for percent in percents]
     monthly = (

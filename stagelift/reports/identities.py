@@ -37,7 +37,9 @@ def suggest_agencies(leads: DataFrame, agencies: DataFrame, max_distance: int =
     nearest = (
         near.join(register, "registered_name")
         .groupBy("agency_name", "distance")
-        .agg(F.sum("namesakes").alias("candidates"), F.min("agency_id").alias("suggested_agency_id"))
+        .agg(
+            F.sum("namesakes").alias("candidates"), F.min("agency_id").alias("suggested_agency_id")
+        )
         .groupBy("agency_name")
         .agg(F.min(F.struct("distance", "candidates", "suggested_agency_id")).alias("nearest"))
     )

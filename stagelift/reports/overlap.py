@@ -50,7 +50,8 @@ def field_changes(staged: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def duplicate_leads(leads: DataFrame) -> DataFrame:
     """Each uuid with several rows. ``distinct_rows`` is 1 where they are plain copies."""
-    contents = leads.where(has_text("uuid")).groupBy(*leads.columns).agg(F.count("*").alias("_rows"))
+    identified = leads.where(has_text("uuid"))
+    contents = identified.groupBy(*leads.columns).agg(F.count("*").alias("_rows"))
     return (
         contents.groupBy("uuid")
         .agg(

@@ -9,8 +9,9 @@ from stagelift.functions.amounts import parse_amount
 from stagelift.functions.companies import split_names
 from stagelift.functions.text import has_text, lower_ascii, normalized, null_if_empty, without_nul
 from stagelift.functions.times import is_too_far_ahead, time_literal, utc_date
+from stagelift.leads import LEAD_RULES
 from stagelift.operators.hierarchy import family_totals
-from stagelift.operators.timelines import with_date_range
+from stagelift.operators.timelines import read_timelines, with_date_range
 
 
 def next_meetings(leads: DataFrame, as_of: datetime, per_agency: int = 3) -> DataFrame:
@@ -74,10 +75,11 @@ def leads_by_company(leads: DataFrame) -> DataFrame:
     )
 
 
-def lead_date_ranges(leads: DataFrame) -> DataFrame:
+def lead_date_ranges(staged: DataFrame, documents: DataFrame, as_of: datetime) -> DataFrame:
     """Each repaired lead's timeline as a range of dates, counted from its meeting's UTC day."""
-    timelines = leads.select("uuid", "timeline", "meeting_date")
-    return with_date_range(timelines, "timeline", anchor=utc_date("meeting_date"))
+    repaired = LEAD_RULES.repair(read_timelines(staged, "timeline"), documents, as_of)
+    timelines = repaired.select("uuid", "timeline", "meeting_date", "timeline_reading")
+    return with_date_range(timelines, anchor=utc_date("meeting_date"))
 
 
 def leads_by_agency_family(agencies: DataFrame, staged: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
@@ -44,7 +44,7 @@ def nul_collisions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, from one scan: gaps, exact distinct values, text lengths and time range."""
+    """One row per column, from one scan: gaps, exact distinct values, lengths and time range."""
     names = F.lit(rows.columns)
     is_text = F.lit([isinstance(field.dataType, StringType) for field in rows.schema])
     is_time = F.lit([isinstance(field.dataType, TimestampType) for field in rows.schema])
@@ -105,7 +105,7 @@ def agency_scorecard(leads: DataFrame, documents: DataFrame, as_of: datetime) ->
 
 
 def category_drift(staged: DataFrame, loaded: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value's share of both tables, and per column the total variation distance as ``drift``."""
+    """Each value's share of both tables, and its column's total variation distance as ``drift``."""
     sides = staged.select(*columns, F.lit(True).alias("is_staged")).union(
         loaded.select(*columns, F.lit(False))
     )
@@ -125,7 +125,7 @@ def category_drift(staged: DataFrame, loaded: DataFrame, columns: Sequence[str])
 
 
 def backlog_by_day(staged: DataFrame, loaded: DataFrame, as_of: datetime) -> DataFrame:
-    """Waiting leads per UTC day of their last change, and the target's size once each is promoted."""
+    """Waiting leads per UTC day of their last change, and the target's size after each day's."""
     days = staged.groupBy(utc_date("modified_at").alias("day")).agg(F.count("*").alias("leads"))
     # One row per calendar day is all that this window ever sees, however many leads there are.
     so_far = F.sum("leads").over(Window.orderBy("day"))

@@ -28,6 +28,14 @@ def masked_document_dates(
     return dating.masked_documents(data.read(DOCUMENTS), data.read(STAGING), as_of)
 
 
+def horizon_sensitivity(
+    spark: SparkSession, data_dir: str, as_of: datetime = DATASET_CLOCK
+) -> DataFrame:
+    """How many staged leads would be dated today under other limits than 28 days."""
+    data = Dataset(spark, data_dir)
+    return dating.resets_by_limit(data.read(STAGING), data.read(DOCUMENTS), as_of)
+
+
 def unmatched_lead_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why staged leads miss their document, and the path that was probably meant."""
     data = Dataset(spark, data_dir)
@@ -128,6 +136,11 @@ def run_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.step_durations(Dataset(spark, data_dir).read(RUN_LOG))
 
 
+def target_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target, how its logged runs went and how long its staging has gone unemptied."""
+    return runs.health_by_target(Dataset(spark, data_dir).read(RUN_LOG))
+
+
 def upcoming_meetings(
     spark: SparkSession, data_dir: str, as_of: datetime = DATASET_CLOCK
 ) -> DataFrame:
@@ -149,7 +162,8 @@ def timeline_date_ranges(
     spark: SparkSession, data_dir: str, as_of: datetime = DATASET_CLOCK
 ) -> DataFrame:
     """Each staged lead's timeline as a start and end date, from its corrected meeting date."""
-    return projects.lead_date_ranges(_repaired_leads(Dataset(spark, data_dir), as_of))
+    data = Dataset(spark, data_dir)
+    return projects.lead_date_ranges(data.read(STAGING), data.read(DOCUMENTS), as_of)
 
 
 def agency_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the log of step events says about past promotion runs.
 
-Events can be redelivered, and a step can be logged more than once; the greatest ``event_id`` counts.
+Events can be redelivered, and of several events for one step the greatest ``event_id`` counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from stagelift.functions.times import micros_between
 from stagelift.operators.counts import MATCHED, verdict
 from stagelift.operators.quantiles import exact_quantiles
 from stagelift.operators.sequences import Sequences, previous_row
+from stagelift.operators.skew import lookup_join
+from stagelift.operators.versions import is_older
 from stagelift.plans.events import ERROR, INFO, Step
 from stagelift.sources.scratch import materialize
 
@@ -31,15 +33,10 @@ def audit_run_sequence(events: DataFrame) -> DataFrame:
     ``outside_rows`` is how much the target changed between the two. ``appended_again`` marks a run
     that appended after one that appended without emptying staging, and so probably made duplicates.
     """
-    runs = events.groupBy("target_name", "run_id").agg(
-        F.min("logged_at").alias("started_at"),
-        F.bool_or(_succeeded(Step.APPEND)).alias("appended"),
-        F.bool_or(_succeeded(Step.SETTLE_STAGING)).alias("settled"),
-        *_logged_counts(),
-    )
-    runs = _judged(runs).withColumn("drained", F.col("settled") & (F.col("verdict") == MATCHED))
+    runs = _runs(events)
     ordered = Sequences.of(runs, ["target_name"], ["started_at", "run_id"], keys_like=events)
-    paired = ordered.with_columns(last=previous_row("run_id", "target_after", "appended", "drained"))
+    last = previous_row("run_id", "target_after", "appended", "drained")
+    paired = ordered.with_columns(last=last)
     left_behind = F.coalesce(F.col("last.appended") & ~F.col("last.drained"), F.lit(False))
     return paired.frame().select(
         "target_name",
@@ -51,6 +48,31 @@ def audit_run_sequence(events: DataFrame) -> DataFrame:
     )
 
 
+def health_by_target(events: DataFrame) -> DataFrame:
+    """Per target, how its runs went and its latest error.
+
+    ``runs_since_drained`` counts the runs that started after the last one that emptied staging.
+    While it grows, leads pile up or are appended again and again.
+    """
+    runs = _runs(events)
+    drained = runs.where("drained")
+    last_drained = drained.groupBy("target_name").agg(F.max("started_at").alias("drained_at"))
+    is_since_drained = is_older(F.col("drained_at"), F.col("started_at"))
+    return (
+        lookup_join(runs, last_drained, ["target_name"], keys_like=events)
+        .groupBy("target_name")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if("drained").alias("drained_runs"),
+            F.count("failure").alias("failed_runs"),
+            F.max("started_at").alias("last_run_at"),
+            F.max("drained_at").alias("last_drained_run_at"),
+            F.count_if(is_since_drained).alias("runs_since_drained"),
+            F.max("failure")["error_text"].alias("last_error"),
+        )
+    )
+
+
 def step_durations(events: DataFrame) -> DataFrame:
     """Per step, how often it ran and failed, and exact quantiles of how long it took.
 
@@ -76,6 +98,19 @@ def step_durations(events: DataFrame) -> DataFrame:
     return counts.join(exact_quantiles(timed, "step", "duration", percents), "step", "left")
 
 
+def _runs(events: DataFrame) -> DataFrame:
+    """One row per target and run. It is ``drained`` if it reached its last step with a match."""
+    failure = F.when(F.col("level") == ERROR, F.struct("logged_at", "event_id", "error_text"))
+    runs = events.groupBy("target_name", "run_id").agg(
+        F.min("logged_at").alias("started_at"),
+        F.bool_or(_succeeded(Step.APPEND)).alias("appended"),
+        F.bool_or(_succeeded(Step.SETTLE_STAGING)).alias("settled"),
+        F.max(failure).alias("failure"),
+        *_logged_counts(),
+    )
+    return _judged(runs).withColumn("drained", F.col("settled") & (F.col("verdict") == MATCHED))
+
+
 def _succeeded(step: Step) -> Column:
     return (F.col("step") == int(step)) & (F.col("level") == INFO)
 

@@ -4,7 +4,8 @@ WITH cells AS (
     UNION ALL BY NAME
     SELECT table_name, column_name, instant
     FROM (
-        SELECT 'staging_leads' AS table_name, meeting_date, created_at, modified_at FROM staging_leads
+        SELECT 'staging_leads' AS table_name, meeting_date, created_at, modified_at
+        FROM staging_leads
         UNION ALL
         SELECT 'target_leads', meeting_date, created_at, modified_at FROM target_leads
     )

@@ -13,7 +13,7 @@ valued AS (
         replace(project_value, ',', '') AS written,
         CASE WHEN regexp_full_match(written, '[$]?[0-9]{1,12}([.][0-9]{1,2})?(k|m| million)?')
             THEN regexp_extract(written, '[0-9.]+')::DECIMAL(30, 2)
-                * CASE WHEN written LIKE '%k' THEN 1000 WHEN written LIKE '%m%' THEN 1000000 ELSE 1 END
+                * if(written LIKE '%k', 1000, if(written LIKE '%m%', 1000000, 1))
         END AS amount
     FROM plain
 )

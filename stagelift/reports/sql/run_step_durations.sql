@@ -10,7 +10,8 @@ timed AS (
             NULL
         ) AS duration
     FROM ends AS this
-    LEFT JOIN ends AS earlier ON earlier.run_id = this.run_id AND earlier.step = this.step::BIGINT - 1
+    LEFT JOIN ends AS earlier
+        ON earlier.run_id = this.run_id AND earlier.step = this.step::BIGINT - 1
 )
 SELECT
     * EXCLUDE (sorted),

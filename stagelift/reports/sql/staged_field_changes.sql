@@ -26,4 +26,6 @@ SELECT
     staged.value AS staged_value,
     staged.changed < loaded.changed AS stale
 FROM fields AS loaded JOIN fields AS staged USING (uuid, column_name)
-WHERE loaded.side = 'loaded' AND staged.side = 'staged' AND loaded.value IS DISTINCT FROM staged.value
+WHERE loaded.side = 'loaded'
+    AND staged.side = 'staged'
+    AND loaded.value IS DISTINCT FROM staged.value

@@ -6,7 +6,9 @@ WITH forms AS (
         replace(text, chr(0), '') AS no_nul,
         trim(no_nul, ' ') AS no_spaces,
         translate(no_spaces, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS no_case
-    FROM (SELECT pdf_url AS text FROM staging_leads UNION SELECT uploaded_gcs_path FROM raw_documents)
+    FROM (
+        SELECT pdf_url AS text FROM staging_leads UNION SELECT uploaded_gcs_path FROM raw_documents
+    )
 ),
 paths AS (SELECT * FROM forms WHERE is_path),
 unmatched AS (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import suppress
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -12,12 +13,13 @@ from pyspark.sql import SparkSession
 class Location:
     """A path or URI, resolved with the session's Hadoop settings."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, parent: Location | None = None):
         self._spark = spark
         self._uri = uri.rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self._uri}/{child}")
+        return Location(self._spark, f"{self._uri}/{child}", self)
 
     def __str__(self) -> str:
         return self._uri
@@ -28,6 +30,8 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
@@ -63,13 +67,7 @@ class Location:
         finally:
             stream.close()
         try:
-            if self._file_system.getUri().getScheme() != "file":
-                return self._file_system.rename(draft, self._path)
-            # A local rename would replace an existing file; a hard link refuses to.
-            os.link(draft.toUri().getPath(), self._path.toUri().getPath())
-            return True
-        except FileExistsError:
-            return False
+            return self._take_over(draft)
         finally:
             self._file_system.delete(draft, False)
 
@@ -79,3 +77,15 @@ class Location:
         self._file_system.mkdirs(folder._path)
         self._file_system.deleteOnExit(folder._path)
         return folder
+
+    def _take_over(self, draft) -> bool:
+        if self._file_system.getUri().getScheme() == "file":
+            # A local rename would replace an existing file; a hard link refuses to.
+            with suppress(OSError):
+                os.link(draft.toUri().getPath(), self._path.toUri().getPath())
+                return True
+        if not self.exists() and self._file_system.rename(draft, self._path):
+            return True
+        if not self.exists():
+            raise OSError(f"Could not create {self}")
+        return False

@@ -14,6 +14,7 @@ BAD_TIME = "bad_time"
 
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z\z"
 _FRACTIONAL_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_MAY_HOLD_FRACTION = r'"\s*+:\s*+-?\d++[.eE]'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
@@ -32,27 +33,28 @@ def decode_messages(messages: DataFrame, schema: StructType, payload: str = "pay
         raise SchemaMismatch(f"Columns {sorted(others)} are neither text nor timestamps")
 
     as_sent = F.col(payload)
-    quoted = _quote_fractions(as_sent, texts)
-    parsed = messages.withColumns(
-        {
-            "_members": _members(as_sent, schema.names),
-            "_quoted": F.when(quoted != as_sent, _members(quoted, texts)),
-        }
-    )
-    values = {name: _instant(F.col("_members")[name]) for name in times}
-    values |= {name: _text(name) for name in texts}
-    unreadable_time = F.lit(False)
-    for name in times:
-        unreadable_time |= F.col("_members")[name].isNotNull() & values[name].isNull()
+    requoted = _members(_quote_fractions(as_sent, texts), texts)
+    members = {
+        "_members": _members(as_sent, schema.names),
+        "_requoted": F.when(as_sent.rlike(_MAY_HOLD_FRACTION), requoted),
+    }
+    values = {
+        "_texts": F.zip_with(_fields("_members", texts), _fields("_requoted", texts), _json_text),
+        "_times": F.transform(_fields("_members", times), _instant),
+    }
+    given_times = F.size(F.array_compact(_fields("_members", times)))
     outcome = (
-        F.when(F.isnull("_members"), BAD_JSON).when(unreadable_time, BAD_TIME).otherwise(LOADED)
-    )
-    row = F.struct(*(values[name] for name in schema.names)).cast(schema.toNullable())
-    return (
-        parsed.withColumn("outcome", outcome)
-        .withColumn("_row", F.when(F.col("outcome") == LOADED, row))
-        .select(*messages.columns, "outcome", "_row.*")
+        F.when(F.isnull("_members"), BAD_JSON)
+        .when(F.size(F.array_compact("_times")) < given_times, BAD_TIME)
+        .otherwise(LOADED)
     )
+    columns = {
+        name: f"if(outcome = '{LOADED}', {array}[{position}], NULL) AS `{name}`"
+        for array, names in (("_texts", texts), ("_times", times))
+        for position, name in enumerate(names)
+    }
+    decoded = messages.withColumns(members).withColumns(values).withColumn("outcome", outcome)
+    return decoded.selectExpr("*", *map(columns.get, schema.names)).drop(*members, *values)
 
 
 def _members(payload: Column, names: list[str]) -> Column:
@@ -62,7 +64,7 @@ def _members(payload: Column, names: list[str]) -> Column:
     is parsed as the first element of an array whose second is a digest of the payload. The parser
     reaches that digest only if nothing stands between them.
     """
-    digest = F.md5(payload)
+    digest = F.xxhash64(payload).cast("string")
     sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{_SEAL}":"'), digest, F.lit('"}]'))
     element = StructType([StructField(name, StringType()) for name in (*names, _SEAL)])
 
@@ -70,7 +72,9 @@ def _members(payload: Column, names: list[str]) -> Column:
         intact = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL] == digest)
         return F.when(intact, F.get(elements, 0))
 
-    return F.transform(F.array(F.from_json(sealed, ArrayType(element), _STANDARD_JSON)), sole_object)[0]
+    # Passing the parsed array through a lambda keeps Spark from parsing it once per use.
+    parsed = F.from_json(sealed, ArrayType(element), _STANDARD_JSON)
+    return F.transform(F.array(parsed), sole_object)[0]
 
 
 def _quote_fractions(payload: Column, names: list[str]) -> Column:
@@ -80,10 +84,14 @@ def _quote_fractions(payload: Column, names: list[str]) -> Column:
     return F.regexp_replace(payload, pattern, '$1"$2"')
 
 
-def _text(name: str) -> Column:
+def _fields(struct: str, names: list[str]) -> Column:
+    return F.expr("array(" + ", ".join(f"{struct}.`{name}`" for name in names) + ")")
+
+
+def _json_text(as_sent: Column, requoted: Column) -> Column:
     """A member's text. Nested values come from the payload as sent, where nothing is requoted."""
-    as_sent, quoted = f"_members.`{name}`", f"_quoted.`{name}`"
-    return F.expr(f"if(_quoted IS NULL OR left({as_sent}, 1) IN ('{{', '['), {as_sent}, {quoted})")
+    is_scalar = ~F.left(requoted, F.lit(1)).isin("{", "[")
+    return F.when(is_scalar, requoted).otherwise(as_sent)
 
 
 def _instant(text: Column) -> Column:

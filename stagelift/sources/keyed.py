@@ -37,7 +37,7 @@ class KeyedTable:
         keys: Sequence[str],
         buckets: int | None = None,
     ) -> KeyedTable:
-        """Open the table at ``path``, or make it, by default with a bucket per shuffle partition."""
+        """Open the table at ``path`` or make it, by default with a bucket per shuffle partition."""
         layout = {"keys": list(keys), "buckets": buckets or shuffle_partitions(spark)}
         return cls(VersionedTable.open_or_create(spark, path, schema, {_LAYOUT: layout}))
 
@@ -64,8 +64,13 @@ class KeyedTable:
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], note: Note | None = None
     ) -> None:
-        """Add ``rows`` and let ``combine`` reduce each key's old and new rows to those to keep."""
-        self.rewrite_near(rows, lambda stored: combine(stored.unionByName(rows)), note)
+        """Add ``rows`` and let ``combine`` reduce each key's old and new rows to a few."""
+        base = self.table.version()
+        combined = combine(self._read_buckets(base, rows).unionByName(rows))
+        # Buckets are Spark's own hash partitions, so this is free where the grouping used as many.
+        by_bucket = combined.repartition(self.buckets, *self.keys)
+        folders = self.table.write_partitions(by_bucket, _BUCKET, self._bucket(), grouped=True)
+        self.table.publish_partitions(base, folders, note)
 
     def _read_buckets(self, version: Version, keys: DataFrame) -> DataFrame:
         if not version.folders:

@@ -145,10 +145,18 @@ class VersionedTable(Table):
         self._fitted(rows).write.parquet(str(self.location / folder))
         return folder
 
-    def write_partitions(self, rows: DataFrame, name: str, value: Column) -> list[str]:
-        """Write one unpublished ``name=value`` folder per value; several tasks share a large one."""
+    def write_partitions(
+        self, rows: DataFrame, name: str, value: Column, grouped: bool = False
+    ) -> list[str]:
+        """Write one unpublished ``name=value`` folder per value.
+
+        Unless the rows are ``grouped`` by value already, they are shuffled so that a small
+        partition becomes one file and a large one is shared among several tasks.
+        """
         parent = self._new_folder()
-        partitioned = self._fitted(rows).withColumn(name, value).hint("rebalance", name)
+        partitioned = self._fitted(rows).withColumn(name, value)
+        if not grouped:
+            partitioned = partitioned.hint("rebalance", name)
         partitioned.write.partitionBy(name).parquet(str(self.location / parent))
         written = (self.location / parent).children()
         return [f"{parent}/{child}" for child in written if child.startswith(f"{name}=")]
@@ -179,13 +187,14 @@ class VersionedTable(Table):
                 raise TableChanged(f"Another run of '{note.writer}' has written to {self.name}")
             folders = [*(folder for folder in current.folders if folder not in retired), *add]
             notes = {**current.notes, note.writer: note.value} if note else current.notes
-            if self._store(replace(current, number=current.number + 1, folders=folders, notes=notes)):
+            following = replace(current, number=current.number + 1, folders=folders, notes=notes)
+            if self._store(following):
                 return
 
     def publish_partitions(
         self, base: Version, folders: Sequence[str], note: Note | None = None
     ) -> None:
-        """Let ``folders`` supersede the same partitions of ``base``, which must still be current."""
+        """Let ``folders`` supersede the same partitions of ``base``, which must be current."""
         superseded = base.partition_folders({_partition_of(folder) for folder in folders})
         self.publish(folders, superseded, note, only_after=base)
 

@@ -61,7 +61,7 @@ def fold_into(
 ) -> StreamingQuery:
     """Merge a stream of rows in the table's own schema into it.
 
-    ``combine`` reduces stored and new rows together, and must not care how they were grouped before.
+    ``combine`` reduces stored and new rows together, and must not care how they were batched.
     """
 
     def store(batch: Batch) -> None:

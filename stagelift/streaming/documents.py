@@ -27,7 +27,8 @@ def keep_document_summaries(
         F.col("uploaded_at").alias("last_uploaded_at"),
         F.lit(1).cast("long").alias("uploads"),
     )
-    table = KeyedTable.open_or_create(uploads.sparkSession, path, summaries.schema, [_PATH], buckets)
+    spark = uploads.sparkSession
+    table = KeyedTable.open_or_create(spark, path, summaries.schema, [_PATH], buckets)
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(_PATH).agg(
@@ -52,7 +53,7 @@ def keep_leads_dated(
 
     The table at ``leads_path`` has the stream's columns and ``matched``; the one at ``dates_path``
     has each document's latest date. Both are bucketed alike by path, so a batch dates again only
-    the buckets that it touches. A join of two streams could not correct rows it has already emitted.
+    the buckets that it touches. A join of two streams could not correct rows once emitted.
     """
     spark = leads.sparkSession
     waiting = leads.withColumn("matched", F.lit(False))
@@ -73,8 +74,11 @@ def keep_leads_dated(
                 together = stored.unionByName(with_value(rows, "lead").select("lead.*"))
                 known = dates.read_near(by_path)
                 proposed = propose_dates(together, known, MEETING_DATES, run_clock(as_of))
-                changes = {"meeting_date": F.col("proposal.date"), "matched": F.col("proposal.matched")}
-                return proposed.withColumns(changes).drop("proposal")
+                return (
+                    proposed.withColumn("meeting_date", F.col("proposal.date"))
+                    .withColumn("matched", F.col("proposal.matched"))
+                    .drop("proposal")
+                )
 
             if note := batch.note_for(dates.table):
                 merge_uploads(dates, by_path.where(F.isnull("lead")), note)

@@ -51,7 +51,8 @@ def promote_stream(
             return
         repaired = rules.repair(batch.rows, documents.read(), run_clock(as_of))
         folder = target.write_folder(rules.widen(repaired, target.schema))
-        report = BatchReport(batch.number, batch.rows.count(), target.read_folders([folder]).count())
+        stored = target.read_folders([folder])
+        report = BatchReport(batch.number, batch.rows.count(), stored.count())
         if report.rows_read != report.rows_appended:
             raise CountMismatch(f"A batch for {target.name} does not add up: {report}")
         target.publish(add=[folder], note=note)

@@ -20,7 +20,7 @@ SILENCE = timedelta(hours=1)
 
 
 def keep_nul_figures(staged: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
-    """Keep counts of dirty leads at ``path``, for 24-hour periods that start every six hours UTC."""
+    """Keep counts of dirty leads at ``path``, for 24-hour periods starting every six hours UTC."""
     figures = (
         staged.select("modified_at", dirty_cells(TEXT_COLUMNS).alias("cells"))
         .groupBy(F.window("modified_at", "24 hours", "6 hours")["start"].alias("period_start"))
@@ -95,7 +95,8 @@ def keep_run_progress(
         (F.col("level") == ERROR).alias("failed"),
         (F.col("step") == int(Step.SETTLE_STAGING)).alias("finished"),
     )
-    table = KeyedTable.open_or_create(events.sparkSession, path, progress.schema, ["run_id"], buckets)
+    spark = events.sparkSession
+    table = KeyedTable.open_or_create(spark, path, progress.schema, ["run_id"], buckets)
 
     def combine(rows: DataFrame) -> DataFrame:
         greatest = ("last_event_at", "last_step", "failed", "finished")
@@ -110,7 +111,7 @@ def keep_run_progress(
 def run_states(
     progress: DataFrame, as_of: datetime | None = None, silence: timedelta = SILENCE
 ) -> DataFrame:
-    """Each run's ``state``. It is judged on reading, as a run stalls without any event saying so."""
+    """Each run's ``state``. It is judged on reading, as no event says that a run has stalled."""
     state = (
         F.when(F.col("failed"), "failed")
         .when(F.col("finished"), "finished")

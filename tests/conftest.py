@@ -2,9 +2,11 @@
 
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import SparkSession
 
 from stagelift.operators.skew import HOT_KEY_ROWS
 from stagelift.session import build_session
@@ -19,6 +21,11 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+class QueryArguments(NamedTuple):
+    spark: SparkSession
+    folder: str
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -28,7 +35,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             # Tiny jobs end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -79,9 +88,8 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def dataset(request):
-    """The arguments of a named query: a session and a folder of tables."""
     session = "strained_spark" if request.param == "awkward" else "spark"
-    return request.getfixturevalue(session), request.getfixturevalue(f"{request.param}_dir")
+    return QueryArguments(*map(request.getfixturevalue, (session, f"{request.param}_dir")))
 
 
 @pytest.fixture

@@ -43,7 +43,8 @@ def test_amounts_are_exact_and_never_guessed(spark):
         "0.01 Million": Decimal("10000"),
         "12.5": Decimal("12.50"),
         "999999999999.99m": Decimal("999999999999990000"),
-        **dict.fromkeys(["1000000000000", "1.234", "$1K - $2K", "up to $5", "7\n", "５", "$", "", None]),
+        **dict.fromkeys(["1000000000000", "1.234", "$1K - $2K", "up to $5"]),
+        **dict.fromkeys(["7\n", "５", "$", "", None]),
     }
     assert evaluate(spark, expected, parse_amount) == expected
 

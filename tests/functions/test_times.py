@@ -24,7 +24,8 @@ def test_run_clock_is_always_utc():
 
 def test_calendar_arithmetic_ignores_the_session_zone(any_spark):
     rows = frame(any_spark, [(time,) for time in TIMES], "at timestamp")
-    actual = rows.select(add_fixed_days("at", 28), utc_day_start("at"), utc_date("at"), utc_month("at"))
+    calendar = [function("at") for function in (utc_day_start, utc_date, utc_month)]
+    actual = rows.select(add_fixed_days("at", 28), *calendar)
     midnight = {"hour": 0, "minute": 0, "second": 0, "microsecond": 0}
     expected = [
         (at + timedelta(days=28), at.replace(**midnight), at.date(), f"{at:%Y-%m}")

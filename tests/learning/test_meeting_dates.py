@@ -16,8 +16,10 @@ def test_estimates_follow_the_agency_then_the_kind_of_paper_and_ignore_outliers(
     examples = [(agency, title, CLOCK, CLOCK + days * DAY) for agency, title, days in habits]
     model = MeetingGaps.learn(frame(any_spark, [*examples, ("A", "Agenda", None, CLOCK)], LEADS))
 
-    expected = {("A", "Board AGENDA"): 4, ("B", "Agenda"): 10, ("C", "Minutes"): -20, (None, None): 4}
-    leads = [(*lead, CLOCK, CLOCK + 99 * DAY) for lead in expected] + [("A", "No time", None, CLOCK)]
+    expected = {("A", "Board AGENDA"): 4, ("B", "Agenda"): 10}
+    expected |= {("C", "Minutes"): -20, (None, None): 4}
+    leads = [(*lead, CLOCK, CLOCK + 99 * DAY) for lead in expected]
+    leads.append(("A", "No time", None, CLOCK))
     actual = {
         (row["agency_id"], row["title"]): row["predicted_date"]
         and round((row["predicted_date"] - CLOCK) / DAY)

@@ -22,7 +22,8 @@ def test_components_of_a_long_chain_a_ring_a_star_and_a_random_graph(spark):
     members = {}
     for node, component in labelled:
         members.setdefault(component, []).append(node)
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, brute_force.components(edges)))
+    expected = brute_force.components(edges)
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
     assert all(name in nodes for name, nodes in members.items())
 
 

@@ -17,10 +17,8 @@ from tests.support.rows import frame
 
 def test_sliced_windows_equal_plain_ones_even_after_a_filter_empties_slices(strained_spark):
     pick = random.Random(1).choice
-    rows = [
-        (pick(["hot", None, f"cold {pick(range(60))}"]), at, pick([None, None, pick(range(at + 1))]))
-        for at in range(400)
-    ]
+    keys = [pick(["hot", None, f"cold {pick(range(60))}"]) for _ in range(400)]
+    rows = [(key, at, pick([None, None, pick(range(at + 1))])) for at, key in enumerate(keys)]
     rows = frame(strained_spark, rows, "key string, at int, value int")
     kept = ~F.col("at").between(20, 330)
     sequences = Sequences.of(rows, ["key"], ["at"]).where(kept)
@@ -30,7 +28,8 @@ def test_sliced_windows_equal_plain_ones_even_after_a_filter_empties_slices(stra
         before=previous_row("value"),
         after=next_row("value"),
     )
-    actual = actual.frame().withColumns({name: F.col(name)["value"] for name in ("before", "after")})
+    neighbours = {name: F.col(name)["value"] for name in ("before", "after")}
+    actual = actual.frame().withColumns(neighbours)
 
     window = Window.partitionBy("key").orderBy("at")
     expected = rows.where(kept).select(
@@ -51,7 +50,7 @@ def test_a_single_key_of_tied_rows_is_numbered_by_many_tasks(uncoalesced_spark):
 
 
 def test_exact_quantiles_take_the_rank_rounded_up(any_spark):
-    values = [("wide", value) for value in range(1, 22)] + [("tied", value) for value in (5, 5, 5, 9)]
+    values = [("wide", n) for n in range(1, 22)] + [("tied", n) for n in (5, 5, 5, 9)]
     rows = frame(any_spark, [*values, ("tied", None), ("none", None)], "key string, value int")
     actual = exact_quantiles(rows, "key", "value", {"median": 50, "p95": 95, "top": 100})
     assert_same_rows(actual, [("wide", 11, 20, 21), ("tied", 5, 9, 9)])

@@ -10,7 +10,8 @@ from tests.support.rows import frame
 def test_a_salted_join_equals_a_plain_one(strained_spark, how):
     keys = [1] * 20 + [None] * 20 + [7] * 20 + [2, 3]
     rows = frame(strained_spark, enumerate(keys), "n int, key int")
-    lookup = frame(strained_spark, [(1, "hot"), (2, "cold"), (None, "null")], "key long, tag string")
+    tags = [(1, "hot"), (2, "cold"), (None, "null")]
+    lookup = frame(strained_spark, tags, "key long, tag string")
     actual = lookup_join(rows, lookup, ["key"], how)
     assert actual.columns[:2] == ["n", "key"]
     assert_same_rows(actual, rows.join(lookup, "key", how).select(actual.columns))

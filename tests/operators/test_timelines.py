@@ -2,14 +2,14 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from stagelift.operators.timelines import with_date_range
+from stagelift.operators.timelines import read_timelines, with_date_range
 from tests.support.rows import frame
 
 
 def read(spark, timelines, anchor, **options):
     rows = frame(spark, [(text, anchor) for text in timelines], "text string, anchor date")
-    ranges = with_date_range(rows, "text", F.col("anchor"), **options).drop("anchor").collect()
-    return {text: " ".join(map(str, reading)) for text, *reading in ranges}
+    ranges = with_date_range(read_timelines(rows, "text", **options), F.col("anchor"))
+    return {text: " ".join(map(str, reading)) for text, _, *reading in ranges.collect()}
 
 
 def test_timelines_counted_from_a_meeting(spark):

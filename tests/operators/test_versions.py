@@ -28,9 +28,10 @@ def test_compaction_does_not_take_keyless_rows_for_one_entity(spark):
 def test_upsert_updates_older_rows_inserts_unknown_keys_and_ignores_stale_versions(any_spark):
     stays = [("tie", 5, "a", True), ("newer", 9, "b", True), ("keyless", 1, None, True)]
     stored = [("old", 1, "a", False)] * 4 + [("undated", None, "a", None), *stays]
-    changes = [(None, 5, "a"), ("older", 4, "a"), ("stale", 1, "b"), ("new", None, "c"), ("x", 9, None)]
-    changes = frame(any_spark, changes, VERSIONS)
-    expected = [(None, 5, "a", False)] * 4 + [(None, 5, "a", None), ("new", None, "c", True), *stays]
+    changes = [(None, 5, "a"), ("older", 4, "a"), ("stale", 1, "b"), ("new", None, "c")]
+    changes = frame(any_spark, [*changes, ("keyless", 9, None)], VERSIONS)
+    updated = [(None, 5, "a", False)] * 4 + [(None, 5, "a", None)]
+    expected = [*updated, ("new", None, "c", True), *stays]
     for before in (stored, expected):
         merged = upsert(frame(any_spark, before, FLAGGED), changes, "key", "at", {"active": True})
         assert_same_rows(merged, expected)
@@ -45,7 +46,7 @@ def test_only_strictly_older_rows_are_deactivated(any_spark):
 
 
 def test_history_records_changes_only_and_a_return_to_an_earlier_state(any_spark):
-    states = [(None, 1), (None, 2), ("open", 3), ("idle", 3), ("open", 4), (None, 5), ("lost", None)]
+    states = [(None, 1), (None, 2), ("open", 3), ("idle", 3), ("open", 4), (None, 5), ("x", None)]
     rows = frame(any_spark, [(*state, "a") for state in states], VERSIONS)
     expected = [("a", 1, None, 1, 3), ("a", 2, "open", 3, 5), ("a", 3, None, 5, None)]
     assert_same_rows(state_history(rows, "key", "at", ["text"]), expected)

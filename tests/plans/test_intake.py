@@ -41,8 +41,8 @@ def decode_in_python(payload):
 
 
 def test_the_feed_is_read_as_pythons_json_module_reads_it(dataset):
-    payloads = {row["message_id"]: row["payload"] for row in stored_records(dataset[1], "lead_feed")}
-    decoded = {message_id: decode_in_python(payload) for message_id, payload in payloads.items()}
+    messages = stored_records(dataset.folder, "lead_feed")
+    decoded = {row["message_id"]: decode_in_python(row["payload"]) for row in messages}
     expected = [(key, outcome, *lead.values()) for key, (outcome, lead) in decoded.items()]
     assert_same_rows(load_feed_into_staging(*dataset), expected)
 

@@ -46,8 +46,9 @@ def test_staging_is_drained_only_on_a_match(staging):
 def test_a_top_up_ignores_dates_and_adds_nothing_the_second_time(spark, staging, documents, target):
     dated_otherwise = {**PROMOTED[-1], "meeting_date": OLD}
     target.append(frame(spark, [dated_otherwise], target.schema))
-    assert append_missing(staging, documents, target, CLOCK) == TopUpReport(4, appended=3, skipped=1)
-    assert append_missing(staging, documents, target, CLOCK) == TopUpReport(4, appended=0, skipped=4)
+    first, second = (append_missing(staging, documents, target, CLOCK) for _ in range(2))
+    assert first == TopUpReport(staged=4, appended=3, skipped=1)
+    assert second == TopUpReport(staged=4, appended=0, skipped=4)
     assert_same_rows(target.read(), [*HELD, *PROMOTED[:-1], dated_otherwise])
 
 
@@ -64,7 +65,8 @@ def test_an_upsert_sets_leads_without_uuid_aside_and_can_be_repeated(make_table,
     merged = bag(target.read())
     upsert_staged(staging, target, set_aside)
     assert bag(target.read()) == merged
-    assert_same_rows(target.read().select("uuid", "title", "is_active"), [("1", "xy", False), ("2", None, True)])
+    expected = [("1", "xy", False), ("2", None, True)]
+    assert_same_rows(target.read().select("uuid", "title", "is_active"), expected)
     assert_same_rows(set_aside.read(), STAGED[-1:])
 
 
@@ -73,7 +75,7 @@ def test_compaction_reports_what_it_removed(staging, target):
     assert (compact_leads(target), compact_leads(target), target.count()) == (2, 0, 3)
 
 
-def test_stored_document_dates_can_stand_in_for_the_uploads(spark, staging, documents, target, tmp_path):
+def test_stored_dates_can_stand_in_for_the_uploads(spark, staging, documents, target, tmp_path):
     dates = open_document_dates(spark, str(tmp_path))
     for _ in range(2):
         merge_uploads(dates, documents.read())

@@ -40,7 +40,8 @@ def test_a_run_repairs_appends_and_empties_and_the_next_finds_nothing(staging, d
 
 def test_clean_rows_are_appended_without_cleaning(make_table, documents, target):
     report = promote(make_table([staged(uuid="9")], STAGING_SCHEMA), documents, target, CLOCK)
-    assert (report.verdict, report.nuls.cleaned, report.nuls.profile_after) == ("matched", False, None)
+    assert report.verdict == "matched"
+    assert (report.nuls.cleaned, report.nuls.profile_after) == (False, None)
     assert_same_rows(target.read(), [*HELD, loaded(uuid="9")])
 
 
@@ -96,7 +97,8 @@ def test_steps_reach_the_log_and_the_run_log_despite_a_broken_listener(
 
     caplog.set_level(logging.INFO, "stagelift")
     run_log = make_table([], StructType.fromDDL(RUN_LOG_COLUMNS))
-    report = Promotion(staging, documents, target, listeners=[broken, record_in(run_log)]).run(CLOCK)
+    listeners = [broken, record_in(run_log)]
+    report = Promotion(staging, documents, target, listeners=listeners).run(CLOCK)
 
     counts = [(1, 4), (2, None), (3, 3), (4, 1), (5, None), (6, 5), (7, None)]
     assert_same_rows(run_log.read().select("step", "row_count"), counts)

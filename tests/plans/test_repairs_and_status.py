@@ -28,7 +28,8 @@ def test_status_counts_the_table_as_it_is_stored_at_the_call(spark, staging):
     staging.truncate()
     after = table_status(watched, CLOCK)
     assert (before.total_leads, after.total_leads) == (4, 0)
-    assert (after.status, after.connected, after.error, after.last_check) == ("ready", True, None, CLOCK)
+    assert (after.status, after.connected, after.error) == ("ready", True, None)
+    assert after.last_check == CLOCK
 
 
 @pytest.mark.parametrize("name", ["absent_table", "{folder}/absent", "{folder}"])

@@ -3,6 +3,7 @@ from datetime import timedelta
 
 import pytest
 
+from stagelift.leads import DOCUMENTS, STAGING, TARGET
 from stagelift.reports import queries
 from stagelift.reports.estimates import PERCENTS, days_ahead_quantiles, frequent_values
 from tests.support.brute_force import all_clean_leads, clean_records
@@ -11,7 +12,7 @@ from tests.support.compare import records, stored_records
 
 def test_distinct_counts_are_within_five_percent(dataset):
     months = defaultdict(list, all=[])
-    for lead in all_clean_leads(dataset[1]):
+    for lead in all_clean_leads(dataset.folder):
         months["all"].append(lead)
         months[f"{lead['created_at']:%Y-%m}" if lead["created_at"] else "unknown"].append(lead)
     estimates = records(queries.approx_distinct_keys(*dataset))
@@ -41,7 +42,7 @@ def assert_ranks_are_close(quantiles, documents):
 
 def test_quantile_ranks_are_within_half_a_point(dataset):
     quantiles = queries.approx_days_ahead_quantiles(*dataset)
-    assert_ranks_are_close(quantiles, stored_records(dataset[1], "raw_documents"))
+    assert_ranks_are_close(quantiles, stored_records(dataset.folder, DOCUMENTS))
 
 
 def test_quantile_ranks_stay_close_when_many_sketches_are_merged(spark):
@@ -52,10 +53,10 @@ def test_quantile_ranks_stay_close_when_many_sketches_are_merged(spark):
 
 
 def test_hot_keys_are_complete_and_close(dataset):
-    tables = {"uploaded_gcs_path": "raw_documents", "pdf_url": "staging_leads", "agency_id": "staging_leads"}
+    tables = {"uploaded_gcs_path": DOCUMENTS, "pdf_url": STAGING, "agency_id": STAGING}
     reported = queries.approx_hot_keys(*dataset).collect()
     for column, table in tables.items():
-        counts = Counter(row[column] for row in stored_records(dataset[1], table))
+        counts = Counter(row[column] for row in stored_records(dataset.folder, table))
         del counts[None]
         total = counts.total()
         rows = [row for row in reported if row.column_name == column]
@@ -73,8 +74,8 @@ def test_a_value_at_the_threshold_is_found_among_far_more_values_than_counters(s
 
 
 def test_the_screen_misses_no_loaded_uuid_and_passes_few_new_ones(dataset):
-    staged = Counter(filter(None, (row["uuid"] for row in clean_records(dataset[1], "staging_leads"))))
-    new = staged.keys() - {row["uuid"] for row in clean_records(dataset[1], "target_leads")}
+    staged = Counter(row["uuid"] for row in clean_records(dataset.folder, STAGING) if row["uuid"])
+    new = staged.keys() - {row["uuid"] for row in clean_records(dataset.folder, TARGET)}
     rows = queries.approx_already_loaded(*dataset).collect()
     assert sorted(row[:2] for row in rows) == sorted(staged.items())
     certainly_new = {row.uuid for row in rows if row.maybe_loaded is False}

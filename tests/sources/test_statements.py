@@ -10,7 +10,8 @@ from tests.support.rows import CLOCK
 
 @pytest.fixture
 def tables(make_table):
-    return {"leads": make_table([("it's", CLOCK), ("other", CLOCK)], "name string, at timestamp").name}
+    leads = make_table([("it's", CLOCK), ("other", CLOCK)], "name string, at timestamp")
+    return {"leads": leads.name}
 
 
 def test_values_are_bound_not_pasted_and_naive_times_are_utc(any_spark, tables):

@@ -54,7 +54,8 @@ def test_simultaneous_writers_all_get_their_turn(spark, table):
 
 def test_unpublished_and_superseded_folders_are_unseen_and_listed(spark, table):
     assert table.unused_folders() == []
-    superseded, current, unpublished = (table.write_folder(spark.range(n, n + 1)) for n in (1, 2, 3))
+    batches = [spark.range(n, n + 1) for n in (1, 2, 3)]
+    superseded, current, unpublished = map(table.write_folder, batches)
     table.publish(add=[superseded])
     table.publish(add=[current], retire=[superseded])
     assert ids(table) == [0, 2]

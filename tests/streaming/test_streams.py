@@ -82,15 +82,17 @@ def test_run_states(data, options, tmp_path):
 
 
 def test_promotion(data, options):
-    target, staged_stream = data.copy(TARGET), file_by_file(data, STAGING)
-    run_with_a_crash(lambda: promote_stream(staged_stream, data.table(DOCUMENTS), target, options, CLOCK))
+    target, documents, leads = data.copy(TARGET), data.table(DOCUMENTS), file_by_file(data, STAGING)
+    run_with_a_crash(lambda: promote_stream(leads, documents, target, options, CLOCK))
     assert_matches_sql(target.read(), load_sql("promote_leads"), data.folder)
 
 
 def test_dating_with_a_crash_between_its_two_tables(data, options, tmp_path):
     leads = file_by_file(data, STAGING).select("uuid", "pdf_url", "meeting_date")
     uploads, paths = file_by_file(data, DOCUMENTS), (f"{tmp_path}/leads", f"{tmp_path}/dates")
-    run_with_a_crash(lambda: keep_leads_dated(leads, uploads, *paths, options, CLOCK), after_writes=3)
+    run_with_a_crash(
+        lambda: keep_leads_dated(leads, uploads, *paths, options, CLOCK), after_writes=3
+    )
     stored = VersionedTable(data.spark, paths[0]).read()
     assert_matches_sql(stored, load_sql("stream_late_document_dates"), data.folder)
 
@@ -107,7 +109,8 @@ def test_a_lead_is_stored_at_once_and_corrected_as_its_document_arrives(spark, o
     ]
     for upload, expected in steps:
         folder = write_files(tmp_path / "uploads", arrow_table([upload], DOCUMENT_SCHEMA))
-        keep_leads_dated(leads, stream_parquet(spark, folder), *paths, options, CLOCK).awaitTermination()
+        uploads = stream_parquet(spark, folder)
+        keep_leads_dated(leads, uploads, *paths, options, CLOCK).awaitTermination()
         stored = VersionedTable(spark, paths[0]).read()
         assert_same_rows(stored.select("meeting_date", "matched"), [expected])
 
@@ -132,4 +135,5 @@ def test_a_running_promotion_picks_up_and_reports_each_delivery(spark, awkward_d
             assert target.count() == sum(sizes)
     finally:
         query.stop()
-    assert [(report.rows_read, report.rows_appended) for report in reports] == [(n, n) for n in sizes]
+    assert [report.rows_read for report in reports] == sizes
+    assert [report.rows_appended for report in reports] == sizes

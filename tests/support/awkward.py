@@ -25,8 +25,8 @@ from tests.support.rows import (
     write_files,
 )
 
-TEXTS = [None, "", " ", "\0", "\0 \0", "a", "A", "a\0", " a ", "\ta", "É", "é😀\0\x01", "\uffff", "😀"]
-TEXTS += ["\\x00", 'say "hi", \\', "two\r\nlines\r", "null", "#", "unknown"]
+TEXTS = [None, "", " ", "\0", "\0 \0", "a", "A", "a\0", " a ", "\ta", "É", "é😀\0\x01", "￿"]
+TEXTS += ["😀", "\\x00", 'say "hi", \\', "two\r\nlines\r", "null", "#", "unknown"]
 
 TIMES = [
     None,
@@ -88,7 +88,10 @@ def write_awkward_dataset(folder: Path, rows: int, seed: int = 7) -> str:
             _with_copies([(n, pick(TIMES[1:]), _payload(pick)) for n in range(rows)], pick),
             "message_id bigint, sent_at timestamp, payload string",
         ),
-        "run_log": (_with_copies([_event(n, pick) for n in range(2 * rows)], pick), RUN_LOG_COLUMNS),
+        "run_log": (
+            _with_copies([_event(n, pick) for n in range(2 * rows)], pick),
+            RUN_LOG_COLUMNS,
+        ),
         "orders": (
             [(n, n, "O", 1.5, _wall_time(pick), pick(TEXTS)) for n in range(rows // 4)],
             "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
@@ -123,12 +126,13 @@ def _path(pick: Callable) -> str | None:
 
 
 def _lead(pick: Callable) -> dict:
-    amounts = ["$1,250,000", " $45K\0", "1.25 Million", "0.5m", "1.234", "$1K - $2K", "7\n", "$", "k"]
-    amounts += ["999999999999.99m", "1000000000000", ",,1,", "１２", None]
+    amounts = ["$1,250,000", " $45K\0", "1.25 Million", "0.5m", "1.234", "$1K - $2K", "7\n", "$"]
+    amounts += ["k", "999999999999.99m", "1000000000000", ",,1,", "１２", None]
     names = [name for _, name, _, _ in AGENCIES]
     names += ["City of Older", "Cty of Aldr", "évre county", "a", "xyz", "Port 😁😁", "Nowhere"]
     names += [LONG_NAME[2:], LONG_NAME.replace("Up", "Upp") + "s", LONG_NAME.replace("o", "0")]
-    companies = [None, ";", "Acme Paving", "acme paving; ACME PAVING ;; Éa", "Acme Pavlng\0, Inc.;éa"]
+    companies = [None, ";", "Acme Paving", "acme paving; ACME PAVING ;; Éa"]
+    companies += ["Acme Pavlng\0, Inc.;éa"]
     return {
         **staged(**{name: pick(TEXTS) for name in TEXT_COLUMNS}),
         "resolution_number": pick(["N/A", _spoilt(pick, f"R-{pick(range(150))}")]),

@@ -8,10 +8,11 @@ from tests.support.compare import stored_records
 
 def clean_records(folder: str, table: str) -> list[dict]:
     """A table's rows without U+0000."""
-    return [
-        {name: cell.replace("\0", "") if isinstance(cell, str) else cell for name, cell in row.items()}
-        for row in stored_records(folder, table)
-    ]
+
+    def clean(cell):
+        return cell.replace("\0", "") if isinstance(cell, str) else cell
+
+    return [{name: clean(row[name]) for name in row} for row in stored_records(folder, table)]
 
 
 def all_clean_leads(folder: str) -> list[dict]:

@@ -10,7 +10,7 @@ from tests.plans.examples import DOCUMENTS, HELD, PROMOTED, STAGED
 from tests.support.compare import assert_same_rows
 from tests.support.rows import DOCUMENT_SCHEMA, arrow_table, write_files
 
-ALL_TABLES = "--staging ./staging --documents ./documents --target ./target --as-of 2025-03-03T12:00"
+ALL_TABLES = "--staging ./staging --documents ./documents --target ./target --as-of 2025-03-03T12"
 
 
 @pytest.fixture
@@ -56,8 +56,15 @@ def test_upkeep_commands(run):
     assert len(run("unused-folders ./staging")[1]["unused_folders"]) == 1
 
 
+def test_relink_and_consolidate(run):
+    relink = "relink --staging ./staging --documents ./documents"
+    assert [run(relink)[1]["relinked"] for _ in range(2)] == [1, 0]
+    assert run("consolidate --table ./staging")[1]["rows"] == 4
+
+
 def test_sql_and_named_queries(spark, run, tmp_path, awkward_dir):
     statement = "SELECT uuid FROM IDENTIFIER(:leads) WHERE pdf_url = :url"
-    assert run("sql --table leads=./staging --value url=a.pdf --output ./out", statement)[0] == SUCCEEDED
+    code, _ = run("sql --table leads=./staging --value url=a.pdf --output ./out", statement)
+    assert code == SUCCEEDED
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("1",), ("1",)])
     assert run("query count_staging", awkward_dir) == (SUCCEEDED, {"columns": ["total_leads"]})
