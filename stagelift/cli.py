@@ -101,6 +101,20 @@ def _consolidate(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {"table": table.name, "rows": table.count()}
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Add the rows of another table to staging, also while a promotion is running."""
+    source, staging = _tables(spark, args)
+    staging.append(source.read())
+    return {"table": staging.name, "rows": staging.count()}
+
+
+def _truncate(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Empty staging without promoting it."""
+    (staging,) = _tables(spark, args)
+    staging.truncate()
+    return {"table": staging.name, "rows": staging.count()}
+
+
 def _clone(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Make a versioned table from plain Parquet data without copying it."""
     table = VersionedTable.clone(spark, args.path, args.source)
@@ -114,19 +128,20 @@ def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Run a SQL statement with tables and values bound as parameters."""
-    return _deliver(run_sql(spark, args.statement, dict(args.table), dict(args.value)), args.output)
+    rows = run_sql(spark, args.statement, dict(args.table), dict(args.value))
+    return _show_or_write(rows, args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Run a named query on a folder of Parquet tables, which it never changes."""
-    return _deliver(named_queries()[args.name](spark, args.folder), args.output)
+    return _show_or_write(named_queries()[args.name](spark, args.folder), args.output)
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> list[Table]:
     return [open_table(spark, getattr(args, role)) for role in args.roles]
 
 
-def _deliver(rows: DataFrame, output: str | None) -> Report:
+def _show_or_write(rows: DataFrame, output: str | None) -> Report:
     if output is None:
         rows.show(truncate=False)
         return {"columns": rows.columns}
@@ -159,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     promote.add_argument("--run-log", help="path of a table that gets one row per step")
     add("status", _status, "staging")
+    add("deliver", _deliver, "source", "staging")
+    add("truncate", _truncate, "staging")
     backfill = add("backfill-dates", _backfill_dates, "staging", "documents")
     add("strip-nul", _strip_nul, "staging")
     add("relink", _relink, "staging", "documents")

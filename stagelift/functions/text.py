@@ -40,8 +40,10 @@ def trimmed(text: Column | str) -> Column:
 
 
 def lower_ascii(text: Column | str) -> Column:
-    """The text with A-Z lowered. Unlike ``lower``, it is the same in every Unicode version."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """The text with A-Z lowered. Unlike ``lower``, this leaves all other letters alone."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII the two agree, and ``lower`` is several times faster.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def normalized(text: Column | str) -> Column:

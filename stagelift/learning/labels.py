@@ -63,12 +63,12 @@ class DecisionList:
         phrases = _with_phrases(keyed.select("_text", "_words").distinct(), self.longest_phrase)
         strongest = F.min(F.struct(-F.col("confidence"), "label"))["label"]
         decided = (
-            lookup_join(phrases, self.rules, ["phrase"], "inner")
+            lookup_join(phrases, self.rules, ["phrase"], "inner", likely_small=True)
             .groupBy("_text")
             .agg(strongest.alias("_decided"))
         )
         prediction = F.coalesce("_decided", F.lit(self.commonest_label))
-        labelled = lookup_join(keyed.drop("_words"), decided, ["_text"])
+        labelled = lookup_join(keyed.drop("_words"), decided, ["_text"], likely_small=True)
         return labelled.withColumn(into, prediction).drop("_text", "_decided")
 
 

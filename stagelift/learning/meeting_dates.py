@@ -57,7 +57,8 @@ class MeetingGaps:
         trust = F.col("_examples") / (F.col("_examples") + _PRIOR_WEIGHT)
         hours = usual + F.zeroifnull((F.col("_own_gap") - usual) * trust)
         estimate = F.timestamp_micros(F.unix_micros("created_at") + (hours * _HOUR).cast("long"))
-        joined = lookup_join(_with_habit_keys(leads), self.by_agency, ["_agency", "_kind"])
+        keyed = _with_habit_keys(leads)
+        joined = lookup_join(keyed, self.by_agency, ["_agency", "_kind"], likely_small=True)
         return joined.withColumn(into, estimate).drop("_agency", "_kind", "_own_gap", "_examples")
 
 

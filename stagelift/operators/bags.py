@@ -23,7 +23,7 @@ def flag_rows_in(
     # The content decides; its hash in front only spares the sort most comparisons of long text.
     content = {"_content_hash": F.xxhash64(*columns), "_content": F.struct(*columns)}
     known = other.withColumns(content).select(*content).distinct().withColumn(flag, F.lit(True))
-    keys_like = (rows_like or rows).withColumns(content)
+    keys_like = (rows if rows_like is None else rows_like).withColumns(content)
     joined = lookup_join(rows.withColumns(content), known, list(content), keys_like=keys_like)
     return joined.withColumn(flag, F.isnotnull(flag)).drop(*content)
 

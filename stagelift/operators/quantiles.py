@@ -27,5 +27,5 @@ def exact_quantiles(
         F.min(F.when(F.col("_rank") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    with_totals = lookup_join(ranked.frame(), totals, [key], keys_like=present)
+    with_totals = lookup_join(ranked.frame(), totals, [key], keys_like=present, likely_small=True)
     return with_totals.groupBy(key).agg(*quantiles)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stagelift.operators.skew import hot_key_hashes, is_small
+from stagelift.operators.skew import find_hot_keys, hash_among, is_small
 from stagelift.session import shuffle_partitions
 from stagelift.sources.scratch import materialize
 
@@ -94,11 +94,11 @@ class Sequences:
         keys_like: DataFrame | None = None,
     ) -> Sequences:
         """Slice the hot keys, found in ``rows`` or in the cheaper frame ``keys_like``."""
-        source = keys_like or rows
-        hot = [] if is_small(source) else hot_key_hashes(source.select(*keys))
+        source = rows if keys_like is None else keys_like
+        hot = {} if is_small(source) else find_hot_keys(source.select(*keys))
         if not hot:
             return cls(rows, keys, order)
-        is_hot = F.xxhash64(*keys).isin(hot)
+        is_hot = hash_among(f"xxhash64({', '.join(f'`{key}`' for key in keys)})", hot)
         # The origin lets a run of tied rows span slices too.
         ranges = (
             rows.where(is_hot)

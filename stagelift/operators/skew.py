@@ -5,26 +5,28 @@ that was just grouped by its key does not, and that is the usual case here. So h
 from a sample and salted explicitly. The sample decides only where rows go, never what they become.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelift.session import shuffle_partitions
+from stagelift.sources.scratch import materialize
 
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.stagelift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Keys beyond the hottest each hold under 1/2000 of the rows and take the ordinary path.
-MAX_HOT_KEYS = 2_000
+# Keys beyond the hottest each hold under 1/10,000 of the rows and take the ordinary path.
+MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SLOT = "_slot"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """How many rows of one key a single task is given at most, roughly."""
+    """How many rows of one key a single task should be given at most."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -34,8 +36,8 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def hot_key_hashes(keys: DataFrame) -> list[int]:
-    """The ``xxhash64`` of the hottest values in ``keys``, a frame of just the key columns."""
+def find_hot_keys(keys: DataFrame) -> dict[int, float]:
+    """The estimated rows of each hot key by its ``xxhash64``. ``keys`` has just the key columns."""
     limit = hot_key_rows(keys.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     hottest = (
@@ -46,7 +48,12 @@ def hot_key_hashes(keys: DataFrame) -> list[int]:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return [key_hash for key_hash, _ in hottest]
+    return {key_hash: sampled / fraction for key_hash, sampled in hottest}
+
+
+def hash_among(expression: str, hashes: Iterable[int]) -> Column:
+    """``isin`` for thousands of hashes, which as single literals are slow to hand to the JVM."""
+    return F.expr(f"{expression} IN ({', '.join(f'{key_hash}L' for key_hash in hashes)})")
 
 
 def lookup_join(
@@ -54,42 +61,64 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
+    *,
     keys_like: DataFrame | None = None,
+    likely_small: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has one row per key. Null keys never match.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The columns of ``rows`` come first, in
     their order. Nothing is hinted: Spark broadcasts a side only if it is small by its own check.
+
     If ``rows`` is costly to compute, ``keys_like`` names a cheaper frame with the same hot keys.
+    Spark cannot foresee that a summary of a large table is ``likely_small``. Such a lookup is
+    stored first, so that its true size decides whether ``rows`` is shuffled at all.
     """
-    renamed = {key: f"_lookup_key_{position}" for position, key in enumerate(on)}
-    right = lookup.withColumnsRenamed(renamed)
-    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    if not (is_small(lookup) or is_small(keys_like or rows)):
+    sample_source = rows if keys_like is None else keys_like
+    needs_shuffle = not (is_small(lookup) or is_small(sample_source))
+    if needs_shuffle and likely_small:
+        lookup = materialize(lookup, "lookup")
+        needs_shuffle = not is_small(lookup)
+    if needs_shuffle:
         # Equal keys hash alike only in the same type, so both sides are widened as a union would.
         common = rows.select(*on).union(lookup.select(*on)).schema
-        left_keys = [F.col(key.name).cast(key.dataType) for key in common]
-        right_keys = [F.col(renamed[key.name]).cast(key.dataType) for key in common]
-        if hot := hot_key_hashes((keys_like or rows).select(*left_keys)):
-            salts = shuffle_partitions(rows.sparkSession)
-            rows = _scatter(rows, F.xxhash64(*left_keys), hot, salts)
-            right = _replicate(right, F.xxhash64(*right_keys), hot, salts)
-            matches.insert(0, F.col(_SLOT) == F.col(f"_lookup{_SLOT}"))
-    return rows.join(right, matches, how).drop(*renamed.values(), _SLOT, f"_lookup{_SLOT}")
+        keys = [F.col(key.name).cast(key.dataType) for key in common]
+        if hot := find_hot_keys(sample_source.select(*keys)):
+            rows, lookup = _salted(rows, lookup, F.xxhash64(*keys), hot)
+            on = ["_slot", *on]
+
+    renamed = {key: f"_lookup_key_{position}" for position, key in enumerate(on)}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
+    return joined.drop("_slot", *renamed.values())
 
 
-def _scatter(rows: DataFrame, key_hash: Column, hot: list[int], salts: int) -> DataFrame:
-    """Salt hot rows by the partition they come from.
+def _salted(
+    rows: DataFrame, lookup: DataFrame, key_hash: Column, hot: dict[int, float]
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_slot``: one of its key's salted hashes to each row, and all of them to the lookup.
 
-    Unlike a random salt, this is the same when a lost task is run again. Unlike a hash of the row,
-    it also separates exact copies.
+    A row's salt is the partition it comes from. Unlike a random salt, that is the same when a lost
+    task is run again. Unlike a hash of the row, it also separates exact copies.
     """
-    salt = F.when(key_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    return rows.withColumn(_SLOT, key_hash.bitwiseXOR(salt))
+    salts, slot = _salts_per_key(rows.sparkSession, hot), F.col("_slot")
+    scattered = rows.withColumn("_slot", key_hash).withColumn(
+        "_slot", slot.bitwiseXOR(F.spark_partition_id() % salts)
+    )
+    replicated = (
+        lookup.withColumn("_slot", key_hash)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .withColumn("_slot", slot.bitwiseXOR(F.col("_salt")))
+        .drop("_salt")
+    )
+    return scattered, replicated
 
 
-def _replicate(lookup: DataFrame, key_hash: Column, hot: list[int], salts: int) -> DataFrame:
-    """Repeat the lookup's row of each hot key once per salt."""
-    last_salt = F.when(key_hash.isin(hot), salts - 1).otherwise(0)
-    salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.withColumn(f"_lookup{_SLOT}", key_hash.bitwiseXOR(F.col("_salt"))).drop("_salt")
+def _salts_per_key(spark: SparkSession, hot: dict[int, float]) -> Column:
+    """How many salts the key hash in ``_slot`` gets: a power of four that grows with its rows."""
+    limit, partitions = hot_key_rows(spark), shuffle_partitions(spark)
+    tiers = defaultdict(list)
+    for key_hash, size in hot.items():
+        tiers[min(4 ** math.ceil(math.log(size / limit, 4)), partitions)].append(key_hash)
+    cases = [F.when(hash_among("_slot", hashes), salts) for salts, hashes in tiers.items()]
+    return F.coalesce(*cases, F.lit(1))

@@ -80,7 +80,7 @@ def read_timelines(rows: DataFrame, timeline: str, fiscal_year_starts: int = 7)
     * ``not_stated`` and ``unrecognized``, without dates
     """
     readings = _read(rows.select(timeline).distinct(), timeline, fiscal_year_starts)
-    return lookup_join(rows, readings, [timeline])
+    return lookup_join(rows, readings, [timeline], likely_small=True)
 
 
 def with_date_range(rows: DataFrame, anchor: Column) -> DataFrame:

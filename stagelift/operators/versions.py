@@ -69,7 +69,7 @@ def deactivate_superseded(rows: DataFrame, key: str, time: str, flag: str) -> Da
     )
     superseded = is_older(F.col(time), F.col("_newest"))
     return (
-        lookup_join(rows, revised, [key])
+        lookup_join(rows, revised, [key], likely_small=True)
         .withColumn(flag, F.when(superseded, False).otherwise(F.col(flag)))
         .drop("_newest")
     )

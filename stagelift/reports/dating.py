@@ -13,6 +13,7 @@ from stagelift.operators.dates import latest_per_key, propose_dates, with_value
 from stagelift.operators.sequences import Sequences, earlier_max
 from stagelift.operators.skew import lookup_join
 from stagelift.operators.versions import is_older, validity_periods
+from stagelift.sources.scratch import materialize
 
 _PATH = "uploaded_gcs_path"
 
@@ -78,16 +79,20 @@ def explain_unmatched(leads: DataFrame, documents: DataFrame) -> DataFrame:
     """Each URL that equals no document path, the ``reason``, and the path probably meant."""
     paths = with_value(documents, _PATH).select(_PATH).distinct()
     unmatched = _leads_per_url(leads).join(paths, F.col("pdf_url") == F.col(_PATH), "anti")
+    unmatched = materialize(unmatched, "unmatched-urls")
+    # Few URLs are unmatched, and only paths that equal one in the loosest form can explain it.
+    sought = unmatched.select(normalized("pdf_url").alias("loosest")).distinct()
+    loosened = documents.select(_PATH, normalized(_PATH).alias("loosest"))
     nearest = (
-        paths.select(_PATH, _relaxed_forms(_PATH))
+        lookup_join(loosened, sought, ["loosest"], "semi")
+        .select(_PATH, _relaxed_forms(_PATH))
         .groupBy("looseness", "form")
         .agg(F.min(_PATH).alias("path"))
     )
     tried = unmatched.select("*", _relaxed_forms("pdf_url"))
-    all_forms = leads.select(_relaxed_forms("pdf_url"))
     found = F.when(F.isnotnull("path"), F.struct("looseness", "path"))
     best = (
-        lookup_join(tried, nearest, ["looseness", "form"], keys_like=all_forms)
+        lookup_join(tried, nearest, ["looseness", "form"])
         .groupBy("pdf_url", "leads")
         .agg(F.min(found).alias("best"))
     )

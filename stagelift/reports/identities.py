@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelift.functions.companies import core_name, split_names
-from stagelift.functions.text import has_text, normalized, without_nul
+from stagelift.functions.text import has_text, normalized, trimmed, without_nul
 from stagelift.operators.components import connected_components
 from stagelift.operators.edit_distance import edit_distance_join
 from stagelift.operators.misreadings import correct_misreadings, letters_of
@@ -18,14 +18,12 @@ def suggest_agencies(leads: DataFrame, agencies: DataFrame, max_distance: int =
 
     ``candidates`` counts the agencies that are equally near; above 1 the suggestion is a guess.
     """
-    claims = leads.groupBy(
-        without_nul("agency_id").alias("agency_id"), normalized("agency_name").alias("agency_name")
-    ).count()
+    claims = leads.select(without_nul("agency_id").alias("agency_id"), "agency_name")
     unknown = (
-        lookup_join(claims, agencies.select("agency_id"), ["agency_id"], "anti", strip_nul(leads))
-        .where(has_text("agency_name"))
-        .groupBy("agency_name")
-        .agg(F.sum("count").alias("leads"))
+        lookup_join(claims, agencies.select("agency_id"), ["agency_id"], "anti")
+        .where(has_text(trimmed("agency_name")))
+        .groupBy(normalized("agency_name").alias("agency_name"))
+        .agg(F.count("*").alias("leads"))
     )
     unknown = materialize(unknown, "unknown-agencies")
     register = agencies.groupBy(normalized("agency_name").alias("registered_name")).agg(
@@ -35,7 +33,7 @@ def suggest_agencies(leads: DataFrame, agencies: DataFrame, max_distance: int =
         unknown.select("agency_name"), register.select("registered_name"), max_distance
     )
     nearest = (
-        near.join(register, "registered_name")
+        lookup_join(near, register, ["registered_name"], "inner")
         .groupBy("agency_name", "distance")
         .agg(
             F.sum("namesakes").alias("candidates"), F.min("agency_id").alias("suggested_agency_id")
@@ -54,8 +52,8 @@ def project_clusters(leads: DataFrame) -> DataFrame:
     that holds a digit. Clusters follow chains of any length and are named by their smallest uuid.
     """
     identified = strip_nul(leads, ["uuid", "agency_id"]).where(has_text("uuid"))
-    number = normalized("resolution_number")
-    clues = F.array(F.when(number.rlike("[0-9]"), number), normalized("project"))
+    number = F.when(F.col("resolution_number").rlike("[0-9]"), normalized("resolution_number"))
+    clues = F.array(number, normalized("project"))
     clue = ["agency_id", "kind", "clue"]
     holders = identified.select("uuid", "agency_id", F.posexplode(clues).alias("kind", "clue"))
     holders = holders.where(has_text("agency_id") & has_text("clue"))

@@ -217,6 +217,8 @@ class VersionedTable(Table):
         return low
 
     def _start(self, schema: StructType, folders: list[str], notes: dict) -> VersionedTable:
+        if self.location.exists() and set(self.location.children()) - {_DATA, _VERSIONS}:
+            raise FileExistsError(f"{self.name} holds other files, which a table there would hide")
         first = Version(uuid.uuid4().hex, 0, schema.toNullable().jsonValue(), folders, notes)
         if not self._store(first):
             raise FileExistsError(f"There is already a table at {self.name}")

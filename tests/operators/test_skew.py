@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stagelift.operators.skew import HOT_KEY_ROWS, hot_key_hashes, lookup_join
-from tests.support.compare import assert_same_rows, largest_partition_share
+from stagelift.operators.skew import HOT_KEY_ROWS, find_hot_keys, lookup_join
+from tests.support.compare import assert_same_rows, largest_partition_share, plan_of
 from tests.support.rows import frame
 
 
@@ -30,4 +30,21 @@ def test_a_sample_finds_the_hot_keys_and_no_others(spark):
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS, "10000")
     keys = session.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key")
-    assert hot_key_hashes(keys) == [session.sql("SELECT xxhash64(-1L)").first()[0]]
+    (hot_hash,) = session.sql("SELECT xxhash64(-1L)").first()
+    assert find_hot_keys(keys) == {hot_hash: pytest.approx(100_000, rel=0.2)}
+
+
+def test_rows_go_to_the_same_task_when_they_are_computed_again(uncoalesced_spark):
+    rows = uncoalesced_spark.range(2_000, numPartitions=8).selectExpr("id", "id % 2 AS key")
+    joined = lookup_join(rows, uncoalesced_spark.range(2).toDF("key"), ["key"], "inner")
+    first, again = (joined.select("id", F.spark_partition_id()) for _ in range(2))
+    assert_same_rows(first, again)
+
+
+def test_a_summary_that_proves_small_spares_large_rows_their_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    rows = session.range(200_000).selectExpr("id % 3 AS key")
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], likely_small=True)
+    assert "hashpartitioning" not in plan_of(joined)
+    assert_same_rows(joined.distinct(), [(0, 66_667), (1, 66_667), (2, 66_666)])

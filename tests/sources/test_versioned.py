@@ -68,6 +68,12 @@ def test_an_existing_table_is_never_created_over(spark, table):
     assert ids(VersionedTable.open_or_create(spark, table.name, table.schema)) == [0]
 
 
+def test_a_table_is_not_created_among_other_files(spark, table, tmp_path):
+    (tmp_path / "part.parquet").touch()
+    with pytest.raises(FileExistsError, match="other files"):
+        VersionedTable.open_or_create(spark, str(tmp_path), table.schema)
+
+
 def test_a_partitioned_source_can_be_cloned(spark, tmp_path):
     rows = frame(spark, [(1, "x"), (2, "y")], "id long, part string")
     rows.write.partitionBy("part").parquet(str(tmp_path / "source"))

@@ -45,6 +45,10 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_duckdb(sql: str, folder: str | Path) -> pa.Table:
     """Run ``sql`` over views of the tables in a dataset folder."""
     with duckdb.connect() as connection:

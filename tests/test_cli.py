@@ -56,10 +56,12 @@ def test_upkeep_commands(run):
     assert len(run("unused-folders ./staging")[1]["unused_folders"]) == 1
 
 
-def test_relink_and_consolidate(run):
+def test_commands_that_change_staging_alone(run):
     relink = "relink --staging ./staging --documents ./documents"
     assert [run(relink)[1]["relinked"] for _ in range(2)] == [1, 0]
-    assert run("consolidate --table ./staging")[1]["rows"] == 4
+    assert run("deliver --source ./extracted --staging ./staging")[1]["rows"] == 8
+    assert run("consolidate --table ./staging")[1]["rows"] == 8
+    assert run("truncate --staging ./staging")[1]["rows"] == 0
 
 
 def test_sql_and_named_queries(spark, run, tmp_path, awkward_dir):

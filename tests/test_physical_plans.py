@@ -8,6 +8,7 @@ from stagelift.leads import DOCUMENTS, LEAD_RULES, STAGING, TARGET_SCHEMA
 from stagelift.operators.versions import newest_versions
 from stagelift.queries import named_queries
 from stagelift.sources.dataset import Dataset
+from tests.support.compare import plan_of
 from tests.support.rows import CLOCK
 
 
@@ -18,10 +19,6 @@ def data(spark, sample_dir):
     return Dataset(session, sample_dir)
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def plan_of_query(data, name):
     return plan_of(named_queries()[name](data.spark, data.folder))
 
@@ -48,6 +45,12 @@ def test_filters_and_column_lists_reach_the_scan(data):
     assert "GreaterThanOrEqual(meeting_date" in plan_of_query(data, "sql_over_named_tables")
 
 
+def test_salting_does_not_stop_column_pruning(strained_spark, awkward_dir):
+    plan = plan_of_query(Dataset(strained_spark, awkward_dir), "date_change_preview")
+    assert "SPARK_PARTITION_ID" in plan
+    assert "ReadSchema: struct<meeting_date:timestamp,pdf_url:string,uuid:string>" in plan
+
+
 def test_hot_groups_shrink_before_they_are_shuffled(data):
     assert "partial_max" in plan_of(newest_versions(data.read(STAGING), "uuid", "modified_at"))
     assert re.search("WindowGroupLimit .* Partial", plan_of_query(data, "upcoming_meetings"))
@@ -61,7 +64,12 @@ def test_replaying_dates_takes_one_shuffle_and_no_join(data):
 
 @pytest.mark.parametrize(
     "name",
-    ["recover_agency_ids", "unmatched_lead_reasons", "timeline_date_ranges", "learn_missing_sector"],
+    [
+        "recover_agency_ids",
+        "unmatched_lead_reasons",
+        "timeline_date_ranges",
+        "learn_missing_sector",
+    ],
 )
 def test_matching_text_needs_no_pairs_broadcasts_or_python(data, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of_query(data, name))
