@@ -82,11 +82,11 @@ def _words(inputs: Sequence[str]) -> Column:
 def _with_phrases(texts: DataFrame, longest: int) -> DataFrame:
     """In place of ``_words``, one row for each distinct run of up to ``longest`` words in it."""
     words = F.col("_words")
-
-    def runs(length: int) -> Column:
-        return F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, length)))
-
-    phrases = F.array_distinct(F.concat(*(runs(length) for length in range(1, longest + 1))))
+    runs = [F.transform(words, lambda word: F.xxhash64(word))]
+    for length in range(2, longest + 1):
+        last_words = F.slice(words, length, F.size(words))
+        runs.append(F.zip_with(runs[-1], last_words, lambda run, word: F.xxhash64(run, word)))
+    phrases = F.array_distinct(F.concat(*runs))
     return (
         texts.repartition(shuffle_partitions(texts.sparkSession), "_words")
         .withColumn("_words", F.split(F.trim(words), " "))

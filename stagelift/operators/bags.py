@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagelift.operators.prefilter import narrow_to_keys, split_by_keys
 from stagelift.operators.skew import hot_key_rows, lookup_join
 from stagelift.session import shuffle_partitions
 
@@ -18,13 +19,19 @@ def flag_rows_in(
 ) -> DataFrame:
     """Add the column ``flag``: whether some row of ``other`` equals this one in ``columns``.
 
-    ``rows_like`` may name a cheaper frame with the same ``columns``, in which to look for skew.
+    If ``rows`` is costly to compute, ``rows_like`` names a cheaper frame that is equal to it in
+    ``columns``.
     """
+    rows_like = rows if rows_like is None else rows_like
     # The content decides; its hash in front only spares the sort most comparisons of long text.
     content = {"_content_hash": F.xxhash64(*columns), "_content": F.struct(*columns)}
-    known = other.withColumns(content).select(*content).distinct().withColumn(flag, F.lit(True))
-    keys_like = (rows if rows_like is None else rows_like).withColumns(content)
-    joined = lookup_join(rows.withColumns(content), known, list(content), keys_like=keys_like)
+    known = narrow_to_keys(other, rows_like, columns).withColumns(content).select(*content)
+    joined = lookup_join(
+        rows.withColumns(content),
+        known.distinct().withColumn(flag, F.lit(True)),
+        list(content),
+        keys_like=rows_like.withColumns(content),
+    )
     return joined.withColumn(flag, F.isnotnull(flag)).drop(*content)
 
 
@@ -48,8 +55,9 @@ def subtract_copies(left: DataFrame, right: DataFrame) -> DataFrame:
     The result is that of ``exceptAll``, which builds all copies of a row in one task's memory.
     """
     remaining = F.col("left_copies") - F.col("right_copies")
-    tallies = tally_copies(left, right).select(*left.columns, remaining.alias("_copies"))
-    return repeat_rows(tallies, "_copies")
+    at_risk, safe = split_by_keys(left, right, left.columns)
+    tallies = tally_copies(at_risk, right).select(*left.columns, remaining.alias("_copies"))
+    return safe.union(repeat_rows(tallies, "_copies"))
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

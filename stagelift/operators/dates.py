@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType
 from stagelift.errors import SchemaMismatch
 from stagelift.functions.times import DAYS_AHEAD, is_too_far_ahead, reset_future
 from stagelift.operators.conform import require_columns
+from stagelift.operators.prefilter import narrow_to_keys
 from stagelift.operators.sequences import Sequences, earlier_max, running_sum
 from stagelift.operators.skew import lookup_join
 
@@ -135,7 +136,9 @@ def count_matched(rows: DataFrame, source: DataFrame, rule: DateRule) -> DataFra
 def _with_source(rows: DataFrame, source: DataFrame, rule: DateRule, *more: Column) -> DataFrame:
     """Add ``_source``: the key's ``latest`` date and ``more`` aggregates, or null if unmatched."""
     summary = F.struct(F.max(rule.source_date).alias("latest"), *more).alias("_source")
-    per_key = source.groupBy(F.col(rule.source_key).alias(rule.key)).agg(summary)
+    keys = rows.select(F.col(rule.key).alias(rule.source_key))
+    relevant = narrow_to_keys(source, keys, [rule.source_key])
+    per_key = relevant.groupBy(F.col(rule.source_key).alias(rule.key)).agg(summary)
     return lookup_join(rows, per_key, [rule.key])
 
 

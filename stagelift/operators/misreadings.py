@@ -33,7 +33,9 @@ def correct_misreadings(names: DataFrame) -> DataFrame:
     ``names`` has distinct lower-case names in ``name`` and their ``mentions``. A name is linked to
     one other at most, so a misreading that fits two real names does not unite them.
     """
-    return roots(_links(materialize(_ranked(names), "ranked-names"))).toDF("letters", "printed")
+    eligible = names.where(F.length(letters_of("name")).between(SHORTEST_NAME, LONGEST_NAME))
+    ranked = materialize(_ranked(eligible), "ranked-names")
+    return roots(_links(ranked)).toDF("letters", "printed")
 
 
 def _ranked(names: DataFrame) -> DataFrame:
@@ -60,8 +62,7 @@ def _links(ranked: DataFrame) -> DataFrame:
     pattern is first reduced to its best name, so pairs are never enumerated.
     """
     places = (
-        ranked.where(F.length("letters").between(SHORTEST_NAME, LONGEST_NAME))
-        .repartition(shuffle_partitions(ranked.sparkSession), "letters")
+        ranked.repartition(shuffle_partitions(ranked.sparkSession), "letters")
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("letters") + 1)))
         .withColumn("before", F.left("letters", F.col("at") - 1))
         .withColumn("rest", F.substr("letters", "at"))

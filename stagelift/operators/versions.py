@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stagelift.functions.text import has_text
 from stagelift.operators.conform import conform
+from stagelift.operators.prefilter import narrow_to_keys
 from stagelift.operators.sequences import Sequences, next_row, previous_row, running_sum
 from stagelift.operators.skew import lookup_join
 
@@ -50,7 +51,8 @@ def upsert(
     winner = F.when(outdated, F.col("_change")).otherwise(F.struct(*changes.columns))
     untouched = [name for name in stored.columns if name not in changes.columns]
     updated = lookup_join(stored, newest, [key]).withColumn("_winner", winner)
-    unknown = newest.join(stored.select(key).distinct(), key, "anti").select("_change.*")
+    known = narrow_to_keys(stored, changes, [key]).select(key).distinct()
+    unknown = newest.join(known, key, "anti").select("_change.*")
     inserted = conform(unknown, stored.schema, changes.columns, defaults)
     return inserted.unionByName(updated.select("_winner.*", *untouched))
 

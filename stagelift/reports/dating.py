@@ -82,9 +82,10 @@ def explain_unmatched(leads: DataFrame, documents: DataFrame) -> DataFrame:
     unmatched = materialize(unmatched, "unmatched-urls")
     # Few URLs are unmatched, and only paths that equal one in the loosest form can explain it.
     sought = unmatched.select(normalized("pdf_url").alias("loosest")).distinct()
-    loosened = documents.select(_PATH, normalized(_PATH).alias("loosest"))
+    loosest = normalized(_PATH).alias("loosest")
+    candidates = paths.select(_PATH, loosest)
     nearest = (
-        lookup_join(loosened, sought, ["loosest"], "semi")
+        lookup_join(candidates, sought, ["loosest"], "semi", keys_like=documents.select(loosest))
         .select(_PATH, _relaxed_forms(_PATH))
         .groupBy("looseness", "form")
         .agg(F.min(_PATH).alias("path"))

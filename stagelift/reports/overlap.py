@@ -1,20 +1,27 @@
 """What staging and the target have in common, and what the target holds more than once."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagelift.functions.text import has_text
 from stagelift.leads import LEAD_RULES, STAGING_COLUMNS, TEXT_COLUMNS
 from stagelift.operators.bags import tally_copies
+from stagelift.operators.prefilter import narrow_to_keys
 from stagelift.operators.versions import is_older, newest_versions
 
 
-def content_by_agency(repaired: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Per agency, how many of the repaired rows the target holds, lacks, or holds too often."""
+def content_by_agency(
+    leads: DataFrame, documents: DataFrame, loaded: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Per agency, how many of the repaired leads the target holds, lacks, or holds too often."""
+    repaired = LEAD_RULES.repair(leads, documents, as_of).select(*STAGING_COLUMNS)
+    comparable = narrow_to_keys(loaded, LEAD_RULES.clean(leads), ["uuid", "modified_at"])
     staged, held = F.col("left_copies"), F.col("right_copies")
     present = F.least(staged, held)
     return (
-        tally_copies(repaired.select(*STAGING_COLUMNS), loaded)
+        tally_copies(repaired, comparable)
         .groupBy("agency_id")
         .agg(
             F.sum(staged).alias("staged"),
@@ -32,13 +39,14 @@ def field_changes(staged: DataFrame, loaded: DataFrame) -> DataFrame:
     """
 
     def newest(leads: DataFrame, side: str) -> DataFrame:
-        cleaned = LEAD_RULES.clean(leads.select(*STAGING_COLUMNS))
-        return newest_versions(cleaned, "uuid", "modified_at").select(
+        return newest_versions(leads, "uuid", "modified_at").select(
             "uuid",
             F.array(*TEXT_COLUMNS).alias(f"{side}_value"),
             F.col("modified_at").alias(f"{side}_at"),
         )
 
+    staged, loaded = (LEAD_RULES.clean(rows.select(*STAGING_COLUMNS)) for rows in (staged, loaded))
+    loaded = narrow_to_keys(loaded, staged, ["uuid"])
     both = newest(loaded, "loaded").join(newest(staged, "staged"), "uuid")
     fields = F.arrays_zip(
         F.lit(list(TEXT_COLUMNS)).alias("column_name"), "loaded_value", "staged_value"

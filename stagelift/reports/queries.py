@@ -107,7 +107,7 @@ def reconcile_content(
 ) -> DataFrame:
     """Per agency, how many repaired staged rows the target holds, lacks or holds too often."""
     data = Dataset(spark, data_dir)
-    return overlap.content_by_agency(_repaired_leads(data, as_of), data.read(TARGET))
+    return overlap.content_by_agency(*map(data.read, (STAGING, DOCUMENTS, TARGET)), as_of)
 
 
 def staged_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,9 @@ def upcoming_meetings(
     spark: SparkSession, data_dir: str, as_of: datetime = DATASET_CLOCK
 ) -> DataFrame:
     """Each agency's next three meetings by the corrected dates of the staged leads."""
-    return projects.next_meetings(_repaired_leads(Dataset(spark, data_dir), as_of), as_of)
+    data = Dataset(spark, data_dir)
+    repaired = LEAD_RULES.repair(data.read(STAGING), data.read(DOCUMENTS), as_of)
+    return projects.next_meetings(repaired, as_of)
 
 
 def project_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,10 +225,6 @@ def _active_leads(data: Dataset) -> DataFrame:
     return data.read(TARGET).where("is_active")
 
 
-def _repaired_leads(data: Dataset, as_of: datetime) -> DataFrame:
-    return LEAD_RULES.repair(data.read(STAGING), data.read(DOCUMENTS), as_of)
-
-
 def _for_both_tables(data: Dataset, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     staged, loaded = (
         report(data.read(name)).select(F.lit(name).alias("table_name"), "*")

@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stagelift.errors import TableChanged
+from stagelift.errors import TableChanged, UnsupportedChange
 from stagelift.sources.files import Location
 from stagelift.sources.tables import Snapshot, Table
 
@@ -29,8 +29,15 @@ _DATA = "data"
 _VERSIONS = "_versions"
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("/")[2]
+def _is_own(folder: str) -> bool:
+    """Whether the table wrote the folder itself, as opposed to having been cloned from it."""
+    return folder.startswith(f"{_DATA}/")
+
+
+def _partition_of(folder: str) -> str | None:
+    """The ``name=value`` of a partition's folder, and None for any other."""
+    name = folder.rpartition("/")[2]
+    return name if _is_own(folder) and "=" in name else None
 
 
 @dataclass(frozen=True)
@@ -163,8 +170,8 @@ class VersionedTable(Table):
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        own = [str(self.location / folder) for folder in folders if folder.startswith(f"{_DATA}/")]
-        cloned = [folder for folder in folders if not folder.startswith(f"{_DATA}/")]
+        own = [str(self.location / folder) for folder in folders if _is_own(folder)]
+        cloned = [folder for folder in folders if not _is_own(folder)]
         if own and cloned:
             # A cloned source may be partitioned, so it cannot share a scan with flat folders.
             return reader.parquet(*own).unionByName(reader.parquet(*cloned))
@@ -186,6 +193,8 @@ class VersionedTable(Table):
             if note and current.notes.get(note.writer) != note.previous:
                 raise TableChanged(f"Another run of '{note.writer}' has written to {self.name}")
             folders = [*(folder for folder in current.folders if folder not in retired), *add]
+            if len({_partition_of(folder) is None for folder in (*current.folders, *add)}) > 1:
+                raise UnsupportedChange(f"{self.name} must be written by partition always or never")
             notes = {**current.notes, note.writer: note.value} if note else current.notes
             following = replace(current, number=current.number + 1, folders=folders, notes=notes)
             if self._store(following):
@@ -201,7 +210,7 @@ class VersionedTable(Table):
     def unused_folders(self) -> list[str]:
         """Folders the table no longer reads, for an operator to expire once no job is running."""
         data = self.location / _DATA
-        used = {folder.split("/")[1] for folder in self.version().folders}
+        used = {folder.split("/")[1] for folder in self.version().folders if _is_own(folder)}
         names = data.children() if data.exists() else []
         return [str(data / name) for name in names if name not in used]
 

@@ -1,3 +1,5 @@
+"""The texts in these tests, corrupted ones included, are made up."""
+
 from decimal import Decimal
 
 from stagelift.functions.amounts import parse_amount
@@ -13,7 +15,6 @@ def evaluate(spark, texts, *functions):
 
 
 def test_only_the_nul_character_is_found_and_removed(spark):
-    # The corrupted texts are made up for the test.
     expected = {
         "a\0b\0": (True, 2, "ab"),
         "\0": (True, 1, ""),

@@ -29,6 +29,12 @@ def test_phrases_decide_for_unseen_texts_despite_wrong_labels(any_spark):
     assert_same_rows(actual, [(text, "own label", label) for text, label in expected.items()] * 4)
 
 
+def test_the_last_word_of_a_very_long_text_counts(spark):
+    examples = [("Approved", "yes")] * 9 + [("Tabled", "later")] * 12
+    long_text = " ".join(f"word{number}" for number in range(40_000)) + " approved"
+    assert predict(spark, examples, [long_text]).first().predicted == "yes"
+
+
 def test_without_examples_there_is_no_prediction(spark):
     assert_same_rows(predict(spark, [("text", None)], ["text"]), [("text", "own label", None)])
 

@@ -1,3 +1,5 @@
+"""The timelines in these tests, corrupted ones included, are made up."""
+
 from datetime import date
 
 from pyspark.sql import functions as F

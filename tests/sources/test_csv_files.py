@@ -10,6 +10,7 @@ from tests.support.awkward import TIMES
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 
+# Texts made up to trip a CSV writer or reader.
 TRICKY = [None, "", " ", " a ", '"', '""', '"a"', "\\", '\\"', ",", "\r", "\n", "\r\n", "a\r", "\t"]
 TRICKY += ["#", "\ufeff", "\u2028", "\x1a", "null", "\\N", "é😀", "first"]
 FIELDS = st.none() | st.text(st.sampled_from('",\\\r\n a#'), max_size=8)

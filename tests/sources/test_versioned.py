@@ -3,7 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from stagelift.errors import TableChanged
+from stagelift.errors import TableChanged, UnsupportedChange
 from stagelift.sources.keyed import KeyedTable
 from stagelift.sources.versioned import Note, VersionedTable
 from tests.support.compare import assert_same_rows
@@ -93,6 +93,16 @@ def test_tables_work_through_another_file_system_scheme(spark, tmp_path):
     assert ids(VersionedTable(session, path)) == [0, 1]
 
 
+def test_a_plain_write_cannot_break_the_buckets_of_a_keyed_table(spark, tmp_path):
+    keyed = KeyedTable.open_or_create(spark, str(tmp_path), spark.range(1).schema, ["id"])
+    keyed.merge(spark.range(3), lambda rows: rows.distinct())
+    with pytest.raises(UnsupportedChange):
+        keyed.table.append(spark.range(1))
+    with pytest.raises(UnsupportedChange):
+        keyed.table.replace(keyed.table.snapshot(), spark.range(1))
+    assert ids(keyed) == [0, 1, 2]
+
+
 def test_a_keyed_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("total").alias("total"))
