@@ -11,8 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stagelift.events import RUN_LOG_COLUMNS, record_in
 from stagelift.operators.counts import MATCHED
-from stagelift.plans.events import RUN_LOG_COLUMNS, record_in
 from stagelift.plans.loads import append_missing, undo_append
 from stagelift.plans.maintenance import compact_leads, consolidate
 from stagelift.plans.promotion import Promotion

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -122,24 +122,27 @@ def count_matched(rows: DataFrame, source: DataFrame, rule: DateRule) -> DataFra
     per_key = rows.groupBy(rule.key).agg(
         F.count("*").alias("_rows"), F.count(rule.date).alias("_dated_rows")
     )
-    dated_keys = source.groupBy(F.col(rule.source_key).alias(rule.key)).agg(
+    dated_keys = _by_key_of(rows, source, rule).agg(
         F.bool_or(F.isnotnull(rule.source_date)).alias("_has_date")
     )
+    dated_after = F.when(F.col("_has_date"), F.col("_rows"))
     return per_key.join(dated_keys, rule.key).agg(
         F.zeroifnull(F.sum("_dated_rows")).alias("updated_count"),
-        F.zeroifnull(F.sum(F.when(F.col("_has_date"), F.col("_rows")))).alias(
-            "updated_count_after"
-        ),
+        F.zeroifnull(F.sum(dated_after)).alias("updated_count_after"),
     )
 
 
 def _with_source(rows: DataFrame, source: DataFrame, rule: DateRule, *more: Column) -> DataFrame:
     """Add ``_source``: the key's ``latest`` date and ``more`` aggregates, or null if unmatched."""
     summary = F.struct(F.max(rule.source_date).alias("latest"), *more).alias("_source")
+    return lookup_join(rows, _by_key_of(rows, source, rule).agg(summary), [rule.key])
+
+
+def _by_key_of(rows: DataFrame, source: DataFrame, rule: DateRule) -> GroupedData:
+    """The source rows that may match one of ``rows``, grouped under the name of the rows' key."""
     keys = rows.select(F.col(rule.key).alias(rule.source_key))
     relevant = narrow_to_keys(source, keys, [rule.source_key])
-    per_key = relevant.groupBy(F.col(rule.source_key).alias(rule.key)).agg(summary)
-    return lookup_join(rows, per_key, [rule.key])
+    return relevant.groupBy(F.col(rule.source_key).alias(rule.key))
 
 
 def _date_type(rows: DataFrame, source: DataFrame, rule: DateRule) -> DataType:

@@ -75,19 +75,42 @@ def gate_leads(
     """Append usable repaired leads to ``accepted``, and the rest with reasons to ``quarantine``."""
     staged = staging.read()
     judged = judge_leads(staged, documents.read(), agencies.read(), run_clock(as_of))
-    judged = materialize(judged, "judged-leads")
-    is_usable = F.col("reasons") == ""
-    report = GateReport(
-        staged=staged.count(),
-        accepted=_growth(accepted, judged.where(is_usable).drop("reasons")),
-        quarantined=_growth(quarantine, judged.where(~is_usable)),
-    )
+    usable, unusable = _sorted_out(judged)
+    report = GateReport(staged.count(), _growth(accepted, usable), _growth(quarantine, unusable))
     if report.accepted + report.quarantined != report.staged:
         raise CountMismatch(f"The gate on {staging.name} does not add up: {report}")
     log.info("Gated %s: %s", staging, report)
     return report
 
 
+def release_quarantined(
+    quarantine: Table,
+    documents: Table,
+    agencies: Table,
+    accepted: Table,
+    as_of: datetime | None = None,
+) -> int:
+    """Judge the quarantined leads again, move those that now pass, and return how many did.
+
+    A lead can pass once its document or agency has been registered, or its date has come near.
+    Leads are appended before they leave the quarantine, so a failure can repeat but not lose them.
+    """
+    held = quarantine.snapshot()
+    judged = judge_leads(held.rows, documents.read(), agencies.read(), run_clock(as_of))
+    usable, unusable = _sorted_out(judged)
+    released = _growth(accepted, usable)
+    quarantine.replace(held, unusable)
+    log.info("Released %d leads from %s", released, quarantine)
+    return released
+
+
+def _sorted_out(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable leads, and the others with their reasons, from one evaluation of ``judged``."""
+    judged = materialize(judged, "judged-leads")
+    is_usable = F.col("reasons") == ""
+    return judged.where(is_usable).drop("reasons"), judged.where(~is_usable)
+
+
 def _growth(table: Table, rows: DataFrame) -> int:
     """Append ``rows`` and return by how much the stored table grew."""
     before = table.count()

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from stagelift.errors import TableChanged
+from stagelift.events import Listener, RunReporter, Step, new_run_id
 from stagelift.functions.times import run_clock
 from stagelift.leads import LEAD_RULES
 from stagelift.operators.conform import require_columns
@@ -18,7 +19,6 @@ from stagelift.operators.counts import MATCHED, MISMATCH, Reconciliation
 from stagelift.operators.dates import backfill_dates
 from stagelift.operators.nul import count_rows_and_nuls, watch_nuls
 from stagelift.operators.repair import LoadRules
-from stagelift.plans.events import Listener, RunReporter, Step, new_run_id
 from stagelift.plans.repairs import NulReport
 from stagelift.sources.tables import Snapshot, Table
 

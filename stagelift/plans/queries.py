@@ -1,17 +1,17 @@
 """Named queries that run a job on scratch copies of a dataset and return what it stored."""
 
 from dataclasses import asdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stagelift.events import RUN_LOG_COLUMNS, record_in
 from stagelift.functions.times import time_literal
 from stagelift.leads import AGENCIES, DOCUMENTS, FEED, RUN_LOG, STAGING, STAGING_SCHEMA, TARGET
 from stagelift.plans.document_dates import describe_merge, merge_uploads, open_document_dates
-from stagelift.plans.events import RUN_LOG_COLUMNS, record_in
-from stagelift.plans.intake import BAD_MESSAGE_COLUMNS, gate_leads, load_feed
+from stagelift.plans.intake import BAD_MESSAGE_COLUMNS, gate_leads, load_feed, release_quarantined
 from stagelift.plans.loads import (
     append_and_deactivate,
     append_missing,
@@ -228,17 +228,27 @@ def validate_and_quarantine(
     spark: SparkSession, data_dir: str, as_of: datetime = DATASET_CLOCK
 ) -> DataFrame:
     """Each repaired staged lead as the gate stored it: accepted, or quarantined with reasons."""
-    data = Dataset(spark, data_dir)
-    staging = data.table(STAGING)
-    schema = staging.schema
-    accepted = data.new_table("accepted_leads", schema)
-    quarantine = data.new_table("quarantined_leads", StructType([*schema]).add("reasons", "string"))
-    gate_leads(staging, data.table(DOCUMENTS), data.table(AGENCIES), accepted, quarantine, as_of)
+    accepted, quarantine = _gate_staging(Dataset(spark, data_dir), as_of)
     stored = accepted.read().withColumn("reasons", F.lit("")).unionByName(quarantine.read())
     is_accepted = (F.col("reasons") == "").alias("accepted")
     return stored.select("uuid", "agency_id", "meeting_date", "reasons", is_accepted)
 
 
+def release_quarantined_leads(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DATASET_CLOCK,
+    later: timedelta = timedelta(days=28),
+) -> DataFrame:
+    """The leads that the gate sets aside at the clock but lets through when it looks ``later``."""
+    data = Dataset(spark, data_dir)
+    accepted, quarantine = _gate_staging(data, as_of)
+    released = data.new_table("released_leads", accepted.schema)
+    documents, agencies = data.table(DOCUMENTS), data.table(AGENCIES)
+    release_quarantined(quarantine, documents, agencies, released, as_of + later)
+    return released.read()
+
+
 def publish_target_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the target published as one folder per meeting month."""
     data = Dataset(spark, data_dir)
@@ -249,3 +259,13 @@ def publish_target_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active leads as read back from their CSV export."""
     return export_active_csv(Dataset(spark, data_dir).read(TARGET), scratch_path(spark, "csv"))
+
+
+def _gate_staging(data: Dataset, as_of: datetime) -> tuple[VersionedTable, VersionedTable]:
+    """New tables of the accepted and of the quarantined staged leads."""
+    staging = data.table(STAGING)
+    schema = staging.schema
+    accepted = data.new_table("accepted_leads", schema)
+    quarantine = data.new_table("quarantined_leads", StructType([*schema]).add("reasons", "string"))
+    gate_leads(staging, data.table(DOCUMENTS), data.table(AGENCIES), accepted, quarantine, as_of)
+    return accepted, quarantine

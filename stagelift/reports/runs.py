@@ -6,13 +6,13 @@ Events can be redelivered, and of several events for one step the greatest ``eve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagelift.events import ERROR, INFO, Step
 from stagelift.functions.times import micros_between
 from stagelift.operators.counts import MATCHED, verdict
 from stagelift.operators.quantiles import exact_quantiles
 from stagelift.operators.sequences import Sequences, previous_row
 from stagelift.operators.skew import lookup_join
 from stagelift.operators.versions import is_older
-from stagelift.plans.events import ERROR, INFO, Step
 from stagelift.sources.scratch import materialize
 
 _COUNTING_STEPS = {

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stagelift.errors import CountMismatch
 from stagelift.functions.times import run_clock
 from stagelift.leads import LEAD_RULES
+from stagelift.operators.prefilter import narrow_to_keys
 from stagelift.operators.repair import LoadRules
 from stagelift.operators.versions import newest_versions
 from stagelift.sources.keyed import KeyedTable
@@ -84,7 +85,8 @@ def land_messages_once(messages: DataFrame, path: str, options: StreamOptions) -
             return
         # Ids mostly rise with time, so the batch's range lets the scan skip most stored files.
         lowest, highest = batch.rows.agg(F.min("message_id"), F.max("message_id")).first()
-        known = landed.read().where(F.col("message_id").between(lowest, highest))
+        in_range = landed.read().where(F.col("message_id").between(lowest, highest))
+        known = narrow_to_keys(in_range.select("message_id"), batch.rows, ["message_id"])
         landed.append(batch.rows.distinct().join(known, "message_id", "anti"), note)
 
     return options.start(messages, store)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stagelift.events import ERROR, Step
 from stagelift.functions.text import has_text, without_nul
 from stagelift.functions.times import floor_div, micros, micros_between, run_clock, time_literal
 from stagelift.leads import TEXT_COLUMNS
 from stagelift.operators.nul import dirty_cells
-from stagelift.plans.events import ERROR, Step
 from stagelift.sources.keyed import KeyedTable
 from stagelift.sources.versioned import VersionedTable
 from stagelift.streaming.batches import Batch, StreamOptions, fold_into

@@ -6,12 +6,20 @@ from datetime import datetime
 from pyspark.sql.types import StructType
 
 from stagelift.leads import STAGING_COLUMNS, STAGING_SCHEMA, TEXT_COLUMNS
-from stagelift.plans.intake import BAD_MESSAGE_COLUMNS, GateReport, gate_leads, load_feed
+from stagelift.plans.intake import (
+    BAD_MESSAGE_COLUMNS,
+    GateReport,
+    gate_leads,
+    load_feed,
+    release_quarantined,
+)
 from stagelift.plans.queries import load_feed_into_staging
 from tests.plans.examples import MAY, STAGED
 from tests.support.compare import assert_same_rows, stored_records
 from tests.support.rows import CLOCK, HORIZON, MICROSECOND, frame, staged
 
+QUARANTINE_SCHEMA = StructType([*STAGING_SCHEMA]).add("reasons", "string")
+
 
 def instant_in_python(text):
     with suppress(ValueError):
@@ -65,7 +73,7 @@ def test_the_gate_stores_every_lead_whole_in_one_of_two_tables(make_table, docum
     staging = make_table([usable, usable, unusable], STAGING_SCHEMA)
     agencies = make_table([("AG",)], "agency_id string")
     accepted = make_table([staged()], STAGING_SCHEMA)
-    quarantine = make_table([], StructType([*STAGING_SCHEMA]).add("reasons", "string"))
+    quarantine = make_table([], QUARANTINE_SCHEMA)
 
     report = gate_leads(staging, documents, agencies, accepted, quarantine, CLOCK)
     assert report == GateReport(staged=3, accepted=2, quarantined=1)
@@ -73,3 +81,13 @@ def test_the_gate_stores_every_lead_whole_in_one_of_two_tables(make_table, docum
     assert_same_rows(accepted.read(), [staged(), repaired, repaired])
     reasons = "no_uuid,unknown_agency,future_date"
     assert_same_rows(quarantine.read(), [{**unusable, "uuid": "", "reasons": reasons}])
+
+
+def test_a_quarantined_lead_is_released_once_its_agency_is_registered(make_table, documents):
+    fixable, hopeless = staged(uuid="1", agency_id="AG", meeting_date=MAY), staged(agency_id="AG")
+    held = [{**lead, "reasons": "unknown_agency"} for lead in (fixable, hopeless)]
+    quarantine, accepted = make_table(held, QUARANTINE_SCHEMA), make_table([], STAGING_SCHEMA)
+    agencies = make_table([("AG",)], "agency_id string")
+    assert release_quarantined(quarantine, documents, agencies, accepted, CLOCK) == 1
+    assert_same_rows(accepted.read(), [fixable])
+    assert_same_rows(quarantine.read(), [{**hopeless, "reasons": "no_uuid,no_date"}])

@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from stagelift import CatalogTable, DateRule, LoadRules, ParquetFolder, Promotion, promote
 from stagelift.errors import SchemaMismatch, UnsupportedChange
+from stagelift.events import RUN_LOG_COLUMNS, Step, record_in
 from stagelift.leads import LEAD_RULES, STAGING_SCHEMA, TARGET_SCHEMA
-from stagelift.plans.events import RUN_LOG_COLUMNS, Step, record_in
 from stagelift.reports.runs import reconcile_runs
 from tests.plans.examples import HELD, MAY, OUTSIDE, PROMOTED, REPAIRED, STAGED
 from tests.support.compare import assert_same_rows

@@ -1,8 +1,9 @@
 import pytest
 
-from stagelift.errors import CountMismatch
+from stagelift.errors import CountMismatch, UnsupportedChange
 from stagelift.leads import TARGET_SCHEMA
 from stagelift.plans.publishing import export_active_csv, publish_by_month
+from stagelift.sources import VersionedTable
 from tests.plans.examples import MAY, OLD
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, loaded
@@ -10,8 +11,12 @@ from tests.support.rows import frame, loaded
 LEADS = [loaded(uuid="old", meeting_date=OLD), loaded(uuid="none"), loaded(meeting_date=MAY)]
 
 
-def test_publishing_a_month_again_replaces_it_and_no_other(spark, make_table):
-    published = make_table([], TARGET_SCHEMA)
+@pytest.fixture
+def published(spark, tmp_path):
+    return VersionedTable.create(spark, str(tmp_path), TARGET_SCHEMA)
+
+
+def test_publishing_a_month_again_replaces_it_and_no_other(spark, published):
     publish_by_month(frame(spark, LEADS, TARGET_SCHEMA), published)
     revised = [loaded(uuid="revised", meeting_date=MAY)] * 2
     manifest = publish_by_month(frame(spark, revised, TARGET_SCHEMA), published)
@@ -22,8 +27,7 @@ def test_publishing_a_month_again_replaces_it_and_no_other(spark, make_table):
     assert_same_rows(spark.read.parquet(f"{published.name}/{undated}"), [LEADS[1]])
 
 
-def test_an_incomplete_write_is_not_published(spark, make_table, monkeypatch):
-    published = make_table([], TARGET_SCHEMA)
+def test_an_incomplete_write_is_not_published(spark, published, monkeypatch):
     write = published.write_partitions
     monkeypatch.setattr(published, "write_partitions", lambda *args: write(*args)[1:])
     with pytest.raises(CountMismatch):
@@ -31,6 +35,11 @@ def test_an_incomplete_write_is_not_published(spark, make_table, monkeypatch):
     assert published.count() == 0
 
 
+def test_a_table_that_is_not_laid_out_by_month_is_refused(spark, make_table):
+    with pytest.raises(UnsupportedChange):
+        publish_by_month(frame(spark, LEADS, TARGET_SCHEMA), make_table(LEADS, TARGET_SCHEMA))
+
+
 def test_exported_files_have_headers_and_no_nul(spark, tmp_path):
     # The corrupted text is made up for the test.
     leads = [loaded(more_info="a\0b"), loaded(is_active=False), loaded(is_active=None)]

@@ -10,8 +10,8 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from stagelift.events import RUN_LOG_COLUMNS
 from stagelift.leads import STAGING_SCHEMA, TARGET_SCHEMA, TEXT_COLUMNS
-from stagelift.plans.events import RUN_LOG_COLUMNS
 from tests.support.rows import (
     CLOCK,
     DOCUMENT_SCHEMA,
