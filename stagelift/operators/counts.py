@@ -15,6 +15,17 @@ def row_count(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """One row: the number of ``rows`` and a ``checksum`` of their content, whatever their order.
+
+    Two tables can be compared by it without a shuffle.
+    """
+    # A hash skips nulls, so which cells are null goes in separately.
+    gaps = F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in rows.columns)})")
+    checksum = F.sum(F.xxhash64(F.struct("*"), gaps).cast("decimal(20,0)"))
+    return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+
+
 def verdict(staged: Column, added: Column) -> Column:
     """:attr:`Reconciliation.verdict` as a column, to judge many loads at once."""
     return F.when(added == staged, MATCHED).when(added != staged, MISMATCH).otherwise(UNVERIFIABLE)

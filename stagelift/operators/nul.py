@@ -1,15 +1,17 @@
-"""Finding and removing NUL characters (U+0000), which many downstream systems reject."""
+"""Finding and removing NUL characters (U+0000), which many downstream systems reject.
+
+Expressions over all text columns are written as SQL, which takes one call into the JVM where the
+column API takes dozens.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stagelift.functions.text import has_nul, without_nul
+from stagelift.functions.text import without_nul
 from stagelift.operators.conform import text_columns
 
-PROFILE_SUFFIX = "_bad"
-
 
 def strip_nul(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Remove every U+0000 from ``columns``, by default from all string columns."""
@@ -19,8 +21,7 @@ def strip_nul(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def dirty_cells(columns: Sequence[str]) -> Column:
     """How many of a row's ``columns`` hold at least one U+0000. Never null."""
-    terms = [f"if(contains(`{name}`, chr(0)), 1, 0)" for name in columns]
-    return F.expr(" + ".join(["0", *terms]))
+    return F.expr(" + ".join(["0", *(f"if({_is_dirty(name)}, 1, 0)" for name in columns)]))
 
 
 def nul_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,12 +29,13 @@ def nul_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A cell counts once however many U+0000 it holds, and an empty table gives zeros.
     """
-    names = [name + PROFILE_SUFFIX for name in columns]
-    flags = rows.select(*map(has_nul, columns)).toDF(*names)
-    counts = [f"count_if(`{name}`)" for name in names]
-    any_flag = " OR ".join(f"`{name}`" for name in names)
-    profile = flags.selectExpr(*counts, " + ".join(counts), f"count_if({any_flag})")
-    return profile.toDF(*names, "dirty_cells", "dirty_rows")
+    flags = [f"`{name}_bad`" for name in columns]
+    flagged = rows.selectExpr(*(f"{_is_dirty(name)} AS `{name}_bad`" for name in columns))
+    return flagged.selectExpr(
+        *(f"count_if({flag}) AS {flag}" for flag in flags),
+        " + ".join(f"count_if({flag})" for flag in flags) + " AS dirty_cells",
+        f"count_if({' OR '.join(flags)}) AS dirty_rows",
+    )
 
 
 def count_rows_and_nuls(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, int]]:
@@ -49,4 +51,8 @@ def watch_nuls(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Obse
 
 
 def _dirty_counts(columns: Sequence[str]) -> list[Column]:
-    return [F.expr(f"count_if(contains(`{name}`, chr(0))) AS `{name}`") for name in columns]
+    return [F.expr(f"count_if({_is_dirty(name)}) AS `{name}`") for name in columns]
+
+
+def _is_dirty(name: str) -> str:
+    return f"contains(`{name}`, chr(0))"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stagelift.errors import CountMismatch
 from stagelift.functions.times import utc_month
+from stagelift.operators.counts import fingerprint
 from stagelift.operators.nul import strip_nul
 from stagelift.sources.csv_files import read_csv, write_csv
 from stagelift.sources.scratch import materialize
@@ -41,6 +42,14 @@ def publish_by_month(leads: DataFrame, published: VersionedTable) -> DataFrame:
 
 
 def export_active_csv(leads: DataFrame, folder: str) -> DataFrame:
-    """Write the active leads as CSV without U+0000, and return them as read back from the files."""
-    write_csv(strip_nul(leads.where("is_active")), folder)
-    return read_csv(leads.sparkSession, folder, leads.schema)
+    """Write the active leads as CSV without U+0000, and return them as read back from the files.
+
+    Raises unless what is read back has the count and the checksum of what was to be written.
+    """
+    cleaned = strip_nul(leads.where("is_active"))
+    write_csv(cleaned, folder)
+    read_back = read_csv(leads.sparkSession, folder, leads.schema)
+    written, found = fingerprint(cleaned).union(fingerprint(read_back)).collect()
+    if written != found:
+        raise CountMismatch(f"Exported {written} to {folder}, but read back {found}")
+    return read_back

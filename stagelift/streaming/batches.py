@@ -1,16 +1,16 @@
 """Storing each batch of a stream exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stagelift.sources.files import Location
 from stagelift.sources.keyed import KeyedTable
 from stagelift.sources.versioned import Note, VersionedTable
 
-_QUERY_ID = "sql.streaming.queryId"
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -46,7 +46,9 @@ class StreamOptions:
         """Call ``store`` for every batch of ``stream``."""
 
         def handle(rows: DataFrame, number: int) -> None:
-            store(Batch(rows, number, rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)))
+            # A new checkpoint numbers its batches from 0 again, but also has a new id.
+            metadata = Location(stream.sparkSession, self.checkpoint) / "metadata"
+            store(Batch(rows, number, json.loads(metadata.read_text())["id"]))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from stagelift.errors import SchemaMismatch
 from stagelift.operators.conform import conform
-from stagelift.operators.counts import Reconciliation, verdict
+from stagelift.operators.counts import Reconciliation, fingerprint, verdict
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 
@@ -53,3 +53,12 @@ def test_verdict_column_agrees(spark):
     loads = frame(spark, [load[:3] for load in LOADS], "staged long, before long, after long")
     judged = loads.withColumn("verdict", verdict(F.col("staged"), F.col("after") - F.col("before")))
     assert_same_rows(judged, LOADS)
+
+
+def test_a_fingerprint_ignores_order_but_not_repeats_or_where_the_nulls_are(spark):
+    def of(*rows):
+        return fingerprint(frame(spark, rows, "a string, b string")).first()
+
+    left, right = ("x", None), (None, "x")
+    assert of(left, right) == of(right, left)
+    assert len({of(left, left), of(right, right), of(left, right), of()}) == 4

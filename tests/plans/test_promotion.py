@@ -106,6 +106,17 @@ def test_steps_reach_the_log_and_the_run_log_despite_a_broken_listener(
     assert all(word in caplog.text for word in ("promotes", *Step.__members__, "ended, matched"))
 
 
+def test_all_three_tables_can_be_catalog_tables(spark, staging, documents, target):
+    tables = {"named_staging": staging, "named_documents": documents, "named_target": target}
+    for name, table in tables.items():
+        partitions = ["is_active"] if table is target else []
+        table.read().write.saveAsTable(name, partitionBy=partitions)
+    report = promote(*(CatalogTable(spark, name) for name in tables), CLOCK)
+    assert (report.verdict, report.nuls.dirty_cells_after) == ("matched", 0)
+    assert_same_rows(spark.table("named_target").to(TARGET_SCHEMA), HELD + PROMOTED)
+    assert spark.table("named_staging").isEmpty()
+
+
 def test_catalog_staging_is_kept_whole_if_rows_arrive_during_the_run(
     spark, documents, target, tmp_path
 ):

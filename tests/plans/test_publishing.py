@@ -4,6 +4,7 @@ from stagelift.errors import CountMismatch, UnsupportedChange
 from stagelift.leads import TARGET_SCHEMA
 from stagelift.plans.publishing import export_active_csv, publish_by_month
 from stagelift.sources import VersionedTable
+from stagelift.sources.csv_files import write_csv
 from tests.plans.examples import MAY, OLD
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, loaded
@@ -48,3 +49,12 @@ def test_exported_files_have_headers_and_no_nul(spark, tmp_path):
     contents = [path.read_bytes() for path in (tmp_path / "export").glob("*.csv")]
     assert contents
     assert all(text.startswith(b"resolution_number,") and b"\0" not in text for text in contents)
+
+
+def test_an_export_that_changes_a_single_cell_raises(spark, tmp_path, monkeypatch):
+    def write_nulls_as_empty_text(rows, folder):
+        write_csv(rows.fillna({"title": ""}), folder)
+
+    monkeypatch.setattr("stagelift.plans.publishing.write_csv", write_nulls_as_empty_text)
+    with pytest.raises(CountMismatch):
+        export_active_csv(frame(spark, LEADS[:1], TARGET_SCHEMA), str(tmp_path / "export"))

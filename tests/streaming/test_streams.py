@@ -97,6 +97,15 @@ def test_dating_with_a_crash_between_its_two_tables(data, options, tmp_path):
     assert_matches_sql(stored, load_sql("stream_late_document_dates"), data.folder)
 
 
+def test_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path):
+    columns, path = "message_id long, payload string", str(tmp_path / "table")
+    for name, messages in {"old": [(1, "a")], "new": [(1, "a"), (2, "a")]}.items():
+        stream = stream_parquet(spark, write_files(tmp_path / name, arrow_table(messages, columns)))
+        options = StreamOptions(f"{tmp_path}/{name}-checkpoint")
+        land_messages_once(stream, path, options).awaitTermination()
+    assert_same_rows(VersionedTable(spark, path).read(), [(1, "a"), (2, "a")])
+
+
 def test_a_lead_is_stored_at_once_and_corrected_as_its_document_arrives(spark, options, tmp_path):
     guess, found = utc("1990-01-01"), utc("2024-05-01")
     lead = staged(pdf_url="a.pdf", meeting_date=guess)
