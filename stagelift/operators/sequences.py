@@ -23,7 +23,12 @@ _UNSLICED = -1
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, described so that it can be computed slice by slice."""
+    """A window function, described so that it can be computed slice by slice.
+
+    ``within_slice`` is its value from the row's own slice. ``summary`` aggregates a whole slice,
+    given each row's position. ``across_slices`` turns a key's summaries into what is carried into
+    each slice, and ``combine`` joins the row's own value with the carried one.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -112,6 +117,7 @@ class Sequences:
         return cls(whole.unionByName(sliced), keys, order)
 
     def where(self, condition: Column) -> Sequences:
+        """The sequences of just the rows that meet ``condition``, in the same slices."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_columns(self, **measures: Measure) -> Sequences:

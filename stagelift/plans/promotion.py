@@ -40,7 +40,7 @@ class Load:
 
 @dataclass(frozen=True)
 class PromotionReport:
-    """How a run ended. Staging was emptied if and only if ``verdict`` is ``matched``."""
+    """How a run ended. Its rows have left staging if and only if ``verdict`` is ``matched``."""
 
     run_id: int
     as_of: datetime

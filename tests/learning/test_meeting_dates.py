@@ -3,7 +3,7 @@ from statistics import median_low
 
 from stagelift.learning.meeting_dates import MeetingGaps
 from stagelift.learning.queries import learn_missing_meeting_dates
-from tests.support.compare import records, stored_records
+from tests.support.compare import assert_same_rows, records, stored_records
 from tests.support.rows import CLOCK, frame
 
 LEADS = "agency_id string, title string, created_at timestamp, meeting_date timestamp"
@@ -43,3 +43,10 @@ def test_staged_leads_are_dated_far_better_than_by_one_median(spark, sample_dir)
     error = median_low(abs(row["predicted_date"] - row["meeting_date"]) for row in held_out)
     baseline = median_low(abs(row["created_at"] + gap - row["meeting_date"]) for row in held_out)
     assert error <= 0.3 * baseline
+
+
+def test_every_odd_lead_is_kept_and_estimated_if_it_has_a_creation_time(spark, awkward_dir):
+    rows = records(learn_missing_meeting_dates(spark, awkward_dir))
+    assert all((row.pop("predicted_date") is None) == (row["created_at"] is None) for row in rows)
+    staged = stored_records(awkward_dir, "staging_leads")
+    assert_same_rows(rows, [{name: lead[name] for name in rows[0]} for lead in staged])

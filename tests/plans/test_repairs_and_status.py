@@ -1,9 +1,10 @@
 import pytest
 
 from stagelift import open_table, table_status
+from stagelift.plans.queries import staging_status
 from stagelift.plans.repairs import BackfillReport, backfill_table, repair_nul
 from tests.plans.examples import REPAIRED
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, records, stored_records
 from tests.support.rows import CLOCK
 
 
@@ -39,3 +40,11 @@ def test_a_missing_or_corrupt_table_is_reported_not_raised(spark, tmp_path, name
     assert (status.status, status.connected, status.total_leads) == ("error", False, None)
     assert status.error
     assert [path.name for path in tmp_path.iterdir()] == ["part.parquet"]
+
+
+def test_the_status_query_has_a_row_for_each_table(dataset):
+    rows = {row.pop("table_name"): row for row in records(staging_status(*dataset))}
+    waiting = len(stored_records(dataset.folder, "staging_leads"))
+    assert tuple(rows["staging_leads"].values()) == ("ready", True, waiting, None, CLOCK)
+    assert "absent_leads" in rows["absent_leads"].pop("error")
+    assert tuple(rows["absent_leads"].values()) == ("error", False, None, CLOCK)
