@@ -6,12 +6,15 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from inspect import signature
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stagelift.events import RUN_LOG_COLUMNS, record_in
+from stagelift.functions.times import run_clock
+from stagelift.leads import STAGING_SCHEMA
 from stagelift.operators.counts import MATCHED
 from stagelift.plans.loads import append_missing, undo_append
 from stagelift.plans.maintenance import compact_leads, consolidate
@@ -23,6 +26,9 @@ from stagelift.queries import named_queries
 from stagelift.session import build_session
 from stagelift.sources import Table, VersionedTable, open_table
 from stagelift.sources.statements import run_sql
+from stagelift.sources.streams import stream_parquet
+from stagelift.streaming.batches import StreamOptions
+from stagelift.streaming.leads import promote_stream
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +65,16 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> Report:
     return job(*_tables(spark, args), listeners=listeners).run(args.as_of).to_dict()
 
 
+def _promote_stream(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Promote each file of leads that lands in a folder, exactly once."""
+    (documents,) = _tables(spark, args)
+    leads = stream_parquet(spark, args.landing, STAGING_SCHEMA)
+    target = VersionedTable(spark, args.target)
+    options = StreamOptions(args.checkpoint, args.interval)
+    promote_stream(leads, documents, target, options, args.as_of).awaitTermination()
+    return _size_of(target)
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Say whether staging can be read and how many leads wait in it."""
     return asdict(table_status(*_tables(spark, args)))
@@ -98,27 +114,26 @@ def _consolidate(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Rewrite a table into a few large files."""
     (table,) = _tables(spark, args)
     consolidate(table)
-    return {"table": table.name, "rows": table.count()}
+    return _size_of(table)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Add the rows of another table to staging, also while a promotion is running."""
     source, staging = _tables(spark, args)
     staging.append(source.read())
-    return {"table": staging.name, "rows": staging.count()}
+    return _size_of(staging)
 
 
 def _truncate(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Empty staging without promoting it."""
     (staging,) = _tables(spark, args)
     staging.truncate()
-    return {"table": staging.name, "rows": staging.count()}
+    return _size_of(staging)
 
 
 def _clone(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Make a versioned table from plain Parquet data without copying it."""
-    table = VersionedTable.clone(spark, args.path, args.source)
-    return {"table": table.name, "rows": table.count()}
+    return _size_of(VersionedTable.clone(spark, args.path, args.source))
 
 
 def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -134,13 +149,19 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Run a named query on a folder of Parquet tables, which it never changes."""
-    return _show_or_write(named_queries()[args.name](spark, args.folder), args.output)
+    query = named_queries()[args.name]
+    clock = {"as_of": run_clock(args.as_of)} if "as_of" in signature(query).parameters else {}
+    return _show_or_write(query(spark, args.folder, **clock), args.output)
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> list[Table]:
     return [open_table(spark, getattr(args, role)) for role in args.roles]
 
 
+def _size_of(table: Table) -> Report:
+    return {"table": table.name, "rows": table.count()}
+
+
 def _show_or_write(rows: DataFrame, output: str | None) -> Report:
     if output is None:
         rows.show(truncate=False)
@@ -173,6 +194,11 @@ def _parser() -> argparse.ArgumentParser:
         "--resumable", action="store_true", help="load each lead once despite stops and writers"
     )
     promote.add_argument("--run-log", help="path of a table that gets one row per step")
+    stream = add("promote-stream", _promote_stream, "documents")
+    stream.add_argument("--landing", required=True, help="the folder that Parquet files land in")
+    stream.add_argument("--target", required=True, help="the path of a versioned table")
+    stream.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
+    stream.add_argument("--interval", help="keep running, and look this often, as in '1 minute'")
     add("status", _status, "staging")
     add("deliver", _deliver, "source", "staging")
     add("truncate", _truncate, "staging")
@@ -183,10 +209,6 @@ def _parser() -> argparse.ArgumentParser:
     add("undo-append", _undo_append, "staging", "target")
     add("compact", _compact, "target")
     add("consolidate", _consolidate, "table")
-    for subparser in (promote, backfill, top_up):
-        subparser.add_argument(
-            "--as-of", type=datetime.fromisoformat, help="the clock; UTC unless it names a zone"
-        )
 
     clone = add("clone", _clone)
     clone.add_argument("source")
@@ -202,4 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("folder")
     for subparser in (sql, query):
         subparser.add_argument("--output", help="a new folder for all rows; else a few are shown")
+    for subparser in (promote, stream, backfill, top_up, query):
+        subparser.add_argument(
+            "--as-of", type=datetime.fromisoformat, help="the clock, in UTC or a zone; default now"
+        )
     return parser

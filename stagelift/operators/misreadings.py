@@ -1,7 +1,8 @@
 """Linking names that a scanner misread to the names that were printed.
 
 Edit distance alone is too loose for this: real names often differ in one letter. A link needs an
-error that scanners make, and it must lead to a name whose words are better attested.
+error that scanners or typists make, namely a character that is lost, doubled, swapped with the next
+or read as a stray glyph. It must also lead to a name whose words are better attested.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -67,22 +68,9 @@ def _links(ranked: DataFrame) -> DataFrame:
         .withColumn("before", F.left("letters", F.col("at") - 1))
         .withColumn("rest", F.substr("letters", "at"))
     )
-    rest, next_letter = F.col("rest"), F.left("rest", F.lit(1))
-    as_printed = [
-        _pattern(0, "nothing"),
-        # Numbers tell companies apart, so a printed digit is never taken to have gone missing.
-        F.when(rest.rlike(r"\A\D"), _pattern(1, "anything")),
-        F.when(next_letter.isin(*"".join(LOOKALIKES.values())), _pattern(1, next_letter)),
-    ]
-    explanations = {**dict.fromkeys(STRAY_GLYPHS, ("anything", "nothing")), **LOOKALIKES}
-    as_seen = [_pattern(0, "anything")] + [
-        F.when(rest.startswith(glyph), _pattern(len(glyph), printed))
-        for glyph, options in explanations.items()
-        for printed in options
-    ]
-    best = _with_patterns(places, as_printed).groupBy("pattern").agg(F.max("rank").alias("best"))
+    best = _with_patterns(places, _as_printed()).groupBy("pattern").agg(F.max("rank").alias("best"))
     return (
-        _with_patterns(places, as_seen)
+        _with_patterns(places, _as_misread())
         # Spark's size estimates ignore the fan-out, and would have it broadcast the patterns.
         .join(best.hint("merge"), "pattern")
         .where("best > rank")
@@ -91,9 +79,37 @@ def _links(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _pattern(width: int, printed: Column | str) -> Column:
+def _as_printed() -> list[Column]:
+    """The patterns that a place offers if its name is right."""
+    next_letter = F.substring("rest", 1, 1)
+    return [
+        _pattern(0, "nothing"),
+        # Numbers tell companies apart, so a printed digit is never taken to have gone missing.
+        F.when(next_letter.rlike(r"\D"), _pattern(1, "anything")),
+        F.when(next_letter.isin(*"".join(LOOKALIKES.values())), _pattern(1, next_letter)),
+    ]
+
+
+def _as_misread() -> list[Column]:
+    """The patterns that a place looks for, one for each error that could have happened there."""
+    rest, first, second = F.col("rest"), F.substring("rest", 1, 1), F.substring("rest", 2, 1)
+    two_letters = rest.rlike(r"\A\p{L}{2}")
+    unswapped = F.overlay(rest, F.concat(second, first), 1)
+    lost = _pattern(0, "anything")
+    doubled = F.when(two_letters & (first == second), _pattern(1, "nothing"))
+    swapped = F.when(two_letters, _pattern(0, "nothing", unswapped))
+    stand_ins = {**dict.fromkeys(STRAY_GLYPHS, ("anything", "nothing")), **LOOKALIKES}
+    replaced = [
+        F.when(rest.startswith(glyph), _pattern(len(glyph), printed))
+        for glyph, options in stand_ins.items()
+        for printed in options
+    ]
+    return [lost, doubled, swapped, *replaced]
+
+
+def _pattern(width: int, printed: Column | str, rest: Column | str = "rest") -> Column:
     """A hash of the text on both sides of the next ``width`` characters, and of ``printed``."""
-    return F.xxhash64("before", F.lit(printed), F.substr("rest", F.lit(width + 1)))
+    return F.xxhash64("before", F.lit(printed), F.substr(rest, F.lit(width + 1)))
 
 
 def _with_patterns(places: DataFrame, patterns: list[Column]) -> DataFrame:

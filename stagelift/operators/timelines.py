@@ -52,6 +52,19 @@ PARTS_OF_YEAR = {
 NOT_STATED = ("", "n/a", "none", "not specified", "not stated", "tba", "tbd", "unknown")
 ONGOING = ("continuing", "in progress", "ongoing", "under way", "underway")
 
+NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
+
+# Other ways to write the same thing, each with the form that the patterns below expect.
+_RESPELLINGS = {
+    "[–—]": "-",
+    r"(?:[\s,]|\.(?!\d))++": " ",
+    r"\bsept\b": "sep",
+    r"\bfy ?(?:\d\d)?\d\d[-/](?:20)?(\d\d)\b": "fy20$1",
+    r"\bfy ?(\d\d)\b": "fy20$1",
+    r"\b(\d{4}) ([qh][1-4])\b": "$2 $1",
+    **{rf"\b{word}\b": str(number) for number, word in enumerate(NUMBER_WORDS, start=1)},
+}
+
 _DURATION = (
     r"\A(?:(?:within|in|over|for|about) )?(?:\d{1,3}(?: ?- ?| to ))?(\d{1,3})[ -]"
     r"(day|week|month|year)s?(?: (?:of|from|after) \D+)?\z"
@@ -117,7 +130,9 @@ def _date(bound: Column, anchor: Column) -> Column:
 
 def _read(texts: DataFrame, timeline: str, fiscal_year_starts: int) -> DataFrame:
     """Each timeline with its reading: a ``kind``, a ``start`` bound and an ``end`` bound."""
-    spaced = F.regexp_replace(F.translate(normalized(timeline), "–—", "--"), r"[\s,]+", " ")
+    respelt = normalized(timeline)
+    for pattern, replacement in _RESPELLINGS.items():
+        respelt = F.regexp_replace(respelt, pattern, replacement)
     text = F.col("_text")
     is_range, is_deadline, is_opening = (text.rlike(form) for form in (_RANGE, _DEADLINE, _OPENING))
     sole_period = F.regexp_replace(text, f"{_DEADLINE}|{_OPENING}", "$1$2")
@@ -139,7 +154,7 @@ def _read(texts: DataFrame, timeline: str, fiscal_year_starts: int) -> DataFrame
         .when(is_opening, _reading("open_ended", first["start"]))
         .otherwise(_reading("period", first["start"], first["end"]))
     )
-    parsed = texts.withColumn("_text", F.trim(spaced)).withColumn("_periods", periods)
+    parsed = texts.withColumn("_text", F.trim(respelt)).withColumn("_periods", periods)
     return parsed.select(timeline, reading.alias("timeline_reading"))
 
 

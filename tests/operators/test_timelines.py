@@ -18,6 +18,9 @@ def test_timelines_counted_from_a_meeting(spark):
     expected = {
         "Q3 2025": "period 2025-07-01 2025-09-30",
         " fy\0 2026": "period 2025-07-01 2026-06-30",
+        **dict.fromkeys(["FY26", "FY 2025-26", "FY2025/2026"], "period 2025-07-01 2026-06-30"),
+        "2025 Q4": "period 2025-10-01 2025-12-31",
+        "Sept. 2025.": "period 2025-09-01 2025-09-30",
         "February, 2028": "period 2028-02-01 2028-02-29",
         "Winter 2025": "period 2025-12-01 2026-02-28",
         "mid-2026": "period 2026-05-01 2026-08-31",
@@ -29,6 +32,8 @@ def test_timelines_counted_from_a_meeting(spark):
         "12-18 months": "duration 2025-01-31 2026-07-31",
         "Within 6 weeks of award": "duration 2025-01-31 2025-03-14",
         "90 days": "duration 2025-01-31 2025-05-01",
+        "Six weeks": "duration 2025-01-31 2025-03-14",
+        "1.5 years": "unrecognized None None",
         "2 years": "duration 2025-01-31 2027-01-31",
         "By May 2026": "deadline 2025-01-31 2026-05-31",
         "by the end of 2025": "deadline 2025-01-31 2025-12-31",

@@ -8,7 +8,7 @@ from stagelift.leads import STAGING_SCHEMA, TARGET_SCHEMA
 from stagelift.sources import ParquetFolder
 from tests.plans.examples import DOCUMENTS, HELD, PROMOTED, STAGED
 from tests.support.compare import assert_same_rows
-from tests.support.rows import DOCUMENT_SCHEMA, arrow_table, write_files
+from tests.support.rows import DOCUMENT_SCHEMA, arrow_table, utc, write_files
 
 ALL_TABLES = "--staging ./staging --documents ./documents --target ./target --as-of 2025-03-03T12"
 
@@ -38,6 +38,13 @@ def test_promote_and_status(spark, run, tmp_path):
     assert VersionedTable(spark, f"{tmp_path}/log").count() == 7
 
 
+def test_a_streamed_promotion_takes_each_file_once(spark, run, tmp_path):
+    line = "promote-stream --landing ./extracted --documents ./documents --target ./target"
+    for _ in range(2):
+        assert run(f"{line} --checkpoint ./progress --as-of 2025-03-03T12")[1]["rows"] == 5
+    assert_same_rows(VersionedTable(spark, f"{tmp_path}/target").read(), HELD + PROMOTED)
+
+
 def test_failures_and_mismatches_have_their_own_exit_codes(run, monkeypatch):
     assert run("status --staging ./absent")[0] == FAILED
     code, report = run("promote --staging ./staging --documents ./absent --target ./target")
@@ -70,3 +77,9 @@ def test_sql_and_named_queries(spark, run, tmp_path, awkward_dir):
     assert code == SUCCEEDED
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("1",), ("1",)])
     assert run("query count_staging", awkward_dir) == (SUCCEEDED, {"columns": ["total_leads"]})
+
+
+def test_a_named_query_takes_the_clock(spark, run, tmp_path, awkward_dir):
+    run("query stamp_run_clock --as-of 2030-01-01T09:00+09:00 --output ./out", awkward_dir)
+    clocks = spark.read.parquet(f"{tmp_path}/out").select("as_of").distinct()
+    assert_same_rows(clocks, [(utc("2030-01-01"),)])
