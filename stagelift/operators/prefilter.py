@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from stagelift.operators.skew import is_small
 
+# At eight bytes a hash, this many make a broadcast of some tens of megabytes in memory.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def split_by_keys(
     rows: DataFrame, few: DataFrame, on: Sequence[str]
@@ -20,12 +23,14 @@ def split_by_keys(
 
     Null equals null. Unless ``few`` is small and ``rows`` is not, all rows are in the first part.
     """
-    if not is_small(rows):
-        hashes = few.select(F.xxhash64(*on).alias("_wanted")).distinct()
-        if is_small(hashes) and rows.select(*on).dtypes == few.select(*on).dtypes:
-            is_wanted = F.xxhash64(*on) == F.col("_wanted")
-            return rows.join(hashes, is_wanted, "semi"), rows.join(hashes, is_wanted, "anti")
-    return rows, rows.limit(0)
+    if is_small(rows) or rows.select(*on).dtypes != few.select(*on).dtypes:
+        return rows, rows.limit(0)
+    hashes = few.select(F.xxhash64(*on).alias("_wanted")).distinct()
+    # The estimate costs nothing and rules out most large inputs. The count is the proof.
+    if not is_small(hashes) or few.count() > MAX_BROADCAST_KEYS:
+        return rows, rows.limit(0)
+    wanted, is_wanted = F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted")
+    return rows.join(wanted, is_wanted, "semi"), rows.join(wanted, is_wanted, "anti")
 
 
 def narrow_to_keys(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:

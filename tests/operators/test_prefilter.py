@@ -1,7 +1,7 @@
 import pytest
 
 from stagelift.leads import LEAD_RULES
-from stagelift.operators.prefilter import split_by_keys
+from stagelift.operators.prefilter import MAX_BROADCAST_KEYS, split_by_keys
 from stagelift.queries import named_queries
 from stagelift.sources.dataset import Dataset
 from stagelift.sql_files import load_sql
@@ -30,6 +30,12 @@ def test_many_keys_or_keys_of_another_type_hold_nothing_back(session):
         assert [part.count() for part in split_by_keys(rows, few, ["key"])] == [1_000, 0]
 
 
+def test_keys_that_only_look_few_are_not_broadcast(session):
+    underestimated = session.range(1).selectExpr(f"explode(sequence(0L, {MAX_BROADCAST_KEYS})) key")
+    near, _ = split_by_keys(session.range(1_000).toDF("key"), underestimated, ["key"])
+    assert "Broadcast" not in plan_of(near)
+
+
 def test_documents_are_narrowed_before_they_are_grouped(session, awkward_dir):
     data = Dataset(session, awkward_dir)
     plan = plan_of(LEAD_RULES.repair(data.read("staging_leads"), data.read("raw_documents"), CLOCK))
