@@ -13,6 +13,7 @@ from stagelift.leads import MEETING_DATES, TEXT_COLUMNS
 from stagelift.operators.conform import text_columns
 from stagelift.operators.dates import propose_dates
 from stagelift.operators.nul import dirty_cells, strip_nul
+from stagelift.sources.scratch import materialize
 
 
 def nul_cells(rows: DataFrame, identifier: str) -> DataFrame:
@@ -31,7 +32,8 @@ def nul_cells(rows: DataFrame, identifier: str) -> DataFrame:
 
 def nul_collisions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Values of ``columns`` that differ as stored but become equal once U+0000 is stripped."""
-    stored = _cells(rows, columns).dropna().groupBy("column_name", "value").count()
+    cells = rows.unpivot([], list(columns), "column_name", "value")
+    stored = cells.dropna().groupBy("column_name", "value").count()
     return (
         stored.groupBy("column_name", without_nul("value").alias("cleaned_value"))
         .agg(
@@ -65,17 +67,14 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     position, value, count = F.col("position"), F.col("value"), F.col("count")
     time = F.when(is_time[position], F.timestamp_micros(value.try_cast("long")))
     blanks = F.when(trimmed(value) == "", count).otherwise(0)
-    return (
-        histogram.groupBy(names[position].alias("column_name"))
-        .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(value.isNull(), count)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.sum(F.when(is_text[position], blanks)).alias("blank_count"),
-            F.max(F.when(is_text[position], F.length(value))).alias("max_length"),
-            F.min(time).alias("min_time"),
-            F.max(time).alias("max_time"),
-        )
+    return histogram.groupBy(names[position].alias("column_name")).agg(
+        F.sum(count).alias("row_count"),
+        F.sum(F.when(value.isNull(), count)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.sum(F.when(is_text[position], blanks)).alias("blank_count"),
+        F.max(F.when(is_text[position], F.length(value))).alias("max_length"),
+        F.min(time).alias("min_time"),
+        F.max(time).alias("max_time"),
     )
 
 
@@ -110,18 +109,24 @@ def category_drift(staged: DataFrame, loaded: DataFrame, columns: Sequence[str])
         loaded.select(*columns, F.lit(False))
     )
     cells = strip_nul(sides).unpivot("is_staged", list(columns), "column_name", "value")
-    shares = (
-        cells.groupBy("column_name", "value")
-        .agg(
-            F.count_if("is_staged").alias("staged_rows"),
-            F.count_if(~F.col("is_staged")).alias("target_rows"),
-        )
-        .withColumn("staged_share", F.try_divide("staged_rows", F.lit(staged.count())))
-        .withColumn("target_share", F.try_divide("target_rows", F.lit(loaded.count())))
+    counts = cells.groupBy("column_name", "value").agg(
+        F.count_if("is_staged").alias("staged_rows"),
+        F.count_if(~F.col("is_staged")).alias("target_rows"),
+    )
+    counts = materialize(counts, "category-counts")
+    any_one_column = counts.where(F.col("column_name") == columns[0])
+    totals = any_one_column.agg(F.sum("staged_rows"), F.sum("target_rows")).first()
+    staged_total, target_total = (F.lit(total or 0) for total in totals)
+    # Over their common denominator the gaps are whole numbers, whose sum is the same in any order.
+    exact_staged, exact_target = staged_total.cast("decimal(18)"), target_total.cast("decimal(18)")
+    gap = F.abs(F.col("staged_rows") * exact_target - F.col("target_rows") * exact_staged)
+    drift = F.try_divide(F.sum(gap).cast("double"), exact_staged * exact_target) / 2
+    one_row_per_column = counts.groupBy("column_name").agg(drift.alias("drift"))
+    return (
+        counts.withColumn("staged_share", F.try_divide("staged_rows", staged_total))
+        .withColumn("target_share", F.try_divide("target_rows", target_total))
+        .join(F.broadcast(one_row_per_column), "column_name")
     )
-    gap = F.abs(F.col("staged_share") - F.col("target_share"))
-    one_row_per_column = shares.groupBy("column_name").agg((F.sum(gap) / 2).alias("drift"))
-    return shares.join(F.broadcast(one_row_per_column), "column_name")
 
 
 def backlog_by_day(staged: DataFrame, loaded: DataFrame, as_of: datetime) -> DataFrame:
@@ -135,7 +140,3 @@ def backlog_by_day(staged: DataFrame, loaded: DataFrame, as_of: datetime) -> Dat
         F.datediff(time_literal(as_of, "date"), "day").alias("age_days"),
         (so_far + loaded.count()).alias("target_after"),
     )
-
-
-def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.unpivot([], list(columns), "column_name", "value")

@@ -83,12 +83,11 @@ def step_durations(events: DataFrame) -> DataFrame:
         F.max_by(level == ERROR, "event_id").alias("failed"),
         F.max_by(F.when(level == INFO, F.col("logged_at")), "event_id").alias("ended_at"),
     )
-    next_step = F.try_add("step", F.lit(1))
-    starts = ends.select("run_id", next_step.alias("step"), F.col("ended_at").alias("started_at"))
-    timed = ends.join(starts, ["run_id", "step"], "left").select(
-        "step", "failed", micros_between("started_at", "ended_at").alias("duration")
-    )
-    timed = materialize(timed, "step-durations")
+    in_order = Sequences.of(ends, ["run_id"], ["step"], keys_like=events)
+    paired = in_order.with_columns(before=previous_row("step", "ended_at")).frame()
+    started_at = F.when(F.col("before.step") + 1 == F.col("step"), F.col("before.ended_at"))
+    duration = micros_between(started_at, "ended_at").alias("duration")
+    timed = materialize(paired.select("step", "failed", duration), "step-durations")
     counts = timed.groupBy("step").agg(
         F.count("*").alias("runs"),
         F.count_if("failed").alias("failures"),
