@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagelift.operators.skew import lookup_join
-from stagelift.sources.scratch import materialize
+from stagelift.sources.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, len(passes)), "leaders")
-        edges = materialize(_contract(edges, leaders), "edges")
+        spent, edges = edges, materialize(_contract(edges, leaders), "edges")
+        discard(spent)
         passes.append(leaders)
 
     components = passes.pop() if passes else edges
@@ -38,7 +39,8 @@ def roots(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root``, from a frame of nodes and their parents without cycles."""
     links = materialize(links.toDF("node", "leader"), "links")
     while not links.select("leader").distinct().toDF("node").join(links, "node").isEmpty():
-        links = materialize(_follow(links, links), "links")
+        spent, links = links, materialize(_follow(links, links), "links")
+        discard(spent)
     return links.toDF("node", "root")
 
 

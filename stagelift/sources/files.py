@@ -55,21 +55,29 @@ class Location:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this file, which must not exist yet."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_once(self, text: str) -> bool:
         """Make this file with its whole content in one step; false if someone else got there first.
 
         The step is atomic on HDFS, on local and NFS disks, and wherever else a rename is.
         """
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft", self)
+        draft.write_bytes(text.encode())
         try:
-            stream.write(text.encode())
+            return self._take_over(draft._path)
         finally:
-            stream.close()
-        try:
-            return self._take_over(draft)
-        finally:
-            self._file_system.delete(draft, False)
+            draft.remove()
+
+    def remove(self) -> None:
+        """Delete this file or folder. Only for what the library has made in this run."""
+        self._file_system.delete(self._path, True)
 
     def make_temporary_folder(self, prefix: str) -> Location:
         """Make a new folder inside this one that is removed again when the application ends."""

@@ -4,15 +4,21 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagelift.errors import StageliftError
+from stagelift.session import session_settings
 from stagelift.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Once rows are stored, nothing will read the shuffle files that led to them.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: dict[str, str] = {}
+_stored: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,8 +47,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored[stored] = Location(spark, path)
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the files of frames that :func:`materialize` returned and nothing will read again."""
+    for frame in frames:
+        _stored.pop(frame).remove()
 
 
 @contextmanager
