@@ -3,11 +3,13 @@
 1. Shingles get a global order, rarest first. Documents with equal sets form a class, and only the
    one with the least id, its *representative*, is compared with others.
 2. Two similar sets must share a shingle near the front of both. The least document with a shingle
-   there is that shingle's *hub*, and a set goes to the hubs of its leading shingles. Near copies
-   mostly have the same hub, so a set travels a few times however long it is, and usually never.
-3. The sets at a hub are joined on a prefix tree (:mod:`stagelift.llm.prefix_tree`). A crowded hub
-   is cut into blocks, and each pair of blocks is a task of bounded size. A pair of sets counts only
-   at the hub of the first shingle they share, so every link is found exactly once.
+   there is that shingle's *hub*. A set sends a tiny digest to the hubs of its leading shingles,
+   where chance meetings are ruled out (:mod:`stagelift.llm.parity_screen`).
+3. Sets that may be similar travel whole to the least of them, their new hub, and are joined there
+   on a prefix tree (:mod:`stagelift.llm.prefix_tree`). A pair counts only where its first shared
+   shingle led it, so every link is found exactly once.
+
+A crowded hub is cut into blocks in both steps, and each pair of blocks is work of a bounded size.
 """
 
 import hashlib
@@ -15,15 +17,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stagelift.llm.arrays import bounds_of
+from stagelift.llm.arrays import sorted_distinct
 from stagelift.llm.columns import readable, unused_name, with_fields
+from stagelift.llm.parity_screen import parity_of, plausible_groups
 from stagelift.llm.prefix_tree import PrefixTree
 from stagelift.llm.shingles import ShingleOrder, shingle_sets
 from stagelift.llm.tasks import map_groups, text_function
@@ -33,6 +38,9 @@ from stagelift.operators.skew import lookup_join
 from stagelift.session import shuffle_partitions
 from stagelift.sources.scratch import discard, materialize
 
+_SUMMARY = "n_shingles long, fingerprint binary, parity binary, front array<long>, n_foremost int"
+_MEETING = ("hub", "low", "high")
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -79,7 +87,7 @@ class JaccardJoin:
             .join(lookup_join(components, least, ["component"]), "doc_id", "left")
             .select("fingerprint", "partners", "least")
         )
-        return lookup_join(members, linked, ["fingerprint"]).select(
+        return lookup_join(members.drop("parity"), linked, ["fingerprint"]).select(
             "doc_id",
             "n_shingles",
             F.coalesce("least", "representative_id").alias("component_id"),
@@ -121,50 +129,46 @@ class JaccardJoin:
         """Each row with its class, and the representatives' sets grouped by pair of blocks."""
         spark, texts = docs.sparkSession, docs.select("doc_id", "text")
         sets = _OrderedSets(self, ShingleOrder.count(texts, self.width, self.order_bits))
-        summary = "n_shingles long, fingerprint binary, front array<long>, n_foremost int"
-        summarise = text_function(spark, sets.summarise, summary)
+        summarise = text_function(spark, sets.summarise, _SUMMARY)
         summaries = materialize(with_fields(texts, summarise(readable())).drop("text"), "summaries")
         members = materialize(_classes(summaries), "classes")
         visits = materialize(_visits(summaries, members), "visits")
-        discard(summaries)
+        journeys = materialize(self._screen(visits), "journeys")
+        discard(summaries, visits)
 
         spell_out = text_function(spark, sets.spell_out, "fingerprint binary, shingles binary")
-        travelling = with_fields(_among(texts, visits), spell_out(readable())).drop("text")
-        keys, block = ["doc_id", "fingerprint"], F.col("block")
-        dealt = (
-            travelling.dropDuplicates(keys)
-            .join(self._with_blocks(visits), keys)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least(block, "other"), "high": F.greatest(block, "other")})
-            .drop("blocks", "other")
-        )
-        task = ["hub", "low", "high"]
-        return members, dealt.repartition(shuffle_partitions(spark), *task).groupBy(*task)
-
-    def _with_blocks(self, visits: DataFrame) -> DataFrame:
-        by_sets, by_size = F.count("*") / self.block_sets, F.sum("n_shingles") / self.block_shingles
-        blocks = F.least(F.ceil(F.greatest(by_sets, by_size)), F.count("*")).alias("blocks")
-        crowded = visits.groupBy("hub").agg(blocks).where("blocks > 1")
-        return (
-            lookup_join(visits, crowded, ["hub"], likely_small=True)
-            .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-            .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+        whole = with_fields(_among(texts, journeys), spell_out(readable())).drop("text")
+        blocked = _with_blocks(journeys, self.block_sets, self.block_shingles)
+        keys = ["doc_id", "fingerprint"]
+        return members, _dealt(whole.dropDuplicates(keys).join(blocked, keys)).groupBy(*_MEETING)
+
+    def _screen(self, visits: DataFrame) -> DataFrame:
+        """The visits that may meet a similar set, merged by their new hub."""
+        dealt = _dealt(_with_blocks(visits, self.block_sets, math.inf))
+        kept = visits.drop("parity").schema
+        screened = dealt.sortWithinPartitions(*_MEETING).mapInArrow(
+            partial(_screen_partition, self.ratio, kept.names), kept
         )
+        entrances = F.array_distinct(F.flatten(F.collect_set("entrances"))).alias("entrances")
+        return screened.groupBy(*screened.drop("entrances").columns).agg(entrances)
 
     def _join_block(self, rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The links between the low and the high block, by row number."""
         sizes, blocks = rows["n_shingles"].to_numpy(), rows["block"].to_numpy()
-        shingles = np.frombuffer(b"".join(rows["shingles"].to_pylist()), np.uint64)
-        distinct, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        shared = counts > 1
-        places = np.flatnonzero(shared[numbers])
-        tokens = (np.cumsum(shared) - 1)[numbers[places]]
-        sets = np.split(tokens, np.searchsorted(places, bounds_of(sizes)[1:-1]))
-
-        own = pc.list_flatten(rows["entrances"]).to_numpy().view(np.uint64)
+        whole = [np.frombuffer(shingles, np.uint64) for shingles in rows["shingles"].to_pylist()]
+        pooled = np.sort(np.concatenate(whole))
+        shared = sorted_distinct(pooled[1:][pooled[1:] == pooled[:-1]])
+        if not len(shared):
+            return iter(())
+
+        def as_tokens(shingles: np.ndarray) -> np.ndarray:
+            tokens = np.searchsorted(shared, shingles)
+            return tokens[shared.take(tokens, mode="clip") == shingles]
+
+        sets = [as_tokens(shingles) for shingles in whole]
+        entrances = [as_tokens(own.view(np.uint64)) for own in rows["entrances"].to_numpy()]
         tree = PrefixTree(sets, sizes, np.flatnonzero(blocks == rows["low"][0].as_py()))
-        probes = np.flatnonzero(blocks == rows["high"][0].as_py())
-        return tree.join(probes, self.ratio, np.isin(distinct[shared], own))
+        return tree.join(np.flatnonzero(blocks == rows["high"][0].as_py()), self.ratio, entrances)
 
     def _span_block(self, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
@@ -201,6 +205,7 @@ class _OrderedSets:
         return {
             "n_shingles": [len(shingles) for shingles in sets],
             "fingerprint": [_fingerprint(shingles) for shingles in sets],
+            "parity": [parity_of(shingles, least) for shingles in sets],
             "front": [shingles[: _front(shingles, least)].view(np.int64) for shingles in sets],
             "n_foremost": [_front(shingles, between_equals) for shingles in sets],
         }
@@ -230,6 +235,7 @@ def _classes(summaries: DataFrame) -> DataFrame:
     rows = summaries.select(
         "doc_id",
         "n_shingles",
+        "parity",
         F.when(F.col("doc_id").isNotNull(), F.col("fingerprint")).alias("fingerprint"),
     )
     classes = rows.groupBy("fingerprint").agg(
@@ -266,6 +272,65 @@ def _visits(summaries: DataFrame, members: DataFrame) -> DataFrame:
     return everyone.dropDuplicates(["doc_id", "hub"]).join(representatives, "doc_id")
 
 
+def _with_blocks(visits: DataFrame, max_sets: int, max_shingles: float) -> DataFrame:
+    """Add how many ``blocks`` each hub needs, and the ``block`` of each set."""
+    needed = F.greatest(F.count("*") / max_sets, F.sum("n_shingles") / max_shingles)
+    blocks = F.least(F.ceil(needed), F.count("*")).alias("blocks")
+    crowded = visits.groupBy("hub").agg(blocks).where("blocks > 1")
+    return (
+        lookup_join(visits, crowded, ["hub"], likely_small=True)
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+    )
+
+
+def _dealt(blocked: DataFrame) -> DataFrame:
+    """Send each row to its block's meeting with every block of its hub, ``low`` with ``high``."""
+    return (
+        blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other")
+        .repartition(shuffle_partitions(blocked.sparkSession), *_MEETING)
+    )
+
+
+def _screen_partition(
+    threshold: Fraction, columns: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Most meetings have two or three rows, so they are streamed and not made tables of."""
+    if (first := next(batches, None)) is None:
+        return
+    names = first.schema.names
+    rows = (
+        dict(zip(names, values))
+        for batch in chain([first], batches)
+        for values in zip(*(column.to_numpy(False).tolist() for column in batch.columns))
+    )
+    meetings = (list(visits) for _, visits in groupby(rows, itemgetter(*_MEETING)))
+    passed = (visit for visits in meetings for visit in _screen_meeting(visits, threshold))
+    for some in batched(passed, 2_000):
+        yield pa.RecordBatch.from_pylist(some, first.select(columns).schema)
+
+
+def _screen_meeting(visits: list[dict], threshold: Fraction) -> Iterator[dict]:
+    """The visits with a plausible partner, each with the least id of its group as its new hub.
+
+    A set meets several blocks of a crowded hub, so there the hub stays, for all to agree on it.
+    """
+    hub, is_crowded = visits[0]["hub"], visits[0]["blocks"] > 1
+    sizes, parities = ([visit[name] for visit in visits] for name in ("n_shingles", "parity"))
+    for positions in plausible_groups(sizes, parities, threshold):
+        if len(positions) == 1:
+            continue
+        group = [visits[position] for position in positions]
+        onward = hub if is_crowded else min(visit["doc_id"] for visit in group)
+        for visit in group:
+            # The hub's own set was led here by whatever led its guests.
+            led_by = group if visit["doc_id"] == hub else [visit]
+            entrances = sorted_distinct(np.concatenate([one["entrances"] for one in led_by]))
+            yield visit | {"hub": onward, "entrances": entrances}
+
+
 def _among(rows: DataFrame, listed: DataFrame, how: str = "semi") -> DataFrame:
     """The rows whose id is, or with ``anti`` is not, in a stored frame. Few ids are broadcast."""
     name = unused_name(rows, "listed_id")

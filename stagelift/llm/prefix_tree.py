@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from stagelift.llm.arrays import bounds_of, owners_of
+from stagelift.llm.arrays import bounds_of
 
 # Probes walk in parties whose table of bits has at most this many 64-bit words.
 _PARTY_WORDS = 2 << 20
@@ -32,23 +32,25 @@ class PrefixTree:
         self._forks = np.array([_agreement(sets[a], sets[b]) for a, b in pairwise(self._leaves)])
 
     def join(
-        self, probes: np.ndarray, threshold: Fraction, entrances: np.ndarray
+        self, probes: np.ndarray, threshold: Fraction, entrances: Sequence[np.ndarray]
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Stored sets, each with the ``probes`` that reach ``threshold`` and their overlaps.
 
-        A pair is found only if ``entrances`` is true for the first token it shares, and only once
-        even if both its sets are stored and probe. No set is paired with itself.
+        A pair is found only if the first token it shares is among the probe's ``entrances``, and
+        only once even if both its sets are stored and probe. No set is paired with itself.
         """
-        if not len(self._leaves) or not entrances.any():
+        if not len(self._leaves):
             return
-        size = max(_PARTY_WORDS * 64 // len(entrances), 1)
+        words = max((tokens[-1] for tokens in self._sets if len(tokens)), default=0) // 64 + 1
+        size = max(_PARTY_WORDS // words, 1)
         for start in range(0, len(probes), size):
-            yield from self._walk(probes[start : start + size], threshold, entrances)
+            some = probes[start : start + size]
+            party = _Party([self._sets[n] for n in some], [entrances[n] for n in some], words)
+            yield from self._walk(some, party, threshold)
 
     def _walk(
-        self, probes: np.ndarray, threshold: Fraction, entrances: np.ndarray
+        self, probes: np.ndarray, party: "_Party", threshold: Fraction
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        party = _Party([self._sets[probe] for probe in probes], entrances)
         # Sets of sizes a and b are similar enough if gain * overlap >= price * (a + b).
         price, gain = threshold.numerator, threshold.numerator + threshold.denominator
         probe_prices, leaf_prices = price * self._sizes[probes], price * self._sizes[self._leaves]
@@ -82,12 +84,16 @@ class PrefixTree:
 class _Party:
     """Probing sets as rows of bits, so that one edge is compared with all of them at once."""
 
-    def __init__(self, sets: Sequence[np.ndarray], entrances: np.ndarray):
-        words = len(entrances) // 64 + 1
+    def __init__(self, sets: Sequence[np.ndarray], entrances: Sequence[np.ndarray], words: int):
         self._stride, self._bounds = 64 * words, bounds_of([len(tokens) for tokens in sets])
-        self._cells = owners_of(self._bounds) * self._stride + np.concatenate(sets)
-        self._bits = _as_bits(self._cells, len(sets) * words).reshape(len(sets), words)
-        self._entrances = _as_bits(np.flatnonzero(entrances), words)
+        self._cells = self._cells_of(sets)
+        self._bits, self._entrances = (
+            _as_bits(cells, len(sets) * words).reshape(len(sets), words)
+            for cells in (self._cells, self._cells_of(entrances))
+        )
+
+    def _cells_of(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        return np.concatenate([row * self._stride + tokens for row, tokens in enumerate(sets)])
 
     def follow(
         self, edge: np.ndarray, walking: np.ndarray, overlaps: np.ndarray
@@ -102,7 +108,7 @@ class _Party:
         if len(new := np.flatnonzero((overlaps == 0) & (added > 0))):
             column = (shared[new] != 0).argmax(axis=1)
             word = shared[new, column]
-            admitted[new] = word & -word & self._entrances[first + column] != 0
+            admitted[new] = word & -word & self._entrances[walking[new], first + column] != 0
         return walking[admitted], (overlaps + added)[admitted]
 
     def remaining(self, path: np.ndarray, walking: np.ndarray) -> np.ndarray:

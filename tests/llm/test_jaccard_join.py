@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stagelift.llm.arrays import mix
 from stagelift.llm.jaccard_join import JaccardJoin
+from stagelift.llm.parity_screen import parity_of, plausible_groups
 from stagelift.llm.prefix_tree import PrefixTree
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -41,9 +43,10 @@ def texts():
 def test_the_tree_finds_each_pair_once_by_its_first_shared_token(sets, threshold, closed):
     every, sizes = np.arange(len(sets)), np.array([len(tokens) for tokens in sets])
     tree = PrefixTree([np.array(sorted(tokens)) for tokens in sets], sizes, every)
+    entrances = [np.array(sorted(tokens - closed), int) for tokens in sets]
     found = [
         (*sorted((leaf, probe)), overlap)
-        for leaf, *partners in tree.join(every, threshold, ~np.isin(range(129), list(closed)))
+        for leaf, *partners in tree.join(every, threshold, entrances)
         for probe, overlap in zip(*partners)
     ]
     assert sorted(found) == [
@@ -54,6 +57,16 @@ def test_the_tree_finds_each_pair_once_by_its_first_shared_token(sets, threshold
     ]
 
 
+def test_the_screen_keeps_similar_sets_together_and_strangers_apart():
+    threshold = Fraction(4, 5)
+    for size in range(5, 700, 5):
+        spans = [(0, size), (size // 5, size), (size, 2 * size)]
+        sets = [mix(np.arange(*span)) for span in spans]
+        parities = [parity_of(shingles, threshold) for shingles in sets]
+        groups = plausible_groups(list(map(len, sets)), parities, threshold)
+        assert sorted(map(sorted, groups)) == [[0, 1], [2]]
+
+
 def test_groups_equal_brute_force_when_hubs_and_keys_are_split(strained_spark, texts):
     join = JaccardJoin(3, 0.9, order_bits=8, block_sets=9)
     rows = sorted(join.groups(documents(strained_spark, texts)).collect())
