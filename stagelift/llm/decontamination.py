@@ -83,7 +83,7 @@ class BenchmarkIndex:
     def scan(self, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> dict:
         """The overlap of each text, including the ``spans`` and ``item_ids`` found so far."""
         words = _normalised_words(texts)
-        hit = np.zeros(len(words.codes), bool)
+        hit = np.zeros(len(words.owners), bool)
         first_words, sizes = (spans.flatten().field(name).to_numpy() for name in _SPAN_FIELDS[2:])
         hit[ranges(words.bounds[_list_owners(spans)] + first_words, sizes)] = True
         listed = [pa.table({"owner": _list_owners(item_ids), "item_id": item_ids.flatten()})]

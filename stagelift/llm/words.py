@@ -14,6 +14,8 @@ from stagelift.llm.arrays import bounds_of, mix, number_distinct, owners_of, ran
 
 ASCII_SPACE = " \t\n\v\f\r"
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def is_not_space(character: str) -> bool:
     return character not in ASCII_SPACE
@@ -58,10 +60,23 @@ def classify(utf8: np.ndarray, kind_of: Callable[[str], int]) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit tabulation hash of each string, the same on every machine."""
+    """A 64-bit hash of each string, the same on every machine."""
     utf8, bounds = utf8_of(strings)
-    places = ranges(0, np.diff(bounds))
-    return mix(sums(mix(places << 8 | utf8), bounds))
+    return _hash_stretches(utf8, bounds[:-1], np.diff(bounds))
+
+
+def _hash_stretches(utf8: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash eight bytes at a time. Most words need only the first step."""
+    eights = np.ndarray(len(utf8) + 1, "<u8", np.pad(utf8, (0, 8)), strides=1)
+
+    def mixed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix(eights[places] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64)
+
+    hashes, long = mixed(starts, sizes), np.flatnonzero(sizes > 8)
+    steps = (sizes[long] - 1) // 8
+    owners, done = np.repeat(long, steps), 8 * ranges(1, steps)
+    hashes[long] += sums(mix(mixed(starts[owners] + done, sizes[owners] - done)), bounds_of(steps))
+    return mix(hashes)
 
 
 class Words:
@@ -72,10 +87,13 @@ class Words:
 
     def __init__(self, texts: pa.Array, is_word_character: Callable[[str], bool] = is_not_space):
         self._utf8, self._text_bounds = utf8_of(texts)
-        inside = classify(self._utf8, is_word_character).view(bool)
-        self._starts, self._ends = runs(inside, self._text_bounds)
+        self._inside = classify(self._utf8, is_word_character).view(bool)
+        self._starts, self._ends = runs(self._inside, self._text_bounds)
         self.bounds = np.searchsorted(self._starts, self._text_bounds)
-        self.strings = strings_of(self._utf8[inside], bounds_of(self._ends - self._starts))
+
+    @cached_property
+    def strings(self) -> pa.Array:
+        return strings_of(self._utf8[self._inside], bounds_of(self._ends - self._starts))
 
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
@@ -101,7 +119,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return hash_strings(self.vocabulary)[self.codes]
+        return _hash_stretches(self._utf8, self._starts, self._ends - self._starts)
 
     @cached_property
     def echoes(self) -> np.ndarray:
