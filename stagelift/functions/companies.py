@@ -38,5 +38,6 @@ def core_name(name: Column | str) -> Column:
     undotted = F.regexp_replace(F.lower(name), "[.'’]", "")
     ampersands = F.regexp_replace(undotted, r"[&+]|(?<=\s)and(?=\s)", " & ")
     words = F.trim(F.regexp_replace(ampersands, r"[^\p{L}\p{M}\p{N}&]+", " "))
-    core = F.regexp_replace(words, rf"\Athe |(?: &)?(?: (?:{'|'.join(LEGAL_FORMS)})){{1,3}}\z", "")
+    legal_form = rf"(?: &)? (?:{'|'.join(LEGAL_FORMS)})(?![^ ])"
+    core = F.regexp_replace(words, rf"\Athe |(?:{legal_form})++\z", "")
     return F.coalesce(F.nullif(core, F.lit("")), name)

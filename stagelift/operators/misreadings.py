@@ -2,10 +2,13 @@
 
 Edit distance alone is too loose for this: real names often differ in one letter. A link needs an
 error that scanners or typists make, namely a character that is lost, doubled, swapped with the next
-or read as a stray glyph. It must also lead to a name whose words are better attested.
+or read as a stray glyph. The word that it spoils must also be far rarer than its correction. Names
+of every length are treated alike, at a cost in proportion to their length.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagelift.operators.components import roots
@@ -19,13 +22,13 @@ STRAY_GLYPHS = ("l", "rn")
 # What scanners see in place of particular letters.
 LOOKALIKES = {"0": "o", "1": "il", "5": "s", "cl": "d", "vv": "w"}
 
-# In a shorter name one character carries too much meaning, and a longer text is not a name.
-SHORTEST_NAME, LONGEST_NAME = 6, 200
+# A correction is mentioned at least this many times as often as the word it corrects.
+RARITY = 3
 
 
 def letters_of(name: Column | str) -> Column:
-    """The name without spaces, which scanners lose and invent freely."""
-    return F.replace(name, F.lit(" "))
+    """The name without spaces and ampersands, which scanners lose and invent freely."""
+    return F.translate(name, " &", "")
 
 
 def correct_misreadings(names: DataFrame) -> DataFrame:
@@ -34,82 +37,130 @@ def correct_misreadings(names: DataFrame) -> DataFrame:
     ``names`` has distinct lower-case names in ``name`` and their ``mentions``. A name is linked to
     one other at most, so a misreading that fits two real names does not unite them.
     """
-    eligible = names.where(F.length(letters_of("name")).between(SHORTEST_NAME, LONGEST_NAME))
-    ranked = materialize(_ranked(eligible), "ranked-names")
-    return roots(_links(ranked)).toDF("letters", "printed")
+    ranked = materialize(_ranked(names), "ranked-names")
+    own = ranked.select("letters", "words")
+    other = ranked.select(F.col("letters").alias("printed"), F.col("words").alias("fixed"), "rank")
+    compared = _candidates(ranked).join(own, "letters").join(other, "printed")
+    is_rare = RARITY * _least_support("words", "fixed") <= _least_support("fixed", "words")
+    links = compared.where(is_rare).groupBy("letters").agg(F.max_by("printed", "rank"))
+    return roots(links).toDF("letters", "printed")
 
 
 def _ranked(names: DataFrame) -> DataFrame:
-    """The distinct ``letters`` of the names, each with a ``rank`` that orders them by trust.
+    """The distinct ``letters`` of the names, with their ``words`` and a ``rank`` of trust.
 
     A misread word is rare over all names even when its own name is repeated, so what counts first
-    is how often a name's words are mentioned anywhere.
+    is each word's support: how often it is mentioned anywhere.
     """
-    words = names.withColumn("word", F.explode(F.split("name", " ")))
+    words = names.select(
+        F.md5("name").alias("id"), "mentions", F.explode(F.split("name", " ")).alias("word")
+    )
     support = words.groupBy("word").agg(F.sum("mentions").alias("support"))
-    # Whole numbers keep the sum, and with it the ranking, independent of row order.
-    evidence = F.sum(F.floor(F.log("support") * 1000)).alias("evidence")
-    scored = lookup_join(words, support, ["word"]).groupBy("name").agg(evidence)
+    scored = lookup_join(words, support, ["word"]).groupBy("id").agg(
+        # Whole numbers keep the sum, and with it the ranking, independent of row order.
+        F.sum(F.floor(F.log("support") * 1000)).alias("evidence"),
+        F.collect_set(F.struct("support", "word")).alias("words"),
+    )
     sure_letters = F.length(F.regexp_replace("letters", "|".join(STRAY_GLYPHS), ""))
-    rank = F.struct(F.max("evidence"), sure_letters, F.length("letters"), "letters")
-    unspaced = scored.withColumn("letters", letters_of("name"))
-    return unspaced.groupBy("letters").agg(rank.alias("rank"))
+    digest = F.md5("letters").alias("digest")
+    return (
+        names.join(scored, F.md5("name") == F.col("id"))
+        .withColumn("letters", letters_of("name"))
+        .groupBy("letters")
+        .agg(
+            F.struct(F.max("evidence"), sure_letters, F.length("letters"), digest).alias("rank"),
+            F.max_by("words", F.struct("mentions", "evidence", "id")).alias("words"),
+        )
+    )
+
 
+def _least_support(words: str, others: str) -> Column:
+    """The support of the rarest of ``words`` that ``others`` lack, or of all if they lack none."""
+    return F.coalesce(F.array_min(F.array_except(words, others)), F.array_min(words))["support"]
 
-def _links(ranked: DataFrame) -> DataFrame:
-    """Each name that is one scanner error away from better-ranked ones, with the best of those.
+
+def _candidates(ranked: DataFrame) -> DataFrame:
+    """The ``letters`` of names, each with better-ranked ones that are one scanner error away.
 
     Names meet on a pattern: the text around the doubtful place, and what was printed there. Each
     pattern is first reduced to its best name, so pairs are never enumerated.
     """
-    places = (
-        ranked.repartition(shuffle_partitions(ranked.sparkSession), "letters")
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("letters") + 1)))
-        .withColumn("before", F.left("letters", F.col("at") - 1))
-        .withColumn("rest", F.substr("letters", "at"))
-    )
+    places = _places(ranked)
     best = _with_patterns(places, _as_printed()).groupBy("pattern").agg(F.max("rank").alias("best"))
+    spelt = ranked.select("rank.digest", "letters")
     return (
         _with_patterns(places, _as_misread())
         # Spark's size estimates ignore the fan-out, and would have it broadcast the patterns.
         .join(best.hint("merge"), "pattern")
         .where("best > rank")
-        .groupBy("rank.letters")
-        .agg(F.max("best")["letters"])
+        .select("rank.digest", F.col("best.digest").alias("best"))
+        .distinct()
+        .join(spelt, "digest")
+        .join(spelt.toDF("best", "printed"), "best")
+        .select("letters", "printed")
+    )
+
+
+def _places(ranked: DataFrame) -> DataFrame:
+    """Each place in each name: the next two characters, and hashes of all ``before`` and ``after``.
+
+    Those are running XORs over the characters, counted from the start and from the end.
+    """
+    characters = F.posexplode(F.split(F.concat("letters", F.lit(" ")), "")).alias("at", "first")
+    forwards, backwards = (Window.partitionBy("rank").orderBy(way) for way in ("at", "left"))
+    earlier = F.bit_xor(F.xxhash64("at", "first")).over(forwards)
+    return (
+        ranked.repartition(shuffle_partitions(ranked.sparkSession), "rank")
+        .select("rank", F.length("letters").alias("length"), "letters")
+        .select("rank", "length", characters)
+        .withColumn("left", F.col("length") - F.col("at"))
+        .withColumns(
+            {
+                "second": F.lead("first", default="").over(forwards),
+                "before": earlier.bitwiseXOR(F.xxhash64("at", "first")),
+                "after": F.bit_xor(_at("first", 0)).over(backwards),
+            }
+        )
     )
 
 
 def _as_printed() -> list[Column]:
     """The patterns that a place offers if its name is right."""
-    next_letter = F.substring("rest", 1, 1)
+    first = F.col("first")
     return [
         _pattern(0, "nothing"),
         # Numbers tell companies apart, so a printed digit is never taken to have gone missing.
-        F.when(next_letter.rlike(r"\D"), _pattern(1, "anything")),
-        F.when(next_letter.isin(*"".join(LOOKALIKES.values())), _pattern(1, next_letter)),
+        F.when(first.rlike(r"[^\d ]"), _pattern(1, "anything")),
+        F.when(first.isin(*"".join(LOOKALIKES.values())), _pattern(1, first)),
     ]
 
 
 def _as_misread() -> list[Column]:
     """The patterns that a place looks for, one for each error that could have happened there."""
-    rest, first, second = F.col("rest"), F.substring("rest", 1, 1), F.substring("rest", 2, 1)
-    two_letters = rest.rlike(r"\A\p{L}{2}")
-    unswapped = F.overlay(rest, F.concat(second, first), 1)
+    ahead = F.concat("first", "second")
+    two_letters = ahead.rlike(r"\A\p{L}{2}")
     lost = _pattern(0, "anything")
-    doubled = F.when(two_letters & (first == second), _pattern(1, "nothing"))
-    swapped = F.when(two_letters, _pattern(0, "nothing", unswapped))
+    doubled = F.when(two_letters & (F.col("first") == F.col("second")), _pattern(1, "nothing"))
+    swapped = F.when(two_letters, _pattern(2, "nothing", _at("second", 0), _at("first", 1)))
     stand_ins = {**dict.fromkeys(STRAY_GLYPHS, ("anything", "nothing")), **LOOKALIKES}
     replaced = [
-        F.when(rest.startswith(glyph), _pattern(len(glyph), printed))
+        F.when(ahead.startswith(glyph), _pattern(len(glyph), printed))
         for glyph, options in stand_ins.items()
         for printed in options
     ]
     return [lost, doubled, swapped, *replaced]
 
 
-def _pattern(width: int, printed: Column | str, rest: Column | str = "rest") -> Column:
+def _pattern(width: int, printed: Column | str, *instead: Column) -> Column:
     """A hash of the text on both sides of the next ``width`` characters, and of ``printed``."""
-    return F.xxhash64("before", F.lit(printed), F.substr(rest, F.lit(width + 1)))
+    skipped = [_at("first", 0), _at("second", 1)][:width]
+    rest = reduce(lambda one, other: one.bitwiseXOR(other), [*skipped, *instead], F.col("after"))
+    return F.xxhash64("before", F.lit(printed), rest)
+
+
+def _at(character: str, offset: int) -> Column:
+    """What a character adds to ``after`` if it stands ``offset`` places ahead."""
+    return F.xxhash64(F.col("left") - offset, character)
 
 
 def _with_patterns(places: DataFrame, patterns: list[Column]) -> DataFrame:

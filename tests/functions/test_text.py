@@ -60,6 +60,7 @@ def test_core_name_drops_case_punctuation_and_legal_forms(spark):
         "The Acme Pipe and Valve Co., Inc.": "acme pipe & valve",
         "ACME PIPE&VALVE L.L.C.": "acme pipe & valve",
         "ØRN'S Paving & Co": "ørns paving",
+        "Acme Company Co. Corp., Ltd., Inc.": "acme",
         "Inc Systems": "inc systems",
         "Sand Corporate": "sand corporate",
         "LLC": "llc",
