@@ -23,9 +23,7 @@ PAPER_KINDS = ("agenda", "minutes", "notice", "packet", "summary", "transcript")
 # The median for the kind of paper weighs as much as this many of an agency's own examples.
 _PRIOR_WEIGHT = 0.5
 
-# An exact median keeps one counter per distinct value. Whole hours within ten years bound those.
 _HOUR = micros(timedelta(hours=1))
-_LONGEST_GAP_IN_HOURS = 10 * 365 * 24
 
 
 @dataclass(frozen=True)
@@ -40,9 +38,8 @@ class MeetingGaps:
     def learn(cls, leads: DataFrame) -> MeetingGaps:
         """Learn from the leads that have both a creation time and a meeting date."""
         examples = _with_habit_keys(leads).dropna(subset=["created_at", "meeting_date"])
-        hours = F.rint(micros_between("created_at", "meeting_date") / _HOUR)
-        longest = F.lit(_LONGEST_GAP_IN_HOURS)
-        median = F.median(F.greatest(-longest, F.least(hours, longest)).cast("int"))
+        # A sketch of fixed size finds the median of any gaps, to a ten-thousandth of their rank.
+        median = F.percentile_approx(micros_between("created_at", "meeting_date") / _HOUR, 0.5)
         by_kind = dict(examples.rollup("_kind").agg(median).collect())
         by_agency = examples.groupBy("_agency", "_kind").agg(
             median.alias("_own_gap"), F.count("*").alias("_examples")

@@ -5,6 +5,8 @@ do not depend on the row. A bound is a number of ``months`` and ``days`` after a
 epoch, the row's anchor date, or the start of the anchor's year.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,25 +56,35 @@ ONGOING = ("continuing", "in progress", "ongoing", "under way", "underway")
 
 NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
 
+_PART = "|".join(filter(None, PARTS_OF_YEAR))
+_YEAR = r"(?:19|2\d)\d\d|this year|next year"
+_UNTIL = " (?:to|through|until|-) "
+
 # Other ways to write the same thing, each with the form that the patterns below expect.
 _RESPELLINGS = {
     "[–—]": "-",
+    r"(?<=\d),(?=\d{3}\b)": "",
     r"(?:[\s,]|\.(?!\d))++": " ",
     r"\bsept\b": "sep",
     r"\bfy ?(?:\d\d)?\d\d[-/](?:20)?(\d\d)\b": "fy20$1",
     r"\bfy ?(\d\d)\b": "fy20$1",
     r"\b(\d{4}) ([qh][1-4])\b": "$2 $1",
     **{rf"\b{word}\b": str(number) for number, word in enumerate(NUMBER_WORDS, start=1)},
+    **{
+        rf"\b(?:{name}|{name[:3]}) (\d\d?)(?:st|nd|rd|th)? (\d{{4}})\b": f"$2-{number}-$1"
+        for number, name in enumerate(MONTHS, start=1)
+    },
+    rf"\b({_PART})(?:{_UNTIL}|-)({_PART}) ({_YEAR})\z": "$1 $3 to $2 $3",
 }
 
 _DURATION = (
-    r"\A(?:(?:within|in|over|for|about) )?(?:\d{1,3}(?: ?- ?| to ))?(\d{1,3})[ -]"
-    r"(day|week|month|year)s?(?: (?:of|from|after) \D+)?\z"
+    r"\A(?:(?:within|in|over|for|about) )?(?:[\d.]++(?: ?- ?| to ))?(\d++(?:\.\d++)?)[ -]"
+    r"(?:calendar )?(day|week|month|year)s?(?: (?:of|from|after) \D+)?\z"
 )
 _DEADLINE = r"\A(?:by|until|through|no later than) (?:the )?(.+)\z"
 _OPENING = r"\A(?:from|starting|starts|beginning|begins)(?: in| on)? (.+)\z"
-_RANGE = r"\A(?:from )?(.+?)(?: (?:to|through|until|-) |(?<=\d{4})-(?=\d{4}))(.+)\z"
-_PART_OF_YEAR = r"\A([a-z]*?|[qh][1-4])[ -]?(?:of )?((?:19|2\d)\d\d|this year|next year)\z"
+_RANGE = rf"\A(?:from )?(.+?)(?:{_UNTIL}|(?<=\d{{4}})-(?=\d{{4}}))(.+)\z"
+_PART_OF_YEAR = rf"\A([a-z]*?|[qh][1-4])[ -]?(?:of )?({_YEAR})\z"
 _ISO_DAY = r"\A[12]\d{3}-\d\d?-\d\d?\z"
 _US_DAY = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
 
@@ -85,9 +97,9 @@ def read_timelines(rows: DataFrame, timeline: str, fiscal_year_starts: int = 7)
 
     ``FY2026`` ends in 2026 and starts in month ``fiscal_year_starts``. The kinds of reading are:
 
-    * ``period``: ``Q3 2025``, ``FY2026``, ``late next year``, ``2025-06-30``
-    * ``range``: ``March 2025 to May 2026``
-    * ``duration``: ``18 months``, ``within 6 weeks of award``, starting at the anchor
+    * ``period``: ``Q3 2025``, ``FY2026``, ``late next year``, ``March 15, 2026``
+    * ``range``: ``March 2025 to May 2026``, ``Q1-Q3 2026``
+    * ``duration``: ``1.5 years``, ``within 6 weeks of award``, with the anchor as its first day
     * ``deadline``: ``by May 2026``, starting at the anchor unless that is later
     * ``open_ended``: ``ongoing``, ``starting in spring 2026``
     * ``not_stated`` and ``unrecognized``, without dates
@@ -125,7 +137,8 @@ def _date(bound: Column, anchor: Column) -> Column:
         .when(origin == _ANCHOR_YEAR, F.trunc(anchor, "year"))
         .otherwise(F.date_from_unix_date(F.lit(0)))
     )
-    return F.date_add(F.add_months(day_zero, bound["months"]), bound["days"])
+    day = F.date_add(F.add_months(day_zero, bound["months"]), bound["days"])
+    return F.when(day <= date.max, day)
 
 
 def _read(texts: DataFrame, timeline: str, fiscal_year_starts: int) -> DataFrame:
@@ -146,7 +159,7 @@ def _read(texts: DataFrame, timeline: str, fiscal_year_starts: int) -> DataFrame
     reading = (
         F.when(text.isin(*NOT_STATED), _reading("not_stated"))
         .when(text.isin(*ONGOING), _reading("open_ended", at_anchor))
-        .when(text.rlike(_DURATION), _reading("duration", at_anchor, _duration(text)))
+        .when(text.rlike(_DURATION), _duration(text))
         .when(first.isNull() | last.isNull(), _reading("unrecognized"))
         .when(is_deadline, _reading("deadline", at_anchor, last["end"]))
         .when(is_range & _runs_backwards(first["start"], last["end"]), _reading("unrecognized"))
@@ -159,11 +172,16 @@ def _read(texts: DataFrame, timeline: str, fiscal_year_starts: int) -> DataFrame
 
 
 def _duration(text: Column) -> Column:
-    amount = F.regexp_extract(text, _DURATION, 1).try_cast("int")
+    """The reading of a length of time, if the calendar can hold it. Part of a day is a day."""
+    amount = F.regexp_extract(text, _DURATION, 1).try_cast("decimal(18,6)")
     unit = F.regexp_extract(text, _DURATION, 2)
-    months = F.when(unit == "year", 12).when(unit == "month", 1).otherwise(0)
-    days = F.when(unit == "week", 7).when(unit == "day", 1).otherwise(0)
-    return _bound(_ANCHOR, amount * months, amount * days)
+    months = amount * F.when(unit == "year", 12).when(unit == "month", 1).otherwise(0)
+    days = amount * F.when(unit == "week", 7).when(unit == "day", 1).otherwise(0)
+    last_day = F.ceil(days + months % 1 * 30) - 1
+    end = _bound(_ANCHOR, F.floor(months).try_cast("int"), last_day.try_cast("int"))
+    fits = (amount > 0) & (days + months * 28 <= date.max.toordinal())
+    reading = _reading("duration", _bound(_ANCHOR), end)
+    return F.when(fits, reading).otherwise(_reading("unrecognized"))
 
 
 def _period(name: Column, fiscal_year_starts: int) -> Column:

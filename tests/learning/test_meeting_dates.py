@@ -50,3 +50,9 @@ def test_every_odd_lead_is_kept_and_estimated_if_it_has_a_creation_time(spark, a
     assert all((row.pop("predicted_date") is None) == (row["created_at"] is None) for row in rows)
     staged = stored_records(awkward_dir, "staging_leads")
     assert_same_rows(rows, [{name: lead[name] for name in rows[0]} for lead in staged])
+
+
+def test_a_gap_of_twenty_years_is_learnt(spark):
+    leads = frame(spark, [("A", "Agenda", CLOCK, CLOCK + 7_305 * DAY)] * 20, LEADS)
+    predicted = MeetingGaps.learn(leads).predict(leads)
+    assert predicted.where("predicted_date = meeting_date").count() == 20

@@ -28,13 +28,21 @@ def test_timelines_counted_from_a_meeting(spark):
         "late next year": "period 2026-09-01 2026-12-31",
         "this year": "period 2025-01-01 2025-12-31",
         "6/30/2025": "period 2025-06-30 2025-06-30",
-        "1 month": "duration 2025-01-31 2025-02-28",
-        "12-18 months": "duration 2025-01-31 2026-07-31",
-        "Within 6 weeks of award": "duration 2025-01-31 2025-03-14",
-        "90 days": "duration 2025-01-31 2025-05-01",
-        "Six weeks": "duration 2025-01-31 2025-03-14",
-        "1.5 years": "unrecognized None None",
-        "2 years": "duration 2025-01-31 2027-01-31",
+        "1 month": "duration 2025-01-31 2025-02-27",
+        "12-18 months": "duration 2025-01-31 2026-07-30",
+        "Within 6 weeks of award": "duration 2025-01-31 2025-03-13",
+        **dict.fromkeys(["90 days", "90 calendar days"], "duration 2025-01-31 2025-04-30"),
+        **dict.fromkeys(["1095 days", "1,095 days"], "duration 2025-01-31 2028-01-30"),
+        "1 day": "duration 2025-01-31 2025-01-31",
+        "9000 years": "duration 2025-01-31 None",
+        **dict.fromkeys(["0 days", "99999 years", f"{'9' * 50} days"], "unrecognized None None"),
+        "March 15, 2026": "period 2026-03-15 2026-03-15",
+        "By Sept. 1st, 2026": "deadline 2025-01-31 2026-09-01",
+        "March to May 2026": "range 2026-03-01 2026-05-31",
+        "Q1-Q3 2026": "range 2026-01-01 2026-09-30",
+        "Six weeks": "duration 2025-01-31 2025-03-13",
+        "1.5 years": "duration 2025-01-31 2026-07-30",
+        "2 years": "duration 2025-01-31 2027-01-30",
         "By May 2026": "deadline 2025-01-31 2026-05-31",
         "by the end of 2025": "deadline 2025-01-31 2025-12-31",
         "By 2024-12-24": "deadline None 2024-12-24",
