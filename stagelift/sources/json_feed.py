@@ -1,7 +1,5 @@
 """Strict decoding of JSON messages into rows of text and timestamp columns."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
@@ -13,8 +11,9 @@ BAD_JSON = "bad_json"
 BAD_TIME = "bad_time"
 
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z\z"
-_FRACTIONAL_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_MAY_HOLD_FRACTION = r'"\s*+:\s*+-?\d++[.eE]'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# All that precedes the next number outside a string, and that number.
+_NEXT_NUMBER = rf"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+[,\]}}])"""
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
@@ -25,21 +24,27 @@ def decode_messages(messages: DataFrame, schema: StructType, payload: str = "pay
     The outcome is ``bad_json`` unless the payload is exactly one JSON object, ``bad_time`` if a
     timestamp member is not a real instant written ``YYYY-MM-DDThh:mm:ss[.ffffff]Z``, and otherwise
     ``loaded``. Columns take the last top-level member of their exact name, and a non-string member
-    becomes its JSON text. They are all null in bad messages. No payload raises an error.
+    becomes its JSON text. They are all null in bad messages. No payload raises an error, but one
+    nested over 1,000 levels deep is beyond Spark's parser and counts as ``bad_json``.
     """
     times = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
     if others := set(schema.names) - {*times, *texts}:
         raise SchemaMismatch(f"Columns {sorted(others)} are neither text nor timestamps")
 
-    as_sent = F.col(payload)
-    requoted = _members(_quote_fractions(as_sent, texts), texts)
-    members = {
-        "_members": _members(as_sent, schema.names),
-        "_requoted": F.when(as_sent.rlike(_MAY_HOLD_FRACTION), requoted),
-    }
+    # Spark would respell 12500000.50 as 1.25000005E7, and refuse very long numbers. So they are
+    # parsed as strings, between marks that no payload can hold, and set free afterwards.
+    mark = F.concat(F.lit("#"), F.hex(F.xxhash64(payload)), F.lit("#"))
+    quoted = F.regexp_replace(payload, _NEXT_NUMBER, F.format_string('$1"%s$2%s"', mark, mark))
+    marked = F.format_string('"?%s([^#]*+)%s"?', mark, mark)
+    members = {"_members": _members(quoted, schema.names), "_mark": mark, "_marked": marked}
+
+    def unmarked(text: Column) -> Column:
+        freed = F.regexp_replace(text, F.col("_marked"), "$1")
+        return F.when(text.contains(F.col("_mark")), freed).otherwise(text)
+
     values = {
-        "_texts": F.zip_with(_fields("_members", texts), _fields("_requoted", texts), _json_text),
+        "_texts": F.transform(_fields("_members", texts), unmarked),
         "_times": F.transform(_fields("_members", times), _instant),
     }
     given_times = F.size(F.array_compact(_fields("_members", times)))
@@ -77,22 +82,9 @@ def _members(payload: Column, names: list[str]) -> Column:
     return F.transform(F.array(parsed), sole_object)[0]
 
 
-def _quote_fractions(payload: Column, names: list[str]) -> Column:
-    """Quote the members that are fractional numbers, which Spark would respell as ``1.25E7``."""
-    member = "|".join(re.escape(name) for name in names)
-    pattern = rf'([{{,]\s*"(?:{member})"\s*:\s*)({_FRACTIONAL_NUMBER})(?=\s*[,}}])'
-    return F.regexp_replace(payload, pattern, '$1"$2"')
-
-
 def _fields(struct: str, names: list[str]) -> Column:
     return F.expr("array(" + ", ".join(f"{struct}.`{name}`" for name in names) + ")")
 
 
-def _json_text(as_sent: Column, requoted: Column) -> Column:
-    """A member's text. Nested values come from the payload as sent, where nothing is requoted."""
-    is_scalar = ~F.left(requoted, F.lit(1)).isin("{", "[")
-    return F.when(is_scalar, requoted).otherwise(as_sent)
-
-
 def _instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))

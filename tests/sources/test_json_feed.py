@@ -17,6 +17,9 @@ GOOD = {
     '{"text": 12345678901234567890123}': ("12345678901234567890123", None),
     '{"text" : 12500000.50 }': ("12500000.50", None),
     '{"text": -1e400}': ("-1e400", None),
+    '{"text": [12500000.50, 1e2, {"a": 1e400}]}': ('[12500000.50,1e2,{"a":1e400}]', None),
+    '{"te\\u0078t": 0.12345678901234567890}': ("0.12345678901234567890", None),
+    f'{{"other": {"9" * 1200}, "text": "#1#"}}': ("#1#", None),
     '{"text": true}': ("true", None),
     '{"text": [1,{"text":2.5}]}': ('[1,{"text":2.5}]', None),
     '{"text": "{\\"text\\": 1.50}"}': ('{"text": 1.50}', None),
