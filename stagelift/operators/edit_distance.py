@@ -2,17 +2,20 @@
 
 Two texts within ``k`` edits become equal once at most ``k`` characters are deleted from each, so
 short texts meet on those variants, and only texts that are nearly equal ever meet. The variants of
-long texts would be too many. Those are cut into ``k + 1`` pieces instead, one of which the edits
-must leave whole, and which are long enough to be rare.
+long texts would be too many. Those are cut into small pieces instead. The edits must leave one of
+any ``k + 1`` pieces whole, so a text offers only its rarest, and a common opening joins nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagelift.operators.skew import lookup_join
 from stagelift.session import shuffle_partitions
 
 LONGEST_SHORT_TEXT = 64
 
+_PIECE = 4
+
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
     """Every pair of a ``left`` and a ``right`` text within ``max_distance``, with its ``distance``.
@@ -20,25 +23,24 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
     Both frames have a single column of distinct texts, under names that differ. An edit inserts,
     deletes or replaces one code point.
     """
-    (left_name,), (right_name,) = left.columns, right.columns
-    partitions = shuffle_partitions(left.sparkSession)
+    distance = F.levenshtein(*left.columns, *right.columns, max_distance)
+    pairs = candidate_pairs(left, right, max_distance).withColumn("distance", distance)
+    return pairs.where(F.col("distance") >= 0).distinct()
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
+    """The pairs whose distance has to be taken, each as often as its texts share a key."""
+    names, partitions = left.columns + right.columns, shuffle_partitions(left.sparkSession)
     # Every text fans out into hundreds of keys, so even a small input is spread over all tasks.
     left, right = (side.toDF("text").repartition(partitions, "text") for side in (left, right))
-    left_keys = _keys(left, max_distance, leeway=max_distance)
-    right_keys = _keys(right, max_distance, leeway=0)
+    length, limit = F.length("text"), max(LONGEST_SHORT_TEXT, _PIECE * edits)
 
+    left_keys = _deletion_keys(left.where(length <= limit + edits), edits).toDF("one", "key")
+    right_keys = _deletion_keys(right.where(length <= limit), edits).toDF("other", "key")
     # Spark's size estimates ignore the fan-out, and would have it broadcast the keys.
-    right_keys = right_keys.toDF(right_name, "key").hint("merge")
-    pairs = left_keys.toDF(left_name, "key").join(right_keys, "key").drop("key").distinct()
-    distance = F.levenshtein(left_name, right_name, max_distance)
-    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
-
-
-def _keys(texts: DataFrame, edits: int, leeway: int) -> DataFrame:
-    """The keys of both methods. Within ``leeway`` of the length limit, a text gets both kinds."""
-    short = texts.where(F.length("text") <= LONGEST_SHORT_TEXT + leeway)
-    long = texts.where(F.length("text") > LONGEST_SHORT_TEXT - leeway)
-    return _deletion_keys(short, edits).union(_piece_keys(long, edits, leeway))
+    short = left_keys.join(right_keys.hint("merge"), "key").drop("key")
+    long = _pairs_by_pieces(left.where(length > limit - edits), right.where(length > limit), edits)
+    return short.union(long).toDF(*names)
 
 
 def _deletion_keys(texts: DataFrame, deletions: int) -> DataFrame:
@@ -53,18 +55,28 @@ def _deletion_keys(texts: DataFrame, deletions: int) -> DataFrame:
     return variants.select("text", F.xxhash64("variant"))
 
 
-def _piece_keys(texts: DataFrame, edits: int, leeway: int) -> DataFrame:
-    """Each text with the hashes of the pieces that a text up to ``leeway`` edits away may have."""
-    cuts = (
-        texts.withColumn("piece", _each(0, edits))
-        .withColumn("growth", _each(-leeway, leeway))
-        .withColumn("shift", _each(-leeway, leeway))
+def _pairs_by_pieces(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
+    """Each right text with the left ones that have one of its ``edits + 1`` least wanted pieces."""
+    probes = _piece_keys(left, edits).toDF("one", "key")
+    demand = probes.groupBy("key").count().hint("merge")
+    rarest = F.row_number().over(Window.partitionBy("other").orderBy("count", "key")) <= edits + 1
+    pieces = lookup_join(_piece_keys(right, 0).toDF("other", "key"), demand, ["key"])
+    offered = pieces.withColumn("rarest", rarest).where("rarest").select("other", "key")
+    return (
+        probes.join(offered.hint("merge"), "key")
+        .join(left.select(F.md5("text").alias("one"), F.col("text").alias("left")), "one")
+        .join(right.select(F.md5("text").alias("other"), F.col("text").alias("right")), "other")
+        .select("left", "right")
     )
-    size = F.floor((F.length("text") + F.col("growth")) / (edits + 1)).cast("int")
-    start = F.greatest(F.col("piece") * size + F.col("shift") + 1, F.lit(1))
-    key = F.xxhash64(F.length("text") + F.col("growth"), "piece", F.substring("text", start, size))
-    return cuts.select("text", key)
 
 
-def _each(first: int, last: int) -> Column:
-    return F.explode(F.lit(list(range(first, last + 1))))
+def _piece_keys(texts: DataFrame, leeway: int) -> DataFrame:
+    """Each text's digest with a hash of each piece and its place, shifted by up to ``leeway``."""
+    padded = F.concat(F.lit(" " * leeway), "text", F.lit(" " * (_PIECE - 1)))
+    start = F.explode(F.sequence(F.lit(1), F.lit(2 * leeway + 1))).alias("start")
+    pieces = F.regexp_extract_all(F.substr("padded", "start"), F.lit(f"(?s).{{{_PIECE}}}"), 0)
+    return (
+        texts.select(F.md5("text").alias("digest"), padded.alias("padded"), start)
+        .select("digest", F.posexplode(pieces).alias("place", "piece"))
+        .select("digest", F.xxhash64("place", "piece"))
+    )

@@ -2,7 +2,11 @@ import random
 
 import pytest
 
-from stagelift.operators.edit_distance import LONGEST_SHORT_TEXT, edit_distance_join
+from stagelift.operators.edit_distance import (
+    LONGEST_SHORT_TEXT,
+    candidate_pairs,
+    edit_distance_join,
+)
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
@@ -28,3 +32,12 @@ def test_finds_exactly_the_near_pairs_among_short_and_long_texts(spark, max_dist
         frame(spark, zip(left), "a string"), frame(spark, zip(right), "b string"), max_distance
     )
     assert_same_rows(actual, [pair for pair in pairs if pair[2] <= max_distance])
+
+
+def test_a_common_opening_makes_no_candidates(spark):
+    chance, opening = random.Random(0), "board of supervisors of the county of "
+    names = [opening + "".join(chance.choices("abcdefghijklmnop", k=30)) for _ in range(2_000)]
+    typed = frame(spark, [(name[:50] + name[51:],) for name in names], "a string")
+    register = frame(spark, zip(names), "b string")
+    assert candidate_pairs(typed, register, 2).count() < 4 * len(names)
+    assert edit_distance_join(typed, register, 2).count() == len(names)
