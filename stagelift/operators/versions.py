@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stagelift.functions.text import has_text
 from stagelift.operators.conform import conform
-from stagelift.operators.prefilter import narrow_to_keys
+from stagelift.operators.prefilter import split_by_keys
 from stagelift.operators.sequences import Sequences, next_row, previous_row, running_sum
 from stagelift.operators.skew import lookup_join
+from stagelift.sources.scratch import materialize
 
 
 def is_older(time: Column, other: Column) -> Column:
@@ -42,19 +43,21 @@ def upsert(
     """``stored`` with the newest version of each entity in ``changes`` merged in.
 
     That version overwrites its own columns in every older stored row of the entity. If the entity
-    is not stored at all it is inserted, with ``defaults`` or null in the columns it lacks.
+    is not stored at all it is inserted, with ``defaults`` or null in the columns it lacks. Where
+    the changed keys fit in a broadcast, all other stored rows pass by without a shuffle.
     """
-    newest = newest_versions(changes, key, time).select(
+    at_risk, unaffected = split_by_keys(stored, changes, [key])
+    newest = materialize(newest_versions(changes, key, time), "newest-changes").select(
         key, F.struct(*changes.columns).alias("_change")
     )
     outdated = is_older(F.col(time), F.col("_change")[time])
     winner = F.when(outdated, F.col("_change")).otherwise(F.struct(*changes.columns))
     untouched = [name for name in stored.columns if name not in changes.columns]
-    updated = lookup_join(stored, newest, [key]).withColumn("_winner", winner)
-    known = narrow_to_keys(stored, changes, [key]).select(key).distinct()
+    updated = lookup_join(at_risk, newest, [key], keys_like=stored).withColumn("_winner", winner)
+    known = at_risk.select(key).distinct()
     unknown = newest.join(known, key, "anti").select("_change.*")
     inserted = conform(unknown, stored.schema, changes.columns, defaults)
-    return inserted.unionByName(updated.select("_winner.*", *untouched))
+    return inserted.unionByName(updated.select("_winner.*", *untouched)).unionByName(unaffected)
 
 
 def deactivate_superseded(rows: DataFrame, key: str, time: str, flag: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stagelift.functions.text import has_text, null_if_empty, without_nul
 from stagelift.functions.times import MICROS_PER_SECOND, floor_div, micros_between, utc_month
 from stagelift.operators.bloom import build_bloom_filter, probe_bloom_filter
+from stagelift.session import shuffle_partitions
 
 PERCENTS = (5, 25, 50, 75, 95, 99)
 
@@ -63,12 +64,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     listed = int(1 / cutoff) + 1
     counters = max(_COUNTERS, 20 * listed)
     sketches = [
-        f"struct('{name}' AS column_name, count(`{name}`) AS total_rows, "
-        f"approx_top_k(`{name}`, {listed}, {counters}) AS top)"
+        f"struct('{name}' AS column_name, count(`{name}`) AS cells, "
+        f"approx_top_k_accumulate(`{name}`, {counters}) AS sketch)"
         for name in columns
     ]
+    # The splits' sketches are merged in two levels, so that no task has to merge them all.
+    merger = (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("_merger")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {listed})")
     return (
-        rows.selectExpr(f"inline(array({', '.join(sketches)}))")
+        rows.select(*columns, merger)
+        .groupBy("_merger")
+        .agg(F.expr(f"array({', '.join(sketches)})").alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("cells").alias("total_rows"), top.alias("top"))
         .select("column_name", F.inline("top").alias("value", "estimated_rows"), "total_rows")
         .where(F.isnotnull("value") & (F.col("estimated_rows") >= F.col("total_rows") * cutoff))
     )

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from stagelift.leads import DOCUMENTS, LEAD_RULES, STAGING, TARGET_SCHEMA
-from stagelift.operators.versions import newest_versions
+from stagelift.leads import DOCUMENTS, LEAD_RULES, STAGING, TARGET, TARGET_SCHEMA
+from stagelift.operators.versions import newest_versions, upsert
 from stagelift.queries import named_queries
 from stagelift.sources.dataset import Dataset
 from tests.support.compare import plan_of
@@ -56,6 +56,24 @@ def test_hot_groups_shrink_before_they_are_shuffled(data):
     assert re.search("WindowGroupLimit .* Partial", plan_of_query(data, "upcoming_meetings"))
 
 
+def test_an_upsert_shuffles_only_the_target_rows_that_it_may_change(data):
+    session = data.spark.newSession()
+    staged, target = (Dataset(session, data.folder).read(name) for name in (STAGING, TARGET))
+    # The staged keys fit in a broadcast, and the staged rows do not.
+    size = staged._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(size // 4))
+    lines = plan_of(upsert(target, staged, "uuid", "modified_at", {})).splitlines()
+    steps = [line for line in lines if not re.search(r"- (Filter|Project) ", line)]
+    scans = [number for number, line in enumerate(steps) if TARGET in line]
+    assert scans and all("BroadcastHashJoin" in steps[number - 1] for number in scans)
+
+
+def test_sketches_of_hot_keys_are_merged_in_two_levels(data):
+    plan = plan_of_query(data, "approx_hot_keys")
+    assert "partial_approx_top_k_accumulate" in plan and "partial_approx_top_k_combine" in plan
+    assert "SinglePartition" not in plan
+
+
 def test_replaying_dates_takes_one_shuffle_and_no_join(data):
     plan = plan_of_query(data, "meeting_dates_as_of_creation")
     assert plan.count("Exchange") == 1
