@@ -4,28 +4,48 @@ It has the two columns a promotion reads from its documents, so it can stand in
 every run the scan of all uploads.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagelift.operators.dates import latest_per_key, with_value
 from stagelift.operators.versions import is_older
-from stagelift.sources.keyed import KeyedTable
-from stagelift.sources.versioned import Note
+from stagelift.plans.promotion import PromotionReport, promote
+from stagelift.sources.summaries import SummaryTable
+from stagelift.sources.tables import Table
+from stagelift.sources.versioned import Note, VersionedTable
 
 _PATH, _DATE = "uploaded_gcs_path", "pdf_date"
 
 
-def open_document_dates(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedTable:
+def open_document_dates(spark: SparkSession, path: str) -> SummaryTable:
     """The table at ``path``, made empty if it is not there yet."""
     schema = StructType().add(_PATH, "string").add(_DATE, "timestamp")
-    return KeyedTable.open_or_create(spark, path, schema, [_PATH], buckets)
+    parts = VersionedTable.open_or_create(spark, path, schema)
+    return SummaryTable(parts, lambda rows: latest_per_key(rows, [_PATH], _DATE))
+
+
+def merge_uploads(dates: SummaryTable, uploads: DataFrame, note: Note | None = None) -> None:
+    """Raise the stored dates by a batch of uploads. Merging a batch twice changes no date."""
+    dates.append(with_value(uploads, _PATH).select(_PATH, _DATE), note)
+
 
+def promote_after_uploads(
+    staging: Table,
+    uploads: DataFrame,
+    dates: SummaryTable,
+    target: Table,
+    as_of: datetime | None = None,
+) -> PromotionReport:
+    """Merge the newly received ``uploads``, then promote against all dates stored so far.
 
-def merge_uploads(dates: KeyedTable, uploads: DataFrame, note: Note | None = None) -> None:
-    """Raise the stored dates by a batch of uploads. Merging a batch twice changes nothing."""
-    batch = with_value(uploads, _PATH).select(_PATH, _DATE)
-    dates.merge(batch, lambda rows: latest_per_key(rows, [_PATH], _DATE), note)
+    If the run fails, it may be given the same uploads again.
+    """
+    merge_uploads(dates, uploads)
+    # A promotion takes each path's greatest date itself, and only for the paths that it needs.
+    return promote(staging, dates.parts, target, as_of)
 
 
 def describe_merge(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,25 +1,26 @@
 """Tables that are known to Spark's catalog by name."""
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame
 
-from stagelift.errors import TableChanged, UnsupportedChange
+from stagelift.errors import StageliftError, TableChanged, UnsupportedChange
+from stagelift.session import session_settings
+from stagelift.sources.files import Location
+from stagelift.sources.scratch import shared_folder
 from stagelift.sources.tables import Snapshot, Table
 
 REWRITABLE_FORMATS = ("parquet", "orc")
 
-_REWRITE_SUFFIX = re.compile(r"-rewrite-[0-9a-f]{32}$")
+_WHOLE_TABLE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
 class CatalogTable(Table):
     """A table named ``[catalog.][database.]table``.
 
-    Any table can be read and appended to. An unpartitioned Parquet or ORC table can also be
-    rewritten: the new rows go to a folder beside the old one and the catalog is pointed there.
-    The rewrite is refused if files came or went since its snapshot. That check and the switch are
-    two steps, so use a :class:`VersionedTable` where writers never pause.
+    Any table can be read and appended to. A Parquet or ORC table is also rewritten where it lies,
+    by Spark's ``INSERT OVERWRITE`` from a stored copy, unless files came or went since the
+    snapshot. That check and the statement are two steps, so writers must pause for that moment.
     """
 
     def read(self) -> DataFrame:
@@ -34,27 +35,25 @@ class CatalogTable(Table):
         self._fitted(rows).write.insertInto(self.name)
 
     def replace(self, snapshot: Snapshot, rows: DataFrame) -> None:
-        file_format, location = self._storage()
-        new_location = f"{_REWRITE_SUFFIX.sub('', location)}-rewrite-{uuid.uuid4().hex}"
-        self._fitted(rows).write.format(file_format).save(new_location)
+        self.require_rewritable()
+        # Unlike scratch data, this copy has to outlive an application that fails.
+        copy = Location(self.spark, shared_folder(self.spark)) / f"rewrite-{uuid.uuid4().hex}"
+        self._fitted(rows).write.parquet(str(copy))
+        stored = self.spark.read.schema(self.schema).parquet(str(copy))
         if self.snapshot().version != snapshot.version:
+            copy.remove()
             raise TableChanged(f"{self.name} was written to since it was read")
-        literal = new_location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{literal}'", args={"name": self.name}
-        )
-        self.spark.catalog.refreshTable(self.name)
+        try:
+            with session_settings(self.spark, _WHOLE_TABLE):
+                stored.write.insertInto(self.name, overwrite=True)
+        except Exception as error:
+            raise StageliftError(f"Rewriting {self.name} failed. Its rows are in {copy}") from error
+        copy.remove()
 
     def require_rewritable(self) -> None:
-        self._storage()
-
-    def _storage(self) -> tuple[str, str]:
-        """The table's file format and folder, if it is laid out so that it can be rewritten."""
         described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": self.name})
         details = {row.col_name: row.data_type for row in described.collect()}
-        file_format = details.get("Provider", "").lower()
-        if file_format not in REWRITABLE_FORMATS:
+        if details.get("Provider", "").lower() not in REWRITABLE_FORMATS:
             raise UnsupportedChange(f"{self.name} is not a Parquet or ORC table")
-        if "# Partition Information" in details or "Num Buckets" in details:
-            raise UnsupportedChange(f"{self.name} is partitioned or bucketed")
-        return file_format, details["Location"].rstrip("/")
+        if "# Partition Information" in details and details.get("Type") != "MANAGED":
+            raise UnsupportedChange(f"{self.name} may have partitions that the catalog lacks")

@@ -21,8 +21,8 @@ class Table(ABC):
     """A stored table.
 
     Rewrites name the snapshot they started from and touch only its rows, so rows that arrive in
-    the meantime are never dropped unseen. They write new files and then switch over: a failed
-    rewrite leaves the table as it was, and no stored file is ever deleted.
+    the meantime are never dropped unseen. The new rows are stored before the old ones go, so a
+    failed rewrite loses none. A table never moves.
     """
 
     def __init__(self, spark: SparkSession, name: str):

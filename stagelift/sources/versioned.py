@@ -12,6 +12,7 @@ resume, a stream store each batch once, and staging be emptied while new leads k
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Collection, Sequence
@@ -27,6 +28,7 @@ from stagelift.sources.tables import Snapshot, Table
 
 _DATA = "data"
 _VERSIONS = "_versions"
+_SOURCE = "source files"
 
 
 def _is_own(folder: str) -> bool:
@@ -34,6 +36,10 @@ def _is_own(folder: str) -> bool:
     return folder.startswith(f"{_DATA}/")
 
 
+def _digest_of_files(rows: DataFrame) -> str:
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+
+
 def _partition_of(folder: str) -> str | None:
     """The ``name=value`` of a partition's folder, and None for any other."""
     name = folder.rpartition("/")[2]
@@ -77,28 +83,24 @@ class VersionedTable(Table):
         self._seen: Version | None = None
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, path: str, schema: StructType, notes: dict | None = None
-    ) -> VersionedTable:
+    def create(cls, spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
         """Make an empty table."""
-        return cls(spark, path)._start(schema, [], notes or {})
+        return cls(spark, path)._start(schema, [], {})
 
     @classmethod
     def clone(cls, spark: SparkSession, path: str, source: str) -> VersionedTable:
         """Make a writable copy of plain Parquet data without moving any of it.
 
         The copy reads the source's files until a rewrite supersedes them and never changes them.
-        Nobody else may change them either.
+        If somebody else does, rewrites are refused.
         """
-        schema = spark.read.parquet(source).schema
-        return cls(spark, path)._start(schema, [Location(spark, source).absolute()], {})
+        rows, folders = spark.read.parquet(source), [Location(spark, source).absolute()]
+        return cls(spark, path)._start(rows.schema, folders, {_SOURCE: _digest_of_files(rows)})
 
     @classmethod
-    def open_or_create(
-        cls, spark: SparkSession, path: str, schema: StructType, notes: dict | None = None
-    ) -> VersionedTable:
+    def open_or_create(cls, spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
         table = cls(spark, path)
-        return table if table.exists() else cls.create(spark, path, schema, notes)
+        return table if table.exists() else cls.create(spark, path, schema)
 
     def exists(self) -> bool:
         return self._version_file(0).exists()
@@ -146,24 +148,26 @@ class VersionedTable(Table):
         version = self.version(snapshot.version if snapshot else None)
         self.publish(retire=version.folders, note=note)
 
+    def require_rewritable(self) -> None:
+        version = self.version()
+        cloned = [folder for folder in version.folders if not _is_own(folder)]
+        recorded = version.notes.get(_SOURCE)
+        if cloned and recorded and recorded != _digest_of_files(self.read_folders(cloned)):
+            raise TableChanged(f"Files came or went in {cloned[0]}. Clone it anew for {self.name}")
+
     def write_folder(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder, which readers ignore until it is published."""
         folder = self._new_folder()
         self._fitted(rows).write.parquet(str(self.location / folder))
         return folder
 
-    def write_partitions(
-        self, rows: DataFrame, name: str, value: Column, grouped: bool = False
-    ) -> list[str]:
+    def write_partitions(self, rows: DataFrame, name: str, value: Column) -> list[str]:
         """Write one unpublished ``name=value`` folder per value.
 
-        Unless the rows are ``grouped`` by value already, they are shuffled so that a small
-        partition becomes one file and a large one is shared among several tasks.
+        A small partition becomes one file, and a large one is shared among several tasks.
         """
         parent = self._new_folder()
-        partitioned = self._fitted(rows).withColumn(name, value)
-        if not grouped:
-            partitioned = partitioned.hint("rebalance", name)
+        partitioned = self._fitted(rows).withColumn(name, value).hint("rebalance", name)
         partitioned.write.partitionBy(name).parquet(str(self.location / parent))
         written = (self.location / parent).children()
         return [f"{parent}/{child}" for child in written if child.startswith(f"{name}=")]
@@ -186,6 +190,8 @@ class VersionedTable(Table):
     ) -> None:
         """Add and retire folders in one step, keeping whatever others have added meanwhile."""
         retired = set(retire)
+        if not all(map(_is_own, retired)):
+            self.require_rewritable()
         while True:
             current = self.version()
             if not retired.issubset(current.folders) or only_after not in (None, current):
@@ -200,19 +206,19 @@ class VersionedTable(Table):
             if self._store(following):
                 return
 
-    def publish_partitions(
-        self, base: Version, folders: Sequence[str], note: Note | None = None
-    ) -> None:
+    def publish_partitions(self, base: Version, folders: Sequence[str]) -> None:
         """Let ``folders`` supersede the same partitions of ``base``, which must be current."""
         superseded = base.partition_folders({_partition_of(folder) for folder in folders})
-        self.publish(folders, superseded, note, only_after=base)
+        self.publish(folders, superseded, only_after=base)
 
     def unused_folders(self) -> list[str]:
         """Folders the table no longer reads, for an operator to expire once no job is running."""
-        data = self.location / _DATA
-        used = {folder.split("/")[1] for folder in self.version().folders if _is_own(folder)}
-        names = data.children() if data.exists() else []
-        return [str(data / name) for name in names if name not in used]
+        used, data = set(self.version().folders), self.location / _DATA
+        parents = {folder.rpartition("/")[0] for folder in used if _partition_of(folder)}
+        stored = {f"{_DATA}/{name}" for name in data.children()} if data.exists() else set()
+        for parent in parents:
+            stored |= {f"{parent}/{n}" for n in (self.location / parent).children() if "=" in n}
+        return [str(self.location / folder) for folder in sorted(stored - used - parents)]
 
     def _newest_number(self) -> int:
         """Version numbers have no gaps, so a binary search saves listing them all."""

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 None uses a watermark, because leads and documents arrive late by any amount and none may be
-dropped. State that grows with the data is kept in the output table itself and not a second time in
-Spark's state store. Every job gives the same final table for any order, batching and restarts.
+dropped. A batch writes only what it brings, however large the table has grown. Every job gives the
+same final table for any order, batching and restarts.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stagelift.sources.files import Location
-from stagelift.sources.keyed import KeyedTable
+from stagelift.sources.summaries import SummaryTable
 from stagelift.sources.versioned import Note, VersionedTable
 
 
@@ -20,13 +20,17 @@ class Batch:
     number: int
     query_id: str
 
+    @property
+    def writer(self) -> str:
+        """The name under which this stream notes its progress in a table."""
+        return f"stream {self.query_id}"
+
     def note_for(self, table: VersionedTable) -> Note | None:
         """The note to publish with this batch's rows, or None if ``table`` already has them."""
-        writer = f"stream {self.query_id}"
-        last_stored = table.note(writer)
+        last_stored = table.note(self.writer)
         if last_stored is not None and last_stored >= self.number:
             return None
-        return Note(writer, self.number, previous=last_stored)
+        return Note(self.writer, self.number, previous=last_stored)
 
 
 @dataclass(frozen=True)
@@ -55,19 +59,11 @@ class StreamOptions:
         return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-def fold_into(
-    stream: DataFrame,
-    table: KeyedTable,
-    combine: Callable[[DataFrame], DataFrame],
-    options: StreamOptions,
-) -> StreamingQuery:
-    """Merge a stream of rows in the table's own schema into it.
-
-    ``combine`` reduces stored and new rows together, and must not care how they were batched.
-    """
+def fold_into(stream: DataFrame, table: SummaryTable, options: StreamOptions) -> StreamingQuery:
+    """Add the summary of each batch of a stream, which has the table's own columns."""
 
     def store(batch: Batch) -> None:
-        if note := batch.note_for(table.table):
-            table.merge(batch.rows, combine, note)
+        if note := batch.note_for(table.parts):
+            table.append(batch.rows, note)
 
     return options.start(stream, store)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,25 +10,30 @@ from stagelift.functions.times import run_clock
 from stagelift.leads import MEETING_DATES
 from stagelift.operators.dates import propose_dates, with_value
 from stagelift.plans.document_dates import merge_uploads, open_document_dates
-from stagelift.sources.keyed import KeyedTable
 from stagelift.sources.scratch import cached
+from stagelift.sources.summaries import SummaryTable
+from stagelift.sources.versioned import VersionedTable
 from stagelift.streaming.batches import Batch, StreamOptions, fold_into
 
 _PATH = "uploaded_gcs_path"
 
 
 def keep_document_summaries(
-    uploads: DataFrame, path: str, options: StreamOptions, buckets: int | None = None
+    uploads: DataFrame, path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep one row per document at ``path``: its greatest date, last upload and upload count."""
+    """Keep the table :func:`document_summaries` at ``path`` current."""
     summaries = with_value(uploads, _PATH).select(
         _PATH,
         "pdf_date",
         F.col("uploaded_at").alias("last_uploaded_at"),
         F.lit(1).cast("long").alias("uploads"),
     )
-    spark = uploads.sparkSession
-    table = KeyedTable.open_or_create(spark, path, summaries.schema, [_PATH], buckets)
+    VersionedTable.open_or_create(uploads.sparkSession, path, summaries.schema)
+    return fold_into(summaries, document_summaries(uploads.sparkSession, path), options)
+
+
+def document_summaries(spark: SparkSession, path: str) -> SummaryTable:
+    """One row per document: its greatest date, its last upload and its number of uploads."""
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(_PATH).agg(
@@ -37,52 +42,43 @@ def keep_document_summaries(
             F.sum("uploads").alias("uploads"),
         )
 
-    return fold_into(summaries, table, combine, options)
+    return SummaryTable(VersionedTable(spark, path), combine)
 
 
 def keep_leads_dated(
-    leads: DataFrame,
-    uploads: DataFrame,
-    leads_path: str,
-    dates_path: str,
-    options: StreamOptions,
-    as_of: datetime | None = None,
-    buckets: int | None = None,
+    leads: DataFrame, uploads: DataFrame, leads_path: str, dates_path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Store each arriving lead at once, and correct its date whenever its document is uploaded.
+    """Keep :func:`dated_leads` current: a lead is stored at once, and so is each correction.
 
-    The table at ``leads_path`` has the stream's columns and ``matched``; the one at ``dates_path``
-    has each document's latest date. Both are bucketed alike by path, so a batch dates again only
-    the buckets that it touches. A join of two streams could not correct rows once emitted.
+    A correction is one row per document, however many leads that has. A join of two streams could
+    not correct rows once emitted.
     """
-    spark = leads.sparkSession
     waiting = leads.withColumn("matched", F.lit(False))
-    dates = open_document_dates(spark, dates_path, buckets)
-    dated = KeyedTable.open_or_create(spark, leads_path, waiting.schema, ["pdf_url"], dates.buckets)
-    if dated.buckets != dates.buckets:
-        raise ValueError(f"{leads_path} and {dates_path} must have the same number of buckets")
-    arrivals = waiting.select("pdf_url", F.struct("*").alias("lead")).unionByName(
-        with_value(uploads, _PATH).select(F.col(_PATH).alias("pdf_url"), "pdf_date"),
-        allowMissingColumns=True,
+    stored = VersionedTable.open_or_create(leads.sparkSession, leads_path, waiting.schema)
+    dates = open_document_dates(leads.sparkSession, dates_path)
+    arrivals = waiting.select(F.struct("*").alias("lead")).unionByName(
+        uploads.select(_PATH, "pdf_date"), allowMissingColumns=True
     )
 
     def store(batch: Batch) -> None:
         with cached(batch.rows) as rows:
-            by_path = rows.withColumnRenamed("pdf_url", _PATH)
-
-            def redate(stored: DataFrame) -> DataFrame:
-                together = stored.unionByName(with_value(rows, "lead").select("lead.*"))
-                known = dates.read_near(by_path)
-                proposed = propose_dates(together, known, MEETING_DATES, run_clock(as_of))
-                return (
-                    proposed.withColumn("meeting_date", F.col("proposal.date"))
-                    .withColumn("matched", F.col("proposal.matched"))
-                    .drop("proposal")
-                )
-
-            if note := batch.note_for(dates.table):
-                merge_uploads(dates, by_path.where(F.isnull("lead")), note)
-            if note := batch.note_for(dated.table):
-                dated.rewrite_near(rows, redate, note)
+            if note := batch.note_for(dates.parts):
+                merge_uploads(dates, rows, note)
+            if note := batch.note_for(stored):
+                stored.append(with_value(rows, "lead").select("lead.*"), note)
 
     return options.start(arrivals, store)
+
+
+def dated_leads(
+    spark: SparkSession, leads_path: str, dates_path: str, as_of: datetime | None = None
+) -> SummaryTable:
+    """The streamed leads with all corrections so far, and whether a document has ``matched``."""
+    dates = open_document_dates(spark, dates_path)
+
+    def correct(leads: DataFrame) -> DataFrame:
+        proposed = propose_dates(leads, dates.parts.read(), MEETING_DATES, run_clock(as_of))
+        changes = {"meeting_date": F.col("proposal.date"), "matched": F.col("proposal.matched")}
+        return proposed.withColumns(changes).drop("proposal")
+
+    return SummaryTable(VersionedTable(spark, leads_path), correct)

@@ -5,23 +5,33 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stagelift.errors import CountMismatch
 from stagelift.functions.times import run_clock
 from stagelift.leads import LEAD_RULES
+from stagelift.operators.dates import latest_per_key
 from stagelift.operators.prefilter import narrow_to_keys
 from stagelift.operators.repair import LoadRules
 from stagelift.operators.versions import newest_versions
-from stagelift.sources.keyed import KeyedTable
+from stagelift.session import session_settings
+from stagelift.sources.scratch import cached, materialize
+from stagelift.sources.summaries import SummaryTable
 from stagelift.sources.tables import Table
 from stagelift.sources.versioned import VersionedTable
 from stagelift.streaming.batches import Batch, StreamOptions, fold_into
 
 log = logging.getLogger(__name__)
 
+# State that grows with the stream is kept on disk, and only its changes are checkpointed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -40,20 +50,26 @@ def promote_stream(
     as_of: datetime | None = None,
     rules: LoadRules = LEAD_RULES,
     on_batch: Callable[[BatchReport], None] | None = None,
+    fixed_documents: bool = False,
 ) -> StreamingQuery:
     """Repair arriving leads and append each exactly once. Without ``as_of``, batches use their now.
 
-    A batch is published only if its stored rows number as many as it read. The documents are read
-    for every batch, so a stored table of latest dates serves better than the raw uploads.
+    A batch is published only if its stored rows number as many as it read. ``fixed_documents`` are
+    reduced to their latest dates once, at the start. Others are read anew for every batch, and then
+    a stored table of latest dates serves better than the raw uploads.
     """
+    if fixed_documents:
+        latest = latest_per_key(documents.read(), [rules.dates.source_key], rules.dates.source_date)
+        latest = materialize(latest, "latest-dates")
 
     def store(batch: Batch) -> None:
         if not (note := batch.note_for(target)):
             return
-        repaired = rules.repair(batch.rows, documents.read(), run_clock(as_of))
-        folder = target.write_folder(rules.widen(repaired, target.schema))
-        stored = target.read_folders([folder])
-        report = BatchReport(batch.number, batch.rows.count(), stored.count())
+        with cached(batch.rows) as rows:
+            rows_read, known = rows.count(), latest if fixed_documents else documents.read()
+            repaired = rules.repair(rows, known, run_clock(as_of))
+            folder = target.write_folder(rules.widen(repaired, target.schema))
+        report = BatchReport(batch.number, rows_read, target.read_folders([folder]).count())
         if report.rows_read != report.rows_appended:
             raise CountMismatch(f"A batch for {target.name} does not add up: {report}")
         target.publish(add=[folder], note=note)
@@ -64,29 +80,37 @@ def promote_stream(
     return options.start(staged, store)
 
 
-def keep_current_leads(
-    staged: DataFrame, path: str, options: StreamOptions, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep each lead's newest cleaned version at ``path``. A late older version changes nothing."""
-    table = KeyedTable.open_or_create(staged.sparkSession, path, staged.schema, ["uuid"], buckets)
+def keep_current_leads(staged: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
+    """Upsert the cleaned leads into the table :func:`current_leads` at ``path``."""
+    VersionedTable.open_or_create(staged.sparkSession, path, staged.schema)
+    return fold_into(LEAD_RULES.clean(staged), current_leads(staged.sparkSession, path), options)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return newest_versions(rows, "uuid", "modified_at")
 
-    return fold_into(LEAD_RULES.clean(staged), table, newest, options)
+def current_leads(spark: SparkSession, path: str) -> SummaryTable:
+    """Each lead's newest version. An older one that arrives late changes nothing."""
+    parts = VersionedTable(spark, path)
+    return SummaryTable(parts, lambda rows: newest_versions(rows, "uuid", "modified_at"))
 
 
 def land_messages_once(messages: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
-    """Append each message to the table at ``path`` once, however late it is delivered again."""
+    """Append each message to the table at ``path`` once, however late it is delivered again.
+
+    The ids seen so far are in the stream's state. The table itself is searched only if a stream
+    with another checkpoint has written to it, whose ids that state lacks.
+    """
     landed = VersionedTable.open_or_create(messages.sparkSession, path, messages.schema)
 
     def store(batch: Batch) -> None:
-        if not (note := batch.note_for(landed)):
-            return
-        # Ids mostly rise with time, so the batch's range lets the scan skip most stored files.
-        lowest, highest = batch.rows.agg(F.min("message_id"), F.max("message_id")).first()
-        in_range = landed.read().where(F.col("message_id").between(lowest, highest))
-        known = narrow_to_keys(in_range.select("message_id"), batch.rows, ["message_id"])
-        landed.append(batch.rows.distinct().join(known, "message_id", "anti"), note)
-
-    return options.start(messages, store)
+        note = batch.note_for(landed)
+        if not note:
+            # The rows are stored already, but the state learns their ids only as they are read.
+            batch.rows.count()
+        elif landed.version().notes.keys() <= {batch.writer}:
+            landed.append(batch.rows, note)
+        else:
+            with cached(batch.rows) as rows:
+                known = narrow_to_keys(landed.read().select("message_id"), rows, ["message_id"])
+                landed.append(rows.join(known, "message_id", "anti"), note)
+
+    with session_settings(messages.sparkSession, _STATE_ON_DISK):
+        return options.start(messages.dropDuplicates(["message_id"]), store)

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from stagelift.functions.text import has_text, without_nul
 from stagelift.functions.times import floor_div, micros, micros_between, run_clock, time_literal
 from stagelift.leads import TEXT_COLUMNS
 from stagelift.operators.nul import dirty_cells
-from stagelift.sources.keyed import KeyedTable
+from stagelift.sources.summaries import SummaryTable
 from stagelift.sources.versioned import VersionedTable
 from stagelift.streaming.batches import Batch, StreamOptions, fold_into
 
@@ -40,25 +40,22 @@ def keep_nul_figures(staged: DataFrame, path: str, options: StreamOptions) -> St
 
 
 def keep_arrival_bursts(
-    staged: DataFrame,
-    path: str,
-    options: StreamOptions,
-    gap: timedelta = BURST_GAP,
-    buckets: int | None = None,
+    staged: DataFrame, path: str, options: StreamOptions, gap: timedelta = BURST_GAP
 ) -> StreamingQuery:
-    """Keep each agency's bursts of leads at ``path``. A pause longer than ``gap`` ends a burst.
-
-    A late lead can extend a stored burst or unite two.
-    """
+    """Keep the table :func:`arrival_bursts` at ``path`` current."""
     arrivals = staged.select(
         without_nul("agency_id").alias("agency_id"),
         F.col("modified_at").alias("first_at"),
         F.col("modified_at").alias("last_at"),
         F.lit(1).cast("long").alias("leads"),
     ).where(has_text("agency_id") & F.isnotnull("first_at"))
-    spark = staged.sparkSession
-    table = KeyedTable.open_or_create(spark, path, arrivals.schema, ["agency_id"], buckets)
-    return fold_into(arrivals, table, lambda bursts: unite_bursts(bursts, gap), options)
+    VersionedTable.open_or_create(staged.sparkSession, path, arrivals.schema)
+    return fold_into(arrivals, arrival_bursts(staged.sparkSession, path, gap), options)
+
+
+def arrival_bursts(spark: SparkSession, path: str, gap: timedelta = BURST_GAP) -> SummaryTable:
+    """Each agency's bursts of leads. A pause over ``gap`` ends one; a late lead can unite two."""
+    return SummaryTable(VersionedTable(spark, path), lambda bursts: unite_bursts(bursts, gap))
 
 
 def unite_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
@@ -83,10 +80,8 @@ def unite_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def keep_run_progress(
-    events: DataFrame, path: str, options: StreamOptions, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep one row per promotion run at ``path``, for :func:`run_states` to judge."""
+def keep_run_progress(events: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
+    """Keep the table :func:`run_progress` at ``path`` current."""
     progress = events.select(
         "run_id",
         F.col("logged_at").alias("first_event_at"),
@@ -95,8 +90,12 @@ def keep_run_progress(
         (F.col("level") == ERROR).alias("failed"),
         (F.col("step") == int(Step.SETTLE_STAGING)).alias("finished"),
     )
-    spark = events.sparkSession
-    table = KeyedTable.open_or_create(spark, path, progress.schema, ["run_id"], buckets)
+    VersionedTable.open_or_create(events.sparkSession, path, progress.schema)
+    return fold_into(progress, run_progress(events.sparkSession, path), options)
+
+
+def run_progress(spark: SparkSession, path: str) -> SummaryTable:
+    """One row per promotion run, for :func:`run_states` to judge."""
 
     def combine(rows: DataFrame) -> DataFrame:
         greatest = ("last_event_at", "last_step", "failed", "finished")
@@ -105,7 +104,7 @@ def keep_run_progress(
             *(F.max(name).alias(name) for name in greatest),
         )
 
-    return fold_into(progress, table, combine, options)
+    return SummaryTable(VersionedTable(spark, path), combine)
 
 
 def run_states(

@@ -9,14 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 from stagelift.leads import DOCUMENTS, FEED, RUN_LOG, STAGING, TARGET
 from stagelift.sources.dataset import DATASET_CLOCK, Dataset
 from stagelift.sources.scratch import scratch_path
+from stagelift.sources.tables import Table
 from stagelift.sources.versioned import VersionedTable
 from stagelift.streaming.batches import StreamOptions
-from stagelift.streaming.documents import keep_document_summaries, keep_leads_dated
-from stagelift.streaming.leads import keep_current_leads, land_messages_once, promote_stream
+from stagelift.streaming.documents import (
+    dated_leads,
+    document_summaries,
+    keep_document_summaries,
+    keep_leads_dated,
+)
+from stagelift.streaming.leads import (
+    current_leads,
+    keep_current_leads,
+    land_messages_once,
+    promote_stream,
+)
 from stagelift.streaming.monitors import (
+    arrival_bursts,
     keep_arrival_bursts,
     keep_nul_figures,
     keep_run_progress,
+    run_progress,
     run_states,
 )
 
@@ -26,16 +39,16 @@ def stream_promote_leads(
 ) -> DataFrame:
     """The target after the staged leads were promoted as a stream."""
     data = Dataset(spark, data_dir)
-    target = data.copy(TARGET)
+    leads, documents, target = data.stream(STAGING), data.table(DOCUMENTS), data.copy(TARGET)
     options = _scratch_options(spark)
-    query = promote_stream(data.stream(STAGING), data.table(DOCUMENTS), target, options, as_of)
+    query = promote_stream(leads, documents, target, options, as_of, fixed_documents=True)
     query.awaitTermination()
     return target.read()
 
 
 def stream_current_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest cleaned version of each streamed lead."""
-    return _final_table(keep_current_leads, Dataset(spark, data_dir).stream(STAGING))
+    return _final_table(keep_current_leads, Dataset(spark, data_dir).stream(STAGING), current_leads)
 
 
 def stream_feed_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +58,8 @@ def stream_feed_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_document_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's latest date after all uploads have streamed in."""
-    return _final_table(keep_document_summaries, Dataset(spark, data_dir).stream(DOCUMENTS))
+    uploads = Dataset(spark, data_dir).stream(DOCUMENTS)
+    return _final_table(keep_document_summaries, uploads, document_summaries)
 
 
 def stream_late_document_dates(
@@ -56,9 +70,9 @@ def stream_late_document_dates(
     leads = data.stream(STAGING).select("uuid", "pdf_url", "meeting_date")
     leads_path, dates_path = scratch_path(spark, "leads"), scratch_path(spark, "document_dates")
     options = _scratch_options(spark)
-    query = keep_leads_dated(leads, data.stream(DOCUMENTS), leads_path, dates_path, options, as_of)
+    query = keep_leads_dated(leads, data.stream(DOCUMENTS), leads_path, dates_path, options)
     query.awaitTermination()
-    return VersionedTable(spark, leads_path).read()
+    return dated_leads(spark, leads_path, dates_path, as_of).read()
 
 
 def stream_nul_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +82,16 @@ def stream_nul_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_arrival_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's streamed leads grouped into bursts."""
-    return _final_table(keep_arrival_bursts, Dataset(spark, data_dir).stream(STAGING))
+    leads = Dataset(spark, data_dir).stream(STAGING)
+    return _final_table(keep_arrival_bursts, leads, arrival_bursts)
 
 
 def stream_run_states(
     spark: SparkSession, data_dir: str, as_of: datetime = DATASET_CLOCK
 ) -> DataFrame:
     """Which runs in the streamed log finished, failed, fell silent or are still running."""
-    progress = _final_table(keep_run_progress, Dataset(spark, data_dir).stream(RUN_LOG))
-    return run_states(progress, as_of)
+    events = Dataset(spark, data_dir).stream(RUN_LOG)
+    return run_states(_final_table(keep_run_progress, events, run_progress), as_of)
 
 
 def _scratch_options(spark: SparkSession) -> StreamOptions:
@@ -84,10 +99,12 @@ def _scratch_options(spark: SparkSession) -> StreamOptions:
 
 
 def _final_table(
-    job: Callable[[DataFrame, str, StreamOptions], StreamingQuery], stream: DataFrame
+    job: Callable[[DataFrame, str, StreamOptions], StreamingQuery],
+    stream: DataFrame,
+    open_result: Callable[[SparkSession, str], Table] = VersionedTable,
 ) -> DataFrame:
     """Let ``job`` work off the whole stream into a scratch table, and read that table."""
     spark = stream.sparkSession
     path = scratch_path(spark, job.__name__)
     job(stream, path, _scratch_options(spark)).awaitTermination()
-    return VersionedTable(spark, path).read()
+    return open_result(spark, path).read()

@@ -80,5 +80,5 @@ def test_stored_dates_can_stand_in_for_the_uploads(spark, staging, documents, ta
     for _ in range(2):
         merge_uploads(dates, documents.read())
     assert_same_rows(dates.read(), documents.read().drop("uploaded_at"))
-    promote(staging, dates.table, target, CLOCK)
+    promote(staging, dates, target, CLOCK)
     assert_same_rows(target.read(), HELD + PROMOTED)

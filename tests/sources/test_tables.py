@@ -24,12 +24,14 @@ def name():
     return f"table_{uuid.uuid4().hex}"
 
 
-@pytest.fixture(params=["versioned", "managed", "external"])
+@pytest.fixture(params=["versioned", "managed", "partitioned", "external"])
 def table(request, spark, folder, name):
     if request.param == "versioned":
         name = VersionedTable.clone(spark, str(folder.parent / name), str(folder)).name
     elif request.param == "managed":
         spark.read.parquet(str(folder)).write.format("orc").saveAsTable(name)
+    elif request.param == "partitioned":
+        spark.read.parquet(str(folder)).write.partitionBy("second").saveAsTable(name)
     else:
         spark.catalog.createTable(name, path=str(folder), source="parquet")
     return open_table(spark, name)
@@ -56,13 +58,39 @@ def test_a_failed_rewrite_loses_no_row(table):
     assert_same_rows(table.read(), ROWS)
 
 
-def test_an_emptied_table_keeps_its_schema_takes_new_rows_and_deletes_no_file(spark, table, folder):
+def test_an_emptied_table_keeps_its_schema_and_takes_new_rows(spark, table):
     schema = table.schema
     table.truncate()
     assert (table.count(), table.read().count(), table.read().schema) == (0, 0, schema)
     table.append(frame(spark, [("c", "d")], COLUMNS))
     assert_same_rows(table.read(), [("c", "d")])
+
+
+def test_an_external_table_is_emptied_where_it_lies_and_sees_later_files(spark, folder, name):
+    spark.catalog.createTable(name, path=str(folder), source="parquet")
+    CatalogTable(spark, name).truncate()
+    assert spark.read.parquet(str(folder)).collect() == []
+    write_files(folder, arrow_table([("late", None)], COLUMNS))
+    assert_same_rows(CatalogTable(spark, name).read(), [("late", None)])
+
+
+def test_an_emptied_managed_table_can_be_dropped_and_made_again(spark, name):
+    for _ in range(2):
+        frame(spark, ROWS, COLUMNS).write.saveAsTable(name)
+        assert CatalogTable(spark, name).count() == len(ROWS)
+        CatalogTable(spark, name).truncate()
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_a_clone_never_changes_its_source_nor_drops_files_that_land_there(spark, folder):
+    early, late = (VersionedTable.clone(spark, f"{folder} {n}", str(folder)) for n in range(2))
+    early.truncate()
     assert_same_rows(spark.read.parquet(str(folder)), ROWS)
+    snapshot = late.snapshot()
+    write_files(folder, arrow_table([("late", None)], COLUMNS))
+    with pytest.raises(TableChanged):
+        late.truncate(snapshot)
+    assert late.count() == len(ROWS) + 1
 
 
 def test_a_plain_folder_takes_appends_but_refuses_rewrites(spark, folder):
@@ -84,8 +112,8 @@ def test_a_catalog_table_sees_outside_files_and_does_not_drop_them(spark, folder
     assert table.count() == len(ROWS) + 1
 
 
-def test_a_partitioned_catalog_table_takes_appends_but_refuses_rewrites(spark, name):
-    frame(spark, ROWS, COLUMNS).write.partitionBy("first").saveAsTable(name)
+def test_a_partitioned_external_table_takes_appends_but_refuses_rewrites(spark, name, tmp_path):
+    frame(spark, ROWS, COLUMNS).write.partitionBy("first").saveAsTable(name, path=str(tmp_path))
     table = CatalogTable(spark, name)
     table.append(frame(spark, [("1", "2")], COLUMNS))
     with pytest.raises(UnsupportedChange):

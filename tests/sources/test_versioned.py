@@ -3,8 +3,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from stagelift.errors import TableChanged, UnsupportedChange
-from stagelift.sources.keyed import KeyedTable
+from stagelift.errors import TableChanged
+from stagelift.plans.maintenance import consolidate
+from stagelift.sources.summaries import SummaryTable
 from stagelift.sources.versioned import Note, VersionedTable
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
@@ -49,7 +50,7 @@ def test_simultaneous_writers_all_get_their_turn(spark, table):
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(publish, range(21)))
     newest = VersionedTable(spark, table.name).version()
-    assert (newest.number, len(newest.notes)) == (21, 21)
+    assert (newest.number, list(newest.notes.values()).count("was here")) == (21, 21)
 
 
 def test_unpublished_and_superseded_folders_are_unseen_and_listed(spark, table):
@@ -93,25 +94,26 @@ def test_tables_work_through_another_file_system_scheme(spark, tmp_path):
     assert ids(VersionedTable(session, path)) == [0, 1]
 
 
-def test_a_plain_write_cannot_break_the_buckets_of_a_keyed_table(spark, tmp_path):
-    keyed = KeyedTable.open_or_create(spark, str(tmp_path), spark.range(1).schema, ["id"])
-    keyed.merge(spark.range(3), lambda rows: rows.distinct())
-    with pytest.raises(UnsupportedChange):
-        keyed.table.append(spark.range(1))
-    with pytest.raises(UnsupportedChange):
-        keyed.table.replace(keyed.table.snapshot(), spark.range(1))
-    assert ids(keyed) == [0, 1, 2]
+def test_a_superseded_partition_is_listed_as_unused(spark, tmp_path):
+    table = VersionedTable.create(spark, str(tmp_path), spark.range(1).schema)
+    first, second = (table.write_partitions(spark.range(n), "part", F.col("id")) for n in (2, 1))
+    for folders in (first, second):
+        table.publish_partitions(table.version(), folders)
+    assert table.unused_folders() == [f"{table.name}/{first[0]}"]
 
 
-def test_a_keyed_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+def test_a_summary_takes_in_a_batch_by_writing_only_its_keys(spark, make_table):
+    def ones(keys):
+        return spark.range(2 * keys).selectExpr(f"id % {keys} AS id", "1 AS total")
 
-    first = spark.range(100).withColumn("total", F.lit(1).cast("long"))
-    KeyedTable.open_or_create(spark, str(tmp_path), first.schema, ["id"], 6).merge(first, add_up)
-    reopened = KeyedTable.open_or_create(spark, str(tmp_path), first.schema, ["id"], buckets=99)
-    before = set(reopened.table.version().folders)
-    reopened.merge(frame(spark, [(7, 4)], "id int, total int"), add_up)
+    parts = make_table([], "id long, total long")
+    totals = SummaryTable(parts, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+    totals.append(ones(100_000))
+    before = parts.version().folders
+    totals.append(ones(1_000))
 
-    assert (len(before), len(before - set(reopened.table.version().folders))) == (6, 1)
-    assert_same_rows(reopened.read(), [(key, 5 if key == 7 else 1) for key in range(100)])
+    *kept, written = parts.version().folders
+    assert (kept, parts.read_folders([written]).count()) == (before, 1_000)
+    assert_same_rows(totals.read().groupBy("total").count(), [(4, 1_000), (2, 99_000)])
+    consolidate(totals)
+    assert_same_rows(parts.read().groupBy("total").count(), [(4, 1_000), (2, 99_000)])

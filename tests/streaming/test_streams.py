@@ -15,12 +15,24 @@ from stagelift.sources.dataset import Dataset
 from stagelift.sources.streams import stream_parquet
 from stagelift.sql_files import load_sql
 from stagelift.streaming.batches import StreamOptions
-from stagelift.streaming.documents import keep_document_summaries, keep_leads_dated
-from stagelift.streaming.leads import keep_current_leads, land_messages_once, promote_stream
+from stagelift.streaming.documents import (
+    dated_leads,
+    document_summaries,
+    keep_document_summaries,
+    keep_leads_dated,
+)
+from stagelift.streaming.leads import (
+    current_leads,
+    keep_current_leads,
+    land_messages_once,
+    promote_stream,
+)
 from stagelift.streaming.monitors import (
+    arrival_bursts,
     keep_arrival_bursts,
     keep_nul_figures,
     keep_run_progress,
+    run_progress,
     run_states,
 )
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -59,25 +71,25 @@ def run_with_a_crash(start, after_writes=2):
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "expected"),
+    ("job", "table", "source", "expected"),
     [
-        (keep_current_leads, STAGING, "stream_current_leads"),
-        (land_messages_once, FEED, "stream_feed_once"),
-        (keep_document_summaries, DOCUMENTS, "stream_latest_document_dates"),
-        (keep_nul_figures, STAGING, "stream_nul_monitor"),
-        (keep_arrival_bursts, STAGING, "stream_arrival_bursts"),
+        (keep_current_leads, current_leads, STAGING, "stream_current_leads"),
+        (land_messages_once, VersionedTable, FEED, "stream_feed_once"),
+        (keep_document_summaries, document_summaries, DOCUMENTS, "stream_latest_document_dates"),
+        (keep_nul_figures, VersionedTable, STAGING, "stream_nul_monitor"),
+        (keep_arrival_bursts, arrival_bursts, STAGING, "stream_arrival_bursts"),
     ],
 )
-def test_kept_table(data, options, tmp_path, job, source, expected):
+def test_kept_table(data, options, tmp_path, job, table, source, expected):
     path = str(tmp_path / "table")
     run_with_a_crash(lambda: job(file_by_file(data, source), path, options))
-    assert_matches_sql(VersionedTable(data.spark, path).read(), load_sql(expected), data.folder)
+    assert_matches_sql(table(data.spark, path).read(), load_sql(expected), data.folder)
 
 
 def test_run_states(data, options, tmp_path):
     path = str(tmp_path / "table")
     run_with_a_crash(lambda: keep_run_progress(file_by_file(data, RUN_LOG), path, options))
-    states = run_states(VersionedTable(data.spark, path).read(), CLOCK)
+    states = run_states(run_progress(data.spark, path).read(), CLOCK)
     assert_matches_sql(states, load_sql("stream_run_states"), data.folder)
 
 
@@ -90,10 +102,8 @@ def test_promotion(data, options):
 def test_dating_with_a_crash_between_its_two_tables(data, options, tmp_path):
     leads = file_by_file(data, STAGING).select("uuid", "pdf_url", "meeting_date")
     uploads, paths = file_by_file(data, DOCUMENTS), (f"{tmp_path}/leads", f"{tmp_path}/dates")
-    run_with_a_crash(
-        lambda: keep_leads_dated(leads, uploads, *paths, options, CLOCK), after_writes=3
-    )
-    stored = VersionedTable(data.spark, paths[0]).read()
+    run_with_a_crash(lambda: keep_leads_dated(leads, uploads, *paths, options), after_writes=3)
+    stored = dated_leads(data.spark, *paths, CLOCK).read()
     assert_matches_sql(stored, load_sql("stream_late_document_dates"), data.folder)
 
 
@@ -119,8 +129,8 @@ def test_a_lead_is_stored_at_once_and_corrected_as_its_document_arrives(spark, o
     for upload, expected in steps:
         folder = write_files(tmp_path / "uploads", arrow_table([upload], DOCUMENT_SCHEMA))
         uploads = stream_parquet(spark, folder)
-        keep_leads_dated(leads, uploads, *paths, options, CLOCK).awaitTermination()
-        stored = VersionedTable(spark, paths[0]).read()
+        keep_leads_dated(leads, uploads, *paths, options).awaitTermination()
+        stored = dated_leads(spark, *paths, CLOCK).read()
         assert_same_rows(stored.select("meeting_date", "matched"), [expected])
 
 
@@ -144,5 +154,6 @@ def test_a_running_promotion_picks_up_and_reports_each_delivery(spark, awkward_d
             assert target.count() == sum(sizes)
     finally:
         query.stop()
+    assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == sizes
     assert [report.rows_read for report in reports] == sizes
     assert [report.rows_appended for report in reports] == sizes
