@@ -4,7 +4,7 @@ import logging
 import secrets
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import IntEnum
 
@@ -15,6 +15,7 @@ from stagelift.sources.tables import Table
 log = logging.getLogger(__name__)
 
 INFO = "INFO"
+WARNING = "WARNING"
 ERROR = "ERROR"
 
 RUN_LOG_COLUMNS = (
@@ -36,19 +37,25 @@ class Step(IntEnum):
 
 
 @dataclass
-class StepEvent:
-    """The end of one step of one run."""
+class RunEvent:
+    """Something that a run did or found. ``step`` is set if it ends a step of the run log.
+
+    A promotion sends ``started``, ``staged``, ``dated``, ``nul_found``, ``nul_left`` if any were
+    found, ``target_before``, ``appended``, ``target_after``, its verdict and ``completed``. A
+    ``failed`` event, with the ``error_text``, takes the place of all that did not happen.
+    """
 
     run_id: int
     target_name: str
-    step: Step
+    name: str
     level: str = INFO
-    row_count: int | None = None
+    amount: int | None = None
+    step: Step | None = None
     logged_at: datetime | None = None
     error_text: str | None = None
 
 
-Listener = Callable[[StepEvent], None]
+Listener = Callable[[RunEvent], None]
 
 
 def new_run_id() -> int:
@@ -58,42 +65,52 @@ def new_run_id() -> int:
 
 @dataclass(frozen=True)
 class RunReporter:
-    """Tells the log and the listeners how each step of a run ended."""
+    """Tells the log and the listeners what a run does. A listener cannot stop or change the run."""
 
     run_id: int
     target_name: str
     listeners: Sequence[Listener] = ()
 
+    def tell(self, name: str) -> None:
+        self._notify(RunEvent(self.run_id, self.target_name, name))
+
     @contextmanager
-    def step(self, step: Step) -> Iterator[StepEvent]:
-        """Run a block as ``step``. The block may set the event's ``row_count``."""
-        event = StepEvent(self.run_id, self.target_name, step)
+    def doing(self, name: str, step: Step | None = None) -> Iterator[RunEvent]:
+        """Send the event ``name``, which the block may fill in, or ``failed`` if it raises."""
+        event = RunEvent(self.run_id, self.target_name, name, step=step)
         try:
             yield event
         except BaseException as error:
-            event.level, event.error_text = ERROR, str(error) or type(error).__name__
-            log.error("Run %d failed in step %d, %s: %s", self.run_id, step, step.name, error)
+            event.name, event.level, event.amount = "failed", ERROR, None
+            event.error_text = str(error) or type(error).__name__
             raise
-        else:
-            count = "done" if event.row_count is None else f"{event.row_count:,}"
-            log.info("Run %d, step %d, %s: %s", self.run_id, step, step.name, count)
         finally:
-            event.logged_at = run_clock()
             self._notify(event)
 
-    def _notify(self, event: StepEvent) -> None:
+    def _notify(self, event: RunEvent) -> None:
+        event.logged_at = run_clock()
+        details = (event.step and event.step.name, event.name, event.amount, event.error_text)
+        said = " ".join(str(detail) for detail in details if detail is not None)
+        log.log(getattr(logging, event.level), "Run %d: %s", self.run_id, said)
         for listener in self.listeners:
             try:
-                listener(event)
+                listener(replace(event))
             except Exception:
-                log.exception("A listener failed on step %d; the run goes on", event.step)
+                log.exception("A listener failed on '%s'; the run goes on", event.name)
 
 
 def record_in(run_log: Table) -> Listener:
-    """A listener that appends each event to a run log table, which the run reports can read."""
-
-    def record(event: StepEvent) -> None:
-        row = {**vars(event), "step": int(event.step), "event_id": event.run_id * 10 + event.step}
+    """A listener that appends the end of each step to a run log, which the run reports can read."""
+
+    def record(event: RunEvent) -> None:
+        if event.step is None:
+            return
+        row = vars(event) | {
+            "event_id": event.run_id * 10 + event.step,
+            "step": int(event.step),
+            "level": ERROR if event.level == ERROR else INFO,
+            "row_count": None if event.step == Step.SETTLE_STAGING else event.amount,
+        }
         run_log.append(records_frame(run_log.spark, [row], RUN_LOG_COLUMNS))
 
     return record

@@ -6,20 +6,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagelift.errors import CountMismatch
 from stagelift.functions.text import has_text
 from stagelift.functions.times import is_too_far_ahead, run_clock
 from stagelift.leads import LEAD_RULES
+from stagelift.operators.prefilter import narrow_to_keys
 from stagelift.operators.skew import lookup_join
+from stagelift.plans.promotion import PromotionReport
+from stagelift.plans.resumable import ResumablePromotion
 from stagelift.sources.json_feed import LOADED, decode_messages
 from stagelift.sources.scratch import materialize
 from stagelift.sources.tables import Table
+from stagelift.sources.versioned import Note, VersionedTable
 
 log = logging.getLogger(__name__)
 
 BAD_MESSAGE_COLUMNS = "message_id bigint, sent_at timestamp, payload string, outcome string"
 
+_DELIVERIES = "feed deliveries"
+
 
 @dataclass(frozen=True)
 class GateReport:
@@ -30,21 +37,78 @@ class GateReport:
     quarantined: int
 
 
-def load_feed(messages: DataFrame, staging: Table, quarantine: Table) -> DataFrame:
-    """Stage each good message once, however often it was delivered, and quarantine the others.
+@dataclass(frozen=True)
+class IngestReport:
+    """How the distinct messages of one run divide, and how the promotion of the good ones ended."""
+
+    promoted: int
+    quarantined: int
+    seen_before: int
+    promotion: PromotionReport
 
-    Returns one row per message with its ``outcome`` and the staged columns.
+
+def load_feed(messages: DataFrame, staging: Table, quarantine: Table, inbox_path: str) -> DataFrame:
+    """Stage each good message once over all calls, and quarantine each of the others once.
+
+    New messages are first stored, decoded, in a table at ``inbox_path``. From there they are handed
+    on, so a call that stops half-way is completed by the next. Returns one row per new message with
+    its ``outcome`` and the staged columns.
     """
     schema = staging.schema
-    is_good = F.col("outcome") == LOADED
+    header = StructType.fromDDL(f"delivery bigint, {BAD_MESSAGE_COLUMNS}")
+    inbox = VersionedTable.open_or_create(staging.spark, inbox_path, StructType([*header, *schema]))
+    last = inbox.note(_DELIVERIES)
+    delivery, is_good = (last or 0) + 1, F.col("outcome") == LOADED
+
     # Deliveries of one message are identical, so whole-row distinct does without a sort.
-    distinct = messages.select("message_id", "sent_at", "payload").distinct()
-    decoded = decode_messages(distinct, schema)
-    bad_payload = F.when(~is_good, F.col("payload"))
-    outcomes = materialize(decoded.withColumn("payload", bad_payload), "feed")
-    quarantine.append(outcomes.where(~is_good).select(quarantine.schema.names))
-    staging.append(outcomes.where(is_good).select(schema.names))
-    return outcomes.select("message_id", "outcome", *schema.names)
+    new = messages.select("message_id", "sent_at", "payload").distinct()
+    if last:
+        known = narrow_to_keys(inbox.read().select("message_id"), messages, ["message_id"])
+        new = new.join(known, "message_id", "anti")
+    kept = {"payload": F.when(~is_good, F.col("payload")), "delivery": F.lit(delivery)}
+    inbox.append(decode_messages(new, schema).withColumns(kept), Note(_DELIVERIES, delivery, last))
+
+    stored = inbox.read()
+    _hand_on(inbox, stored.where(~is_good), delivery, quarantine)
+    _hand_on(inbox, stored.where(is_good), delivery, staging)
+    received = stored.where(F.col("delivery") == delivery)
+    return received.select("message_id", "outcome", *schema.names)
+
+
+def ingest_feed(
+    messages: DataFrame,
+    promotion: ResumablePromotion,
+    quarantine: Table,
+    inbox_path: str,
+    as_of: datetime | None = None,
+) -> IngestReport:
+    """Carry messages through staging into the target. Retries and replays repeat none of them."""
+    if stopped := promotion.stopped_load():
+        promotion.settle(stopped)
+    received = load_feed(messages, promotion.staging, quarantine, inbox_path)
+    new, good = received.agg(F.count("*"), F.count_if(F.col("outcome") == LOADED)).first()
+    distinct = messages.select("message_id").distinct().count()
+    report = IngestReport(good, new - good, distinct - new, promotion.run(as_of))
+    log.info("Ingested %d new messages of %d, of which %d are good", new, distinct, good)
+    return report
+
+
+def _hand_on(inbox: VersionedTable, rows: DataFrame, delivery: int, table: Table) -> None:
+    """Append the rows of every delivery up to this one that ``table`` has not had yet.
+
+    A versioned table notes how far it is in the same step. For any other that is a second step,
+    and a stop just between the two repeats the rows.
+    """
+    is_atomic = isinstance(table, VersionedTable)
+    writer = f"feed {inbox.identity}" if is_atomic else f"feed to {table.name}"
+    reached = (table if is_atomic else inbox).note(writer)
+    due = rows.where(F.col("delivery").between((reached or 0) + 1, delivery))
+    due, note = due.select(table.schema.names), Note(writer, delivery, reached)
+    if is_atomic:
+        table.append(due, note)
+    else:
+        table.append(due)
+        inbox.publish(note=note)
 
 
 def judge_leads(

@@ -11,19 +11,23 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from stagelift.errors import TableChanged
-from stagelift.events import Listener, RunReporter, Step, new_run_id
+from stagelift.events import ERROR, INFO, WARNING, Listener, RunReporter, Step, new_run_id
 from stagelift.functions.times import run_clock
 from stagelift.leads import LEAD_RULES
 from stagelift.operators.conform import require_columns
-from stagelift.operators.counts import MATCHED, MISMATCH, Reconciliation
+from stagelift.operators.counts import MATCHED, Reconciliation
 from stagelift.operators.dates import backfill_dates
-from stagelift.operators.nul import count_rows_and_nuls, watch_nuls
+from stagelift.operators.nul import count_rows_and_nuls
 from stagelift.operators.repair import LoadRules
-from stagelift.plans.repairs import NulReport
+from stagelift.plans.repairs import NulReport, report_nuls
 from stagelift.sources.tables import Snapshot, Table
 
 log = logging.getLogger(__name__)
 
+# The verdict of a run that appended its rows but found that staging had been written to. Staging is
+# then left as it is, unrepaired, so ``append_missing`` completes the load and undoing it would not.
+STAGING_CHANGED = "staging_changed"
+
 
 @dataclass
 class Load:
@@ -85,33 +89,36 @@ class Promotion:
         as_of, run_id = run_clock(as_of), new_run_id()
         reporter = RunReporter(run_id, self.target.name, self.listeners)
         log.info("Run %d promotes %s to %s as of %s", run_id, self.staging, self.target, as_of)
+        reporter.tell("started")
 
-        with reporter.step(Step.COUNT_STAGING) as event:
+        with reporter.doing("staged", Step.COUNT_STAGING) as event:
             self.staging.require_rewritable()
             snapshot = self.staging.snapshot()
             require_columns(snapshot.rows.columns, self.rules.copied_columns, "The staged rows")
             # Dating changes no text, so the scan that counts the rows can count the NULs too.
             staged, profile = count_rows_and_nuls(snapshot.rows, self.rules.text_columns)
-            event.row_count = staged
+            event.amount = staged
 
-        with reporter.step(Step.SET_DATES):
+        with reporter.doing("dated", Step.SET_DATES):
             dated = backfill_dates(snapshot.rows, self.documents.read(), self.rules.dates, as_of)
 
-        with reporter.step(Step.HANDLE_NULS) as event:
-            nuls = NulReport(profile)
+        nuls = NulReport(profile)
+        with reporter.doing("nul_found", Step.HANDLE_NULS) as event:
             repaired = self.rules.clean(dated) if nuls.cleaned else dated
-            event.row_count = nuls.dirty_cells
+            report_nuls(event, nuls.dirty_cells)
+            if nuls.cleaned:
+                cleaned = self.rules.clean(snapshot.rows)
+                nuls = nuls.recounted(count_rows_and_nuls(cleaned, self.rules.text_columns)[1])
+        if nuls.cleaned:
+            with reporter.doing("nul_left") as event:
+                report_nuls(event, nuls.dirty_cells_after)
 
-        with reporter.step(Step.COUNT_TARGET) as event:
-            target_before = event.row_count = self.target.count()
+        with reporter.doing("target_before", Step.COUNT_TARGET) as event:
+            target_before = event.amount = self.target.count()
 
         load = Load(run_id, as_of, snapshot, repaired, staged, nuls, target_before)
-        with reporter.step(Step.APPEND):
-            if nuls.cleaned:
-                watched, recount = watch_nuls(repaired, self.rules.text_columns)
-                self._append(self.rules.widen(watched, self.target.schema), load)
-                load.nuls = nuls.recounted(recount.get)
-            elif staged:
+        with reporter.doing("appended", Step.APPEND):
+            if staged:
                 self._append(self.rules.widen(repaired, self.target.schema), load)
         return load
 
@@ -119,20 +126,21 @@ class Promotion:
         """Verify the load. Empty staging if it matches, and else keep the repaired rows there."""
         reporter = RunReporter(load.run_id, self.target.name, self.listeners)
 
-        with reporter.step(Step.RECOUNT_TARGET) as event:
+        with reporter.doing("target_after", Step.RECOUNT_TARGET) as event:
             counts = self._reconcile(load)
-            event.row_count = counts.target_after
+            # Without rows known to be others', the logged counts give the run's own verdict.
+            event.amount = counts.target_after - counts.outside_rows
 
-        with reporter.step(Step.SETTLE_STAGING):
-            verdict = counts.verdict
+        with reporter.doing(counts.verdict, Step.SETTLE_STAGING) as event:
+            event.amount, event.level = counts.added, INFO if event.name == MATCHED else WARNING
             try:
                 if load.staged:
-                    self._settle_staging(load, verdict)
+                    self._settle_staging(load, counts.verdict)
             except TableChanged as change:
-                log.warning("Run %d leaves staging untouched: %s", load.run_id, change)
-                verdict = MISMATCH
-            staging_left = self.staging.count()
+                event.name, event.level, event.error_text = STAGING_CHANGED, ERROR, str(change)
+            verdict, staging_left = event.name, self.staging.count()
 
+        reporter.tell("completed")
         level = logging.INFO if verdict == MATCHED else logging.WARNING
         message = "Run %d ended, %s: %d rows staged, %d added, %d left in staging"
         log.log(level, message, load.run_id, verdict, load.staged, counts.added, staging_left)

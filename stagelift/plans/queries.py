@@ -1,5 +1,6 @@
 """Named queries that run a job on scratch copies of a dataset and return what it stored."""
 
+import uuid
 from dataclasses import asdict
 from datetime import datetime, timedelta
 
@@ -30,6 +31,7 @@ from stagelift.plans.publishing import export_active_csv, publish_by_month
 from stagelift.plans.repairs import backfill_table, relink_urls, repair_nul
 from stagelift.plans.resumable import ResumablePromotion
 from stagelift.plans.status import STATUS_COLUMNS, table_status
+from stagelift.sources.catalog import CatalogTable
 from stagelift.sources.dataset import DATASET_CLOCK, Dataset
 from stagelift.sources.records import records_frame
 from stagelift.sources.scratch import scratch_path
@@ -128,11 +130,16 @@ def nul_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of staging before and after it is emptied."""
-    staging = Dataset(spark, data_dir).copy(STAGING)
-    sizes = {"rows_before": staging.count()}
-    staging.truncate()
-    emptied = staging.read()
+    """The size of a catalog copy of staging, and of its folder after it is emptied in place."""
+    path, name = scratch_path(spark, STAGING), f"{STAGING}_{uuid.uuid4().hex}"
+    Dataset(spark, data_dir).read(STAGING).write.saveAsTable(name, "parquet", path=path)
+    try:
+        staging = CatalogTable(spark, name)
+        sizes = {"rows_before": staging.count()}
+        staging.truncate()
+    finally:
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    emptied = spark.read.parquet(path)
     sizes |= {"rows_after": emptied.count(), "columns_after": len(emptied.columns)}
     return records_frame(spark, [sizes], "rows_before bigint, rows_after bigint, columns_after int")
 
@@ -221,7 +228,7 @@ def load_feed_into_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the extractor's messages with its outcome and the lead that was staged from it."""
     data = Dataset(spark, data_dir)
     quarantine = data.new_table("bad_messages", StructType.fromDDL(BAD_MESSAGE_COLUMNS))
-    return load_feed(data.read(FEED), data.copy(STAGING), quarantine)
+    return load_feed(data.read(FEED), data.copy(STAGING), quarantine, scratch_path(spark, "inbox"))
 
 
 def validate_and_quarantine(

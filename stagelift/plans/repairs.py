@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from stagelift.events import INFO, WARNING, Listener, RunEvent, RunReporter, new_run_id
 from stagelift.functions.times import run_clock
 from stagelift.leads import MEETING_DATES, TEXT_COLUMNS
-from stagelift.operators.dates import DateRule, backfill_dates, count_matched, with_value
-from stagelift.operators.nul import count_rows_and_nuls, strip_nul, watch_nuls
+from stagelift.operators.dates import DateRule, propose_dates, with_value
+from stagelift.operators.nul import count_rows_and_nuls, strip_nul
 from stagelift.operators.skew import lookup_join
 from stagelift.reports.dating import explain_unmatched
 from stagelift.sources.scratch import materialize
@@ -71,27 +73,38 @@ def backfill_table(
     table: Table, documents: Table, as_of: datetime | None = None, rule: DateRule = MEETING_DATES
 ) -> BackfillReport:
     """Store each row's date from its latest document, then count what is stored."""
-    snapshot, source = table.snapshot(), documents.read()
-    rows_before = snapshot.rows.count()
-    table.replace(snapshot, backfill_dates(snapshot.rows, source, rule, run_clock(as_of)))
-    stored = table.read()
-    matched = count_matched(stored, source, rule).select("updated_count").first()
-    report = BackfillReport(rows_before, stored.count(), matched.updated_count)
+    snapshot, seen = table.snapshot(), Observation()
+    proposed = propose_dates(snapshot.rows, documents.read(), rule, run_clock(as_of), "_proposal")
+    if not (rows_before := snapshot.rows.count()):
+        return BackfillReport(0, 0, 0)
+    dated = F.count_if(F.col("_proposal.matched") & F.isnotnull("_proposal.date")).alias("dated")
+    watched = proposed.observe(seen, dated).withColumn(rule.date, F.col("_proposal.date"))
+    table.replace(snapshot, watched.drop("_proposal"))
+    report = BackfillReport(rows_before, table.count(), seen.get["dated"])
     log.info("Dated %s: %s", table, report)
     return report
 
 
-def repair_nul(table: Table, columns: Sequence[str] = TEXT_COLUMNS) -> NulReport:
-    """Count cells holding U+0000. Only if there are any, rewrite the table and count again."""
-    snapshot = table.snapshot()
-    _, profile = count_rows_and_nuls(snapshot.rows, columns)
-    report = NulReport(profile)
-    log.info("%s has %d cells holding U+0000", table, report.dirty_cells)
-    if not report.cleaned:
-        return report
-    cleaned, recount = watch_nuls(strip_nul(snapshot.rows, columns), columns)
-    table.replace(snapshot, cleaned)
-    return report.recounted(recount.get)
+def repair_nul(
+    table: Table, columns: Sequence[str] = TEXT_COLUMNS, listeners: Sequence[Listener] = ()
+) -> NulReport:
+    """Count cells holding U+0000. If there are any, rewrite the table and count what it stores."""
+    reporter = RunReporter(new_run_id(), table.name, listeners)
+    with reporter.doing("nul_found") as event:
+        snapshot = table.snapshot()
+        report = NulReport(count_rows_and_nuls(snapshot.rows, columns)[1])
+        report_nuls(event, report.dirty_cells)
+    if report.cleaned:
+        with reporter.doing("nul_left") as event:
+            table.replace(snapshot, strip_nul(snapshot.rows, columns))
+            report = report.recounted(count_rows_and_nuls(table.read(), columns)[1])
+            report_nuls(event, report.dirty_cells_after)
+    return report
+
+
+def report_nuls(event: RunEvent, dirty_cells: int) -> None:
+    """Give the event its number of dirty cells, as a warning if there are any."""
+    event.amount, event.level = dirty_cells, WARNING if dirty_cells else INFO
 
 
 def relink_urls(staging: Table, documents: Table) -> int:

@@ -98,6 +98,6 @@ class ResumablePromotion(Promotion):
             else:
                 self.staging.replace(load.snapshot, load.repaired, settled)
         except TableChanged:
-            # Another job rewrote the staged rows. The run ends as a mismatch rather than never.
+            # Another job rewrote the staged rows. The run ends without draining, rather than never.
             self.staging.publish(note=settled)
             raise

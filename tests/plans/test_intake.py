@@ -3,20 +3,23 @@ import re
 from contextlib import suppress
 from datetime import datetime
 
+import pytest
 from pyspark.sql.types import StructType
 
+from stagelift import ResumablePromotion, VersionedTable
 from stagelift.leads import STAGING_COLUMNS, STAGING_SCHEMA, TEXT_COLUMNS
 from stagelift.plans.intake import (
     BAD_MESSAGE_COLUMNS,
     GateReport,
     gate_leads,
+    ingest_feed,
     load_feed,
     release_quarantined,
 )
 from stagelift.plans.queries import load_feed_into_staging
-from tests.plans.examples import MAY, STAGED
+from tests.plans.examples import HELD, MAY, STAGED
 from tests.support.compare import assert_same_rows, stored_records
-from tests.support.rows import CLOCK, HORIZON, MICROSECOND, frame, staged
+from tests.support.rows import CLOCK, HORIZON, MICROSECOND, frame, loaded, staged
 
 QUARANTINE_SCHEMA = StructType([*STAGING_SCHEMA]).add("reasons", "string")
 
@@ -55,17 +58,42 @@ def test_the_feed_is_read_as_pythons_json_module_reads_it(dataset):
     assert_same_rows(load_feed_into_staging(*dataset), expected)
 
 
-def test_good_messages_are_staged_once_and_bad_ones_quarantined(spark, make_table, staging):
+def test_messages_are_staged_or_quarantined_once(spark, make_table, staging, tmp_path):
     # The messages are made up for the test.
     good, cut, late = '{"uuid": "new"}', '{"uuid": ', '{"created_at": "soon"}'
     messages = [(1, CLOCK, good), (2, CLOCK, good), (3, CLOCK, cut), (4, CLOCK, late)] * 2
     messages = frame(spark, messages, "message_id long, sent_at timestamp, payload string")
     quarantine = make_table([], BAD_MESSAGE_COLUMNS)
-    load_feed(messages, staging, quarantine)
+    loads = [load_feed(messages, staging, quarantine, str(tmp_path)).count() for _ in range(2)]
+    assert loads == [4, 0]
     assert_same_rows(staging.read(), STAGED + [staged(uuid="new")] * 2)
     assert_same_rows(quarantine.read(), [(3, CLOCK, cut, "bad_json"), (4, CLOCK, late, "bad_time")])
 
 
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+def test_an_ingest_that_stops_after_any_write_loses_and_repeats_nothing(
+    spark, make_table, documents, target, tmp_path, writes
+):
+    # The messages are made up for the test.
+    rows = [(1, CLOCK, '{"uuid": "a"}'), (2, CLOCK, "{"), (3, CLOCK, '{"uuid": "a"}')]
+    feed = frame(spark, rows * 2, "message_id long, sent_at timestamp, payload string")
+    promotion = ResumablePromotion(make_table([], STAGING_SCHEMA), documents, target)
+    job = promotion, make_table([], BAD_MESSAGE_COLUMNS), str(tmp_path), CLOCK
+    publish, published = VersionedTable.publish, []
+
+    def publish_and_maybe_stop(table, *args, **kwargs):
+        published.append(publish(table, *args, **kwargs))
+        if len(published) == writes:
+            raise ConnectionError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(VersionedTable, "publish", publish_and_maybe_stop)
+        ingest_feed(feed.where("message_id < 3"), *job)
+    report = ingest_feed(feed, *job)
+    assert (report.promoted, report.quarantined, report.seen_before, job[1].count()) == (1, 0, 2, 1)
+    assert_same_rows(target.read(), HELD + [loaded(uuid="a")] * 2)
+
+
 def test_the_gate_stores_every_lead_whole_in_one_of_two_tables(make_table, documents):
     # The corrupted text is made up for the test.
     usable = staged(uuid="1", agency_id="AG\0", pdf_url="a.pdf", title="kept\0")

@@ -126,7 +126,7 @@ def test_catalog_staging_is_kept_whole_if_rows_arrive_during_the_run(
     load = promotion.load(CLOCK)
     write_files(tmp_path / "staging", arrow_table([staged(uuid="late")], STAGING_SCHEMA))
     report = promotion.settle(load)
-    assert (report.verdict, report.staging_left) == ("mismatch", 5)
+    assert (report.verdict, report.staging_left) == ("staging_changed", 5)
     assert promotion.run(CLOCK).staging_left == 0
 
 

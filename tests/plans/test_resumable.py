@@ -86,11 +86,11 @@ def test_an_outside_row_cannot_make_up_for_a_lost_one(spark, start, staging, tar
     assert start().stopped_load() is None
 
 
-def test_a_run_whose_staged_rows_were_rewritten_ends_as_a_mismatch(start, staging):
+def test_a_run_whose_staged_rows_were_rewritten_says_so_and_ends(start, staging):
     start().load(CLOCK)
     repair_nul(staging)
     report = start().run()
-    assert (report.verdict, report.staging_left) == ("mismatch", len(STAGED))
+    assert (report.verdict, report.staging_left) == ("staging_changed", len(STAGED))
     assert start().stopped_load() is None
 
 
