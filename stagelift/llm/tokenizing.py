@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, pairwise
@@ -12,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stagelift.llm.arrays import as_lists, bounds_of, runs
+from stagelift.llm.arrays import as_lists, bounds_of, ranges, runs
 from stagelift.llm.columns import readable
 from stagelift.llm.tasks import text_function
-from stagelift.llm.words import as_python, strings_of, utf8_of
+from stagelift.llm.words import as_python, hash_strings, strings_of, utf8_of
 
 # Token ids are stored back to back in a binary column, each as this type.
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 800_000
+_CACHE_SLOTS, _IDS_PER_SLOT = 1_300_000, 8
 _PIECE = pa.struct(
     [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
 )
@@ -73,8 +74,8 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _remembered(self) -> dict[str, bytes]:
-        return {}
+    def _cache(self) -> "_WordCache":
+        return _WordCache()
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         return [
@@ -85,15 +86,7 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words, bounds = _split(texts)
-        vocabulary, remembered = as_python(words.dictionary), self._remembered
-        if len(remembered) > _REMEMBERED_WORDS:
-            # The words that came last are the rarest.
-            for _ in range(len(remembered) - _REMEMBERED_WORDS * 3 // 4):
-                remembered.popitem()
-        new = [word for word in vocabulary if word not in remembered]
-        remembered.update(zip(new, self._encode_whole(new)))
-
-        ids = pa.array(map(remembered.get, vocabulary), pa.large_binary()).take(words.indices)
+        ids = self._cache.ids_of(words.dictionary, self._encode_whole).take(words.indices)
         _, offsets, content = ids.buffers()
         places = np.frombuffer(offsets, np.int64)[bounds].tolist()
         return [content[start:end].to_pybytes() for start, end in pairwise(places)]
@@ -132,6 +125,36 @@ class _Cutter:
         return {"pieces": as_lists(pa.array(pieces, _PIECE), owners, len(texts))}
 
 
+class _WordCache:
+    """The ids of recent words, by their 64-bit hashes, in a table of some 50 MB."""
+
+    def __init__(self):
+        self._hashes = np.zeros(_CACHE_SLOTS, np.uint64)
+        self._sizes = np.zeros(_CACHE_SLOTS, np.uint8)
+        self._ids = np.zeros(_CACHE_SLOTS * _IDS_PER_SLOT, TOKEN)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of distinct ``words``. Unknown ones are encoded, and take over their slots."""
+        hashes = hash_strings(words)
+        slots = (hashes % _CACHE_SLOTS).view(np.int64)
+        known = self._hashes[slots] == hashes
+        encoded = encode(as_python(words.filter(~known)))
+        sizes = self._sizes[slots].astype(np.int64)
+        sizes[~known] = [len(ids) // TOKEN.itemsize for ids in encoded]
+        cells = ranges(slots * _IDS_PER_SLOT, sizes)
+        ids = self._ids.take(cells, mode="clip")
+        ids[np.repeat(~known, sizes)] = np.frombuffer(b"".join(encoded), TOKEN)
+
+        entering = ~known & (sizes <= _IDS_PER_SLOT)
+        self._hashes[slots[entering]] = hashes[entering]
+        entering &= self._hashes[slots] == hashes
+        self._sizes[slots[entering]] = sizes[entering]
+        stored = np.repeat(entering, sizes)
+        self._ids[cells[stored]] = ids[stored]
+        buffers = [None, pa.py_buffer(bounds_of(sizes) * TOKEN.itemsize), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+
 def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut at spaces and wherever an ASCII sign follows a letter, and their bounds.
 
