@@ -48,12 +48,12 @@ class JaccardJoin:
 
     A similarity that ties with the threshold links. A text without words, and a row without an id,
     links with nothing. Repeated rows are copies like any others. The last three settings change
-    only the cost: raise ``order_bits`` with the corpus, and lower the blocks for smaller tasks.
+    only the cost: give a huge corpus over 24 ``order_bits``, and smaller tasks smaller blocks.
     """
 
     width: int = 5
     threshold: float = 0.8
-    order_bits: int = 21
+    order_bits: int | None = None
     block_sets: int = 1_500
     block_shingles: int = 750_000
 
@@ -128,7 +128,7 @@ class JaccardJoin:
     def _blocks(self, docs: DataFrame) -> tuple[DataFrame, GroupedData]:
         """Each row with its class, and the representatives' sets grouped by pair of blocks."""
         spark, texts = docs.sparkSession, docs.select("doc_id", "text")
-        sets = _OrderedSets(self, ShingleOrder.count(texts, self.width, self.order_bits))
+        sets = _OrderedSets(self, ShingleOrder.count(docs, self.width, self.order_bits))
         summarise = text_function(spark, sets.summarise, _SUMMARY)
         summaries = materialize(with_fields(texts, summarise(readable())).drop("text"), "summaries")
         members = materialize(_classes(summaries), "classes")

@@ -1,7 +1,7 @@
 """Documents as sets of word n-grams, and a global order of those with the rarest first.
 
-Words are separated by ASCII white space, with A to Z in lower case. A shingle is known by its
-64-bit hash.
+Words are separated by ASCII white space, with A to Z in lower case. A shingle is known by
+56 bits of its hash.
 """
 
 import zlib
@@ -22,6 +22,9 @@ from stagelift.llm.words import Words
 
 _STRIPES = 256
 
+# About sixteen shingles of stored text to a counter, until the counters take 64 MB in a task.
+_BYTES_PER_COUNTER, _MOST_DEFAULT_BITS = 64, 24
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted shingles of each text. With under ``width`` words it has one, without any none."""
@@ -39,40 +42,48 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 class ShingleOrder:
     """Orders shingles by how many documents have one with the same leading bits, then by hash.
 
-    Any order gives right results. This one keeps boilerplate out of the front of a set, at a fixed
-    size: a shingle stands out once its documents outnumber the square root of a usual counter.
+    Any order gives right results. This one keeps shared shingles out of the front of a set: one
+    stands out once its documents outnumber the square root of a usual counter. So the counters have
+    to grow with the corpus, or sets would meet by chance ever more often.
     """
 
-    ranks: np.ndarray
+    levels: np.ndarray
 
     @classmethod
-    def count(cls, docs: DataFrame, width: int, bits: int) -> "ShingleOrder":
-        """Count the shingles of all ``docs`` in ``2 ** bits`` counters."""
-        if not 8 <= bits <= 26:
-            raise ValueError("The counters are addressed by 8 to 26 bits")
+    def count(cls, docs: DataFrame, width: int, bits: int | None = None) -> "ShingleOrder":
+        """Count the shingles of all ``docs`` in ``2 ** bits`` counters, or as their size asks."""
+        bits = bits or _bits_for(docs)
+        if not 8 <= bits <= 28:
+            raise ValueError("The counters are addressed by 8 to 28 bits")
         schema = "stripe long, counts binary"
         count = partial(_count_partition, width, bits)
         partial_counts = map_slices(docs.select(readable().alias("text")), count, schema)
-        stripes = partial_counts.groupBy("stripe").applyInArrow(_add_stripes, schema)
-        counts = np.zeros((_STRIPES, (1 << bits) // _STRIPES), np.int64)
-        for stripe, packed in stripes.collect():
-            counts[stripe] = _unpacked(packed)
-        ranks = np.empty(1 << bits, np.uint32)
-        ranks[np.argsort(counts.ravel(), kind="stable")] = np.arange(1 << bits)
-        return cls(ranks)
+        stripes = partial_counts.groupBy("stripe").applyInArrow(_add_stripes, schema).collect()
+        levels = np.zeros((_STRIPES, (1 << bits) // _STRIPES), np.uint8)
+        if stripes:
+            # Hashing makes all stripes alike, so the quantiles of one grade the counts of all.
+            grades = np.quantile(_unpacked(min(stripes).counts), np.arange(1, 256) / 256)
+            for stripe, packed in stripes:
+                levels[stripe] = np.searchsorted(grades, _unpacked(packed))
+        return cls(levels.ravel())
 
     def arrange(self, shingles: np.ndarray) -> np.ndarray:
-        """Rename shingles, one for one, so that their numbers follow the order, and sort them."""
-        shift = np.uint64(65 - len(self.ranks).bit_length())
-        counters = shingles >> shift
-        return np.sort(shingles ^ (counters ^ self.ranks[counters.view(np.int64)]) << shift)
+        """Make each shingle's level its leading byte, so that its number follows the order."""
+        counters = shingles >> np.uint64(65 - len(self.levels).bit_length())
+        levels = self.levels[counters.view(np.int64)].astype(np.uint64)
+        return sorted_distinct(levels << np.uint64(56) | shingles >> np.uint64(8))
+
+
+def _bits_for(docs: DataFrame) -> int:
+    size = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(max((size // _BYTES_PER_COUNTER).bit_length(), 12), _MOST_DEFAULT_BITS)
 
 
 def _count_partition(width: int, bits: int, slices: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    counts = np.zeros(1 << bits, np.int64)
+    counts = np.zeros(1 << bits, np.uint32)
     for rows in slices:
         shingles = np.concatenate(shingle_sets(rows["text"], width))
-        np.add.at(counts, (shingles >> np.uint64(64 - bits)).view(np.int64), 1)
+        np.add.at(counts, (shingles >> np.uint64(64 - bits)).view(np.int64), np.uint32(1))
     stripes = counts.reshape(_STRIPES, -1)
     used = np.flatnonzero(stripes.any(axis=1))
     yield {"stripe": used, "counts": [_packed(stripes[stripe]) for stripe in used]}
