@@ -65,8 +65,9 @@ def fit_labeller(
     """
     html = pages.select(readable("html").alias("html"))
     usable = html.where(F.length("html").between(1, max_page_chars))
-    sample = usable.orderBy(F.xxhash64("html")).limit(max_pages).collect()
-    parsed = [parse_page(source) for source in dict.fromkeys(row.html for row in sample)]
+    lowest = usable.select(F.xxhash64("html").alias("hash")).orderBy("hash").limit(max_pages)
+    sample = usable.join(F.broadcast(lowest), F.xxhash64("html") == F.col("hash"), "semi")
+    parsed = [parse_page(source) for (source,) in sorted(sample.distinct().collect())]
     labels = [labels_from_markup(page) for page in parsed]
     for source, article in map(practice_page, range(seed, seed + practice_pages)):
         parsed.append(parse_page(source))
