@@ -3,8 +3,9 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from stagelift.errors import SchemaMismatch, TableChanged, UnsupportedChange
+from stagelift.errors import SchemaMismatch, StageliftError, TableChanged, UnsupportedChange
 from stagelift.sources import CatalogTable, ParquetFolder, VersionedTable, open_table
 from tests.support.compare import assert_same_rows
 from tests.support.rows import arrow_table, failing, frame, write_files
@@ -58,6 +59,21 @@ def test_a_failed_rewrite_loses_no_row(table):
     assert_same_rows(table.read(), ROWS)
 
 
+def test_an_overwrite_that_dies_halfway_names_a_whole_copy(spark, folder, name, monkeypatch):
+    def clear_and_die(*args, **kwargs):
+        spark.sql(f"TRUNCATE TABLE {name}")
+        raise OSError("The storage went away")
+
+    spark.read.parquet(str(folder)).write.saveAsTable(name)
+    table = CatalogTable(spark, name)
+    snapshot = table.snapshot()
+    monkeypatch.setattr(DataFrameWriter, "insertInto", clear_and_die)
+    monkeypatch.setattr("stagelift.sources.catalog.shared_folder", lambda _: str(folder.parent))
+    with pytest.raises(StageliftError, match="Its rows are in") as failure:
+        table.replace(snapshot, snapshot.rows)
+    assert_same_rows(spark.read.parquet(str(failure.value).split(" are in ")[1]), ROWS)
+
+
 def test_an_emptied_table_keeps_its_schema_and_takes_new_rows(spark, table):
     schema = table.schema
     table.truncate()
