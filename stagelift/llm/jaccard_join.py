@@ -87,7 +87,7 @@ class JaccardJoin:
             .join(lookup_join(components, least, ["component"]), "doc_id", "left")
             .select("fingerprint", "partners", "least")
         )
-        return lookup_join(members.drop("parity"), linked, ["fingerprint"]).select(
+        return _with_class_facts(members.drop("parity"), linked).select(
             "doc_id",
             "n_shingles",
             F.coalesce("least", "representative_id").alias("component_id"),
@@ -130,7 +130,10 @@ class JaccardJoin:
         spark, texts = docs.sparkSession, docs.select("doc_id", "text")
         sets = _OrderedSets(self, ShingleOrder.count(docs, self.width, self.order_bits))
         summarise = text_function(spark, sets.summarise, _SUMMARY)
-        summaries = materialize(with_fields(texts, summarise(readable())).drop("text"), "summaries")
+        summaries = with_fields(texts, summarise(readable())).drop("text")
+        # The salt is stored with the row, so a task that is run again finds the same one.
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(spark)))
+        summaries = materialize(summaries.withColumn("salt", salt), "summaries")
         members = materialize(_classes(summaries), "classes")
         visits = materialize(_visits(summaries, members), "visits")
         journeys = materialize(self._screen(visits), "journeys")
@@ -236,12 +239,13 @@ def _classes(summaries: DataFrame) -> DataFrame:
         "doc_id",
         "n_shingles",
         "parity",
+        "salt",
         F.when(F.col("doc_id").isNotNull(), F.col("fingerprint")).alias("fingerprint"),
     )
     classes = rows.groupBy("fingerprint").agg(
         F.min("doc_id").alias("representative_id"), F.count("*").alias("copies")
     )
-    return lookup_join(rows, classes.where("copies > 1"), ["fingerprint"]).withColumns(
+    return _with_class_facts(rows, classes.where("copies > 1")).withColumns(
         {
             "representative_id": F.coalesce("representative_id", "doc_id"),
             "copies": F.coalesce("copies", F.lit(1)),
@@ -249,6 +253,16 @@ def _classes(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _with_class_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the columns of ``facts``, which has at most one row for each ``fingerprint``.
+
+    A class's facts are first copied to each salt that its rows have. The rows then meet them salt
+    by salt, so a class of any size is spread over the tasks.
+    """
+    cell = ["fingerprint", "salt"]
+    return rows.join(rows.select(*cell).distinct().join(facts, "fingerprint"), cell, "left")
+
+
 def _visits(summaries: DataFrame, members: DataFrame) -> DataFrame:
     """Each representative with each ``hub`` it goes to, and the shingles that lead it there."""
     known = summaries.where(F.col("doc_id").isNotNull())
@@ -257,7 +271,7 @@ def _visits(summaries: DataFrame, members: DataFrame) -> DataFrame:
     fronts = known.select("doc_id", F.explode("front").alias("shingle"))
     representatives = (
         members.where("doc_id = representative_id AND fingerprint IS NOT NULL")
-        .drop("representative_id")
+        .drop("representative_id", "salt")
         .distinct()
     )
     guests = (

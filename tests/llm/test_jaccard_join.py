@@ -1,3 +1,4 @@
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -5,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stagelift.llm.arrays import mix
 from stagelift.llm.jaccard_join import JaccardJoin
@@ -86,6 +88,18 @@ def test_pairs_and_membership_lose_no_link(spark, texts, width, threshold):
     assert sorted(links.collect()) == sorted(expected)
 
 
+def test_copies_repeated_rows_and_empty_texts_are_spread_over_tasks(uncoalesced_spark):
+    text, other = prose(1, 200), prose(2)
+    rows = [(0, edited(text, 1, 0)), *((n, text) for n in range(1, 401))]
+    rows += [(500, other)] * 400 + [(n, "") for n in range(600, 1_000)]
+    docs = uncoalesced_spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    groups = JaccardJoin(order_bits=10).groups(docs)
+    found = groups.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 8
+    linked = Counter((row.component_id, row.n_links) for row in found if row.n_links)
+    assert linked == {(0, 400): 401, (500, 399): 400}
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2)
     rows = [(8, edited(text, 1, 0)), (5, text), (5, text), (None, text), (6, None), (7, "")]
