@@ -3,13 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A decoder drops one leading byte order mark, so each slice is given one that it may drop.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """``text`` with ``replacement`` for each of the ``spans``, which are in order and apart."""
+    """``text`` with ``replacement`` for each of the ``spans``, which are in order and apart.
+
+    Slicing a string walks it from its beginning every time. So the text is encoded once with four
+    bytes to a code point, and the work stays linear however many spans it has.
+    """
     starts = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(text).cast("long")))
-    between = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(between, replacement)).otherwise(text)
+
+    def spliced(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            kept = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), kept), "UTF-32")
+
+        return F.array_join(F.zip_with(starts, ends, between), replacement)
+
+    replaced = F.transform(F.array(F.encode(text, "UTF-32")), spliced)[0]
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
 
 def describe_spans(spans: Column, label: str) -> Column:
