@@ -10,11 +10,13 @@
    shingle led it, so every link is found exactly once.
 
 A crowded hub is cut into blocks in both steps, and each pair of blocks is work of a bounded size.
+Where only the groups are wanted, sets that are known to be linked lie in *closed* blocks, which
+meet the *open* blocks but not each other.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -23,7 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stagelift.llm.arrays import sorted_distinct
@@ -41,6 +43,12 @@ from stagelift.sources.scratch import discard, materialize
 _SUMMARY = "n_shingles long, fingerprint binary, parity binary, front array<long>, n_foremost int"
 _MEETING = ("hub", "low", "high")
 
+# With more blocks than this at a hub, a first look for known links is cheaper than all their pairs.
+_FEW_BLOCKS = 4
+
+# Adds blocks to visits, given the most sets and the most shingles of a block.
+_Blocking = Callable[[DataFrame, int, float], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -73,49 +81,62 @@ class JaccardJoin:
         ``representative_id`` is the least id with the same set. Tasks hand on only counts and a
         spanning forest, so a large group of near copies never turns into its pairs.
         """
-        members, blocks = self._blocks(docs)
-        ids = docs.schema["doc_id"].dataType.simpleString()
-        schema = f"fingerprint binary, doc_id {ids}, leader {ids}, n_links long"
-        forest = materialize(map_groups(blocks, self._span_block, schema), "forest")
-
-        components = connected_components(forest.select("doc_id", "leader"))
-        components = materialize(components.toDF("doc_id", "component"), "components")
-        least = components.groupBy("component").agg(F.min("doc_id").alias("least"))
-        linked = (
-            forest.groupBy("doc_id", "fingerprint")
-            .agg(F.sum("n_links").alias("partners"))
-            .join(lookup_join(components, least, ["component"]), "doc_id", "left")
-            .select("fingerprint", "partners", "least")
-        )
-        return _with_class_facts(members.drop("parity"), linked).select(
+        corpus = self._read(docs)
+        forest = self._forest(corpus, corpus.visits, _with_blocks)
+        discard(corpus.visits)
+        return _with_components(corpus.members, forest).select(
             "doc_id",
             "n_shingles",
-            F.coalesce("least", "representative_id").alias("component_id"),
-            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
+            "component_id",
+            (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
             "representative_id",
         )
 
+    def components(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id``, ``n_shingles`` and ``component_id`` of :meth:`groups`, at a lower cost.
+
+        The sets of a very crowded hub first meet just one of its blocks, which links most near
+        copies of a text. Only the sets that this leaves out are then compared with all others, so
+        the groups are exact and near copies cost in proportion to their number.
+        """
+        corpus = self._read(docs)
+        sizes = corpus.visits.groupBy("hub").count()
+        crowds = materialize(sizes.where(F.col("count") > _FEW_BLOCKS * self.block_sets), "crowds")
+        if crowds.isEmpty():
+            forest = self._forest(corpus, corpus.visits, _with_blocks)
+        else:
+            crowded = lookup_join(corpus.visits, crowds, ["hub"], "semi")
+            first = self._forest(corpus, crowded, _with_one_open_block)
+            known = materialize(_flattened(first), "known")
+            rest = self._forest(corpus, corpus.visits, partial(_with_closed_blocks, known))
+            forest = known.unionByName(rest)
+            discard(first)
+        discard(corpus.visits, crowds)
+        placed = _with_components(corpus.members, forest)
+        return placed.select("doc_id", "n_shingles", "component_id")
+
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between representatives, and each ``doc_id`` with its ``representative_id``.
 
         A link is a ``left_id``, a greater ``right_id`` and their ``similarity``.
         """
-        members, blocks = self._blocks(docs)
-        ids = docs.schema["doc_id"].dataType.simpleString()
+        corpus = self._read(docs)
+        blocks, ids = self._meetings(corpus, corpus.visits, _with_blocks), corpus.id_type
+        discard(corpus.visits)
         found = map_groups(blocks, self._list_block, f"one {ids}, other {ids}, similarity double")
         links = found.select(
             F.least("one", "other").alias("left_id"),
             F.greatest("one", "other").alias("right_id"),
             "similarity",
         )
-        return links, members.select("doc_id", "representative_id")
+        return links, corpus.members.select("doc_id", "representative_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The row with the least id of each group, unchanged.
 
         Of several rows with one id, the one with the least text stays. Rows without an id stay.
         """
-        groups = self.groups(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+        groups = self.components(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
         leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
         by_id = groups.agg(leads, F.count("*").alias("rows"))
         affected = materialize(by_id.where("NOT leads OR rows > 1"), "duplicates")
@@ -125,8 +146,7 @@ class JaccardJoin:
         first = F.min_by(F.struct("*"), readable()).alias("first")
         return unique.union(_among(docs, repeated).groupBy("doc_id").agg(first).select("first.*"))
 
-    def _blocks(self, docs: DataFrame) -> tuple[DataFrame, GroupedData]:
-        """Each row with its class, and the representatives' sets grouped by pair of blocks."""
+    def _read(self, docs: DataFrame) -> "_Corpus":
         spark, texts = docs.sparkSession, docs.select("doc_id", "text")
         sets = _OrderedSets(self, ShingleOrder.count(docs, self.width, self.order_bits))
         summarise = text_function(spark, sets.summarise, _SUMMARY)
@@ -136,18 +156,28 @@ class JaccardJoin:
         summaries = materialize(summaries.withColumn("salt", salt), "summaries")
         members = materialize(_classes(summaries), "classes")
         visits = materialize(_visits(summaries, members), "visits")
-        journeys = materialize(self._screen(visits), "journeys")
-        discard(summaries, visits)
-
+        discard(summaries)
         spell_out = text_function(spark, sets.spell_out, "fingerprint binary, shingles binary")
-        whole = with_fields(_among(texts, journeys), spell_out(readable())).drop("text")
-        blocked = _with_blocks(journeys, self.block_sets, self.block_shingles)
+        return _Corpus(texts, spell_out, members.drop("parity"), visits)
+
+    def _forest(self, corpus: "_Corpus", visits: DataFrame, blocking: _Blocking) -> DataFrame:
+        """Each linked representative with its ``leader`` and ``n_links`` in each meeting."""
+        ids, blocks = corpus.id_type, self._meetings(corpus, visits, blocking)
+        schema = f"fingerprint binary, doc_id {ids}, leader {ids}, n_links long"
+        return materialize(map_groups(blocks, self._span_block, schema), "forest")
+
+    def _meetings(self, corpus: "_Corpus", visits: DataFrame, blocking: _Blocking) -> GroupedData:
+        """The whole sets of the ``visits`` that pass the screen, grouped by pair of blocks."""
+        journeys = materialize(self._screen(visits, blocking), "journeys")
+        travelling = _among(corpus.texts, journeys)
+        whole = with_fields(travelling, corpus.spell_out(readable())).drop("text")
+        blocked = blocking(journeys, self.block_sets, self.block_shingles)
         keys = ["doc_id", "fingerprint"]
-        return members, _dealt(whole.dropDuplicates(keys).join(blocked, keys)).groupBy(*_MEETING)
+        return _dealt(whole.dropDuplicates(keys).join(blocked, keys)).groupBy(*_MEETING)
 
-    def _screen(self, visits: DataFrame) -> DataFrame:
+    def _screen(self, visits: DataFrame, blocking: _Blocking) -> DataFrame:
         """The visits that may meet a similar set, merged by their new hub."""
-        dealt = _dealt(_with_blocks(visits, self.block_sets, math.inf))
+        dealt = _dealt(blocking(visits, self.block_sets, math.inf))
         kept = visits.drop("parity").schema
         screened = dealt.sortWithinPartitions(*_MEETING).mapInArrow(
             partial(_screen_partition, self.ratio, kept.names), kept
@@ -196,6 +226,20 @@ class JaccardJoin:
         return pa.table(columns, ["one", "other", "similarity"])
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The ``texts``, the function that gives their sets, their classes and the classes' visits."""
+
+    texts: DataFrame
+    spell_out: Callable[[Column], Column]
+    members: DataFrame
+    visits: DataFrame
+
+    @property
+    def id_type(self) -> str:
+        return self.texts.schema["doc_id"].dataType.simpleString()
+
+
 @dataclass(frozen=True)
 class _OrderedSets:
     join: JaccardJoin
@@ -263,6 +307,25 @@ def _with_class_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(rows.select(*cell).distinct().join(facts, "fingerprint"), cell, "left")
 
 
+def _flattened(forest: DataFrame) -> DataFrame:
+    """The forest with one row for each class, whose ``leader`` is the least id of its tree."""
+    components = connected_components(forest.select("doc_id", "leader"))
+    components = materialize(components.toDF("doc_id", "component"), "components")
+    least = components.groupBy("component").agg(F.min("doc_id").alias("least"))
+    return (
+        forest.groupBy("doc_id", "fingerprint")
+        .agg(F.sum("n_links").alias("n_links"))
+        .join(lookup_join(components, least, ["component"]), "doc_id", "left")
+        .select("fingerprint", "doc_id", F.coalesce("least", "doc_id").alias("leader"), "n_links")
+    )
+
+
+def _with_components(members: DataFrame, forest: DataFrame) -> DataFrame:
+    """Add each row's ``component_id``, and ``n_links`` to other classes, which is null for none."""
+    linked = _with_class_facts(members, _flattened(forest).drop("doc_id"))
+    return linked.withColumn("component_id", F.coalesce("leader", "representative_id"))
+
+
 def _visits(summaries: DataFrame, members: DataFrame) -> DataFrame:
     """Each representative with each ``hub`` it goes to, and the shingles that lead it there."""
     known = summaries.where(F.col("doc_id").isNotNull())
@@ -286,24 +349,59 @@ def _visits(summaries: DataFrame, members: DataFrame) -> DataFrame:
     return everyone.dropDuplicates(["doc_id", "hub"]).join(representatives, "doc_id")
 
 
-def _with_blocks(visits: DataFrame, max_sets: int, max_shingles: float) -> DataFrame:
-    """Add how many ``blocks`` each hub needs, and the ``block`` of each set."""
-    needed = F.greatest(F.count("*") / max_sets, F.sum("n_shingles") / max_shingles)
-    blocks = F.least(F.ceil(needed), F.count("*")).alias("blocks")
-    crowded = visits.groupBy("hub").agg(blocks).where("blocks > 1")
+def _with_blocks(
+    visits: DataFrame, max_sets: int, max_shingles: float, closed: Column | None = None
+) -> DataFrame:
+    """Add how many ``blocks`` each hub needs, and the ``block`` of each set.
+
+    The first ``open_blocks`` of a hub hold its sets that are not ``closed``, which by default is
+    all of them. A hub without any has nothing to compare and is left out.
+    """
+
+    def needed(among: Column) -> Column:
+        sets, shingles = F.count_if(among), F.sum(F.when(among, F.col("n_shingles")))
+        return F.least(F.ceil(F.greatest(sets / max_sets, shingles / max_shingles)), sets)
+
+    closed = F.lit(False) if closed is None else closed
+    sized = visits.groupBy("hub").agg(
+        needed(~closed).alias("open_blocks"), (needed(~closed) + needed(closed)).alias("blocks")
+    )
+    lot, opened = F.xxhash64("fingerprint"), F.col("open_blocks")
+    closed_block = opened + F.pmod(lot, F.col("blocks") - opened)
+    unusual = sized.where("blocks > 1 OR open_blocks = 0")
     return (
-        lookup_join(visits, crowded, ["hub"], likely_small=True)
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+        lookup_join(visits, unusual, ["hub"], likely_small=True)
+        .fillna(1, ["blocks", "open_blocks"])
+        .where(opened > 0)
+        .withColumn("block", F.when(closed, closed_block).otherwise(F.pmod(lot, opened)))
     )
 
 
+def _with_one_open_block(visits: DataFrame, max_sets: int, max_shingles: float) -> DataFrame:
+    """Blocks that all meet the first of their hub, and no other."""
+    return _with_blocks(visits, max_sets, max_shingles).withColumn("open_blocks", F.lit(1))
+
+
+def _with_closed_blocks(
+    known: DataFrame, visits: DataFrame, max_sets: int, max_shingles: float
+) -> DataFrame:
+    """Blocks in which the largest tree of a flat, ``known`` forest at each hub is closed."""
+    led = visits.join(known.select("fingerprint", "leader"), "fingerprint", "left")
+    trees = led.where("leader IS NOT NULL").groupBy("hub", "leader").count()
+    largest = F.max(F.struct("count", "leader"))["leader"].alias("largest")
+    cores = trees.where(F.col("count") > max_sets).groupBy("hub").agg(largest)
+    marked = lookup_join(led, cores, ["hub"], keys_like=visits, likely_small=True)
+    closed = F.coalesce(F.col("leader") == F.col("largest"), F.lit(False))
+    return _with_blocks(marked, max_sets, max_shingles, closed).drop("leader", "largest")
+
+
 def _dealt(blocked: DataFrame) -> DataFrame:
-    """Send each row to its block's meeting with every block of its hub, ``low`` with ``high``."""
+    """Send each row to its block's meetings, ``low`` with ``high``, of which one must be open."""
+    met = F.expr("if(block < open_blocks, blocks, open_blocks)")
     return (
-        blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        blocked.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other")
+        .drop("other", "open_blocks")
         .repartition(shuffle_partitions(blocked.sparkSession), *_MEETING)
     )
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stagelift.llm import jaccard_join
 from stagelift.llm.arrays import mix
 from stagelift.llm.jaccard_join import JaccardJoin
 from stagelift.llm.parity_screen import parity_of, plausible_groups
@@ -75,6 +76,23 @@ def test_groups_equal_brute_force_when_hubs_and_keys_are_split(strained_spark, t
     assert [row[:4] for row in rows] == plain.groups(texts, 3, "0.9")
 
 
+def test_a_crowd_of_near_copies_is_grouped_exactly_without_all_its_pairs(spark, texts, monkeypatch):
+    # Every tenth copy is edited so much that it links with few of the others, or with none.
+    crowd = [edited(prose(7, 300), 1 if n % 10 else 5 + n % 3, n) for n in range(400)]
+    dealt, deal = [], jaccard_join._dealt
+
+    def counted(blocked):
+        rows = deal(blocked)
+        dealt.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_dealt", counted)
+    join = JaccardJoin(3, 0.9, order_bits=14, block_sets=5)
+    rows = sorted(join.components(documents(spark, texts + crowd)).collect())
+    assert rows == [row[:3] for row in plain.groups(texts + crowd, 3, "0.9")]
+    assert max(dealt) < len(crowd) ** 2 / join.block_sets / 2
+
+
 @pytest.mark.parametrize("width, threshold", [(5, "0.8"), (2, "0.5")])
 def test_pairs_and_membership_lose_no_link(spark, texts, width, threshold):
     join = JaccardJoin(width, float(threshold), order_bits=14, block_shingles=3_000)
