@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelift.llm.arrays import as_lists
+from stagelift.llm.arrays import as_lists, sums
 from stagelift.llm.columns import readable, with_fields
 from stagelift.llm.deobfuscation import CharacterModel, fit_characters, with_restored_text
 from stagelift.llm.fitting import (
@@ -151,8 +151,8 @@ def _cue_densities(cues: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndar
         places = np.flatnonzero((cue_of_word >= 0)[words.codes] & ~words.echoes)
         meetings.append(words.owners[places] * base + cue_of_word[words.codes[places]])
     cells, counts = np.unique(np.concatenate(meetings), return_counts=True)
-    owners = cells // base
-    return owners, cells % base, counts * _DENSITY_WORDS / (words.counts[owners] + _PADDING_WORDS)
+    owners, lengths = cells // base, sums(~words.echoes, words.bounds)
+    return owners, cells % base, counts * _DENSITY_WORDS / (lengths[owners] + _PADDING_WORDS)
 
 
 def _density_lists(cues: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:

@@ -75,6 +75,14 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert clean < 0.1 and toxic > 0.9
 
 
+def test_repeating_an_insult_does_not_dilute_it(model):
+    # The insults and their stuttering are made up for the test.
+    texts = ["idiot", insulting(1000, INSULTS)]
+    stuttered = ["".join(f"{word} " * 500 for word in text.split()) for text in texts]
+    once, repeated = (model.score(pa.array(batch))["score"] for batch in (texts, stuttered))
+    assert repeated == pytest.approx(once) and min(repeated) > 0.5
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_label_alone_condemns_nothing(spark, label):
     docs = documents(spark, [insulting(n, INSULTS) for n in range(5)])
