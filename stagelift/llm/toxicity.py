@@ -3,6 +3,7 @@
 Texts are first restored by :mod:`stagelift.llm.deobfuscation`. The restored text is scored by
 logistic regression on how densely it uses *cues*: words and word stems that labelled toxic
 documents use far more than clean ones. No word list is built in, so it learns any language.
+A long text is judged by its worst passage, so that clean text around a toxic one cannot hide it.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelift.llm.arrays import as_lists, sums
+from stagelift.llm.arrays import as_lists, bounds_of, owners_of, ranges, sums
 from stagelift.llm.columns import readable, with_fields
 from stagelift.llm.deobfuscation import CharacterModel, fit_characters, with_restored_text
 from stagelift.llm.fitting import (
@@ -36,6 +37,12 @@ _STEM_LENGTHS = range(4, 9)
 # Densities are per 150 words, as if each text had 50 more, so that one word decides no tiny text.
 _DENSITY_WORDS, _PADDING_WORDS = 150, 50
 
+# A passage is this many consecutive words, from any word on. A shorter text is one passage.
+_PASSAGE_WORDS = 300
+
+# Passages are compared in whole multiples of this, so that no rounding depends on the batch.
+_WEIGHT_UNIT = 2.0**-24
+
 # A cue is at least this many times as frequent in toxic documents as in clean ones.
 _MIN_ENRICHMENT = 3
 
@@ -51,7 +58,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         restored = self.characters.restore(texts)["restored_text"]
-        owners, cues, densities = _cue_densities(self.cues, restored)
+        owners, cues, densities = _cue_densities(self.cues, self.weights, restored)
         evidence = np.bincount(owners, self.weights[cues] * densities, len(texts))
         return {"score": sigmoid(self.bias + evidence)}
 
@@ -74,15 +81,14 @@ def fit_toxicity(
     restored = with_restored_text(sample, characters)
     examples = materialize(restored.select("label", F.col("restored_text").alias("text")), "sample")
     cues, significance = _choose_cues(examples, max_cues)
-
-    schema = "cues array<int>, densities array<float>"
-    measure = text_function(docs.sparkSession, partial(_density_lists, cues), schema)
-    measured = with_fields(examples, measure("text")).withColumn("text", F.xxhash64("text"))
-    table = measured.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
-    discard(examples)
     # Cues with less evidence are scaled down, which makes the penalty hold them back more.
     scales = np.sqrt(significance / significance.max(initial=1))
-    return ToxicityModel(characters, cues, *_regress(table, scales, penalty))
+
+    # Weights learnt from whole texts find the worst passages, which then teach the final ones.
+    rough, _ = _regress(_measure(examples, cues, None), scales, penalty)
+    weights, bias = _regress(_measure(examples, cues, rough), scales, penalty)
+    discard(examples)
+    return ToxicityModel(characters, cues, weights, bias)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -142,21 +148,54 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarr
     return chosen["term"].combine_chunks(), chosen["significance"].to_numpy()
 
 
-def _cue_densities(cues: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text and cue that meet, in order, with the density. A stuttered word counts once."""
+def _cue_densities(
+    cues: pa.Array, weights: np.ndarray | None, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text and cue that meet, in order, with the density. A stuttered word counts once.
+
+    Densities are those of each text's worst passage by ``weights``, or without them of all of it.
+    """
     words, base, meetings = letter_words(texts), max(len(cues), 1), []
+    spoken, lengths = words.codes[~words.echoes], sums(~words.echoes, words.bounds)
     for codes, terms in _terms(words):
         cue_of_word = np.full(len(words.vocabulary), -1)
         cue_of_word[codes] = pc.index_in(terms, cues).fill_null(-1).to_numpy()
-        places = np.flatnonzero((cue_of_word >= 0)[words.codes] & ~words.echoes)
-        meetings.append(words.owners[places] * base + cue_of_word[words.codes[places]])
-    cells, counts = np.unique(np.concatenate(meetings), return_counts=True)
-    owners, lengths = cells // base, sums(~words.echoes, words.bounds)
+        places = np.flatnonzero((cue_of_word >= 0)[spoken])
+        meetings.append((places, cue_of_word[spoken[places]]))
+    places, found = np.concatenate(meetings, axis=1)
+    owners = words.owners[~words.echoes][places]
+    if weights is not None:
+        starts = _worst_passages(np.bincount(places, weights[found], len(spoken)), lengths)[owners]
+        inside = (starts <= places) & (places < starts + _PASSAGE_WORDS)
+        owners, found, lengths = owners[inside], found[inside], np.minimum(lengths, _PASSAGE_WORDS)
+    cells, counts = np.unique(owners * base + found, return_counts=True)
+    owners = cells // base
     return owners, cells % base, counts * _DENSITY_WORDS / (lengths[owners] + _PADDING_WORDS)
 
 
-def _density_lists(cues: pa.Array, texts: pa.Array) -> dict[str, pa.Array]:
-    owners, found, densities = _cue_densities(cues, texts)
+def _worst_passages(word_weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first word of the heaviest passage of each text. Of equal ones the earliest wins."""
+    running = bounds_of(np.rint(word_weights / _WEIGHT_UNIT).astype(np.int64))
+    widths = np.minimum(lengths, _PASSAGE_WORDS)
+    passages = lengths - widths + 1
+    starts, bounds = ranges(bounds_of(lengths)[:-1], passages), bounds_of(passages)
+    owners = owners_of(bounds)
+    totals = running[starts + widths[owners]] - running[starts]
+    worst = np.flatnonzero(totals == np.maximum.reduceat(totals, bounds[:-1])[owners])
+    return starts[worst[np.searchsorted(worst, bounds[:-1])]]
+
+
+def _measure(examples: DataFrame, cues: pa.Array, weights: np.ndarray | None) -> pa.Table:
+    schema = "cues array<int>, densities array<float>"
+    measure = text_function(examples.sparkSession, partial(_density_lists, cues, weights), schema)
+    measured = with_fields(examples, measure("text")).withColumn("text", F.xxhash64("text"))
+    return measured.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+
+
+def _density_lists(
+    cues: pa.Array, weights: np.ndarray | None, texts: pa.Array
+) -> dict[str, pa.Array]:
+    owners, found, densities = _cue_densities(cues, weights, texts)
     return {
         "cues": as_lists(found.astype(np.int32), owners, len(texts)),
         "densities": as_lists(densities.astype(np.float32), owners, len(texts)),

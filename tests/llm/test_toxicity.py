@@ -83,6 +83,15 @@ def test_repeating_an_insult_does_not_dilute_it(model):
     assert repeated == pytest.approx(once) and min(repeated) > 0.5
 
 
+@pytest.mark.parametrize("place", [0, 290, 10_007, 20_000])
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(model, place):
+    # The insulting passage is made up for the test.
+    words, passage = prose(5, 20_000).split(), " ba ke ".join(INSULTS * 2)
+    texts = [" ".join(words), " ".join([*words[:place], passage, *words[place:]])]
+    clean, toxic = model.score(pa.array(texts))["score"]
+    assert clean < 0.1 and toxic > 0.9
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_label_alone_condemns_nothing(spark, label):
     docs = documents(spark, [insulting(n, INSULTS) for n in range(5)])
