@@ -6,18 +6,19 @@ is cheapest by those costs and by a character language model of the corpus, so `
 ``i d i o t`` and ``idiooot`` come back as one word while ``4th`` and ``a y o`` may stay.
 """
 
-import heapq
 import math
+import re
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagelift.llm.arrays import bounds_of, runs
+from stagelift.llm.arrays import bounds_of, mix, ranges, runs
 from stagelift.llm.columns import readable, with_fields
 from stagelift.llm.frequencies import count_ngrams, count_words, frequent_features
 from stagelift.llm.tasks import text_function
@@ -50,11 +51,20 @@ _TRAILING_MARKS = "!|*"
 
 # Costs are negative log probabilities.
 _SUBSTITUTED, _REPEATED, _SEPARATOR_ADDED, _WORD_BROKEN, _BACKOFF = 1.5, 0.7, 0.3, 2.0, 1.5
-_BEAM = 16
+# Honest text is full of doubled letters and gaps. One in a thousand is taken to be a disguise.
+_DOUBLED, _WORD_SPLIT = 7.0, 7.0
+# A character is unlikely if it costs more than this after those before it, or is unknown there.
+_UNLIKELY = 7.0
+# So many characters are the beginning of a word.
+_OPENING = 4
 _REMEMBERED = 100_000
+_PLACE_FACTOR = np.uint64(0x100000001B3)
 
 _LETTER, _SIGN, _MARK, _SEPARATOR = 1, 2, 4, 8
 
+# A run of those separators that cannot stand for a letter.
+_GAP = re.compile(f"([{re.escape(''.join(s for s in SEPARATORS if s not in LEETSPEAK))}]+)")
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -67,7 +77,9 @@ class CharacterModel:
         """The texts with each suspicious stretch replaced by its likeliest reading."""
         originals = as_python(texts)
         origins = bounds_of([len(text) + 1 for text in originals])
-        starts, ends = _suspicious_stretches("\n".join(originals))
+        # Arrow's lower case has one character for each, so that places stay the same.
+        joined = "\n".join([*as_python(pc.utf8_lower(texts)), ""])
+        starts, ends = _suspicious_stretches(joined, self._unlikely(joined))
         stretches = list(zip(starts.tolist(), ends.tolist()))
         restored = []
         for text, origin, (first, last) in zip(
@@ -82,7 +94,7 @@ class CharacterModel:
         return {"restored_text": pa.array(restored, pa.string())}
 
     def decode(self, stretch: str) -> str:
-        """The cheapest path through the lattice of a stretch, by Viterbi search with a beam."""
+        """The cheapest path through the lattice of a stretch, by exact Viterbi search."""
         # A state is the recent letters of the current word. A path is a chain of what was written.
         states = {" ": (0.0, None)}
         for readings in lattice(stretch):
@@ -93,7 +105,7 @@ class CharacterModel:
                     cost = so_far + channel_cost + language_cost
                     if following not in reached or cost < reached[following][0]:
                         reached[following] = cost, (path, written)
-            states = dict(heapq.nsmallest(_BEAM, reached.items(), key=lambda state: state[1][0]))
+            states = reached
 
         last = min(states, key=lambda context: states[context][0] + self.step(context, " ")[0])
         path, backwards = states[last][1], []
@@ -119,6 +131,22 @@ class CharacterModel:
         alone = self._characters / self.counts.get(ngram[-1], 0.5)
         return (len(ngram) - 1) * _BACKOFF + math.log(alone)
 
+    def _unlikely(self, text: str) -> np.ndarray:
+        """Whether each character is an unlikely letter, or an unlikely end of the word before.
+
+        N-grams one short of ``order`` decide, as the longest are unknown in many honest words too.
+        """
+        hashes, in_word = _ngram_hashes(text, self.order - 1)
+        return in_word & ~pc.is_in(hashes, self._likely).to_numpy(zero_copy_only=False)
+
+    @cached_property
+    def _likely(self) -> pa.Array:
+        order = self.order - 1
+        whole = (n for n in self.counts if len(n) == order or 1 < len(n) < order and n[0] == " ")
+        likely = [ngram for ngram in whole if self._cost(ngram) <= _UNLIKELY]
+        hashes, _ = _ngram_hashes("".join(likely), order)
+        return pa.array(hashes[bounds_of([len(ngram) for ngram in likely])[1:] - 1])
+
     @cached_property
     def _characters(self) -> int:
         return 1 + sum(count for ngram, count in self.counts.items() if len(ngram) == 1)
@@ -151,23 +179,38 @@ def with_restored_text(docs: DataFrame, model: CharacterModel) -> DataFrame:
 
 
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:
-    """For each character, what the writer may have meant by it and the cost of assuming so."""
+    """For each character or gap, what the writer may have meant and the cost of assuming so."""
     letters = [place for place, character in enumerate(stretch) if character.isalpha()]
     inner = range(letters[0], letters[-1]) if letters else range(0)
-    columns, end = [], len(stretch.rstrip(SEPARATORS))
-    for place, character in enumerate(stretch):
-        # A digit against a word, or any sign within one, is odd enough to cost something as it is.
-        is_odd = not character.isalpha() and (place in inner or character.isdigit())
-        readings = [(character, _WORD_BROKEN * is_odd)]
-        readings += [(letter, _SUBSTITUTED) for letter in LEETSPEAK.get(character, "")]
-        if character in SEPARATORS and 0 < place < end:
-            readings.append(("", _SEPARATOR_ADDED))
-        elif place and character.lower() == stretch[place - 1].lower():
-            readings.append(("", _REPEATED))
-        columns.append(readings)
+    columns, place, parts = [], 0, _GAP.split(stretch)
+    for number, part in enumerate(parts):
+        if number % 2 == 0:
+            end = len(part.rstrip(_TRAILING_MARKS) or part)
+            columns += [
+                _readings(part, n, n < end and place + n in inner) for n in range(len(part))
+            ]
+        elif all(len(parts[number + side].rstrip(_TRAILING_MARKS)) < 2 for side in (-1, 1)):
+            columns.append([(part, _WORD_BROKEN * (place in inner)), ("", _SEPARATOR_ADDED)])
+        else:
+            columns.append([(part, 0.0), ("", _WORD_SPLIT)])
+        place += len(part)
     return columns
 
 
+def _readings(fragment: str, place: int, is_inner: bool) -> list[tuple[str, float]]:
+    character = fragment[place]
+    # A digit against a word, or any sign within one, is odd enough to cost something as it is.
+    is_odd = not character.isalpha() and (is_inner or character.isdigit())
+    readings = [(character, _WORD_BROKEN * is_odd)]
+    readings += [(letter, _SUBSTITUTED) for letter in LEETSPEAK.get(character, "")]
+    if character in SEPARATORS and (is_inner or 0 < place < len(fragment) - 1):
+        readings.append(("", _SEPARATOR_ADDED))
+    elif place and character.lower() == fragment[place - 1].lower():
+        nearby = fragment[max(place - 2, 0) : place + 2].lower().count(character.lower())
+        readings.append(("", _DOUBLED if character.isalpha() and nearby == 2 else _REPEATED))
+    return readings
+
+
 def _kind_of(character: str) -> int:
     if character.isalpha():
         return _LETTER
@@ -175,24 +218,58 @@ def _kind_of(character: str) -> int:
     return sign | _SEPARATOR * (character in SEPARATORS)
 
 
-def _suspicious_stretches(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where words have a sign among their letters, a letter thrice, or are spelt out singly."""
+def _ngram_hashes(text: str, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the n-gram that each character ends in its word, and whether it has a word."""
+    utf8 = np.frombuffer(text.encode(), np.uint8)
+    letter = classify(utf8, str.isalpha).view(bool)[starts_character(utf8)]
+    terms = mix(np.where(letter, code_points(text), ord(" ")))
+    hashes = terms.copy()
+    for back in range(1, order):
+        terms = terms[:-1] * _PLACE_FACTOR
+        hashes[back:] += terms
+        # No context reaches further back than the space before its word.
+        terms *= letter[back:]
+    return hashes, letter | _ahead(letter, -1)
+
+
+def _suspicious_stretches(text: str, unlikely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words have a sign among their letters, a letter thrice, or are spelt out singly.
+
+    Doubled letters count in a word with an ``unlikely`` character, and a gap of any length where
+    the fragment before it ends, or the one after it begins, in an unlikely way. ``text`` is in
+    lower case and ends in a line break.
+    """
     utf8, points = np.frombuffer(text.encode(), np.uint8), code_points(text)
     kinds = classify(utf8, _kind_of)[starts_character(utf8)]
     letter, sign, mark = kinds == _LETTER, kinds & _SIGN > 0, kinds & _MARK > 0
-    separator = kinds & _SEPARATOR > 0
+    separator, whole = kinds & _SEPARATOR > 0, np.zeros(1, int)
 
     solid = (kinds > 0) & ~separator
     single = solid & ~_ahead(solid, -1) & ~_ahead(solid & ~mark, 1)
-    gap = separator & _ahead(single, -1) & _ahead(single, 1)
-    spaced = gap & (_ahead(gap, 2) | _ahead(gap, -2))
+    firsts, afters = runs(separator, whole)
+    between = _ahead(solid, -1)[firsts] & solid[afters]
+    firsts, afters = firsts[between], afters[between]
+    singly = single[firsts - 1] & single[afters]
+    chained = singly & _ahead(singly, 1) & (_ahead(firsts, 1) == afters + 1)
+
+    surprises, (word_starts, _) = np.flatnonzero(unlikely), runs(letter, whole)
+    odd_starts = word_starts[np.searchsorted(word_starts, surprises, "right") - 1]
+    badly_begun = np.isin(afters, odd_starts[surprises - odd_starts < _OPENING])
+    gaps = chained | _ahead(chained, -1) | unlikely[firsts] | badly_begun
+    firsts, afters = firsts[gaps], afters[gaps]
+    inside = letter | sign | mark
+    inside[ranges(firsts, afters - firsts)] = True
+
     doubled = letter & (points == _ahead(points, 1))
     disguised = (sign | mark) & _ahead(letter, 1) | sign & _ahead(letter, -1)
-    spelt_out = spaced & (_ahead(letter, 1) | _ahead(letter, -1))
-    clues = np.flatnonzero(disguised | spelt_out | doubled & _ahead(doubled, 1))
-
-    starts, ends = runs(letter | sign | mark | spaced, np.zeros(1, int))
-    chosen = np.unique(np.searchsorted(starts, clues, "right") - 1)
+    clues = disguised | doubled & _ahead(doubled, 1)
+    clues[firsts[letter[firsts - 1] | letter[afters]]] = True
+    pairs = np.flatnonzero(doubled)
+    pair_starts = word_starts[np.searchsorted(word_starts, pairs, "right") - 1]
+    clues[pairs[np.isin(pair_starts, odd_starts)]] = True
+
+    starts, ends = runs(inside, whole)
+    chosen = np.unique(np.searchsorted(starts, np.flatnonzero(clues), "right") - 1)
     return starts[chosen], ends[chosen]
 
 

@@ -1,10 +1,12 @@
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stagelift.llm.deobfuscation import CharacterModel
 from stagelift.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 from tests.llm.corpus import by_id, documents, labels, prose
 
@@ -51,6 +53,30 @@ def test_disguised_words_are_restored_in_place(model, disguise):
     assert restored(model, disguise, f"Été {disguise}, ba.") == [word, f"Été {word}, ba."]
 
 
+# Made-up disguises.
+@pytest.mark.parametrize(
+    "disguise, word",
+    [
+        ("stuupid", "stupid"),
+        ("iiddiioott", "idiot"),
+        ("id iot", "idiot"),
+        ("stu-pid", "stupid"),
+        ("wor th - less", "worthless"),
+        ("i. d. i. o. t", "idiot"),
+        ("i  d  i  o  t", "idiot"),
+    ],
+)
+def test_doubled_letters_and_any_spacing_are_restored(model, disguise, word):
+    assert restored(model, disguise, f"Ba {disguise} ke mi.") == [word, f"Ba {word} ke mi."]
+
+
+def test_a_reading_that_starts_badly_can_still_win():
+    # Made-up counts: of all pairs of vowels "uu" is the rarest, but only it leads on to an x.
+    counts = {" ": 5000, " uux": 1, " uux ": 1} | {f" {vowel}": 1000 for vowel in "aeiou"}
+    counts |= {f" {one}{other}": 200 for one, other in product("aeiou", repeat=2)} | {" uu": 1}
+    assert CharacterModel(counts, 5).decode("**x") == "uux"
+
+
 def test_honest_text_is_left_alone(model):
     texts = [prose(1), "Ba ke! In 2024, 3 + 4 = 7 * 1.", "1 2 3 4", "", "😀 日本語"]
     assert restored(model, *texts) == texts
