@@ -51,20 +51,21 @@ def count_ngrams(words: DataFrame, longest: int) -> DataFrame:
     return orders.groupBy("group", "order", ngram).agg(total)
 
 
+def with_frequency(counts: DataFrame) -> DataFrame:
+    """The counts, which are read twice, with their ``frequency`` within their group and order."""
+    totals = counts.groupBy("group", "order").agg(F.sum("count").alias("total"))
+    frequency = (F.col("count") / F.col("total")).alias("frequency")
+    joined = lookup_join(counts, totals, ["group", "order"], likely_small=True)
+    return joined.select("group", "order", "feature", "count", frequency)
+
+
 def frequent_features(counts: DataFrame, min_frequency: float) -> pa.Table:
     """The counts with their ``frequency`` within their group and order, where that is high enough.
 
     No group and order can have more than ``1 / min_frequency`` of them, whatever the corpus.
     """
     counts = materialize(counts, "counts")
-    totals = counts.groupBy("group", "order").agg(F.sum("count").alias("total"))
-    frequency = (F.col("count") / F.col("total")).alias("frequency")
-    frequent = (
-        lookup_join(counts, totals, ["group", "order"], likely_small=True)
-        .select("group", "order", "feature", "count", frequency)
-        .where(F.col("frequency") >= min_frequency)
-        .toArrow()
-    )
+    frequent = with_frequency(counts).where(F.col("frequency") >= min_frequency).toArrow()
     discard(counts)
     return frequent
 

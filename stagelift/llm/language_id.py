@@ -3,6 +3,8 @@
 A word that any language knows scores its log frequency in each language. Any other word scores the
 mean log frequency of its longest n-grams that some language knows. A text's language is the one
 with the highest sum over all its words (after Jauhiainen, Lindén and Jauhiainen, 2016).
+
+Frequent words are broadcast. All others that were seen stay in a table and are found by a join.
 """
 
 from dataclasses import dataclass
@@ -10,20 +12,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagelift.llm.arrays import HashIndex, mix, sums, window_hashes
-from stagelift.llm.columns import readable, with_fields
+from stagelift.llm.arrays import HashIndex, as_lists, mix, sums, window_hashes
+from stagelift.llm.columns import readable, unused_name, with_fields
 from stagelift.llm.frequencies import (
     WHOLE_WORD,
     count_ngrams,
     count_words,
     frequent_features,
     letter_words,
+    with_frequency,
 )
 from stagelift.llm.tasks import text_function
 from stagelift.llm.words import as_python, code_points, hash_strings
+from stagelift.operators.skew import lookup_join
 from stagelift.sources.scratch import discard, materialize
 
 UNDETERMINED = "und"
@@ -31,6 +35,9 @@ UNDETERMINED = "und"
 # A feature that a language lacks counts as this share of the least frequency that is kept.
 _ABSENT = 0.2
 
+# Scores are added as whole multiples of this, so that the order of the rows changes no sum.
+_UNIT = 2.0**-28
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -51,29 +58,34 @@ class _Level:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The learnt ``languages`` in sorted order, and their features by order, whole words first."""
+class _Scorer:
+    """The learnt ``languages`` in sorted order, and the frequent features by order, words first."""
 
     languages: list[str]
     levels: list[_Level]
 
-    def identify(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+    def score(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Each text's ``totals`` by language, and a hash of each word that n-grams stood in for.
+
+        A text without words has no totals.
+        """
         words = letter_words(texts)
-        by_language = self._word_scores(words.vocabulary).T
-        totals = np.array([sums(scores[words.codes], words.bounds) for scores in by_language])
-        best = np.array(self.languages, object)[totals.argmax(axis=0)]
-        probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        hashes = hash_strings(words.vocabulary)
+        scores, frequent = self._word_scores(words.vocabulary, hashes)
+        units = np.rint(scores.T / _UNIT).astype(np.int64)
+        totals = np.array([sums(own[words.codes], words.bounds) for own in units]).T
+        worded, guessed = np.flatnonzero(words.counts), np.flatnonzero(~frequent[words.codes])
         return {
-            "lang_pred": np.where(words.counts > 0, best, UNDETERMINED),
-            "score": np.where(words.counts > 0, probability, 0.0),
+            "totals": as_lists(totals[worded].ravel(), worded.repeat(len(units)), len(texts)),
+            "guessed": as_lists(
+                hashes.view(np.int64)[words.codes[guessed]], words.owners[guessed], len(texts)
+            ),
         }
 
-    def _word_scores(self, vocabulary: pa.Array) -> np.ndarray:
+    def _word_scores(self, vocabulary: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         scores = np.zeros((len(vocabulary), len(self.languages)))
         every_word = np.arange(len(vocabulary))
-        scored = self.levels[WHOLE_WORD].add_means(hash_strings(vocabulary), every_word, scores)
+        frequent = scored = self.levels[WHOLE_WORD].add_means(hashes, every_word, scores)
 
         unknown = vocabulary.filter(~scored)
         characters = mix(code_points("".join(f" {word} " for word in as_python(unknown))))
@@ -83,7 +95,22 @@ class LanguageModel:
             inside = np.flatnonzero(owners[: len(ngrams)] == owners[order - 1 :])
             scored = self.levels[order].add_means(ngrams[inside], owners[inside], scores)
             characters, owners = characters[~scored[owners]], owners[~scored[owners]]
-        return scores
+        return scores, frequent
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A ``scorer`` to broadcast, and the ``rare`` words that it lacks.
+
+    Each rare ``word`` is a hash, with the ``corrections`` that turn its n-gram scores into its own.
+    """
+
+    scorer: _Scorer
+    rare: DataFrame | None
+
+    @property
+    def languages(self) -> list[str]:
+        return self.scorer.languages
 
 
 def fit_languages(
@@ -91,23 +118,35 @@ def fit_languages(
 ) -> LanguageModel:
     """Count the words and n-grams of all ``docs`` whose ``label`` is not null.
 
-    A language knows the features that reach ``min_frequency`` in it. That bounds the model at
-    ``1 / min_frequency`` entries per language and order; rarer words are scored by their n-grams.
+    Every word is kept. Those that reach ``min_frequency`` in some language are broadcast, with
+    their counts in all languages, and the others are stored. A word that was never seen is scored
+    by the n-grams that reach ``min_frequency``.
     """
-    words = materialize(count_words(docs, F.col(label)), "words")
-    table = frequent_features(words.unionByName(count_ngrams(words, longest)), min_frequency)
-    discard(words)
-    languages = pc.unique(table["group"]).sort()
-
-    def level(order: int) -> _Level:
+    counts = materialize(count_words(docs, F.col(label)), "words")
+    words = with_frequency(counts)
+    rarest = dict(words.groupBy("group").agg(F.min("frequency")).collect())
+    languages = sorted(rarest)
+    absent_word = _ABSENT * min([min_frequency, *rarest.values()])
+    frequent = words.where(F.col("frequency") >= min_frequency).select("feature").distinct()
+    frequent = materialize(frequent, "frequent")
+    common = words.join(frequent, "feature", "semi").toArrow()
+    ngrams = frequent_features(count_ngrams(counts, longest), min_frequency)
+
+    def level(table: pa.Table, order: int, absent: float) -> _Level:
         own = table.filter(pc.field("order") == order)
         return _Level(
             HashIndex(_feature_hashes(own["feature"].combine_chunks(), order)),
-            pc.index_in(own["group"], languages).to_numpy(),
-            np.log(own["frequency"].to_numpy() / (_ABSENT * min_frequency)),
+            pc.index_in(own["group"], pa.array(languages, pa.string())).to_numpy(),
+            np.log(own["frequency"].to_numpy() / absent),
         )
 
-    return LanguageModel(languages.to_pylist(), [level(order) for order in range(longest + 1)])
+    levels = [level(ngrams, order, _ABSENT * min_frequency) for order in range(1, longest + 1)]
+    scorer, rare = _Scorer(languages, [level(common, WHOLE_WORD, absent_word), *levels]), None
+    if any(frequency < min_frequency for frequency in rarest.values()):
+        others = words.join(frequent, "feature", "anti")
+        rare = materialize(_corrections(others, scorer, absent_word), "rare")
+    discard(counts, frequent)
+    return LanguageModel(scorer, rare)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -115,9 +154,60 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text without a letter, or any text if nothing was learnt, is ``und`` with score 0. A tie, as
     for a script that no language knows, goes to the first language in sorted order.
+
+    If the model has rare words, ``docs`` is read twice, the first time at once.
     """
-    identify = text_function(docs.sparkSession, model.identify, "lang_pred string, score double")
-    return with_fields(docs, identify(readable()))
+    if not model.languages:
+        nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return with_fields(docs, nothing)
+    scored = _scored(docs, model.scorer, readable())
+    key, totals = unused_name(docs, "text_key"), unused_name(docs, "totals")
+    if model.rare is None:
+        summed = docs.withColumn(totals, scored["totals"])
+    else:
+        keyed = docs.withColumn(key, F.xxhash64(readable()))
+        texts = keyed.select(F.col(key).alias("key"), F.inline(F.array(scored)))
+        corrected = _corrected_totals(texts, model).toDF(key, totals)
+        summed = lookup_join(keyed, corrected, [key])
+    return with_fields(summed, _verdict(F.col(totals), model.languages)).drop(key, totals)
+
+
+def _scored(rows: DataFrame, scorer: _Scorer, text: Column) -> Column:
+    schema = "totals array<long>, guessed array<long>"
+    return text_function(rows.sparkSession, scorer.score, schema)(text)
+
+
+def _corrections(words: DataFrame, scorer: _Scorer, absent: float) -> DataFrame:
+    """For each of ``words``, its gain in each language less the score of its n-grams there."""
+    gain = F.rint(F.log(F.col("frequency") / absent) / _UNIT).cast("long")
+    gains = [F.sum(F.when(F.col("group") == name, gain).otherwise(0)) for name in scorer.languages]
+    by_word = words.groupBy("feature").agg(F.array(*gains).alias("gains"))
+    return with_fields(by_word, _scored(words, scorer, F.col("feature"))).select(
+        F.col("guessed")[0].alias("word"),
+        F.zip_with("gains", "totals", lambda own, guess: own - guess).alias("corrections"),
+    )
+
+
+def _corrected_totals(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each ``key`` once, with ``totals`` in which its rare words count by their own frequencies."""
+    distinct = materialize(texts.dropDuplicates(["key"]), "guesses")
+    guessed = distinct.select("key", F.explode("guessed").alias("word"))
+    found = lookup_join(guessed, model.rare, ["word"], "inner")
+    parts = distinct.select("key", "totals").union(found.select("key", "corrections"))
+    totals = F.array(*(F.sum(F.get("totals", n)) for n in range(len(model.languages))))
+    corrected = materialize(parts.groupBy("key").agg(totals.alias("totals")), "totals")
+    discard(distinct)
+    return corrected
+
+
+def _verdict(totals: Column, languages: list[str]) -> Column:
+    best = F.array_max(totals)
+    language = F.get(F.lit(languages), (F.array_position(totals, best) - 1).cast("int"))
+    odds = F.aggregate(totals, F.lit(0.0), lambda sum_, own: sum_ + F.exp((own - best) * _UNIT))
+    return F.struct(
+        F.when(best.isNotNull(), language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(best.isNotNull(), 1 / odds).otherwise(0.0).alias("score"),
+    )
 
 
 def _feature_hashes(features: pa.Array, order: int) -> np.ndarray:

@@ -48,6 +48,25 @@ def test_the_end_of_a_long_text_counts(spark, tiny_model):
     assert with_language(docs, tiny_model).first().lang_pred == "z"
 
 
+def test_rare_words_count_by_their_own_frequencies(any_spark):
+    # Made-up languages. "abcz" is rare and looks like the other one, where "abcd" is frequent.
+    training = ["abcd " * 99 + "both", "zzzz " * 95 + "abcz abcd both both both"]
+    model = fit_languages(documents(any_spark, training, lang=["a", "z"]), min_frequency=0.1)
+    expected = [
+        ("abcz", "z", 5 / 6),
+        ("abcz", "z", 5 / 6),
+        ("Abcz, abcz", "z", 25 / 26),
+        ("both", "z", 3 / 4),
+        ("abcd", "a", 99 / 100),
+        ("abcd both", "a", 33 / 34),
+        (None, "und", 0),
+    ]
+    texts, langs, scores = map(list, zip(*expected))
+    identified = with_language(documents(any_spark, texts), model)
+    assert by_id(identified, "lang_pred") == langs
+    assert by_id(identified, "score") == pytest.approx(scores)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, ["same", "same"], lang=["y", "x"])
     row = with_language(docs, fit_languages(docs)).first()
