@@ -1,6 +1,7 @@
 """Templates of widely used licences: their notices, and the whole text of the short ones.
 
-Words in double braces tell a licence from its relatives, and a match must have them unchanged.
+Words in double braces tell a licence from its relatives, and a match must have them unchanged. A
+long quotation needs only those that fall within it.
 """
 
 # SPDX identifiers, and the names by which notices call those licences.
@@ -97,6 +98,15 @@ is hereby granted, {{provided that}} the above copyright notice and this permiss
 all copies.
 """
 
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+
 _MOZILLA_NOTICE = """
 This Source Code Form is subject to the terms of the {{Mozilla Public License}}, v. {{2}}.0. If a
 copy of the MPL was not distributed with this file, You can obtain one at
@@ -105,6 +115,21 @@ https://mozilla.org/MPL/2.0/.
 
 _UNLICENSE_GRANT = "This is {{free and unencumbered}} software released into the public domain."
 
+_UNLICENSE_TERMS = """
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means. In jurisdictions that recognize copyright laws, the author or authors of this software
+dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE. For more information, please refer to https://unlicense.org/
+"""
+
 # Pairs of a licence and one of its texts.
 TEMPLATES = (
     *(
@@ -116,16 +141,20 @@ TEMPLATES = (
     *((identifier, "SPDX-License-{{Identifier: %s}}" % identifier) for identifier in _NAMES),
     ("AGPL-3.0", _GNU_NOTICE % ("GNU Affero General Public License", "3")),
     ("Apache-2.0", _APACHE_NOTICE),
+    ("BSD-2-Clause", _BSD_CONDITIONS),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CLAUSE),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     ("GPL-2.0", _GNU_NOTICE % ("GNU General Public License", "2")),
     ("GPL-3.0", _GNU_NOTICE % ("GNU General Public License", "3")),
     ("ISC", _ISC_GRANT),
+    ("ISC", _ISC_GRANT + _ISC_DISCLAIMER),
     ("LGPL-2.1", _GNU_NOTICE % ("GNU Lesser General Public License", "2.1")),
     ("LGPL-3.0", _GNU_NOTICE % ("GNU Lesser General Public License", "3")),
     ("MIT", _MIT_GRANT),
     ("MIT", _MIT_GRANT + _MIT_DISCLAIMER),
     ("MPL-2.0", _MOZILLA_NOTICE),
     ("Unlicense", _UNLICENSE_GRANT),
+    ("Unlicense", _UNLICENSE_GRANT + _UNLICENSE_TERMS),
     ("All-Rights-Reserved", "{{All rights reserved}}"),
 )

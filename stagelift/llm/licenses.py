@@ -30,6 +30,9 @@ GRAM, WINDOW = 10, 5
 # The whole SPDX list is well within this.
 MAX_TEMPLATE_CHARS = 16 << 20
 
+# So many words of a template, in order, are a quotation of it however long the template is.
+QUOTED_WORDS = 40
+
 _MATCH = "struct<license: string, start: long, end: long, coverage: double>"
 _MATCH_TYPE = pa.struct(
     [("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("coverage", "f8")]
@@ -46,15 +49,17 @@ def with_licenses(
     templates: Iterable[tuple[str, str]] = TEMPLATES,
     min_coverage: float = 0.8,
     max_band: int = 48,
+    quoted_words: int = QUOTED_WORDS,
 ) -> DataFrame:
     """Add ``licenses``: each match's ``license``, ``start``, exclusive ``end`` and ``coverage``.
 
     ``templates`` are pairs of a licence and a text. Coverage is the share of a template's words
-    that are found in order, drifting by at most ``max_band`` words. Matches are in text order, in
-    code points, and do not overlap: the best alignment wins, then the higher coverage, then the
-    earlier template. A null or empty text has none.
+    that are found in order, drifting by at most ``max_band`` words. A match needs ``min_coverage``,
+    or else ``quoted_words`` found words. Matches are in text order, in code points, and do not
+    overlap: the best alignment wins, then the higher coverage, then the earlier template. A null
+    or empty text has none.
     """
-    index = TemplateIndex(list(templates), min_coverage, max_band)
+    index = TemplateIndex(list(templates), min_coverage, max_band, quoted_words)
     scan = text_function(docs.sparkSession, index.scan, f"licenses array<{_MATCH}>")
     return with_fields(docs, scan(readable()))
 
@@ -70,10 +75,17 @@ class _Match(NamedTuple):
 class TemplateIndex:
     """The words of each template, and where in which template each fingerprint occurs."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float, max_band: int):
+    def __init__(
+        self,
+        templates: Sequence[tuple[str, str]],
+        min_coverage: float,
+        max_band: int,
+        quoted_words: int = QUOTED_WORDS,
+    ):
         if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARS:
             raise ValueError(f"Templates must have 1 to {MAX_TEMPLATE_CHARS} characters in all")
         self._licenses, self._min_coverage = [name for name, _ in templates], min_coverage
+        self._quoted_words = quoted_words
         self._words, self._required, fingerprints, offsets = [], [], [], []
         for name, text in templates:
             # Every second part is a required phrase.
@@ -90,8 +102,10 @@ class TemplateIndex:
         self._index = HashIndex(mix(np.concatenate(fingerprints)))
         self._templates = np.repeat(np.arange(len(counts)), counts)
         self._offsets = np.concatenate(offsets)
-        self._needed = counts * _SURVIVING_FINGERPRINTS * (min_coverage - 0.5)
-        self._bands = np.clip([len(words) // 4 for words in self._words], 2, max_band)
+        lengths = np.array([len(words) for words in self._words])
+        in_shortest_match = counts * np.minimum(quoted_words / lengths, 1)
+        self._needed = in_shortest_match * _SURVIVING_FINGERPRINTS * (min_coverage - 0.5)
+        self._bands = np.clip(lengths // 4, 2, max_band)
 
     def scan(self, texts: pa.Array) -> dict[str, pa.Array]:
         words = _normalised_words(texts)
@@ -137,10 +151,13 @@ class TemplateIndex:
         start = max(origin - band, int(words.bounds[owner]))
         end = min(origin + len(wanted) + band, int(words.bounds[owner + 1]))
         score, matched = align(wanted, words.hashes[start:end].tolist(), origin - start, band)
-        coverage = len(matched) / len(wanted)
-        if not matched or coverage < self._min_coverage:
+        coverage, is_quotation = len(matched) / len(wanted), len(matched) >= self._quoted_words
+        if not matched or coverage < self._min_coverage and not is_quotation:
             return None
         for first, after in self._required[template]:
+            if is_quotation:
+                # It answers only for the part of the template that it quotes.
+                first, after = max(first, min(matched)), min(after, max(matched) + 1)
             shifts = {matched[n] - n if n in matched else None for n in range(first, after)}
             if None in shifts or len(shifts) > 1:
                 return None

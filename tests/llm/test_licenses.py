@@ -44,6 +44,34 @@ def test_the_telling_words_are_required(scan, text):
     assert scan(text) == [[]]
 
 
+@pytest.mark.parametrize(
+    "name, ending", [("ISC", "PERFORMANCE OF THIS SOFTWARE"), ("Unlicense", "unlicense.org")]
+)
+def test_a_short_licence_is_spanned_to_its_end(scan, name, ending):
+    text = " ".join(max((text for own, text in TEXTS if own == name), key=len).split())
+    [[match]] = scan(text)
+    assert match["license"] == name and text[: match["end"]].endswith(ending)
+
+
+@pytest.mark.parametrize("name", ["BSD-2-Clause", "BSD-3-Clause"])
+def test_the_bsd_conditions_are_found_without_the_disclaimer(scan, name):
+    whole = max((text for own, text in TEXTS if own == name), key=len)
+    [[match]] = scan(whole.partition("THIS SOFTWARE")[0])
+    assert (match["license"], match["coverage"]) == (name, 1.0)
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "BSD-3-Clause", "ISC", "MIT", "Unlicense"])
+def test_any_forty_words_of_a_licence_are_reported_with_their_coverage(name):
+    template = max((text for own, text in TEMPLATES if own == name), key=len)
+    words = re.findall(r"\w+", template)
+    quotations = [" ".join(words[n : n + 40]) for n in range(len(words) - 39)]
+    found = TemplateIndex([(name, template)], 0.8, 48).scan(pa.array(quotations))["licenses"]
+    assert found.to_pylist() == [
+        [{"license": name, "start": 0, "end": len(text), "coverage": 40 / len(words)}]
+        for text in quotations
+    ]
+
+
 def test_a_notice_split_between_two_texts_is_in_neither(scan):
     assert scan("Released under the", "MIT License") == [[], []]
 
