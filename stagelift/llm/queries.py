@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelift.llm import quality_ranking, quality_rules
-from stagelift.llm.credentials import DETECTORS, with_credentials
+from stagelift.llm.credentials import DETECTORS, whole_matches, with_credentials
 from stagelift.llm.decontamination import with_overlap
 from stagelift.llm.extraction import fit_labeller, with_main_text
 from stagelift.llm.fitting import in_fold
@@ -49,6 +49,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def scan_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's credential spans, with counts and a digest of the strong ones."""
     scanned = with_credentials(Dataset(spark, folder).read("documents").select("doc_id", "text"))
+    scanned = scanned.withColumn("findings", whole_matches(F.col("findings")))
     strong = [detector.kind for detector in DETECTORS if detector.strong]
 
     def of_kinds(*kinds: str) -> Column:

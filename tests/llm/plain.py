@@ -34,7 +34,7 @@ def statistics(text: str | None) -> dict[str, int]:
     }
 
 
-def strong_credentials(text: str | None) -> list[tuple[str, int, int]]:
+def strong_credentials(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assigned, re.ASCII | re.IGNORECASE), 2, 6),
@@ -42,7 +42,7 @@ def strong_credentials(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

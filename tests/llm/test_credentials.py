@@ -3,6 +3,7 @@
 import random
 
 from stagelift.llm.credentials import redact_credentials, with_credentials
+from stagelift.llm.queries import scan_credentials
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.support.compare import plan_of
@@ -58,6 +59,16 @@ def test_strong_findings_equal_those_of_plain_patterns(any_spark):
         assert len(set(spans)) == len(spans)
 
 
+def test_a_scan_spans_and_digests_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', f"{HEX}api_key:abcdef", "user=ann token=abcdef"]
+    texts += ["token=abc", None]
+    strong = ["assign:2:43,hex:11:43", "hex:0:33,assign:32:46", "assign:9:21", "", ""]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    scanned = scan_credentials(spark, str(tmp_path))
+    assert by_id(scanned, "base_sha256") == list(map(plain.sha256, strong))
+    assert by_id(scanned, "spans") == [*strong[:2], "user:5:8,assign:9:21", "", ""]
+
+
 def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
     texts = [f"😀 token=x{HEX}.y, user=ann!", ACCESS_ID, "nothing: here", None]
     redacted = redact_credentials(documents(spark, texts), "[X]")

@@ -92,7 +92,7 @@ def test_pieces_are_the_tokenizers_and_fill_the_fewest_sequences(spark, sample_d
 
 def test_credential_digests(run):
     for text, row in run(queries.scan_credentials):
-        found = plain.strong_credentials(text)
+        found = plain.strong_credentials(text, whole=True)
         assert row["base_sha256"] == plain.sha256(",".join("%s:%d:%d" % span for span in found))
         assert row["n_hex"] == sum(kind == "hex" for kind, _, _ in found)
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(found)
