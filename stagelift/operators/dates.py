@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType
 
 from stagelift.errors import SchemaMismatch
 from stagelift.functions.times import DAYS_AHEAD, is_too_far_ahead, reset_future
+from stagelift.operators.buckets import Buckets
 from stagelift.operators.conform import require_columns
 from stagelift.operators.prefilter import narrow_to_keys
 from stagelift.operators.sequences import Sequences, earlier_max, running_sum
@@ -38,7 +39,12 @@ def with_value(rows: DataFrame, column: str) -> DataFrame:
 
 
 def propose_dates(
-    rows: DataFrame, source: DataFrame, rule: DateRule, as_of: datetime, into: str = "proposal"
+    rows: DataFrame,
+    source: DataFrame,
+    rule: DateRule,
+    as_of: datetime,
+    into: str = "proposal",
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add the struct column ``into``, which says what :func:`backfill_dates` does to each row.
 
@@ -53,19 +59,26 @@ def propose_dates(
         is_too_far_ahead(latest, as_of, rule.days_ahead, date_type).alias("reset"),
         F.when(matched, believed).otherwise(F.col(rule.date)).alias("date"),
     )
-    return _with_source(rows, source, rule).withColumn(into, proposal).drop("_source")
+    joined = _with_source(rows, source, rule, buckets=buckets)
+    return joined.withColumn(into, proposal).drop("_source")
 
 
 def backfill_dates(
-    rows: DataFrame, source: DataFrame, rule: DateRule, as_of: datetime
+    rows: DataFrame,
+    source: DataFrame,
+    rule: DateRule,
+    as_of: datetime,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Overwrite the date of every row whose key is in ``source``; all else passes through.
 
     A matched row takes its key's greatest date, so it loses its own if the key has only nulls. If
     the greatest date is too far ahead the row is dated today, even where the key has earlier ones.
     Keys compare exactly and null never matches. The number of rows never changes.
+
+    A job that stores whole rows gives ``buckets``, which keeps them out of the shuffle.
     """
-    proposed = propose_dates(rows, source, rule, as_of, into="_proposal")
+    proposed = propose_dates(rows, source, rule, as_of, into="_proposal", buckets=buckets)
     return proposed.withColumn(rule.date, F.col("_proposal.date")).drop("_proposal")
 
 
@@ -132,10 +145,17 @@ def count_matched(rows: DataFrame, source: DataFrame, rule: DateRule) -> DataFra
     )
 
 
-def _with_source(rows: DataFrame, source: DataFrame, rule: DateRule, *more: Column) -> DataFrame:
+def _with_source(
+    rows: DataFrame,
+    source: DataFrame,
+    rule: DateRule,
+    *more: Column,
+    buckets: Buckets | None = None,
+) -> DataFrame:
     """Add ``_source``: the key's ``latest`` date and ``more`` aggregates, or null if unmatched."""
     summary = F.struct(F.max(rule.source_date).alias("latest"), *more).alias("_source")
-    return lookup_join(rows, _by_key_of(rows, source, rule).agg(summary), [rule.key])
+    summaries = _by_key_of(rows, source, rule).agg(summary)
+    return lookup_join(rows, summaries, [rule.key], buckets=buckets)
 
 
 def _by_key_of(rows: DataFrame, source: DataFrame, rule: DateRule) -> GroupedData:

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagelift.operators.buckets import Buckets
 from stagelift.session import shuffle_partitions
 from stagelift.sources.scratch import materialize
 
@@ -64,6 +65,7 @@ def lookup_join(
     *,
     keys_like: DataFrame | None = None,
     likely_small: bool = False,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has one row per key. Null keys never match.
 
@@ -72,7 +74,8 @@ def lookup_join(
 
     If ``rows`` is costly to compute, ``keys_like`` names a cheaper frame with the same hot keys.
     Spark cannot foresee that a summary of a large table is ``likely_small``. Such a lookup is
-    stored first, so that its true size decides whether ``rows`` is shuffled at all.
+    stored first, so that its true size decides whether ``rows`` is shuffled at all. Wide rows that
+    would be shuffled go through ``buckets`` instead, if given.
     """
     sample_source = rows if keys_like is None else keys_like
     needs_shuffle = not (is_small(lookup) or is_small(sample_source))
@@ -85,7 +88,10 @@ def lookup_join(
         keys = [F.col(key.name).cast(key.dataType) for key in common]
         if hot := find_hot_keys(sample_source.select(*keys)):
             rows, lookup = _salted(rows, lookup, F.xxhash64(*keys), hot)
-            on = ["_slot", *on]
+            # Rows sort faster by their slot, but in the order of their key they compress better.
+            on = [*on, "_slot"] if buckets else ["_slot", *on]
+        if buckets:
+            rows, lookup = buckets.align(rows, lookup, on)
 
     renamed = {key: f"_lookup_key_{position}" for position, key in enumerate(on)}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
@@ -14,6 +14,7 @@ from stagelift.errors import TableChanged
 from stagelift.events import ERROR, INFO, WARNING, Listener, RunReporter, Step, new_run_id
 from stagelift.functions.times import run_clock
 from stagelift.leads import LEAD_RULES
+from stagelift.operators.buckets import Buckets
 from stagelift.operators.conform import require_columns
 from stagelift.operators.counts import MATCHED, Reconciliation
 from stagelift.operators.dates import backfill_dates
@@ -40,6 +41,7 @@ class Load:
     staged: int
     nuls: NulReport
     target_before: int
+    buckets: Buckets = field(default_factory=Buckets)
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class PromotionReport:
 class Promotion:
     """Promotes the rows of ``staging`` into ``target``, dating them from ``documents``.
 
-    Dating, cleaning and widening form one Spark plan, so a good run shuffles and writes the staged
+    Dating, cleaning and widening form one Spark plan, so a good run buckets and writes the staged
     rows once. The append is a plain one and is never rolled back: after a mismatch, or a failure
     behind the append, the next run appends the same rows again. :class:`ResumablePromotion` avoids
     that.
@@ -100,7 +102,8 @@ class Promotion:
             event.amount = staged
 
         with reporter.doing("dated", Step.SET_DATES):
-            dated = backfill_dates(snapshot.rows, self.documents.read(), self.rules.dates, as_of)
+            documents, buckets = self.documents.read(), Buckets(staged)
+            dated = backfill_dates(snapshot.rows, documents, self.rules.dates, as_of, buckets)
 
         nuls = NulReport(profile)
         with reporter.doing("nul_found", Step.HANDLE_NULS) as event:
@@ -116,7 +119,7 @@ class Promotion:
         with reporter.doing("target_before", Step.COUNT_TARGET) as event:
             target_before = event.amount = self.target.count()
 
-        load = Load(run_id, as_of, snapshot, repaired, staged, nuls, target_before)
+        load = Load(run_id, as_of, snapshot, repaired, staged, nuls, target_before, buckets)
         with reporter.doing("appended", Step.APPEND):
             if staged:
                 self._append(self.rules.widen(repaired, self.target.schema), load)
@@ -140,6 +143,7 @@ class Promotion:
                 event.name, event.level, event.error_text = STAGING_CHANGED, ERROR, str(change)
             verdict, staging_left = event.name, self.staging.count()
 
+        load.buckets.close()
         reporter.tell("completed")
         level = logging.INFO if verdict == MATCHED else logging.WARNING
         message = "Run %d ended, %s: %d rows staged, %d added, %d left in staging"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stagelift.events import INFO, WARNING, Listener, RunEvent, RunReporter, new_run_id
 from stagelift.functions.times import run_clock
 from stagelift.leads import MEETING_DATES, TEXT_COLUMNS
+from stagelift.operators.buckets import Buckets
 from stagelift.operators.dates import DateRule, propose_dates, with_value
 from stagelift.operators.nul import count_rows_and_nuls, strip_nul
 from stagelift.operators.skew import lookup_join
@@ -73,13 +75,15 @@ def backfill_table(
     table: Table, documents: Table, as_of: datetime | None = None, rule: DateRule = MEETING_DATES
 ) -> BackfillReport:
     """Store each row's date from its latest document, then count what is stored."""
-    snapshot, seen = table.snapshot(), Observation()
-    proposed = propose_dates(snapshot.rows, documents.read(), rule, run_clock(as_of), "_proposal")
-    if not (rows_before := snapshot.rows.count()):
-        return BackfillReport(0, 0, 0)
+    snapshot, seen, as_of = table.snapshot(), Observation(), run_clock(as_of)
+    rows_before = snapshot.rows.count()
     dated = F.count_if(F.col("_proposal.matched") & F.isnotnull("_proposal.date")).alias("dated")
-    watched = proposed.observe(seen, dated).withColumn(rule.date, F.col("_proposal.date"))
-    table.replace(snapshot, watched.drop("_proposal"))
+    with closing(Buckets(rows_before)) as buckets:
+        proposed = propose_dates(snapshot.rows, documents.read(), rule, as_of, "_proposal", buckets)
+        if not rows_before:
+            return BackfillReport(0, 0, 0)
+        watched = proposed.observe(seen, dated).withColumn(rule.date, F.col("_proposal.date"))
+        table.replace(snapshot, watched.drop("_proposal"))
     report = BackfillReport(rows_before, table.count(), seen.get["dated"])
     log.info("Dated %s: %s", table, report)
     return report

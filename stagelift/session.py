@@ -1,7 +1,7 @@
 """A Spark session with the settings these jobs run best with. None is needed for right results."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,16 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+COMPACT_FILES = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "9",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each page is compressed alone, so long ones find more repeats.
+    "parquet.page.row.count.limit": "200000",
+    # A task reads whole row groups, and these hold many more rows to the byte than Snappy's.
+    "parquet.block.size": str(32 << 20),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,3 +57,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet in few bytes for a block. What the session sets itself still holds."""
+    unset = {key: value for key, value in COMPACT_FILES.items() if not spark.conf.get(key, None)}
+    return session_settings(spark, unset)

@@ -1,5 +1,6 @@
 """Tables that are known to Spark's catalog by name."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from stagelift.sources.tables import Snapshot, Table
 REWRITABLE_FORMATS = ("parquet", "orc")
 
 _WHOLE_TABLE = {"spark.sql.sources.partitionOverwriteMode": "static"}
+_NO_WRITE_OPTIONS = re.compile(r"(\[path=[^,]*\])?")
 
 
 class CatalogTable(Table):
@@ -21,6 +23,7 @@ class CatalogTable(Table):
     Any table can be read and appended to. A Parquet or ORC table is also rewritten where it lies,
     by Spark's ``INSERT OVERWRITE`` from a stored copy, unless files came or went since the
     snapshot. That check and the statement are two steps, so writers must pause for that moment.
+    Where the copy's files can serve as the table's, they are moved in and not written again.
     """
 
     def read(self) -> DataFrame:
@@ -38,22 +41,66 @@ class CatalogTable(Table):
         self.require_rewritable()
         # Unlike scratch data, this copy has to outlive an application that fails.
         copy = Location(self.spark, shared_folder(self.spark)) / f"rewrite-{uuid.uuid4().hex}"
-        self._fitted(rows).write.parquet(str(copy))
+        folder = self._folder_for_files_of(copy)
+        partitions = self._partition_columns() if folder else []
+        self._fitted(rows).write.partitionBy(partitions).parquet(str(copy))
         stored = self.spark.read.schema(self.schema).parquet(str(copy))
         if self.snapshot().version != snapshot.version:
             copy.remove()
             raise TableChanged(f"{self.name} was written to since it was read")
         try:
             with session_settings(self.spark, _WHOLE_TABLE):
-                stored.write.insertInto(self.name, overwrite=True)
+                (stored.limit(0) if folder else stored).write.insertInto(self.name, overwrite=True)
         except Exception as error:
             raise StageliftError(f"Rewriting {self.name} failed. Its rows are in {copy}") from error
+        if folder:
+            try:
+                self._move_in(copy, folder, partitions)
+            except Exception as error:
+                where = f"The rows not yet in {folder} are in {copy}"
+                raise StageliftError(f"Rewriting {self.name} failed. {where}") from error
         copy.remove()
 
     def require_rewritable(self) -> None:
-        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": self.name})
-        details = {row.col_name: row.data_type for row in described.collect()}
+        details = dict(self._description())
         if details.get("Provider", "").lower() not in REWRITABLE_FORMATS:
             raise UnsupportedChange(f"{self.name} is not a Parquet or ORC table")
         if "# Partition Information" in details and details.get("Type") != "MANAGED":
             raise UnsupportedChange(f"{self.name} may have partitions that the catalog lacks")
+
+    def _description(self) -> list[tuple[str, str]]:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": self.name})
+        return [(row.col_name, row.data_type) for row in described.collect()]
+
+    def _partition_columns(self) -> list[str]:
+        columns = self.spark.catalog.listColumns(self.name)
+        return [column.name for column in columns if column.isPartition]
+
+    def _folder_for_files_of(self, copy: Location) -> Location | None:
+        """The table's folder, if plain Parquet files can be moved there from ``copy``.
+
+        Buckets, write options and lengths of strings are seen to only by an insert.
+        """
+        description = self._description()
+        details = dict(description)
+        if (
+            details["Provider"].lower() != "parquet"
+            or "Num Buckets" in details
+            or not _NO_WRITE_OPTIONS.fullmatch(details.get("Storage Properties", ""))
+            or any("char(" in value for _, value in description)
+        ):
+            return None
+        folder = Location(self.spark, details["Location"])
+        return folder if copy.can_move_to(folder) else None
+
+    def _move_in(self, copy: Location, folder: Location, partitions: list[str]) -> None:
+        """Fill the emptied table with the copy's files, and insert any that cannot be moved."""
+        names = [name for name in copy.children() if "=" in name or name.endswith(".parquet")]
+        try:
+            left = [str(copy / name) for name in names if not (copy / name).move_to(folder / name)]
+        finally:
+            if partitions:
+                self.spark.catalog.recoverPartitions(self.name)
+        # Even without rows, the insert brings Spark's caches and the table's size up to date.
+        reader = self.spark.read.schema(self.schema).option("basePath", str(copy))
+        reader.parquet(*left).write.insertInto(self.name)

@@ -7,8 +7,12 @@ import uuid
 from contextlib import suppress
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Elsewhere, as on object stores, a rename may be a copy of every byte.
+_RENAMING_SCHEMES = ("file", "hdfs")
+
 
 class Location:
     """A path or URI, resolved with the session's Hadoop settings."""
@@ -75,6 +79,18 @@ class Location:
         finally:
             draft.remove()
 
+    def can_move_to(self, other: Location) -> bool:
+        """Whether both lie on one file system that renames files without copying them."""
+        here, there = self._file_system.getUri(), other._file_system.getUri()
+        return here.equals(there) and here.getScheme() in _RENAMING_SCHEMES
+
+    def move_to(self, other: Location) -> bool:
+        """Rename what the library has made in this run; false if refused or the name is taken."""
+        try:
+            return not other.exists() and self._file_system.rename(self._path, other._path)
+        except Py4JJavaError:
+            return False
+
     def remove(self) -> None:
         """Delete this file or folder. Only for what the library has made in this run."""
         self._file_system.delete(self._path, True)

@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagelift.errors import StageliftError
-from stagelift.session import session_settings
+from stagelift.session import compact_files, session_settings
 from stagelift.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -31,6 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
     raise StageliftError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether the session has a place for scratch data."""
+    try:
+        return bool(shared_folder(spark))
+    except StageliftError:
+        return False
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own working folder, which goes when it ends."""
     shared = shared_folder(spark)
@@ -54,8 +62,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
+def materialize_buckets(rows: DataFrame, on: Sequence[str], count: int) -> DataFrame:
+    """Like :func:`materialize`, in ``count`` buckets that a join ``on`` them need not shuffle."""
+    spark = rows.sparkSession
+    path, name = scratch_path(spark, "buckets"), f"spark_catalog.default.buckets_{uuid.uuid4().hex}"
+    # A task sorts its rows by bucket, so it should read no more than a bucket's worth of them.
+    splits = max(count, spark.sparkContext.defaultParallelism)
+    small_splits = {"spark.sql.files.minPartitionNum": str(splits)}
+    writer = rows.write.bucketBy(count, *on).sortBy(*on)
+    try:
+        with compact_files(spark), session_settings(spark, small_splits):
+            writer.saveAsTable(name, "parquet", path=path)
+        stored = spark.table(name)
+    finally:
+        # Only a catalog table can have buckets. The frame keeps them, and its files, without it.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _stored[stored] = Location(spark, path)
+    return stored
+
+
 def discard(*frames: DataFrame) -> None:
-    """Free the files of frames that :func:`materialize` returned and nothing will read again."""
+    """Free the files of frames that were materialized here and that nothing will read again."""
     for frame in frames:
         _stored.pop(frame).remove()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from stagelift.errors import SchemaMismatch, StageliftError, TableChanged, UnsupportedChange
 from stagelift.sources import CatalogTable, ParquetFolder, VersionedTable, open_table
+from stagelift.sources.files import Location
 from tests.support.compare import assert_same_rows
 from tests.support.rows import arrow_table, failing, frame, write_files
 
@@ -74,6 +75,69 @@ def test_an_overwrite_that_dies_halfway_names_a_whole_copy(spark, folder, name,
     assert_same_rows(spark.read.parquet(str(failure.value).split(" are in ")[1]), ROWS)
 
 
+@pytest.mark.parametrize("table", ["partitioned", "external"], indirect=True)
+def test_a_rewritten_parquet_table_takes_over_the_files_of_its_copy(spark, table, monkeypatch):
+    rows, inserted, insert = [*ROWS, ("c", "007"), ("d", "x=1/2 %")], [], DataFrameWriter.insertInto
+
+    def count_and_insert(writer, *args, **kwargs):
+        inserted.append(writer._df.count())
+        insert(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", count_and_insert)
+    table.replace(table.snapshot(), frame(spark, rows, COLUMNS))
+    assert_same_rows(spark.table(table.name), rows)
+    assert sum(inserted) == 0
+
+
+@pytest.mark.parametrize("partitions", [[], ["second"]])
+def test_files_that_cannot_be_moved_into_a_table_are_inserted(spark, name, partitions, monkeypatch):
+    allowed, move = iter([True]), Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda *ends: next(allowed, False) and move(*ends))
+    frame(spark, [("old", "gone")], COLUMNS).write.partitionBy(partitions).saveAsTable(name)
+    table = CatalogTable(spark, name)
+    table.replace(table.snapshot(), frame(spark, ROWS, COLUMNS))
+    assert_same_rows(spark.table(name), ROWS)
+
+
+@pytest.mark.parametrize("partitions", [[], ["second"]])
+def test_a_move_that_dies_halfway_names_the_rest(spark, name, partitions, tmp_path, monkeypatch):
+    allowed, move = iter([True]), Location.move_to
+
+    def move_once(*ends):
+        if not next(allowed, False):
+            raise OSError("The storage went away")
+        return move(*ends)
+
+    frame(spark, [("old", "gone")], COLUMNS).write.partitionBy(partitions).saveAsTable(name)
+    table = CatalogTable(spark, name)
+    monkeypatch.setattr(Location, "move_to", move_once)
+    monkeypatch.setattr("stagelift.sources.catalog.shared_folder", lambda _: str(tmp_path))
+    with pytest.raises(StageliftError, match="The rows not yet in") as failure:
+        table.replace(table.snapshot(), frame(spark, ROWS, COLUMNS))
+    table.append(spark.read.schema(COLUMNS).parquet(str(failure.value).split(" are in ")[1]))
+    assert_same_rows(table.read(), ROWS)
+
+
+@pytest.mark.parametrize(
+    "layout, mark",
+    [("OPTIONS (compression 'gzip')", ".gz."), ("CLUSTERED BY (first) INTO 2 BUCKETS", "_0000")],
+)
+def test_a_rewrite_keeps_write_options_and_buckets(spark, name, layout, mark):
+    spark.sql(f"CREATE TABLE {name} ({COLUMNS}) USING parquet {layout}")
+    table = CatalogTable(spark, name)
+    table.replace(table.snapshot(), frame(spark, ROWS, COLUMNS))
+    assert_same_rows(table.read(), ROWS)
+    assert all(mark in file.rpartition("/")[2] for file in table.read().inputFiles())
+
+
+def test_a_rewrite_lets_no_overlong_string_into_a_table(spark, name, tmp_path, monkeypatch):
+    monkeypatch.setattr("stagelift.sources.catalog.shared_folder", lambda _: str(tmp_path))
+    spark.sql(f"CREATE TABLE {name} (first varchar(2), second string) USING parquet")
+    table = CatalogTable(spark, name)
+    with pytest.raises(StageliftError, match="Its rows are in"):
+        table.replace(table.snapshot(), frame(spark, [("long", "b")], COLUMNS))
+
+
 def test_an_emptied_table_keeps_its_schema_and_takes_new_rows(spark, table):
     schema = table.schema
     table.truncate()
